@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from examlake.functions.text import UNKNOWN
 from examlake.operators.sizing import is_small, shuffle_partitions
 
-# Hot keys are cut finer than one partition's share, so that hashing spreads the slices evenly.
-_SLICES_PER_PARTITION = 4
+# A key is hot if its rows would fill more than this part of an average shuffle partition.
+_HOT_LOAD = 0.25
+# Hot keys are cut much finer than a partition, because a few large slices would collide in the hash.
+_SLICES_PER_PARTITION = 32
 
 
 def join_dimension(
@@ -43,15 +45,18 @@ def _salted_join(
 ) -> DataFrame:
     """Split each hot key into slices in proportion to its rows, copying only its dimension row.
 
-    A key is hot if it holds more than 1/slices of the facts. Fewer than `slices` keys can do so,
-    which bounds the broadcast list of hot keys whatever the size of the data.
+    Fewer than four keys per shuffle partition can be hot, which bounds the broadcast list of hot
+    keys whatever the size of the data.
     """
-    slices = shuffle_partitions(facts) * _SLICES_PER_PARTITION
     key = F.struct(*keys)
     sizes = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
-    hot = sizes.select(key.alias("_hot"), F.ceil(share * slices).alias("_salts"))
-    hot_keys = hot.where("_salts > 1").toArrow()
+    load = F.col("_rows") * shuffle_partitions(facts) / sizes.agg(F.sum("_rows")).scalar()
+    hot_keys = (
+        sizes.select(key.alias("_hot"), load.alias("_load"))
+        .where(f"_load > {_HOT_LOAD}")
+        .selectExpr("_hot", f"ceil(_load * {_SLICES_PER_PARTITION}) AS _salts")
+        .toArrow()
+    )
     if hot_keys.num_rows == 0:
         return facts.join(dimension, keys, how)
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from examlake.operators.sizing import shuffle_partitions
 from examlake.session import checkpoint, materialize
 
 # A block spans 2**18 positions and a zone 2**18 blocks: 256 KiB and 64 GiB of a file.
@@ -90,22 +91,22 @@ def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> Da
     """
     distinct = rows.groupBy(*by, value).agg(F.count(value).alias("frequency"))
     ranged = distinct.repartitionByRange(*by, value).withColumn("_range", F.spark_partition_id())
-    # A struct matches its like even when a group column is null.
-    pieces = materialize(ranged, "distribution").withColumn("_piece", F.struct(*by, "_range"))
-    group = Window.partitionBy(*(f"_piece.{name}" for name in by))
+    pieces = materialize(ranged, "distribution")
+    group, piece = Window.partitionBy(*by), Window.partitionBy("_range", *by)
     starts = (
-        pieces.groupBy("_piece")
+        pieces.groupBy("_range", *by)
         .agg(F.sum("frequency").alias("_rows"))
-        .select(
-            "_piece",
-            sum_before("_rows", group.orderBy("_piece._range")).alias("_start"),
-            F.sum("_rows").over(group).alias("total"),
-        )
+        .withColumn("_start", sum_before("_rows", group.orderBy("_range")))
+        .withColumn("total", F.sum("_rows").over(group))
     )
+    # Each piece's start travels with its values as one more row, which keeps a range in one task.
+    together = pieces.unionByName(starts, allowMissingColumns=True)
+    below = F.max("_start").over(piece) + sum_before("frequency", piece.orderBy(value))
     return (
-        pieces.withColumn("_in_piece", sum_before("frequency", _within("_piece", value)))
-        .join(starts, "_piece")
-        .selectExpr(*by, value, "frequency", "_start + _in_piece AS below", "total")
+        together.repartitionById(shuffle_partitions(rows), "_range")
+        .withColumns({"below": below, "total": F.max("total").over(piece)})
+        .where("frequency IS NOT NULL")
+        .selectExpr(*by, value, "frequency", "below", "total")
     )
 
 
