@@ -18,6 +18,16 @@ _PADDING = r"\p{IsWhite_Space}*+"
 _DIGITS = r"[+-]?(?:[0-9]+|(?:[0-9]+[.,][0-9]*|[.,][0-9]+)(?:[eE][+-]?[0-9]+)?)"
 _NUMBER = rf"r'\A{_PADDING}({_DIGITS}){_PADDING}\z'"
 
+# From the text of a valid number to its value if that is whole. It is whole exactly if rounding
+# leaves its significant digits as they were, a test that holds where doubles run out of digits.
+_WHOLE = r"""number -> CASE
+    WHEN NOT number RLIKE r'\A[^eE]*[1-9]' THEN 0L
+    WHEN abs(double(number)) < 1 THEN NULL
+    WHEN btrim(regexp_replace(number, '[eE].*|[^0-9]', ''), '0')
+        = btrim(string(try_cast(number AS DECIMAL(38, 0))), '-0')
+        THEN try_cast(try_cast(number AS DECIMAL(38, 0)) AS BIGINT)
+END"""
+
 
 def _normalized(field: str) -> str:
     return f"replace(regexp_extract({field}, {_NUMBER}, 1), ',', '.')"
@@ -39,20 +49,15 @@ def raw_real(name: str) -> Column:
 def raw_integer(name: str) -> Column:
     """The text column `name` as a bigint; null for junk, fractions and values beyond 64 bits.
 
-    `3,0` and `1.5e3` are whole numbers. A number is whole exactly if rounding it leaves its
-    significant digits as they were, a test that stays exact where doubles run out of digits.
+    `3,0` and `1.5e3` are whole numbers.
     """
     field = quoted(name)
-    rounded = f"try_cast({_normalized(field)} AS DECIMAL(38, 0))"
-    significant = f"btrim(regexp_replace({field}, '[eE].*|[^0-9]', ''), '0')"
+    # The rare spellings go through a lambda, which Spark interprets. Generating their code for a
+    # dozen columns would make one method too large for the JVM to compile: three times slower.
     return F.expr(
         rf"""CASE
-            WHEN octet_length({field}) BETWEEN 1 AND 18
-                AND TRIM(LEADING '0123456789' FROM {field}) = '' THEN CAST({field} AS BIGINT)
-            WHEN NOT {field} RLIKE {_NUMBER} THEN NULL
-            WHEN NOT {field} RLIKE r'\A[^eE]*[1-9]' THEN 0L
-            WHEN abs(try_cast({_normalized(field)} AS DOUBLE)) < 1 THEN NULL
-            WHEN {significant} = btrim(string({rounded}), '-0') THEN try_cast({rounded} AS BIGINT)
+            WHEN {field} RLIKE r'\A[0-9]{{1,18}}\z' THEN CAST({field} AS BIGINT)
+            WHEN {field} RLIKE {_NUMBER} THEN transform(array({_normalized(field)}), {_WHOLE})[0]
         END"""
     )
 

@@ -19,8 +19,8 @@ def characters(vector: Column | str) -> Column:
 
 
 def is_option(character: Column) -> Column:
-    """Whether a single character is one of the options A to E; false for null."""
-    return F.coalesce(F.ascii(character).between(ord("A"), ord("E")), F.lit(False))
+    """Whether a single character is one of the options A to E."""
+    return character.between("A", "E")
 
 
 def correctness(character: Column) -> Column:

@@ -35,27 +35,24 @@ def decode_categories(
     Codes are compared as stripped text, and the last label listed for a code wins. All columns
     look up one dictionary by the same key, so Spark builds and broadcasts it once.
     """
-    dictionary = _dictionary(code_labels)
+    dictionary, types = _dictionary(code_labels), dict(rows.dtypes)
     for name in columns:
-        code = blank_to_null(F.col(name).cast("string"))
+        code = blank_to_null(name) if types[name] == "string" else F.expr(f"string({name})")
         keyed = rows.withColumn("_entry", _entry(F.lit(name), code))
-        rows = lookup_with_default(
-            keyed, dictionary, "_entry", "rotulo", spread_by=spread_by
-        ).selectExpr(
-            "* EXCEPT (_entry, rotulo)",
-            f"IF(_entry.codigo IS NULL, NULL, rotulo) AS {name}_rotulo",
+        found = lookup_with_default(keyed, dictionary, "_entry", "rotulo", spread_by=spread_by)
+        rows = found.selectExpr(
+            "* EXCEPT (_entry, rotulo)", f"IF(_entry.codigo IS NULL, NULL, rotulo) AS {name}_rotulo"
         )
     return rows
 
 
 def label_students(model: Tables, code_labels: DataFrame) -> DataFrame:
-    """The labels of each student's own codes and of their institution's."""
-    owners = join_dimension(model["curso"], model["ies"], "co_ies", spread_by="co_curso")
-    students = join_dimension(
-        model["estudante"], owners, "co_curso", "left", spread_by="co_estudante"
+    """The labels of each student's own codes and of their institution's, which is decoded once."""
+    students = decode_categories(
+        model["estudante"], code_labels, STUDENT_CODES, spread_by="co_estudante"
     )
-    codes = STUDENT_CODES + INSTITUTION_CODES
-    decoded = decode_categories(
-        students.select("co_estudante", *codes), code_labels, codes, spread_by="co_estudante"
-    )
-    return decoded.drop(*codes)
+    owners = decode_categories(model["ies"], code_labels, INSTITUTION_CODES, spread_by="co_ies")
+    courses = join_dimension(model["curso"], owners, "co_ies", spread_by="co_curso")
+    linked = join_dimension(students, courses, "co_curso", "left", spread_by="co_estudante")
+    labels = (f"{name}_rotulo" for name in STUDENT_CODES + INSTITUTION_CODES)
+    return linked.selectExpr("co_estudante", *labels)

@@ -14,7 +14,7 @@ from examlake.session import materialize, run_together
 Point = Sequence[float]
 
 # k-means stops when no centre moves further than this, a small fraction of one hit.
-_SETTLED = 0.05
+_SETTLED = 0.15
 
 
 def cluster_profiles(

@@ -6,9 +6,9 @@ third of the table sends one row per task through the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.operators.joins import join_dimension
@@ -20,20 +20,22 @@ def drop_keyless_rows(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _one_per_key(
-    choose: Callable[..., Column], rows: DataFrame, key: str, columns: Sequence[str], order: str
+    choose: str, rows: DataFrame, key: str, columns: Sequence[str], order: str
 ) -> DataFrame:
-    chosen = choose(F.struct(*columns), order).alias("_chosen")
-    return drop_keyless_rows(rows, key).groupBy(key).agg(chosen).select(key, "_chosen.*")
+    # `order` is unique, so all columns come from one row. Choosing each on its own rather than in a
+    # struct lets Spark aggregate numbers by hash instead of sorting the input.
+    chosen = (F.expr(f"{choose}({name}, {order}) AS {name}") for name in columns)
+    return drop_keyless_rows(rows, key).groupBy(key).agg(*chosen)
 
 
 def first_per_key(rows: DataFrame, key: str, columns: Sequence[str], order: str) -> DataFrame:
-    """Per non-null key, `columns` of the row with the lowest `order`, nulls included."""
-    return _one_per_key(F.min_by, rows, key, columns, order)
+    """Per non-null key, `columns` of the row with the lowest unique `order`, nulls included."""
+    return _one_per_key("min_by", rows, key, columns, order)
 
 
 def last_per_key(rows: DataFrame, key: str, columns: Sequence[str], order: str) -> DataFrame:
-    """Per non-null key, `columns` of the row with the highest `order`, nulls included."""
-    return _one_per_key(F.max_by, rows, key, columns, order)
+    """Per non-null key, `columns` of the row with the highest unique `order`, nulls included."""
+    return _one_per_key("max_by", rows, key, columns, order)
 
 
 def smallest_per_key(rows: DataFrame, key: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.operators.sizing import shuffle_partitions
@@ -20,9 +20,10 @@ _FAN_OUT_BITS = 18
 _ROW_BITS = 33
 
 
-def sum_before(column: str, window: WindowSpec) -> Column:
-    """The sum of `column` over the rows that precede the current one in `window`."""
-    return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
+def sum_before(column: str, order: Column | str, by: Sequence[str] = ()) -> Column:
+    """The sum of `column` over the rows of a `by` group that precede the current one in `order`."""
+    window = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(column).over(window) - F.expr(column)
 
 
 def rank_by_position(rows: DataFrame, position: str, name: str) -> DataFrame:
@@ -33,31 +34,32 @@ def rank_by_position(rows: DataFrame, position: str, name: str) -> DataFrame:
     shuffled once, and every evaluation gives the same numbers.
     """
     blocked = rows.withColumn("_block", F.shiftright(position, _FAN_OUT_BITS))
-    blocks = (
-        blocked.groupBy("_block")
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_zone", F.shiftright("_block", _FAN_OUT_BITS))
-    )
-    zones = (
-        blocks.groupBy("_zone")
-        .agg(F.sum("_rows").alias("_rows"))
-        .select("_zone", sum_before("_rows", Window.orderBy("_zone")).alias("_zone_start"))
-    )
-    starts = (
-        blocks.withColumn("_in_zone", sum_before("_rows", _within("_zone", "_block")))
-        .join(zones, "_zone", "left")
-        .selectExpr("_block", "_zone_start + _in_zone AS _start")
-    )
+    blocks = blocked.groupBy("_block").agg(F.expr("count(*) AS _rows"))
+    if is_small(rows):
+        starts = blocks.select("_block", sum_before("_rows", "_block").alias("_start"))
+    else:
+        starts = _starts_by_zone(blocks)
+    in_block = F.expr(f"row_number() OVER (PARTITION BY _block ORDER BY {position})")
     # Left joins on unique keys let the optimizer drop all of this when the number isn't used.
     return (
-        blocked.withColumn("_in_block", F.row_number().over(_within("_block", position)))
+        blocked.withColumn("_in_block", in_block)
         .join(starts, "_block", "left")
         .selectExpr("* EXCEPT (_block, _in_block, _start)", f"_start + _in_block AS {name}")
     )
 
 
-def _within(piece: str, order: Column | str) -> WindowSpec:
-    return Window.partitionBy(piece).orderBy(order)
+def _starts_by_zone(blocks: DataFrame) -> DataFrame:
+    zoned = blocks.withColumn("_zone", F.shiftright("_block", _FAN_OUT_BITS))
+    zones = (
+        zoned.groupBy("_zone")
+        .agg(F.expr("sum(_rows) AS _rows"))
+        .select("_zone", sum_before("_rows", "_zone").alias("_zone_start"))
+    )
+    return (
+        zoned.withColumn("_in_zone", sum_before("_rows", "_block", by=["_zone"]))
+        .join(zones, "_zone", "left")
+        .selectExpr("_block", "_zone_start + _in_zone AS _start")
+    )
 
 
 def sort_and_number(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -72,7 +74,7 @@ def sort_and_number(rows: DataFrame, order: Sequence[Column], name: str) -> Data
     shifts = (
         ranged.groupBy("_range")
         .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
-        .withColumn("_start", sum_before("_rows", Window.orderBy("_range")))
+        .withColumn("_start", sum_before("_rows", "_range"))
         .selectExpr("_range", "_start + 1 - _first AS _shift")
     )
     return ranged.join(F.broadcast(shifts), "_range").selectExpr(
@@ -86,25 +88,32 @@ def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> Da
     `frequency` counts the value's rows, `below` the group's rows with a smaller value and `total`
     all its rows with a value. Null is listed with frequency 0, so no group disappears.
 
-    Equal values collapse before the shuffle and the distinct ones are range-partitioned, so neither
-    a dominant value nor a dominant group is gathered in one task.
+    Equal values collapse before the shuffle, which leaves little of rounded scores. If much is left,
+    it is range-partitioned, so that a dominant group isn't gathered in one task.
     """
-    distinct = rows.groupBy(*by, value).agg(F.count(value).alias("frequency"))
+    counted = rows.groupBy(*by, value).agg(F.expr(f"count({value}) AS frequency"))
+    distinct = materialize(counted, "distribution")
+    if not is_small(distinct):
+        return _accumulate_by_range(distinct, value, by)
+    total = F.sum("frequency").over(Window.partitionBy(*by))
+    return distinct.withColumns({"below": sum_before("frequency", value, by), "total": total})
+
+
+def _accumulate_by_range(distinct: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     ranged = distinct.repartitionByRange(*by, value).withColumn("_range", F.spark_partition_id())
-    pieces = materialize(ranged, "distribution")
-    group, piece = Window.partitionBy(*by), Window.partitionBy("_range", *by)
+    pieces, piece = materialize(ranged, "ranges"), ["_range", *by]
     starts = (
-        pieces.groupBy("_range", *by)
-        .agg(F.sum("frequency").alias("_rows"))
-        .withColumn("_start", sum_before("_rows", group.orderBy("_range")))
-        .withColumn("total", F.sum("_rows").over(group))
+        pieces.groupBy(*piece)
+        .agg(F.expr("sum(frequency) AS _rows"))
+        .withColumn("_start", sum_before("_rows", "_range", by))
+        .withColumn("total", F.sum("_rows").over(Window.partitionBy(*by)))
     )
     # Each piece's start travels with its values as one more row, which keeps a range in one task.
     together = pieces.unionByName(starts, allowMissingColumns=True)
-    below = F.max("_start").over(piece) + sum_before("frequency", piece.orderBy(value))
+    start, total = (F.max(name).over(Window.partitionBy(*piece)) for name in ("_start", "total"))
     return (
-        together.repartitionById(shuffle_partitions(rows), "_range")
-        .withColumns({"below": below, "total": F.max("total").over(piece)})
+        together.repartitionById(shuffle_partitions(distinct), "_range")
+        .withColumns({"below": start + sum_before("frequency", value, piece), "total": total})
         .where("frequency IS NOT NULL")
         .selectExpr(*by, value, "frequency", "below", "total")
     )

@@ -9,6 +9,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 
 from examlake.operators.summaries import distinct_profile, labelled, stack
+from examlake.schema import MODEL
 from examlake.sources.files import Location
 from examlake.sources.store import Draft, TableStore, open_tables, output_store
 from examlake.sources.tables import Tables
@@ -29,10 +30,10 @@ def split_statements(script: str) -> list[str]:
 
 
 def _register_views(tables: Tables, sql: str) -> None:
-    """Make the tables that the text mentions available as temporary views; others stay closed."""
-    words = set(re.findall(r"\w+", sql.lower()))
+    """Make the model's tables, and any other that the text mentions, available as views."""
+    wanted = {*MODEL, *re.findall(r"\w+", sql.lower())}
     for name in tables:
-        if name.lower() in words:
+        if name.lower() in wanted:
             tables[name].createOrReplaceTempView(name)
 
 

@@ -93,14 +93,18 @@ def count_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def count_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """One row: the children `checked`, those without a parent, and the `missing_keys`.
 
-    Children are counted per key first, so a dominant key reaches the join as one row.
+    Both sides are counted per key in one aggregation, so there is no join for a hot key to skew.
     """
-    used = children.where(f"{key} IS NOT NULL").groupBy(key).agg(F.expr("count(*) AS uses"))
-    known = parents.select(key).distinct().selectExpr(key, "true AS known")
-    return used.join(known, key, "left").agg(
-        sum_or_zero("uses").alias("checked"),
-        sum_or_zero("IF(known, 0, uses)").alias("violations"),
-        F.expr("count_if(known IS NULL) AS missing_keys"),
+    marked = children.selectExpr(key, "true AS is_child").union(parents.selectExpr(key, "false"))
+    return (
+        marked.where(f"{key} IS NOT NULL")
+        .groupBy(key)
+        .agg(F.expr("count_if(is_child) AS uses"), F.expr("every(is_child) AS is_missing"))
+        .agg(
+            sum_or_zero("uses").alias("checked"),
+            sum_or_zero("IF(is_missing, uses, 0)").alias("violations"),
+            F.expr("count_if(is_missing) AS missing_keys"),
+        )
     )
 
 

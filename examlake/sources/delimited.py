@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.numbers import raw_integer, raw_real
@@ -78,7 +78,7 @@ def number_in_file_order(text: DataFrame, name: str, stage: Stage = materialize)
     shifts = (
         stored.groupBy("_file", "_split")
         .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-        .withColumn("_start", sum_before("_rows", Window.orderBy(natural_name, "_file", "_split")))
+        .withColumn("_start", sum_before("_rows", F.struct(natural_name, "_file", "_split")))
         .selectExpr("_file", "_split", "_start + 1 - _first AS _shift")
     )
     return stored.join(stage(shifts, f"{name}-splits"), ["_file", "_split"]).selectExpr(
