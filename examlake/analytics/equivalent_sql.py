@@ -56,8 +56,8 @@ FROM {LOCATED_SCORES}
 """
 
 BOOKLET_ITEMS = f"""{RELEASE_STEPS}
-SELECT co_caderno, co_item, posicao, parametro_b FROM new_composicao JOIN item_record USING (co_item)
-ORDER BY co_caderno, posicao, co_item
+SELECT co_caderno, co_item, posicao, parametro_b
+FROM new_composicao JOIN item_record USING (co_item) ORDER BY co_caderno, posicao, co_item
 """
 
 TABLE_ROW_COUNTS = " UNION ALL ".join(

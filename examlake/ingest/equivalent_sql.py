@@ -35,7 +35,8 @@ WITH course_record AS (
 ), place_name AS (
     SELECT DISTINCT ON (co_municipio) co_municipio, {title_case("cell")} AS nome FROM (
         SELECT row_no, {blank_to_null("name_cell")} AS cell,
-            try_cast(regexp_extract({stripped("code_cell")}, '^[+-]?[0-9]+$') AS BIGINT) co_municipio
+            try_cast(regexp_extract({stripped("code_cell")}, '^[+-]?[0-9]+$') AS BIGINT)
+                AS co_municipio
         FROM municipality_sheet)
     WHERE co_municipio IS NOT NULL AND cell IS NOT NULL ORDER BY row_no DESC
 ), new_uf AS (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from examlake.operators.dedupe import first_per_key
 from examlake.operators.joins import join_dimension
@@ -66,23 +66,26 @@ def describe_courses(model: Tables) -> DataFrame:
     return join_dimension(owned, places, "co_municipio", "left", spread_by="co_curso")
 
 
-def attach_dimensions(students: DataFrame, model: Tables, stage: Stage | None = None) -> DataFrame:
+def attach_dimensions(students: DataFrame, model: Tables) -> DataFrame:
     """Add to each student the description of their course and, if the model has it, booklet.
 
     The dimensions are joined among themselves first, so the wide student rows take part in two
-    joins rather than five. Dimensions derived from a large table should be stored by `stage`, so
-    that their real size decides whether they are broadcast.
+    joins rather than five.
     """
     lookups = {"co_curso": describe_courses(model)}
     if BOOKLET.name in model:
         lookups["co_caderno"] = model[BOOKLET.name]
-    if stage is not None:
-        lookups = run_together(students.sparkSession, lambda key: stage(lookups[key], key), lookups)
     for key, lookup in lookups.items():
         students = join_dimension(students, lookup, key, "left", spread_by="co_estudante")
     return students
 
 
+def stage_dimensions(spark: SparkSession, model: Tables, stage: Stage) -> Tables:
+    """Store dimensions derived from a large table, so that their own size decides each join."""
+    names = [table.name for table in DIMENSIONS]
+    return run_together(spark, lambda name: stage(model[name], name), names)
+
+
 def in_flat_order(rows: DataFrame) -> DataFrame:
     """Those of the 36 flat columns that `rows` has, in their declared order."""
     present = set(rows.columns)

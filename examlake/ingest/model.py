@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
+from functools import partial
+from operator import getitem
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,12 @@ from examlake.session import Stage
 from examlake.sources.store import open_tables
 from examlake.sources.tables import LazyTables, Tables
 
-_RELEASE_DATA = ("items_raw", "results_raw")
-_EXAM_TABLES = ("caderno", "item_prova", "composicao")
+# The small tables about the exam itself, with the raw tables that each is built from.
+_EXAM_TABLES = {
+    "caderno": {"results_raw"},
+    "item_prova": {"items_raw"},
+    "composicao": {"items_raw", "results_raw"},
+}
 
 
 def build_model(
@@ -78,7 +83,7 @@ def open_model(spark: SparkSession, folder: str) -> Tables:
     Booklet and question tables that aren't stored are derived from the raw release beside them.
     """
     stored = open_tables(spark, folder)
-    if not all(name in stored for name in _RELEASE_DATA):
-        return stored
-    derived = build_model(stored)
-    return ChainMap(stored, LazyTables({name: lambda n=name: derived[n] for name in _EXAM_TABLES}))
+    built = build_model(stored)
+    sources = {name: built for name, raw in _EXAM_TABLES.items() if raw <= set(stored)}
+    sources |= dict.fromkeys(stored, stored)
+    return LazyTables({name: partial(getitem, tables, name) for name, tables in sources.items()})

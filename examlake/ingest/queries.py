@@ -100,4 +100,5 @@ def flat_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     students = materialize(smallest_per_key(export, "co_estudante"), "students")
     described = {name for table in flat.DIMENSIONS for name in flat.flat_columns(table)[1:]}
     own = students.selectExpr([name for name in FLAT.columns if name not in described])
-    return flat.in_flat_order(flat.attach_dimensions(own, flat.decompose(students), materialize))
+    lookups = flat.stage_dimensions(spark, flat.decompose(students), materialize)
+    return flat.in_flat_order(flat.attach_dimensions(own, lookups))

@@ -45,7 +45,7 @@ def _solve(means: np.ndarray, upper_triangle: Sequence[float]) -> list[float]:
     covariance += np.triu(covariance, 1).T
     # Solving in standard units makes the result independent of each feature's scale.
     scale = np.sqrt(np.diag(covariance)[:-1])
-    scale[scale == 0] = 1
+    scale[scale <= 1e-12 * np.abs(means[:-1])] = np.inf
     correlation = covariance[:-1, :-1] / np.outer(scale, scale)
     slopes = np.linalg.lstsq(correlation, covariance[:-1, -1] / scale, rcond=1e-12)[0] / scale
     return [float(means[-1] - slopes @ means[:-1]), *map(float, slopes)]

@@ -12,7 +12,7 @@ from examlake.operators.sizing import is_small, shuffle_partitions
 
 # A key is hot if its rows would fill more than this part of an average shuffle partition.
 _HOT_LOAD = 0.25
-# Hot keys are cut much finer than a partition, because a few large slices would collide in the hash.
+# Hot keys are cut much finer than a partition, as a few large slices would collide in the hash.
 _SLICES_PER_PARTITION = 32
 
 

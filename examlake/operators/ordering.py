@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.operators.sizing import shuffle_partitions
+from examlake.operators.sizing import is_small, shuffle_partitions
 from examlake.session import checkpoint, materialize
 
 # A block spans 2**18 positions and a zone 2**18 blocks: 256 KiB and 64 GiB of a file.
@@ -88,8 +88,8 @@ def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> Da
     `frequency` counts the value's rows, `below` the group's rows with a smaller value and `total`
     all its rows with a value. Null is listed with frequency 0, so no group disappears.
 
-    Equal values collapse before the shuffle, which leaves little of rounded scores. If much is left,
-    it is range-partitioned, so that a dominant group isn't gathered in one task.
+    Equal values collapse before the shuffle, which leaves little of rounded scores. If much is
+    left, it is range-partitioned, so that a dominant group isn't gathered in one task.
     """
     counted = rows.groupBy(*by, value).agg(F.expr(f"count({value}) AS frequency"))
     distinct = materialize(counted, "distribution")

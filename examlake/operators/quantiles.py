@@ -78,7 +78,7 @@ def box_stats(rows: DataFrame, group: str, value: str, whisker: float = 1.5) ->
 def outlier_rows(
     rows: DataFrame, boxes: DataFrame, group: str, value: str, *, spread_by: str
 ) -> DataFrame:
-    """The rows strictly outside the fences of their group in `boxes`, with the `side` they're on."""
+    """The rows strictly outside the fences of their group in `boxes`, and on which `side`."""
     fences = boxes.select(group, "fence_low", "fence_high")
     return (
         join_dimension(rows, fences, group, spread_by=spread_by)

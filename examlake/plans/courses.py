@@ -51,7 +51,8 @@ def insert_placeholders(store: TableStore, results_raw: DataFrame) -> DataFrame:
     and municipality that the model requires, so they are flagged as `placeholder`. Existing files
     are left alone, and a second run finds nothing to add.
     """
-    used = results_raw.select("co_curso").distinct().select(raw_integer("co_curso").alias("co_curso"))
+    spellings = results_raw.select("co_curso").distinct()
+    used = spellings.withColumn("co_curso", raw_integer("co_curso"))
     absent = used.dropna().subtract(store.read()["curso"].select("co_curso"))
     blanks = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in list(COURSE.types.items())[1:])
     draft = Draft(store, keep_current=True)

@@ -70,6 +70,6 @@ def dashboard_refresh(
         "table_row_counts": lambda: aggregates.table_row_counts(open_tables(spark, data_dir)),
     }
     draft = Draft(output_store(spark, output_dir, "dashboard"))
-    shown = run_together(spark, lambda name: _figures(name, draft.write(name, pages[name]())), pages)
-    draft.write("figures", stack(bars for figures in shown.values() for bars in figures))
+    stored = run_together(spark, lambda name: draft.write(name, pages[name]()), pages)
+    draft.write("figures", stack(bars for name in pages for bars in _figures(name, stored[name])))
     return draft.publish()["figures"]

@@ -79,7 +79,7 @@ def _items(spark: SparkSession, draws: Draws, count: int) -> DataFrame:
 
 def _students(spark: SparkSession, draws: Draws, count: int, items: int) -> DataFrame:
     """Each student with their scores and vectors. The key is A for every question."""
-    marks = F.concat(*(F.char(draws.integer(f"mark-{at}", ord("A"), ord("E"))) for at in range(items)))
+    marks = [draws.choice(f"mark-{at}", "ABCDE") for at in range(items)]
     drawn = _ids(spark, count).withColumns(
         {
             "tp_sexo": draws.choice("sex", "MF"),
@@ -91,7 +91,7 @@ def _students(spark: SparkSession, draws: Draws, count: int, items: int) -> Data
             "proficiencia": draws.hundredths("proficiency", 300, 800),
             "nt_ger": draws.hundredths("score", 40, 90),
             "per_acerto_enare": draws.hundredths("percentage", 40, 95),
-            "ds_vt_esc_obj": marks,
+            "ds_vt_esc_obj": F.concat(*marks),
         }
     )
     return drawn.selectExpr(
@@ -164,4 +164,5 @@ def seed_demo_model(
 ) -> DataFrame:
     """Publish a fictional stand-in with as many students as a real model; return its students."""
     students = open_tables(spark, data_dir)["estudante"].count()
-    return create_demo_model(spark, output_dir or scratch_folder(spark, "demo"), students, seed=seed)
+    folder = output_dir or scratch_folder(spark, "demo")
+    return create_demo_model(spark, folder, students, seed=seed)

@@ -11,7 +11,6 @@ from examlake.ingest.students import with_model_columns
 from examlake.operators.dedupe import losing_rows, smallest_per_key
 from examlake.operators.summaries import labelled, size_profile, stack
 from examlake.schema import BOOKLET_SIZES, FLAT, require_columns
-from examlake.session import run_together
 from examlake.sources.delimited import read_flat_file
 from examlake.sources.store import Draft, TableStore, open_tables, output_store
 from examlake.sources.tables import LazyTables, Tables
@@ -74,8 +73,7 @@ def flatten_release(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     release = open_tables(spark, data_dir)
     draft = Draft(output_store(spark, output_dir, "flat"))
-    model = build_model(release, stage=draft.stage)
-    dimensions = run_together(spark, model.get, [table.name for table in flat.DIMENSIONS])
+    dimensions = flat.stage_dimensions(spark, build_model(release, stage=draft.stage), draft.stage)
     students = with_model_columns(numbered_results(release["results_raw"])).drop(*BOOKLET_SIZES)
-    draft.write(FLAT.name, FLAT.conform(flat.attach_dimensions(students, dimensions, draft.stage)))
+    draft.write(FLAT.name, FLAT.conform(flat.attach_dimensions(students, dimensions)))
     return draft.publish()[FLAT.name]

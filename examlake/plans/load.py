@@ -82,8 +82,8 @@ class ReleaseLoad:
     def write(self, names: Iterable[str] = MODEL) -> None:
         """Check the keys of the named tables, then write their valid and their refused rows.
 
-        A refusal affects no other table and renumbers nothing. Links to unknown keys aren't refused;
-        `examlake.quality` reports them.
+        A refusal affects no other table and renumbers nothing. Links to unknown keys aren't
+        refused; `examlake.quality` reports them.
         """
         names = list(names)
         self._require_unique_keys(name for name in names if name not in _NUMBERED_LIKE_STUDENTS)

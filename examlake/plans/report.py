@@ -66,7 +66,7 @@ def final_report(
     output_dir: str | None = None,
     proficiency: float = REPORT_PROFICIENCY,
 ) -> DataFrame:
-    """Publish the row counts, ten results, previews and chart figures; return each result's size."""
+    """Publish row counts, ten results, previews and chart figures; return each result's size."""
     model = open_model(spark, data_dir)
     draft = Draft(output_store(spark, output_dir, "report"))
     queries = report_queries(proficiency)

@@ -14,8 +14,9 @@ from examlake.sources.files import Location
 from examlake.sources.store import Draft, TableStore, open_tables, output_store
 from examlake.sources.tables import Tables
 
-STANDARD_LISTINGS = (files(__package__) / "sql" / "standard_listings.sql").read_text("utf-8")
-HIGH_SCORERS_BY_STATE = (files(__package__) / "sql" / "high_scorers_by_state.sql").read_text("utf-8")
+_BUNDLED = files(__package__) / "sql"
+STANDARD_LISTINGS = (_BUNDLED / "standard_listings.sql").read_text("utf-8")
+HIGH_SCORERS_BY_STATE = (_BUNDLED / "high_scorers_by_state.sql").read_text("utf-8")
 
 # The stretches of SQL in which a semicolon ends nothing.
 _COMMENT = r"--[^\n]*|/\*.*?\*/"

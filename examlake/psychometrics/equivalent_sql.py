@@ -9,8 +9,8 @@ SELECT file_pos, len(places) AS keyed, len([i FOR i IN places IF marks[i] = keys
     len([i FOR i IN places IF grades[i] = if(marks[i] = keys[i], '0', '1')]) AS disagreements
 FROM (
     SELECT *, [i FOR i IN range(1, length(keys) + 1) IF keys[i] IN ('A', 'B', 'C', 'D', 'E')] places
-    FROM (SELECT file_pos, coalesce(ds_vt_gab_obj, '') AS keys, coalesce(ds_vt_esc_obj, '') AS marks,
-              coalesce(ds_vt_ace_obj, '') AS grades
+    FROM (SELECT file_pos, coalesce(ds_vt_gab_obj, '') AS keys,
+              coalesce(ds_vt_esc_obj, '') AS marks, coalesce(ds_vt_ace_obj, '') AS grades
           FROM results_raw))
 """
 
@@ -57,3 +57,22 @@ SELECT co_caderno, students, k AS item_count, mean_hits,
     CASE WHEN k > 1 AND v > 0 THEN k / (k - 1) * (1 - s / v) END AS kr20
 FROM over_students JOIN over_items USING (co_caderno)
 """
+
+ITEM_BIAS = f"""{RELEASE_STEPS}, response AS (
+    SELECT co_item, acerto, co_categad = 1 AS focal, sum(acerto) OVER (PARTITION BY record_id) total
+    FROM answer JOIN result_record USING (record_id) JOIN new_curso USING (co_curso)
+    JOIN new_ies USING (co_ies)
+    WHERE acerto IS NOT NULL AND co_categad IS NOT NULL
+), stratum AS (
+    SELECT co_item, count(*) AS n,
+        count(*) FILTER (NOT focal AND acerto = 1) AS a,
+        count(*) FILTER (NOT focal AND acerto = 0) AS b,
+        count(*) FILTER (focal AND acerto = 1) AS c,
+        count(*) FILTER (focal AND acerto = 0) AS d
+    FROM response GROUP BY co_item, total
+)
+SELECT co_item, sum(c + d)::BIGINT AS focal_responses, sum(a + b)::BIGINT AS other_responses,
+    sum(a * d / n) / nullif(sum(b * c / n), 0) AS odds_ratio,
+    -2.35 * ln(nullif(odds_ratio, 0)) AS delta
+FROM stratum GROUP BY co_item
+"""

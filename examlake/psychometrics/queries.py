@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlake.ingest.model import build_model
+from examlake.operators.joins import join_dimension
 from examlake.operators.sizing import spread
 from examlake.operators.summaries import small_table
 from examlake.psychometrics import classical, rasch
+from examlake.psychometrics.bias import item_bias
 from examlake.psychometrics.layout import ExamLayout, answer_sheets
 from examlake.psychometrics.rasch import PLAUSIBLE_LOGITS
 from examlake.psychometrics.recalibration import FitLimits, recalibrate
+from examlake.session import materialize
 from examlake.sources.store import open_tables, output_store
 
 
@@ -40,6 +44,15 @@ def booklet_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return classical.booklet_reliability(sheets, layout.kept())
 
 
+def item_bias_by_category(spark: SparkSession, data_dir: str, category: int = 1) -> DataFrame:
+    """Whether a question is harder in one category of institution (1 is public) than elsewhere."""
+    model = build_model(open_tables(spark, data_dir), stage=materialize)
+    owners = model["ies"].where("co_categad IS NOT NULL")
+    courses = join_dimension(model["curso"], owners, "co_ies", spread_by="co_curso")
+    groups = courses.selectExpr("co_curso", f"co_categad = {category:d} AS focal")
+    return item_bias(*_exam(spark, data_dir), groups)
+
+
 def item_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's outfit and infit under the published abilities and difficulties."""
     sheets, layout = _exam(spark, data_dir)

@@ -72,7 +72,8 @@ def estimate_abilities(
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def estimate(first_slot: pa.Array, pattern: pa.Array, hits: pa.Array) -> pa.Array:
-        parts = [part.to_numpy() for part in (pattern.dictionary_encode().indices, first_slot, hits)]
+        pattern_id = pattern.dictionary_encode().indices
+        parts = [part.to_numpy() for part in (pattern_id, first_slot, hits)]
         case = np.ravel_multi_index(parts, [part.max(initial=0) + 1 for part in parts])
         _, examples, case_of_row = np.unique(case, return_index=True, return_inverse=True)
         seen = kernels.answered_items(

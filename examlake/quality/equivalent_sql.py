@@ -95,7 +95,8 @@ MISSING_VALUE_PROFILE = " UNION ALL ".join(
     f"""SELECT '{field}' AS coluna, count(*) FILTER (absent) AS missing, count(number) AS parsed,
         count(*) FILTER (NOT absent AND number IS NULL) AS junk,
         min(number)::DOUBLE AS lowest, max(number)::DOUBLE AS highest
-    FROM (SELECT coalesce({stripped(field)}, '') IN ('', '.', ',') AS absent, {read(field)} AS number
+    FROM (SELECT coalesce({stripped(field)}, '') IN ('', '.', ',') AS absent,
+              {read(field)} AS number
           FROM results_raw)"""
     for read, fields in ((raw_integer, RAW_RESULTS.integers), (raw_real, RAW_RESULTS.reals))
     for field in fields
@@ -129,3 +130,29 @@ DIMENSION_CONFLICTS = RELEASE_STEPS + " UNION ALL ".join(
         ("uf", "co_uf_curso", "co_regiao_curso"),
     )
 )
+
+RESENT_RESULTS = f"""
+SELECT {raw_integer("co_curso")} AS co_curso, first_file_pos, last_file_pos, copies FROM (
+    SELECT * EXCLUDE (file_pos), min(file_pos) AS first_file_pos, max(file_pos) AS last_file_pos,
+        count(*) AS copies
+    FROM results_raw WHERE regexp_matches(ds_vt_esc_obj, '[A-Ea-e]') GROUP BY ALL)
+WHERE copies > 1
+"""
+
+RELEASE_CHANGES = RELEASE_STEPS + " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS tabela, {key} AS codigo, 'changed' AS change,
+        concat_ws(',', if(s.{a} IS DISTINCT FROM n.{a}, '{a}', NULL),
+            if(s.{b} IS DISTINCT FROM n.{b}, '{b}', NULL)) AS colunas
+    FROM {table} AS s JOIN new_{table} AS n USING ({key}) WHERE colunas <> ''
+    UNION ALL SELECT '{table}', {key}, 'added', NULL
+    FROM new_{table} ANTI JOIN {table} USING ({key})
+    UNION ALL SELECT '{table}', {key}, 'removed', NULL
+    FROM {table} ANTI JOIN new_{table} USING ({key})"""
+    for table, key, a, b in (
+        ("curso", "co_curso", "co_ies", "co_municipio"),
+        ("ies", "co_ies", "co_categad", "co_orgacad"),
+        ("municipio", "co_municipio", "nome", "co_uf"),
+        ("uf", "co_uf", "nome", "regiao"),
+    )
+)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from examlake.ingest.model import build_model
 from examlake.ingest.parsing import parse_numbers
 from examlake.operators.summaries import stack
 from examlake.quality import flat, release, rules
 from examlake.schema import FLAT, ITEM, RAW_ITEMS, STATE
+from examlake.session import materialize
 from examlake.sources.store import open_tables
 
 
@@ -63,3 +65,17 @@ def reconcile_course_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The courses, institutions and places whose records disagree."""
     return release.dimension_conflicts(open_tables(spark, data_dir)["courses_raw"])
+
+
+def resent_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result records that were sent more than once, with their course and where they stand."""
+    return release.resent_results(open_tables(spark, data_dir)["results_raw"])
+
+
+def release_changes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How a release's courses, institutions and places differ from those of a stored model.
+
+    The model is looked for beside the raw tables unless `model_dir` names it.
+    """
+    incoming = build_model(open_tables(spark, data_dir), stage=materialize)
+    return release.dimension_changes(open_tables(spark, model_dir or data_dir), incoming)

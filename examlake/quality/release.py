@@ -1,7 +1,9 @@
-"""Show what loading a release would silently drop, overrule or turn into null."""
+"""Show what loading a release would silently drop, double, overrule or turn into null."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from examlake.functions.vectors import occurrences
 from examlake.ingest.dimensions import distinct_course_records
 from examlake.ingest.parsing import numeric_readers
 from examlake.operators.sizing import spread
-from examlake.operators.summaries import labelled, sum_or_zero
-from examlake.schema import RAW_RESULTS
+from examlake.operators.summaries import labelled, stack, sum_or_zero
+from examlake.schema import MODEL, RAW_RESULTS
+from examlake.sources.tables import Tables
 
 # For each table built from the course file, its key field and then the fields that describe it.
 DESCRIBING_FIELDS = {
@@ -21,6 +24,14 @@ DESCRIBING_FIELDS = {
     "uf": ("co_uf_curso", "co_regiao_curso"),
 }
 
+# The columns of those tables that a release fills.
+RELEASED_COLUMNS = {
+    "curso": ("co_ies", "co_municipio"),
+    "ies": ("co_categad", "co_orgacad"),
+    "municipio": ("nome", "co_uf"),
+    "uf": ("nome", "regiao"),
+}
+
 
 def missing_value_profile(results_raw: DataFrame) -> DataFrame:
     """Per numeric field, how many values are `missing`, `parsed` and `junk`, and their range."""
@@ -109,3 +120,52 @@ def dimension_conflicts(courses_raw: DataFrame) -> DataFrame:
         )
         .where("variants > 1")
     )
+
+
+def resent_results(results_raw: DataFrame) -> DataFrame:
+    """Result records that occur more than once, each of which a load counts as another student.
+
+    Records without any choices are left out, since absent students of one course look alike anyway.
+    Records are compared by a SHA-256 digest of all fields, so the vectors aren't shuffled.
+    """
+    digest = f"unhex(sha2(to_json(array({', '.join(RAW_RESULTS.fields)})), 256)) AS digest"
+    return (
+        spread(results_raw.where("ds_vt_esc_obj RLIKE '[A-Ea-e]'"), "file_pos")
+        .groupBy(F.expr(digest), "co_curso")
+        .agg(
+            F.expr("min(file_pos) AS first_file_pos"),
+            F.expr("max(file_pos) AS last_file_pos"),
+            F.expr("count(*) AS copies"),
+        )
+        .where("copies > 1")
+        .withColumn("co_curso", raw_integer("co_curso"))
+        .drop("digest")
+    )
+
+
+def dimension_changes(stored: Tables, incoming: Tables) -> DataFrame:
+    """The keys that differ between two models: `added`, `removed`, or `changed` in `colunas`.
+
+    Only the columns that a release can fill are compared.
+    """
+
+    def compare(table: str, columns: Sequence[str]) -> DataFrame:
+        def side(model: Tables, name: str) -> DataFrame:
+            described = f"struct({', '.join(columns)}) AS {name}"
+            return model[table].selectExpr(f"{MODEL[table].key[0]} AS codigo", described)
+
+        differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in columns)
+        return (
+            side(stored, "old")
+            .join(side(incoming, "new"), "codigo", "full")
+            .where("old IS DISTINCT FROM new")
+            .selectExpr(
+                f"'{table}' AS tabela",
+                "codigo",
+                """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+                    ELSE 'changed' END AS change""",
+                f"IF(old IS NULL OR new IS NULL, NULL, concat_ws(',', {differing})) AS colunas",
+            )
+        )
+
+    return stack(compare(table, columns) for table, columns in RELEASED_COLUMNS.items())

@@ -46,12 +46,14 @@ class Location:
 
     def files(self) -> Iterator[FileInfo]:
         """Every file at or below this location."""
-        if not self.exists():
-            return
-        entries = self._file_system.listFiles(self._hadoop_path(self.path), True)
-        while entries.hasNext():
-            entry = entries.next()
-            yield FileInfo(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+        folders = [self._hadoop_path(self.path)] if self.exists() else []
+        while folders:
+            for entry in self._file_system.listStatus(folders.pop()):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    folders.append(path)
+                else:
+                    yield FileInfo(path.toString(), entry.getLen(), entry.getModificationTime())
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path(self.path))

@@ -16,6 +16,7 @@ from examlake.sources.delimited import number_in_file_order, read_microdata, rea
 from examlake.sources.files import FileInfo, Location
 from examlake.sources.store import NothingPublishedError, open_tables
 from examlake.sources.tables import Tables
+from examlake.sources.workbook import read_workbook_names
 
 # The names of a release's files, in lower case, with `*` for the exam and year.
 FILE_NAMES = {
@@ -23,6 +24,7 @@ FILE_NAMES = {
     "results": "microdados*_arq3.txt",
     "items": "microdados*_parametros_itens.txt",
     "names": "munic?pios.csv",
+    "dictionary": "dicion*.xlsx",
 }
 
 DATA_FILES = {"courses": RAW_COURSES, "results": RAW_RESULTS, "items": RAW_ITEMS}
@@ -33,9 +35,10 @@ class ReleaseError(ValueError):
 
 
 class ReleaseFolder:
-    """The three data files and the optional name sheet, at any depth below a folder.
+    """The three data files and the optional place names, at any depth below a folder.
 
-    Each may be a single file or a folder of parts with the file's name.
+    A data file may be a single file or a folder of parts with the file's name. Place names come
+    from a delimited copy of their sheet if there is one, else from the first Excel data dictionary.
     """
 
     def __init__(self, spark: SparkSession, folder: str, encoding: str = "UTF-8") -> None:
@@ -44,7 +47,7 @@ class ReleaseFolder:
         self.paths: dict[str, str] = {}
         self.files: list[FileInfo] = []
         root = Location(spark, folder)
-        for file in root.files():
+        for file in sorted(root.files()):
             self._claim(root.path, file)
         absent = [f"{kind} ({FILE_NAMES[kind]})" for kind in DATA_FILES if kind not in self.paths]
         if absent:
@@ -58,7 +61,7 @@ class ReleaseFolder:
             for kind, pattern in FILE_NAMES.items():
                 if fnmatchcase(candidate[-1].lower(), pattern):
                     path = "/".join([root, *candidate])
-                    if self.paths.setdefault(kind, path) != path:
+                    if self.paths.setdefault(kind, path) != path and kind in DATA_FILES:
                         raise ReleaseError(f"Two {kind} files: {self.paths[kind]} and {path}")
                     self.files.append(file)
                     return
@@ -84,6 +87,9 @@ class ReleaseFolder:
         makers = {table.name: partial(data_file, kind) for kind, table in DATA_FILES.items()}
         if "names" in self.paths:
             makers[NAME_SHEET.name] = name_sheet
+        elif "dictionary" in self.paths:
+            names = read_workbook_names(self._spark, self.paths["dictionary"])
+            makers[NAME_SHEET.name] = partial(stage, names, "names")
         return run_together(self._spark, lambda name: makers[name](), makers)
 
     def validate(self, expected_records: Mapping[str, int | None]) -> DataFrame:

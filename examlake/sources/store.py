@@ -55,8 +55,8 @@ class TableStore:
         current = self.current() or ""
         return [name for name in self.versions() if name > current]
 
-    def manifest(self) -> dict[str, dict]:
-        """The `folders` and `schema` of each current table."""
+    def manifest(self) -> dict:
+        """The current version's `tables`, each with its `folders` and `schema`, and its `batch`."""
         current = self.current()
         if current is None:
             raise NothingPublishedError(f"{self.root.path} holds no complete set of tables.")
@@ -64,21 +64,21 @@ class TableStore:
 
     def read(self) -> Tables:
         """The current tables. They stay readable when a newer version is published."""
-        entries = self.manifest()
-        return LazyTables({name: partial(_scan, self, entry) for name, entry in entries.items()})
+        return _open(self, self.manifest()["tables"])
 
-    def replace(self, tables: Tables) -> Tables:
+    def replace(self, tables: Tables, batch: int | None = None) -> Tables:
         """Publish `tables` in place of everything stored, and return them as stored."""
         draft = Draft(self)
         draft.write_all(tables)
-        return draft.publish()
+        return draft.publish(batch)
 
     def unused_folders(self) -> list[str]:
         """Table folders that neither the current version nor an unfinished job needs."""
         current = self.current()
         if current is None:
             return []
-        used = {folder for entry in self.manifest().values() for folder in entry["folders"]}
+        tables = self.manifest()["tables"].values()
+        used = {folder for entry in tables for folder in entry["folders"]}
         return [
             (self.root / version / name).path
             for version in self.versions()
@@ -100,7 +100,7 @@ class Draft:
         self, store: TableStore, inputs: str | None = None, *, keep_current: bool = False
     ) -> None:
         self.store = store
-        self._entries = store.manifest() if keep_current else {}
+        self._entries = store.manifest()["tables"] if keep_current else {}
         latest = max((int(_VERSION.fullmatch(name)[1]) for name in store.versions()), default=0)
         self._version = f"v{latest + 1:08d}-{uuid.uuid4().hex[:8]}"
         self._attempts: list[str] = []
@@ -140,11 +140,18 @@ class Draft:
         entry["folders"] = self._entries[name]["folders"] + entry["folders"]
         self._entries[name] = entry
 
-    def publish(self) -> Tables:
-        """Make this version the current one and return its tables."""
-        entries = dict(self._entries)
-        (self.store.root / self._version / _MANIFEST).write_text(json.dumps(entries, indent=1))
-        return LazyTables({name: partial(_scan, self.store, entries[name]) for name in entries})
+    def publish(self, batch: int | None = None) -> Tables:
+        """Make this version the current one and return its tables.
+
+        A streaming job notes its `batch` here, so the tables and its progress change in one step.
+        """
+        manifest = {"tables": dict(self._entries), "batch": batch}
+        (self.store.root / self._version / _MANIFEST).write_text(json.dumps(manifest, indent=1))
+        return _open(self.store, manifest["tables"])
+
+
+def _open(store: TableStore, entries: dict[str, dict]) -> Tables:
+    return LazyTables({name: partial(_scan, store, entry) for name, entry in entries.items()})
 
 
 def _scan(store: TableStore, entry: dict) -> DataFrame:

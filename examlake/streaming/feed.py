@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +35,22 @@ class Feed:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**pace).start()
 
-    def keep_published(self, figures: DataFrame, output_dir: str, name: str) -> StreamingQuery:
-        """Publish a small streaming aggregate in full after every batch.
+    def keep_reduced(
+        self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], output_dir: str, name: str
+    ) -> StreamingQuery:
+        """After each batch, publish `reduce` of its rows together with the stored table `name`.
 
-        Spark's state store counts each batch once, and publishing the same figures twice is
-        harmless. There is no watermark: the state is a row per group, so no row is ever too late.
+        `reduce` returns the columns that it takes. The stored table is the job's only state, so no
+        row is ever too late, and a few figures don't cost a state file per shuffle partition. A
+        batch that Spark repeats after a failure is skipped if it was already published.
         """
-        store = TableStore(figures.sparkSession, output_dir)
+        store = TableStore(rows.sparkSession, output_dir)
 
-        def publish(current: DataFrame, batch_id: int) -> None:
-            store.replace({name: current})
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            if store.current() is not None:
+                if store.manifest()["batch"] == batch_id:
+                    return
+                batch = batch.unionByName(store.read()[name])
+            store.replace({name: reduce(batch)}, batch_id)
 
-        return self.start(figures.writeStream.outputMode("complete").foreachBatch(publish), output_dir)
+        return self.start(rows.writeStream.foreachBatch(merge), output_dir)

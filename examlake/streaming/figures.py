@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,29 +21,41 @@ def start_proficiency_by_region(
     """Keep the table `proficiency_by_region` current as rows of `notas` arrive.
 
     The four static tables are joined once at the start, leaving each batch a single one-to-one join
-    with two narrow columns. The state is one row per region.
+    with two narrow columns.
     """
     students = links.students_of(model, links.courses_with_place(model))
     regions = materialize(students.select("co_nota", "regiao"), "score-regions")
-    figures = (
+    scores = (
         feed.read(spark, SCORE.ddl)
         .join(regions, "co_nota")
-        .groupBy("regiao")
-        .agg(
-            F.expr("count(*) AS total"),
-            F.expr("count(proficiencia) AS scored"),
-            F.expr("avg(proficiencia) AS mean_proficiencia"),
+        .selectExpr(
+            "regiao",
+            "1L AS total",
+            "bigint(proficiencia IS NOT NULL) AS scored",
+            "proficiencia AS mean_proficiencia",
         )
     )
-    return feed.keep_published(figures, output_dir, "proficiency_by_region")
+
+    def pooled(figures: DataFrame) -> DataFrame:
+        return figures.groupBy("regiao").agg(
+            F.expr("sum(total) AS total"),
+            F.expr("sum(scored) AS scored"),
+            F.expr("try_divide(sum(scored * mean_proficiencia), sum(scored)) AS mean_proficiencia"),
+        )
+
+    return feed.keep_reduced(scores, pooled, output_dir, "proficiency_by_region")
 
 
 def start_score_histogram(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
     """Keep the table `score_histogram`, per exam year and bin, current as raw results arrive."""
-    counts = (
+    binned = (
         parse_numbers(feed.read(spark, RAW_RESULTS.ddl), RAW_RESULTS)
-        .groupBy("nu_ano", SCORE_BINS.lower_edge(F.col("nt_ger")).alias("bin_low"))
-        .agg(F.expr("count(*) AS total"))
-        .where("bin_low IS NOT NULL")
+        .withColumn("bin_low", SCORE_BINS.lower_edge(F.col("nt_ger")))
+        .selectExpr("nu_ano", "bin_low", "1L AS total")
     )
-    return feed.keep_published(counts, output_dir, "score_histogram")
+
+    def added(counts: DataFrame) -> DataFrame:
+        within_bins = counts.where("bin_low IS NOT NULL")
+        return within_bins.groupBy("nu_ano", "bin_low").agg(F.expr("sum(total) AS total"))
+
+    return feed.keep_reduced(binned, added, output_dir, "score_histogram")

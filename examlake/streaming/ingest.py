@@ -9,7 +9,6 @@ from examlake.ingest.dimensions import course_records
 from examlake.ingest.parsing import parse_results
 from examlake.operators.dedupe import first_per_key
 from examlake.schema import RAW_COURSES, RAW_RESULTS, Table
-from examlake.sources.store import TableStore
 from examlake.streaming.feed import Feed
 
 TYPED_RESULTS = Table(
@@ -46,24 +45,14 @@ def quarantined_results(spark: SparkSession, output_dir: str) -> DataFrame:
     return _ingested(spark, output_dir).where("verdict <> 'accepted'")
 
 
-def merge_course_batch(store: TableStore, courses_raw: DataFrame) -> None:
-    """Merge course records into the store's `curso`, the lowest `file_pos` ever seen winning.
-
-    Taking a minimum depends on neither order nor repetition, so a batch may come late or twice.
-    """
-    attributes = ["co_ies", "co_municipio", "first_file_pos"]
-    offered = course_records(courses_raw).selectExpr(
+def start_course_dimension(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
+    """Keep the table `curso` current as records arrive, the lowest `file_pos` ever seen winning."""
+    offered = course_records(feed.read(spark, RAW_COURSES.ddl)).selectExpr(
         "co_curso", "co_ies", "co_munic_curso AS co_municipio", "file_pos AS first_file_pos"
     )
-    if store.current() is not None:
-        offered = offered.unionByName(store.read()["curso"])
-    store.replace({"curso": first_per_key(offered, "co_curso", attributes, "first_file_pos")})
+    key, *attributes = offered.columns
 
+    def earliest(courses: DataFrame) -> DataFrame:
+        return first_per_key(courses, key, attributes, "first_file_pos")
 
-def start_course_dimension(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
-    """Keep the table `curso` current as course records arrive in any order."""
-    store = TableStore(spark, output_dir)
-    writer = feed.read(spark, RAW_COURSES.ddl).writeStream
-    return feed.start(
-        writer.foreachBatch(lambda batch, batch_id: merge_course_batch(store, batch)), output_dir
-    )
+    return feed.keep_reduced(offered, earliest, output_dir, "curso")

@@ -103,13 +103,14 @@ def _course_record(invent: _Inventor, file_pos: int) -> dict:
 def _items(invent: _Inventor) -> list[dict]:
     places = [(at, 13 - at) for at in range(1, 13)]
     places += [(4, 9), (0, -3), (14, 3000), (2**40, 2**31), (None, None)]
+    odd_difficulties = {2: "0,0", 5: "NaN", 6: "-11", 8: "-0,5"}
     return [
         {
             "file_pos": 10 * number,
             "nu_item_prova_1": None if first is None else str(first),
             "nu_item_prova_2": "" if second is None else f"{second},0",
             **{name: invent.spell(1.05) for name in ("outfit", "infit", "cor_bisserial")},
-            "parametro_b": {2: "0,0", 5: "NaN", 6: "-11", 8: "-0,5"}.get(number, str(number / 7 - 1)),
+            "parametro_b": odd_difficulties.get(number, str(number / 7 - 1)),
             "item_mantido": {3: "0", 10: "2", 11: None}.get(number, "1"),
         }
         for number, (first, second) in enumerate(places, start=1)
@@ -143,7 +144,7 @@ def _sheets() -> dict[str, list[dict]]:
         ("TP_PR_GER", "555", "Present"),
     ]
     return {
-        name: [dict(zip(("row_no", *RELEASE[name].fields), (at, *row))) for at, row in enumerate(rows)]
+        name: [dict(zip(RELEASE[name].fields, row), row_no=at) for at, row in enumerate(rows)]
         for name, rows in (("municipality_sheet", places), ("code_labels", labels))
     }
 
@@ -152,7 +153,7 @@ def _flat(invent: _Inventor) -> list[dict]:
     values = {"bigint": (1, 2, 3, -4), "double": (0.5, -1.25e-7, 3e21), "string": _NAMES + _REGIONS}
     rows = [
         {
-            **{name: invent.maybe(invent.choice(values[kind])) for name, kind in FLAT.types.items()},
+            **{name: invent.maybe(invent.choice(values[of])) for name, of in FLAT.types.items()},
             "co_estudante": invent.maybe(invent.course(150)),
             "co_curso": invent.maybe(invent.course(20), missing=0.3),
             "ds_vt_ace_obj": invent.choice(("00110", "", "line\r\nbreak", "back\\", '"')),
@@ -184,7 +185,7 @@ def _stored(invent: _Inventor) -> dict[str, list[dict]]:
             "co_nota": 1005 - number,
             **{name: invent.maybe(invent.randint(0, 18), missing=0.03) for name in AREA_HITS},
             "proficiencia": invent.maybe(invent.choice((1.5, -0.3, 650.0, invent.gauss(0, 1)))),
-            "nt_ger": invent.maybe(invent.choice(edges) if number % 9 == 0 else invent.gauss(60, 9)),
+            "nt_ger": invent.maybe(invent.gauss(60, 9) if number % 9 else invent.choice(edges)),
         }
         for number in range(295)
     ]
@@ -229,8 +230,10 @@ def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
     """All twelve input tables, with nulls, junk, repeats, orphans, ties and a dominant course."""
     invent = _Inventor(seed)
     *positions, blank = invent.positions(300)
+    results = [_result(invent, at) for at in positions]
+    resent = [{**record, "file_pos": 2**50 + at} for at, record in enumerate(results[:10] * 2)]
     return {
-        "results_raw": [*(_result(invent, at) for at in positions), {"file_pos": blank}],
+        "results_raw": [*results, *resent, {"file_pos": blank}],
         "courses_raw": [_course_record(invent, at) for at in invent.positions(250)],
         "items_raw": _items(invent)[::-1],
         "student_flat": _flat(invent),

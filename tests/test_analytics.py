@@ -27,7 +27,7 @@ def test_the_two_regional_means_round_halves_differently(spark, tmp_path):
 
 def test_approximate_quartiles_are_within_half_a_percent_of_their_rank(spark, medium_dir):
     scores = run_duckdb(f"SELECT co_uf, nt_ger FROM {LOCATED_SCORES}", medium_dir).to_pandas()
-    by_state = {state: np.array(values) for state, values in scores.dropna().groupby("co_uf").nt_ger}
+    by_state = dict(list(scores.dropna().groupby("co_uf").nt_ger))
     rows = queries.approx_score_quartiles(spark, medium_dir).collect()
     assert {row.co_uf: row.scored for row in rows} == {k: len(v) for k, v in by_state.items()}
     for row in rows:

@@ -33,15 +33,16 @@ def number_text(text):
 
 def random_spellings():
     draw = random.Random(5)
-    pieces = ["0", "0", "00", "1", "5", "37", ".", ".", ",", "e", "E", "-", "+", " ", "\xa0", "\n", "d"]
+    pieces = ["00", "37", *"0015..,eE-+ \xa0\nd"]
     texts = {"".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in range(20_000)}
     return [text for text in texts if not re.search(r"[eE][+-]?[0-9]{4}", text)]
 
 
 def test_reals(spark):
     expected = {" 12 ": 12.0, "-3,655": -3.655, ".5": 0.5, "007": 7.0, "1.5e3": 1500.0, "5,": 5.0}
-    junk = (None, "", ".", "NA", "NaN", "Infinity", "1e3", "1.5d", "1.234,5", "1.0e999", "0x1F", "٣")
-    check(spark, raw_real("v"), expected | dict.fromkeys((*junk, "9" * 400, "9" * 400 + ",0")))
+    junk = (None, "", ".", "NA", "NaN", "Infinity", "1e3", "1.5d", "1.234,5", "0x1F", "٣")
+    junk += ("1.0e999", "9" * 400, "9" * 400 + ",0")
+    check(spark, raw_real("v"), expected | dict.fromkeys(junk))
 
 
 def test_integers_are_exact_to_the_last_bit(spark):
@@ -104,7 +105,8 @@ def test_title_case_starts_a_word_after_any_non_letter(spark):
 
 def test_unknown_places_get_fallback_names(spark):
     check(spark, decode_state("v"), {35: "São Paulo", 99: "UF 99", None: None}, "bigint")
-    check(spark, decode_region("v"), {1: "Norte", 9: "Centro-Oeste", None: "Centro-Oeste"}, "bigint")
+    regions = {1: "Norte", 9: "Centro-Oeste", None: "Centro-Oeste"}
+    check(spark, decode_region("v"), regions, "bigint")
 
 
 def test_a_missing_booklet_is_the_first(spark):

@@ -132,7 +132,16 @@ def test_the_report_stores_results_previews_and_chart_figures(spark, awkward_dir
 
 def test_the_dashboard_follows_its_settings(spark, awkward_dir, tmp_path):
     TableStore(spark, tmp_path).replace({"stale": spark.range(1)})
-    figures = dashboard.dashboard_refresh(spark, awkward_dir, str(tmp_path), 100, -0.5, False, "Sul", 600)
+    figures = dashboard.dashboard_refresh(
+        spark,
+        awkward_dir,
+        str(tmp_path),
+        score_cutoff=100,
+        difficulty_bound=-0.5,
+        kept_only=False,
+        region="Sul",
+        proficiency_cutoff=600,
+    )
     stored = open_tables(spark, tmp_path)
     assert "stale" not in stored
     assert {row.nt_ger for row in stored["high_scores"].collect()} == {100, 100.5}

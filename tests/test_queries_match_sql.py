@@ -77,10 +77,13 @@ UNSORTED = {
     quality.missing_courses: quality_sql.MISSING_COURSES,
     quality.reconcile_course_counts: quality_sql.COURSE_RECORD_COUNTS,
     quality.dimension_conflicts: quality_sql.DIMENSION_CONFLICTS,
+    quality.resent_results: quality_sql.RESENT_RESULTS,
+    quality.release_changes: quality_sql.RELEASE_CHANGES,
     psychometrics.score_answers: psychometrics_sql.MARKED_ANSWERS,
     psychometrics.item_option_counts: psychometrics_sql.ITEM_OPTION_COUNTS,
     psychometrics.item_statistics: psychometrics_sql.ITEM_STATISTICS,
     psychometrics.booklet_reliability: psychometrics_sql.BOOKLET_RELIABILITY,
+    psychometrics.item_bias_by_category: psychometrics_sql.ITEM_BIAS,
     psychometrics.item_fit_statistics: psychometrics_sql.ITEM_FIT_STATISTICS,
     load.load_release_strict: plans_sql.RELEASE_RULE_VIOLATIONS,
     load.load_release_with_responses: plans_sql.RESPONSE_SUMMARY,

@@ -1,11 +1,14 @@
 """Reading delimited text and finding a release. All file contents are made up for the tests."""
 
+from zipfile import ZipFile
+
 import pytest
 
 from examlake.plans.load import validate_release
 from examlake.schema import FLAT, RAW_ITEMS, MissingColumnsError
 from examlake.sources.delimited import number_in_file_order, read_flat_file, read_microdata
 from examlake.sources.release import ReleaseError, ReleaseFolder
+from examlake.sources.workbook import read_workbook_names
 from tests.comparison import rows_of
 from tests.releases import ITEM_FILE, ITEMS, write_file, write_release
 
@@ -88,3 +91,33 @@ def test_validation_reports_missing_columns_and_wrong_counts(spark, tmp_path):
         ("items", 1, None, 4, "cor_bisserial,infit,item_mantido,outfit", False),
         ("results", 4, 5, 18, "", False),
     ]
+
+
+def write_workbook(path, title):
+    """The least that makes an Excel file, with shared, inline and numeric cells."""
+    rows = (
+        '<c r="A1" t="s"><v>0</v></c>',
+        '<c r="B2"><v>3100</v></c><c r="C2" t="s"><v>1</v></c>',
+        '<c r="B9" t="str"><v>2900</v></c><c r="C9" t="inlineStr"><is><t>ILHÉUS</t></is></c>',
+    )
+    parts = {
+        "workbook.xml": f'<sheet name="Other" r:id="a"/><sheet name="{title}" r:id="b"/>',
+        "_rels/workbook.xml.rels": '<Relationship Id="b" Target="worksheets/sheet2.xml"/>',
+        "sharedStrings.xml": "<si><t>Note</t></si><si><r><t>JI-</t></r><r><t>PARANÁ</t></r></si>",
+        "worksheets/sheet2.xml": "".join(f"<row>{cells}</row>" for cells in rows),
+    }
+    with ZipFile(path, "w") as book:
+        for name, body in parts.items():
+            book.writestr(f"xl/{name}", f'<root xmlns="urn:main" xmlns:r="urn:links">{body}</root>')
+
+
+def test_place_names_come_from_the_excel_dictionary(spark, tmp_path):
+    write_release(tmp_path)
+    write_workbook(tmp_path / "release/Dicionario_2025.xlsx", "MUNICÍPIOS")
+    assert rows_of(ReleaseFolder(spark, tmp_path).read()["municipality_sheet"]) == [
+        (1, None, None),
+        (2, "3100", "JI-PARANÁ"),
+        (3, "2900", "ILHÉUS"),
+    ]
+    write_workbook(tmp_path / "without.xlsx", "CURSOS")
+    assert read_workbook_names(spark, tmp_path / "without.xlsx").collect() == []

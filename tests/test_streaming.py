@@ -32,8 +32,8 @@ def crash_after_publishing(monkeypatch):
     def run(job):
         publish = TableStore.replace
 
-        def publish_and_fail(store, tables):
-            publish(store, tables)
+        def publish_and_fail(*arguments):
+            publish(*arguments)
             raise RuntimeError("stopped on purpose")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
