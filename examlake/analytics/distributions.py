@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from examlake.analytics import links
 from examlake.analytics.listings import AGE_LIMIT, students_older_than
 from examlake.operators.histograms import Bins, binned_histogram, integer_histogram
-from examlake.operators.quantiles import QUARTILES, box_stats, exact_quantiles, outlier_rows
+from examlake.operators.quantiles import QUARTILES, BoxPlot, exact_quantiles
 from examlake.operators.summaries import stack
 from examlake.sources.tables import Tables
 
@@ -46,11 +46,19 @@ def median_score_by_region(scores: DataFrame) -> DataFrame:
     return medians.drop("scored").orderBy(F.asc_nulls_last("mediana"), "regiao")
 
 
-def score_box_plot(scores: DataFrame, whisker: float = 1.5) -> tuple[DataFrame, DataFrame]:
-    """Each region's box, lowest median first, and the students who lie beyond the whiskers."""
-    boxes = box_stats(scores, "regiao", "nt_ger", whisker)
-    outliers = outlier_rows(scores, boxes, "regiao", "nt_ger", spread_by="co_estudante")
-    return boxes.drop("fence_low", "fence_high").orderBy("mediana", "regiao"), outliers
+def score_box_plot(scores: DataFrame, whisker: float = 1.5) -> BoxPlot:
+    """The box plot of `nt_ger` per `regiao`."""
+    return BoxPlot(scores, "regiao", "nt_ger", whisker)
+
+
+def score_box_stats(plot: BoxPlot) -> DataFrame:
+    """Each region's box, lowest median first."""
+    return plot.stats().orderBy("mediana", "regiao")
+
+
+def score_outliers(plot: BoxPlot) -> DataFrame:
+    """The students who lie beyond the fences of their region."""
+    return plot.outliers(spread_by="co_estudante")
 
 
 def approx_score_quartiles(model: Tables, accuracy: int = 2000) -> DataFrame:

@@ -171,14 +171,14 @@ def median_score_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_box_stats(spark: SparkSession, data_dir: str, whisker: float = 1.5) -> DataFrame:
     """The exact box-plot figures of the overall score per region."""
-    boxes, _ = distributions.score_box_plot(student_score_region(spark, data_dir), whisker)
-    return boxes
+    plot = distributions.score_box_plot(student_score_region(spark, data_dir), whisker)
+    return distributions.score_box_stats(plot)
 
 
 def score_outliers(spark: SparkSession, data_dir: str, whisker: float = 1.5) -> DataFrame:
     """The students whose overall score is a box-plot outlier in their region."""
-    _, outliers = distributions.score_box_plot(student_score_region(spark, data_dir), whisker)
-    return outliers
+    plot = distributions.score_box_plot(student_score_region(spark, data_dir), whisker)
+    return distributions.score_outliers(plot)
 
 
 def approx_score_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

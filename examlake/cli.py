@@ -15,7 +15,7 @@ import examlake
 from examlake.analytics import queries as analytics
 from examlake.ingest import queries as ingest
 from examlake.learning import queries as learning
-from examlake.plans import courses, dashboard, demo, flat, load, report, scripts
+from examlake.plans import catalog, courses, dashboard, demo, flat, load, releases, report, scripts
 from examlake.psychometrics import queries as psychometrics
 from examlake.quality import queries as quality
 from examlake.session import build_session
@@ -35,12 +35,13 @@ def _queries_of(module: ModuleType) -> list[Command]:
 
 
 COMMANDS: tuple[Command, ...] = (
-    load.validate_release,
-    load.import_release,
+    releases.validate_release,
+    releases.import_release,
     load.load_release,
     load.load_release_strict,
     load.load_release_with_responses,
     load.release_to_region_proficiency,
+    catalog.copy_to_catalog,
     courses.upsert_courses,
     courses.add_placeholder_courses,
     flat.normalize_flat,
@@ -62,7 +63,7 @@ COMMANDS: tuple[Command, ...] = (
 
 # The commands that exit with status 1 if a row of their result meets a condition.
 _FAILURES = {
-    load.validate_release: "NOT passed",
+    releases.validate_release: "NOT passed",
     load.load_release_strict: "NOT published",
     quality.audit_model: "violations > 0",
 }

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-from operator import getitem
-
 from pyspark.sql import DataFrame, SparkSession
 
 from examlake.ingest import dimensions, items, students
@@ -86,4 +83,4 @@ def open_model(spark: SparkSession, folder: str) -> Tables:
     built = build_model(stored)
     sources = {name: built for name, raw in _EXAM_TABLES.items() if raw <= set(stored)}
     sources |= dict.fromkeys(stored, stored)
-    return LazyTables({name: partial(getitem, tables, name) for name, tables in sources.items()})
+    return LazyTables.of(sources, lambda name: sources[name][name])

@@ -20,6 +20,10 @@ class Bins:
         if self.width <= 0 or self.high <= self.low or (self.high - self.low) % self.width:
             raise ValueError("The width must be positive and divide the range from low to high.")
 
+    def cover(self, value: Column) -> Column:
+        """Whether the value falls in any bin."""
+        return (value > self.low) & (value <= self.high)
+
     def lower_edge(self, value: Column) -> Column:
         """The lower edge of the value's bin; null outside the bins.
 
@@ -28,12 +32,13 @@ class Bins:
         """
         last_below = F.ceil(value) - 1
         edge = last_below - (last_below - self.low) % self.width
-        return F.when((value > self.low) & (value <= self.high), edge)
+        return F.when(self.cover(value), edge)
 
 
 def binned_histogram(rows: DataFrame, value: str, bins: Bins) -> DataFrame:
     """`bin_low`, `bin_high`, the label `faixa` and the `total` of each bin, in order."""
-    observed = rows.select(bins.lower_edge(F.col(value)).alias("bin_low"))
+    column = F.col(value)
+    observed = rows.where(bins.cover(column)).select(bins.lower_edge(column).alias("bin_low"))
     every_bin = rows.sparkSession.range(bins.low, bins.high, bins.width, 1).toDF("bin_low")
     upper = f"bin_low + {bins.width}"
     return _count_with_gaps(observed, every_bin, "bin_low").selectExpr(

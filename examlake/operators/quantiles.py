@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from examlake.operators.joins import join_dimension
 from examlake.operators.ordering import cumulative_counts
+from examlake.operators.sizing import is_small
+from examlake.session import materialize
 
 QUARTILES = {"q1": 0.25, "mediana": 0.5, "q3": 0.75}
 
@@ -50,38 +52,43 @@ def exact_quantiles(
     return _read_quantiles(cumulative_counts(rows, value, [group]), group, value, levels)
 
 
-def box_stats(rows: DataFrame, group: str, value: str, whisker: float = 1.5) -> DataFrame:
-    """Tukey box-plot figures of each non-null group that has values.
+class BoxPlot:
+    """Tukey's box plot of `value` for each non-null group that has values.
 
-    The fences lie `whisker` interquartile ranges beyond the box. A whisker ends at the farthest
-    value within its fence but never inside the box, and `outliers` counts the values beyond.
+    The fences lie `whisker` interquartile ranges beyond the box, and values beyond them are
+    outliers. A whisker ends at the farthest value within its fence, but never inside the box.
     """
-    distribution = cumulative_counts(rows, value, [group]).where("frequency > 0")
-    reach = f"{float(whisker)}D * (q3 - q1)"
-    boxes = _read_quantiles(distribution, group, value, QUARTILES).selectExpr(
-        "*",
-        f"round(q1 - {reach}, {_FENCE_DECIMALS}) AS fence_low",
-        f"round(q3 + {reach}, {_FENCE_DECIMALS}) AS fence_high",
-    )
-    values = distribution.select(group, value, "frequency")
-    return (
-        join_dimension(values, boxes, group, spread_by=value)
-        .groupBy(*boxes.columns)
-        .agg(
-            F.expr(f"least(q1, min(IF({value} >= fence_low, {value}, NULL))) AS whisker_low"),
-            F.expr(f"greatest(q3, max(IF({value} <= fence_high, {value}, NULL))) AS whisker_high"),
-            F.expr(f"sum(IF({value} BETWEEN fence_low AND fence_high, 0, frequency)) AS outliers"),
-        )
-    )
 
+    def __init__(self, rows: DataFrame, group: str, value: str, whisker: float = 1.5) -> None:
+        self._rows, self._group, self._value = rows, group, value
+        self._distribution = cumulative_counts(rows, value, [group]).where("frequency > 0")
+        reach = f"{float(whisker)}D * (q3 - q1)"
+        boxes = _read_quantiles(self._distribution, group, value, QUARTILES).selectExpr(
+            "*",
+            f"round(q1 - {reach}, {_FENCE_DECIMALS}) AS _low",
+            f"round(q3 + {reach}, {_FENCE_DECIMALS}) AS _high",
+        )
+        # Stored, the boxes of a large distribution are judged by their own small size in joins.
+        self._boxes = boxes if is_small(boxes) else materialize(boxes, "boxes")
+
+    def stats(self) -> DataFrame:
+        """Per group, the values `scored`, the quartiles, the whiskers and the `outliers` count."""
+        group, value = self._group, self._value
+        values = self._distribution.select(group, value, "frequency")
+        return (
+            join_dimension(values, self._boxes, group, spread_by=value)
+            .groupBy(group, "scored", *QUARTILES)
+            .agg(
+                F.expr(f"least(q1, min({value}) FILTER (WHERE {value} >= _low)) whisker_low"),
+                F.expr(f"greatest(q3, max({value}) FILTER (WHERE {value} <= _high)) whisker_high"),
+                F.expr(f"sum(IF({value} BETWEEN _low AND _high, 0, frequency)) AS outliers"),
+            )
+        )
 
-def outlier_rows(
-    rows: DataFrame, boxes: DataFrame, group: str, value: str, *, spread_by: str
-) -> DataFrame:
-    """The rows strictly outside the fences of their group in `boxes`, and on which `side`."""
-    fences = boxes.select(group, "fence_low", "fence_high")
-    return (
-        join_dimension(rows, fences, group, spread_by=spread_by)
-        .where(f"{value} < fence_low OR {value} > fence_high")
-        .selectExpr(*rows.columns, f"IF({value} < fence_low, 'low', 'high') AS side")
-    )
+    def outliers(self, spread_by: str) -> DataFrame:
+        """The rows strictly outside the fences of their group, and on which `side`."""
+        return (
+            join_dimension(self._rows, self._boxes, self._group, spread_by=spread_by)
+            .where(f"{self._value} NOT BETWEEN _low AND _high")
+            .selectExpr(*self._rows.columns, f"IF({self._value} < _low, 'low', 'high') AS side")
+        )

@@ -54,9 +54,9 @@ def insert_placeholders(store: TableStore, results_raw: DataFrame) -> DataFrame:
     spellings = results_raw.select("co_curso").distinct()
     used = spellings.withColumn("co_curso", raw_integer("co_curso"))
     absent = used.dropna().subtract(store.read()["curso"].select("co_curso"))
-    blanks = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in list(COURSE.types.items())[1:])
+    blanks = COURSE.conform(absent.selectExpr("*", "NULL AS co_ies", "NULL AS co_municipio"))
     draft = Draft(store, keep_current=True)
-    draft.append("curso", absent.selectExpr("co_curso", *blanks, "true AS placeholder"))
+    draft.append("curso", blanks.selectExpr("*", "true AS placeholder"))
     return draft.publish()["curso"].withColumn("placeholder", F.expr("placeholder IS TRUE"))
 
 

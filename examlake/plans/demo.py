@@ -133,7 +133,7 @@ def generate_exam_tables(
         "item_prova": lambda: _items(spark, draws, items),
         "composicao": lambda: composition,
     }
-    return LazyTables({n: lambda name=n: MODEL[name].conform(makers[name]()) for n in makers})
+    return LazyTables.of(makers, lambda name: MODEL[name].conform(makers[name]()))
 
 
 def student_roster(model: Tables) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 
 from examlake.ingest import flat
@@ -35,8 +37,7 @@ def normalize(store: TableStore, export: DataFrame) -> Tables:
         )
 
     tables = flat.decompose(students)
-    makers = {name: lambda name=name: tables[name] for name in tables}
-    draft.write_all(LazyTables({"rejected_student_flat": refused, **makers}))
+    draft.write_all(ChainMap(tables, LazyTables({"rejected_student_flat": refused})))
     published = draft.publish()
     return {name: published[name] for name in tables}
 

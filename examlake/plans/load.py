@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlake import __version__
 from examlake.analytics.aggregates import proficiency_by_region
 from examlake.ingest.model import build_model
-from examlake.operators.summaries import row_counts, small_table, stack
+from examlake.operators.summaries import small_table, stack
 from examlake.quality.rules import (
     count_violations,
     domain_rule,
@@ -22,7 +23,7 @@ from examlake.quality.rules import (
 from examlake.schema import ITEM, MODEL
 from examlake.session import run_together
 from examlake.sources.files import fingerprint
-from examlake.sources.release import ReleaseFolder, open_release
+from examlake.sources.release import open_release
 from examlake.sources.store import Draft, TableStore, output_store
 from examlake.sources.tables import LazyTables, Tables
 
@@ -66,7 +67,7 @@ class ReleaseLoad:
     ) -> None:
         release = open_release(store.spark, release_dir, encoding)
         self._spark = store.spark
-        self._draft = Draft(store, fingerprint(release.files, with_responses, encoding))
+        self._draft = Draft(store, fingerprint(release.fingerprint, with_responses, __version__))
         stage = self._draft.stage
         self._candidates = build_model(release.read(stage), with_responses, stage)
 
@@ -88,7 +89,7 @@ class ReleaseLoad:
         names = list(names)
         self._require_unique_keys(name for name in names if name not in _NUMBERED_LIKE_STUDENTS)
 
-        def part(select, name: str) -> DataFrame:
+        def part(select: Callable[..., DataFrame], name: str) -> DataFrame:
             return select(self._candidates[name], BREAKABLE_RULES.get(name, []))
 
         outputs = {name: partial(part, passing_rows, name) for name in names}
@@ -203,25 +204,3 @@ def release_to_region_proficiency(
     load = ReleaseLoad(output_store(spark, None, "trial-model"), release_dir, encoding=encoding)
     load.write(["uf", "municipio", "curso", "notas", "estudante"])
     return proficiency_by_region(load.publish())
-
-
-def import_release(
-    spark: SparkSession, release_dir: str, output_dir: str | None = None, encoding: str = "UTF-8"
-) -> DataFrame:
-    """Convert a release's delimited files to the raw tables that audits and analyses read."""
-    draft = Draft(output_store(spark, output_dir, "release"))
-    draft.write_all(ReleaseFolder(spark, release_dir, encoding).read(draft.stage))
-    return row_counts(draft.publish())
-
-
-def validate_release(
-    spark: SparkSession,
-    release_dir: str,
-    courses: int | None = None,
-    results: int | None = None,
-    items: int | None = None,
-    encoding: str = "UTF-8",
-) -> DataFrame:
-    """Check the headers of a release's files and, where given, their numbers of records."""
-    expected = {"courses": courses, "results": results, "items": items}
-    return ReleaseFolder(spark, release_dir, encoding).validate(expected)

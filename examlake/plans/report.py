@@ -55,8 +55,12 @@ def _illustrations(name: str, result: DataFrame) -> Tables:
     if name == "students_above_proficiency":
         return preview(F.desc("proficiencia"))
     if name == "student_score_region":
-        boxes, outliers = distributions.score_box_plot(result)
-        return {**preview(), "score_box_stats": boxes, "score_outliers": outliers}
+        plot = distributions.score_box_plot(result)
+        return {
+            **preview(),
+            "score_box_stats": distributions.score_box_stats(plot),
+            "score_outliers": distributions.score_outliers(plot),
+        }
     return {}
 
 

@@ -6,8 +6,14 @@ with probability `1 / (1 + exp(b - theta))`.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
+
+# This module travels with each task, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ABILITY_TOLERANCE = 1e-11
 _ABILITY_STEPS = 100
@@ -22,6 +28,14 @@ def answered_items(first_slot: pa.Array, pattern: pa.Array, item_of_slot: np.nda
     return answered
 
 
+def distinct_cases(*columns: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One example row for each distinct combination of the columns, and each row's example."""
+    codes = [column.dictionary_encode().indices.to_numpy() for column in columns]
+    case = np.ravel_multi_index(codes, [code.max(initial=0) + 1 for code in codes])
+    _, examples, example_of_row = np.unique(case, return_index=True, return_inverse=True)
+    return examples, example_of_row
+
+
 def chances(ability: np.ndarray, difficulty: np.ndarray) -> np.ndarray:
     """The students-by-items matrix of probabilities of a right answer."""
     return 1 / (1 + np.outer(np.exp(-ability), np.exp(difficulty)))
@@ -49,6 +63,25 @@ def solve_abilities(answered: np.ndarray, hits: np.ndarray, difficulty: np.ndarr
     return ability
 
 
+def ability_estimates(
+    answered: np.ndarray, hits: np.ndarray, difficulty: np.ndarray, extreme_margin: float
+) -> np.ndarray:
+    """Three rows: each student's ability, its standard error and the percentage it should score.
+
+    They are NaN where the hits, after moving inward by `extreme_margin`, are none or all.
+    """
+    asked = answered.sum(axis=1)
+    target = np.clip(hits, extreme_margin, asked - extreme_margin)
+    finite = (target > 0) & (target < asked)
+    estimates = np.full((3, len(hits)), np.nan)
+    if finite.any():
+        ability = solve_abilities(answered[finite], target[finite], difficulty)
+        right = chances(ability, difficulty)
+        information = (right * (1 - right) * answered[finite]).sum(axis=1)
+        estimates[:, finite] = ability, information**-0.5, 100 * right.mean(axis=1)
+    return estimates
+
+
 def item_totals(
     answered: np.ndarray, hits: np.ndarray, students: np.ndarray, difficulty: np.ndarray
 ) -> np.ndarray:

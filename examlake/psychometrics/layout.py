@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +67,11 @@ class ExamLayout:
         """The distinct item ids in ascending order."""
         return sorted({slot.co_item for slot in self.slots})
 
+    @property
+    def item_of_slot(self) -> np.ndarray:
+        """For each slot, the place of its item in `items`."""
+        return np.searchsorted(self.items, [slot.co_item for slot in self.slots])
+
     def align(self, sheets: DataFrame, vector: str) -> DataFrame:
         """Add `answers`, the vector's characters at its booklet's slots, and their `first_slot`.
 

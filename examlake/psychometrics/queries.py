@@ -11,6 +11,7 @@ from examlake.operators.sizing import spread
 from examlake.operators.summaries import small_table
 from examlake.psychometrics import classical, rasch
 from examlake.psychometrics.bias import item_bias
+from examlake.psychometrics.calibration import calibrate
 from examlake.psychometrics.layout import ExamLayout, answer_sheets
 from examlake.psychometrics.rasch import PLAUSIBLE_LOGITS
 from examlake.psychometrics.recalibration import FitLimits, recalibrate
@@ -73,7 +74,7 @@ def calibrate_item_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept questions' difficulties, estimated anew from all responses."""
     sheets, layout = _exam(spark, data_dir)
     ddl = "co_item bigint, responses bigint, hits bigint, difficulty double"
-    return small_table(spark, rasch.calibrate(sheets, layout.kept()), ddl)
+    return small_table(spark, calibrate(sheets, layout.kept()), ddl)
 
 
 def recalibrate_exam(

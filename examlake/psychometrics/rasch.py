@@ -1,4 +1,4 @@
-"""Abilities, question fit and difficulties under the Rasch model.
+"""Abilities and question fit under the Rasch model.
 
 All that the model needs from a student is which questions they answered, their *pattern*, and how
 many they got right. Spark reduces the vectors to those two; only root finding runs in NumPy.
@@ -6,53 +6,26 @@ many they got right. Spark reduces the vectors to those two; only root finding r
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.vectors import characters, occurrences
 from examlake.psychometrics import kernels
-from examlake.psychometrics.classical import tally_correctness
 from examlake.psychometrics.layout import ExamLayout
-from examlake.session import materialize, run_together
-
-# The kernels travel with each task, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(kernels)
-
-log = logging.getLogger(__name__)
 
 # Published abilities and difficulties further from 0 than this are data errors.
 PLAUSIBLE_LOGITS = 10.0
 
-_NEWTON_STEPS = 40
-# Newton's method squares its error, so after a step this small the rest is below 1e-9.
-_LAST_STEP = 2e-5
-
 
-class CalibratedItem(NamedTuple):
-    co_item: int
-    responses: int
-    hits: int
-    difficulty: float
-
-
-def _with_patterns(sheets: DataFrame, layout: ExamLayout) -> DataFrame:
+def with_patterns(sheets: DataFrame, layout: ExamLayout) -> DataFrame:
     """Align the correctness vector and add its `hits` and `pattern`, `1` at each scored slot."""
     pattern = F.expr("replace(regexp_replace(answers, '[^01]', '-'), '0', '1')")
     aligned = layout.align(sheets, "ds_vt_ace_obj")
     return aligned.withColumns({"pattern": pattern, "hits": occurrences("answers", "1")})
 
 
-def _item_of_slot(layout: ExamLayout) -> np.ndarray:
-    return np.searchsorted(layout.items, [slot.co_item for slot in layout.slots])
-
-
 def estimate_abilities(
     sheets: DataFrame, layout: ExamLayout, extreme_margin: float = 0.0
 ) -> DataFrame:
@@ -65,34 +38,22 @@ def estimate_abilities(
     `extreme_margin` moves its hits inward by that fraction of a question. The job needs no shuffle,
     and each batch solves only its distinct combinations of pattern and hits.
     """
-    item_of_slot = _item_of_slot(layout)
+    item_of_slot = layout.item_of_slot
     difficulty = np.zeros(len(layout.items))
     difficulty[item_of_slot] = [slot.parametro_b for slot in layout.slots]
     names = ["theta", "standard_error", "expected_percent"]
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def estimate(first_slot: pa.Array, pattern: pa.Array, hits: pa.Array) -> pa.Array:
-        pattern_id = pattern.dictionary_encode().indices
-        parts = [part.to_numpy() for part in (pattern_id, first_slot, hits)]
-        case = np.ravel_multi_index(parts, [part.max(initial=0) + 1 for part in parts])
-        _, examples, case_of_row = np.unique(case, return_index=True, return_inverse=True)
-        seen = kernels.answered_items(
-            first_slot.take(examples), pattern.take(examples), item_of_slot
-        )
-        asked = seen.sum(axis=1)
-        target = np.clip(hits.to_numpy()[examples], extreme_margin, asked - extreme_margin)
-        finite = (target > 0) & (target < asked)
-        values = np.zeros((len(names), len(examples)))
-        if finite.any():
-            theta = kernels.solve_abilities(seen[finite], target[finite], difficulty)
-            right = kernels.chances(theta, difficulty)
-            information = (right * (1 - right) * seen[finite]).sum(axis=1)
-            values[:, finite] = theta, information**-0.5, 100 * right.mean(axis=1)
-        fields = [pa.array(row[case_of_row], mask=~finite[case_of_row]) for row in values]
+        examples, example_of_row = kernels.distinct_cases(first_slot, pattern, hits)
+        first_slot, pattern, hits = (part.take(examples) for part in (first_slot, pattern, hits))
+        answered = kernels.answered_items(first_slot, pattern, item_of_slot)
+        solved = kernels.ability_estimates(answered, hits.to_numpy(), difficulty, extreme_margin)
+        fields = [pa.array(values, mask=np.isnan(values)) for values in solved[:, example_of_row]]
         return pa.StructArray.from_arrays(fields, names)
 
     return (
-        _with_patterns(sheets, layout)
+        with_patterns(sheets, layout)
         .withColumn("responses", occurrences("pattern", "1"))
         .withColumn("_estimate", estimate("first_slot", "pattern", "hits"))
         .selectExpr("* EXCEPT (_estimate, answers, first_slot, pattern)", "_estimate.*")
@@ -137,90 +98,3 @@ def item_fit(sheets: DataFrame, layout: ExamLayout, ability: str) -> DataFrame:
             F.expr("sum(residuals) / sum(variances) AS infit"),
         )
     )
-
-
-def _sum_item_totals(
-    groups: DataFrame,
-    item_of_slot: np.ndarray,
-    active: np.ndarray,
-    always_right: np.ndarray,
-    difficulty: np.ndarray,
-) -> np.ndarray:
-    """`kernels.item_totals` of the active items over all groups. Only that matrix is collected."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((active.sum() + 3, active.sum()))
-        for batch in batches:
-            answered = kernels.answered_items(batch["first_slot"], batch["pattern"], item_of_slot)
-            hits = batch["hits"].to_numpy() - answered[:, always_right].sum(axis=1)
-            students = batch["students"].to_numpy().astype(float)
-            totals += kernels.item_totals(answered[:, active], hits, students, difficulty[active])
-        yield pa.record_batch({"cell": np.arange(totals.size), "value": totals.ravel()})
-
-    cells = groups.mapInArrow(partial_sums, "cell bigint, value double")
-    summed = cells.groupBy("cell").agg(F.expr("sum(value) AS value")).toArrow()
-    totals = np.zeros((active.sum() + 3, active.sum()))
-    totals.flat[summed["cell"].to_numpy()] = summed["value"].to_numpy()
-    return totals
-
-
-def calibrate(sheets: DataFrame, layout: ExamLayout) -> list[CalibratedItem]:
-    """The joint maximum likelihood difficulties of the layout's questions, centred on 0.
-
-    The records are read twice: for the hits per question, and to count the students with each
-    pattern and number of hits. Every further step is a Spark job over those groups alone, and
-    Newton's method needs only a handful.
-
-    Records and questions whose responses are all equal carry no information and are set aside
-    until none is left. Their responses are known to be all 0 or all 1, so this too can be done on
-    the counts, without going back to the records.
-    """
-    if not layout.slots:
-        return []
-    scans = {
-        "groups": lambda: materialize(
-            _with_patterns(sheets, layout)
-            .groupBy("first_slot", "pattern", "hits")
-            .agg(F.expr("count(*) AS students")),
-            "score-groups",
-        ),
-        "tallies": lambda: tally_correctness(sheets, layout)
-        .groupBy("co_item")
-        .agg(F.sum("records"), F.expr("sum(int(symbol) * records)"))
-        .collect(),
-    }
-    groups, tallies = run_together(sheets.sparkSession, lambda name: scans[name](), scans).values()
-
-    items, item_of_slot = np.array(layout.items), _item_of_slot(layout)
-    all_responses, all_hits = np.zeros((2, len(items)))
-    for item, responses, hits in tallies:
-        all_responses[items == item], all_hits[items == item] = responses, hits
-    difficulty = np.log((all_responses - all_hits + 0.5) / (all_hits + 0.5))
-    active = (all_hits > 0) & (all_hits < all_responses)
-    always_right = ~active & (all_hits > 0)
-
-    steps = 0
-    while active.any():
-        totals = _sum_item_totals(groups, item_of_slot, active, always_right, difficulty)
-        responses, hits = totals[0], all_hits[active] - totals[1]
-        uniform = (hits == 0) | (hits == responses)
-        if uniform.any():
-            always_right[active] = uniform & (hits > 0)
-            active[active.copy()] = ~uniform
-            continue
-
-        # The scale has no origin, so the matrix is singular; least squares leaves the mean alone.
-        step = np.linalg.lstsq(totals[3:], totals[2] - hits, rcond=1e-12)[0]
-        size, steps = np.abs(step).max(), steps + 1
-        difficulty[active] += step / max(size, 1.0)
-        difficulty[active] -= difficulty[active].mean()
-        if size < _LAST_STEP or steps == _NEWTON_STEPS:
-            if size >= _LAST_STEP:
-                log.warning("The responses admit no finite difficulties; these are provisional.")
-            return [
-                CalibratedItem(int(item), int(asked), int(right), float(value))
-                for item, asked, right, value in zip(
-                    items[active], responses, hits, difficulty[active]
-                )
-            ]
-    return []

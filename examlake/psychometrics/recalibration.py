@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 
 from examlake.ingest.parsing import numbered_items, numbered_results
 from examlake.operators.summaries import small_table
+from examlake.psychometrics.calibration import calibrate
 from examlake.psychometrics.classical import item_statistics
 from examlake.psychometrics.layout import ExamLayout, answer_sheets
-from examlake.psychometrics.rasch import calibrate, estimate_abilities, item_fit
+from examlake.psychometrics.rasch import estimate_abilities, item_fit
 from examlake.sources.tables import Tables
 
 log = logging.getLogger(__name__)

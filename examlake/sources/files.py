@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import copy
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -74,6 +74,6 @@ class Location:
             raise OSError(f"Could not create {self.path}.")
 
 
-def fingerprint(files: Iterable[FileInfo], *settings: object) -> str:
-    """A digest that changes when one of the files or settings does."""
-    return hashlib.sha256(repr((sorted(files), settings)).encode()).hexdigest()
+def fingerprint(*parts: object) -> str:
+    """A digest of file listings and settings that changes when one of them does."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()

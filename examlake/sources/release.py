@@ -13,8 +13,8 @@ from examlake.operators.summaries import stack
 from examlake.schema import NAME_SHEET, RAW_COURSES, RAW_ITEMS, RAW_RESULTS, RELEASE
 from examlake.session import Stage, materialize, run_together
 from examlake.sources.delimited import number_in_file_order, read_microdata, read_name_sheet
-from examlake.sources.files import FileInfo, Location
-from examlake.sources.store import NothingPublishedError, open_tables
+from examlake.sources.files import Location, fingerprint
+from examlake.sources.store import NothingPublishedError, TableStore, open_tables
 from examlake.sources.tables import Tables
 from examlake.sources.workbook import read_workbook_names
 
@@ -34,6 +34,18 @@ class ReleaseError(ValueError):
     """A folder doesn't hold exactly one release."""
 
 
+def _recognize(relative_path: str) -> tuple[str, str] | None:
+    """The kind and path of the release file that a file is, or is a part of."""
+    steps = relative_path.split("/")
+    if any(step.startswith((".", "_")) for step in steps):
+        return None
+    for candidate in filter(None, (steps[:-1], steps)):
+        for kind, pattern in FILE_NAMES.items():
+            if fnmatchcase(candidate[-1].lower(), pattern):
+                return kind, "/".join(candidate)
+    return None
+
+
 class ReleaseFolder:
     """The three data files and the optional place names, at any depth below a folder.
 
@@ -45,26 +57,17 @@ class ReleaseFolder:
         self._spark = spark
         self._encoding = encoding
         self.paths: dict[str, str] = {}
-        self.files: list[FileInfo] = []
-        root = Location(spark, folder)
+        root, files = Location(spark, folder), []
         for file in sorted(root.files()):
-            self._claim(root.path, file)
+            if found := _recognize(file.path.removeprefix(f"{root.path}/")):
+                kind, path = found[0], (root / found[1]).path
+                if self.paths.setdefault(kind, path) != path and kind in DATA_FILES:
+                    raise ReleaseError(f"Two {kind} files: {self.paths[kind]} and {path}")
+                files.append(file)
         absent = [f"{kind} ({FILE_NAMES[kind]})" for kind in DATA_FILES if kind not in self.paths]
         if absent:
             raise ReleaseError(f"{root.path} lacks the files: {', '.join(absent)}")
-
-    def _claim(self, root: str, file: FileInfo) -> None:
-        steps = file.path.removeprefix(f"{root}/").split("/")
-        if any(step.startswith((".", "_")) for step in steps):
-            return
-        for candidate in filter(None, (steps[:-1], steps)):
-            for kind, pattern in FILE_NAMES.items():
-                if fnmatchcase(candidate[-1].lower(), pattern):
-                    path = "/".join([root, *candidate])
-                    if self.paths.setdefault(kind, path) != path and kind in DATA_FILES:
-                        raise ReleaseError(f"Two {kind} files: {self.paths[kind]} and {path}")
-                    self.files.append(file)
-                    return
+        self.fingerprint = fingerprint(files, encoding)
 
     def read(self, stage: Stage = materialize) -> Tables:
         """The release as raw tables. Each file's text is parsed once, into `stage`.
@@ -119,12 +122,9 @@ class ReleaseTables:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._tables = open_tables(spark, folder)
-        root = Location(spark, folder)
-        self.files = [
-            file
-            for file in root.files()
-            if any(name in file.path.removeprefix(root.path) for name in RELEASE)
-        ]
+        store = TableStore(spark, folder)
+        files = [file for name in RELEASE for file in (store.root / f"{name}.parquet").files()]
+        self.fingerprint = fingerprint(sorted(files), store.current())
 
     def read(self, stage: Stage = materialize) -> Tables:
         """The raw tables. They are columnar and ordered already, so nothing goes to `stage`."""

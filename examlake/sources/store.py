@@ -15,16 +15,18 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from examlake.schema import MODEL, RELEASE
 from examlake.session import run_together, scratch_folder
+from examlake.sources.catalog import catalog_tables
 from examlake.sources.files import Location
 from examlake.sources.tables import LazyTables, Tables
 
+CATALOG_PREFIX = "catalog:"
+
 _VERSION = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 _MANIFEST = "_MANIFEST.json"
 _STAGED_PREFIX = "staged-"
@@ -151,7 +153,7 @@ class Draft:
 
 
 def _open(store: TableStore, entries: dict[str, dict]) -> Tables:
-    return LazyTables({name: partial(_scan, store, entry) for name, entry in entries.items()})
+    return LazyTables.of(entries, lambda name: _scan(store, entries[name]))
 
 
 def _scan(store: TableStore, entry: dict) -> DataFrame:
@@ -168,7 +170,10 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables in a folder: those a job published there, or else one per `<name>.parquet`.
 
     Model and release tables are read with their declared schemas, which saves a job per table.
+    In place of a folder, `catalog:<database>` names the tables of a catalog database.
     """
+    if str(folder).startswith(CATALOG_PREFIX):
+        return catalog_tables(spark, folder.removeprefix(CATALOG_PREFIX))
     store = TableStore(spark, folder)
     names = store.root.names()
     if any(_VERSION.fullmatch(name) for name in names):
@@ -182,4 +187,4 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
         reader = spark.read.schema(declared.ddl) if declared else spark.read
         return reader.parquet((store.root / f"{name}.parquet").path)
 
-    return LazyTables({name: partial(scan, name) for name in plain})
+    return LazyTables.of(plain, scan)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,11 @@ class LazyTables(Mapping[str, DataFrame]):
         self._locks = {name: Lock() for name in makers}
         self._made: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of(cls, names: Iterable[str], make: Callable[[str], DataFrame]) -> LazyTables:
+        """Tables that one function makes, given their name."""
+        return cls({name: partial(make, name) for name in names})
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"No table {name!r} among: {', '.join(self) or 'no tables'}")

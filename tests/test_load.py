@@ -4,6 +4,7 @@ import pytest
 
 from examlake.analytics.queries import easy_items, proficiency_by_region
 from examlake.plans import load
+from examlake.plans.releases import import_release
 from examlake.quality.queries import audit_model, missing_courses
 from examlake.schema import MODEL
 from examlake.sources.store import NothingPublishedError, TableStore, open_tables
@@ -136,6 +137,6 @@ def test_a_changed_release_is_not_mixed_with_a_stopped_load(spark, tmp_path):
 
 
 def test_an_imported_release_feeds_the_audits(spark, tmp_path):
-    counts = load.import_release(spark, write_release(tmp_path / "in"), str(tmp_path / "raw"))
+    counts = import_release(spark, write_release(tmp_path / "in"), str(tmp_path / "raw"))
     assert rows_of(counts) == [("courses_raw", 4), ("items_raw", 2), ("results_raw", 4)]
     assert missing_courses(spark, str(tmp_path / "raw")).collect() == [(99, 1, 4)]

@@ -15,7 +15,7 @@ from examlake.operators.ordering import (
     rank_by_position,
     sort_and_number,
 )
-from examlake.operators.quantiles import box_stats, exact_quantiles, outlier_rows
+from examlake.operators.quantiles import BoxPlot, exact_quantiles
 from examlake.operators.sizing import is_small, spread
 from examlake.operators.summaries import distinct_profile, size_profile, small_table
 from tests.comparison import rows_of
@@ -125,11 +125,9 @@ def test_quantiles_equal_numpy(spark, as_if_large):
 def test_whiskers_never_end_inside_the_box(spark):
     records = [("a", x) for x in (1, 2, 3, 4, 100)] + [("b", x) for x in (1, 2, 4, 100)]
     rows = small_table(spark, records, "team string, value double")
-    boxes = box_stats(rows, "team", "value")
-    figures = boxes.select("team", "q1", "mediana", "q3", "whisker_low", "whisker_high", "outliers")
-    assert rows_of(figures) == [("a", 2, 3, 4, 1, 4, 1), ("b", 1.75, 3, 28, 1, 28, 1)]
-    outliers = outlier_rows(rows, boxes, "team", "value", spread_by="value")
-    assert rows_of(outliers) == [("a", 100, "high"), ("b", 100, "high")]
+    plot = BoxPlot(rows, "team", "value")
+    assert rows_of(plot.stats()) == [("a", 5, 2, 3, 4, 1, 4, 1), ("b", 4, 1.75, 3, 28, 1, 28, 1)]
+    assert rows_of(plot.outliers(spread_by="value")) == [("a", 100, "high"), ("b", 100, "high")]
 
 
 def test_equal_values_tie_and_leave_gaps(spark):

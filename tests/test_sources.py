@@ -4,7 +4,7 @@ from zipfile import ZipFile
 
 import pytest
 
-from examlake.plans.load import validate_release
+from examlake.plans.releases import validate_release
 from examlake.schema import FLAT, RAW_ITEMS, MissingColumnsError
 from examlake.sources.delimited import number_in_file_order, read_flat_file, read_microdata
 from examlake.sources.release import ReleaseError, ReleaseFolder
