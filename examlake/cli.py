@@ -40,6 +40,7 @@ COMMANDS: tuple[Command, ...] = (
     load.load_release,
     load.load_release_strict,
     load.load_release_with_responses,
+    load.resume_release_load,
     load.release_to_region_proficiency,
     catalog.copy_to_catalog,
     courses.upsert_courses,

@@ -35,7 +35,7 @@ def join_dimension(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    if spread_by is None:
+    if spread_by is None or is_small(facts):
         return facts.join(dimension, keys, how)
     return _salted_join(facts, dimension, keys, how, spread_by)
 

@@ -176,6 +176,28 @@ def load_release_with_responses(
     return response_summary(_load(spark, release_dir, output_dir, True, encoding))
 
 
+def resume_release_load(
+    spark: SparkSession,
+    release_dir: str,
+    output_dir: str,
+    with_responses: bool = False,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Finish a stopped load; return each student with their stored score and vector.
+
+    The three tables may come from different attempts, so the rows show that they line up.
+    """
+    if not TableStore(spark, output_dir).unfinished():
+        raise ValueError(f"{output_dir} holds no unfinished load.")
+    model = _load(spark, release_dir, output_dir, with_responses, encoding)
+    return (
+        model["estudante"]
+        .join(model["notas"], "co_nota")
+        .join(model["vetores"], "co_vetor")
+        .select("co_estudante", "co_curso", "nu_ano", "nt_ger", "ds_vt_ace_obj")
+    )
+
+
 def load_release_strict(
     spark: SparkSession,
     release_dir: str,

@@ -108,24 +108,27 @@ def test_a_strict_load_publishes_only_a_flawless_release(spark, tmp_path):
     assert store.current() == version and store.read()["notas"].count() == len(RESULTS)
 
 
-def test_a_stopped_load_is_finished_by_the_next_and_a_third_doubles_nothing(spark, tmp_path):
+def test_a_resumed_load_stores_what_an_undisturbed_one_does(spark, tmp_path):
     release, store = write_release(tmp_path / "in", **FLAWS), TableStore(spark, tmp_path / "model")
     load.ReleaseLoad(store, release).write(["uf", "notas"])
     (stopped,) = store.unfinished()
     with pytest.raises(NothingPublishedError):
         store.read()
 
-    resumed = rows_of(load.load_release(spark, release, store.root.path))
-    model = store.read()
-    assert all(stopped in path for path in model["notas"].inputFiles())
-    linked = model["estudante"].join(model["notas"], "co_nota")
-    assert rows_of(linked.select("co_estudante", "co_curso", "proficiencia", "nt_ger")) == [
-        (2, 10, 1.0, None),
-        (3, 10, 2.0, None),
-        (4, 20, None, None),
-        (5, 99, None, 70.0),
+    assert rows_of(load.resume_release_load(spark, release, store.root.path)) == [
+        (2, 10, None, None, "01"),
+        (3, 10, None, None, ""),
+        (4, 20, None, None, ""),
+        (5, 99, None, 70.0, ""),
     ]
-    assert rows_of(load.load_release(spark, release, store.root.path)) == resumed
+    resumed = store.read()
+    assert all(stopped in path for path in resumed["notas"].inputFiles())
+    with pytest.raises(ValueError, match="no unfinished load"):
+        load.resume_release_load(spark, release, store.root.path)
+
+    load.load_release(spark, release, store.root.path)
+    undisturbed = store.read()
+    assert all(rows_of(resumed[name]) == rows_of(undisturbed[name]) for name in undisturbed)
 
 
 def test_a_changed_release_is_not_mixed_with_a_stopped_load(spark, tmp_path):

@@ -85,6 +85,7 @@ UNSORTED = {
     psychometrics.booklet_reliability: psychometrics_sql.BOOKLET_RELIABILITY,
     psychometrics.item_bias_by_category: psychometrics_sql.ITEM_BIAS,
     psychometrics.item_fit_statistics: psychometrics_sql.ITEM_FIT_STATISTICS,
+    load.load_release: plans_sql.LOAD_SUMMARY,
     load.load_release_strict: plans_sql.RELEASE_RULE_VIOLATIONS,
     load.load_release_with_responses: plans_sql.RESPONSE_SUMMARY,
     courses.add_placeholder_courses: plans_sql.COURSES_WITH_PLACEHOLDERS,
