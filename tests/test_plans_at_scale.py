@@ -8,6 +8,7 @@ from examlake.analytics import queries as analytics
 from examlake.analytics.equivalent_sql import PROFICIENCY_BY_REGION
 from examlake.ingest import queries as ingest
 from examlake.plans.catalog import copy_to_catalog
+from examlake.plans.scripts import STANDARD_LISTINGS, run_sql, split_statements
 from examlake.psychometrics import queries as psychometrics
 from tests.comparison import assert_matches_sql
 
@@ -82,3 +83,21 @@ def test_bucketed_students_meet_their_scores_without_a_shuffle(
     regions = analytics.proficiency_by_region(spark, "catalog:exam")
     assert "hashpartitioning(co_nota" not in plan_of(regions)
     assert_matches_sql(regions, PROFICIENCY_BY_REGION, small_dir, ordered=True)
+
+
+def test_adaptive_execution_splits_the_dominant_course_of_the_sql_listing(
+    spark, as_if_large, configure, plan_of
+):
+    # Spark calls a partition skewed from 256 MB; these are the same rules for a small table.
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.shuffle.partitions", 32)
+    ids = spark.range(0, 60_000, 1, 8)
+    tables = {
+        "estudante": ids.selectExpr("xxhash64(id) co_estudante", "IF(id % 3 = 0, 7, id) co_curso"),
+        "curso": ids.selectExpr("id AS co_curso", "'EAD' AS modalidade", "id AS co_ies"),
+        "ies": ids.selectExpr("id AS co_ies", "1 AS co_categad"),
+    }
+    listing = run_sql(spark, tables, split_statements(STANDARD_LISTINGS)[2])
+    assert listing.toArrow().num_rows == 60_000
+    assert "SortMergeJoin(skew=true)" in plan_of(listing)
