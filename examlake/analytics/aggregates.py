@@ -1,6 +1,6 @@
 """Counts and means by place and institution.
 
-Each is summed per course first, and only those sums are joined to the dimensions.
+Where the figures are additive, they are summed per course first and only those sums are joined.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def table_row_counts(model: Tables) -> DataFrame:
 def students_per_municipality(model: Tables) -> DataFrame:
     """Students per municipality name, largest first. Namesakes, and all `N/D`, count as one."""
     return (
-        links.totals_per_course(model["estudante"], links.courses_with_municipality(model))
+        links.totals_per_course(model, model["estudante"], links.TO_MUNICIPALITY)
         .groupBy("municipio")
         .agg(F.expr("sum(students) AS total_estudantes"))
         .orderBy(F.desc("total_estudantes"), "municipio")
@@ -79,7 +79,7 @@ def students_by_institution_type(model: Tables) -> DataFrame:
     """Students per administrative category and per academic organisation, null codes left out."""
     codes = "stack(2, 'co_categad', co_categad, 'co_orgacad', co_orgacad) AS (coluna, codigo)"
     return (
-        links.totals_per_course(model["estudante"], links.courses_with_institution(model))
+        links.totals_per_course(model, model["estudante"], links.TO_INSTITUTION)
         .selectExpr(codes, "students")
         .where("codigo IS NOT NULL")
         .groupBy("coluna", "codigo")
@@ -144,7 +144,6 @@ def course_ranking(model: Tables, cutoff: float = HIGH_SCORE) -> DataFrame:
 
 def area_scores_by_category(model: Tables) -> DataFrame:
     """The mean and spread of hits in each subject area, per administrative category."""
-    courses = links.courses_with_institution(model).where("co_categad IS NOT NULL")
     areas = ", ".join(
         f"""named_struct(
             'area', {area}L, 'students', count({hits}),
@@ -152,7 +151,8 @@ def area_scores_by_category(model: Tables) -> DataFrame:
         for area, hits in enumerate(AREA_HITS, start=1)
     )
     return (
-        links.with_scores(model, links.students_of(model, courses))
+        links.with_scores(model, links.follow(model, "estudante", links.TO_INSTITUTION))
+        .where("co_categad IS NOT NULL")
         .groupBy("co_categad")
         .agg(F.expr(f"array({areas}) AS areas"))
         .selectExpr("co_categad", "inline(areas)")

@@ -1,68 +1,60 @@
 """The join paths from a student to their scores, institution and place.
 
-All links are inner joins, so a student with an unmatched one drops out. Dimensions are joined
-among themselves first; students then meet them once, by course. One course can hold a large part
-of all students, so that join is either skew-safe or preceded by an aggregation per course.
+Links are inner joins unless stated otherwise, so a student with an unmatched one drops out. One
+course can hold a large part of all students, so the join by course is either skew-safe or preceded
+by an aggregation per course.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.operators.joins import join_dimension
+from examlake.operators.joins import join_path
+from examlake.schema import MODEL
 from examlake.sources.tables import Tables
 
-
-def municipalities(model: Tables) -> DataFrame:
-    """Municipalities with their name as `municipio`."""
-    return model["municipio"].withColumnRenamed("nome", "municipio")
-
-
-def places(model: Tables) -> DataFrame:
-    """Municipalities with their state's name as `uf`, and its `regiao`."""
-    states = model["uf"].withColumnRenamed("nome", "uf")
-    return join_dimension(municipalities(model), states, "co_uf", spread_by="co_municipio")
-
-
-def courses_with_municipality(model: Tables) -> DataFrame:
-    """Courses with their municipality, whether or not its state is known."""
-    towns = municipalities(model)
-    return join_dimension(model["curso"], towns, "co_municipio", spread_by="co_curso")
+TO_INSTITUTION = ("curso", "ies")
+TO_MUNICIPALITY = ("curso", "municipio")
+TO_STATE = ("curso", "municipio", "uf")
 
 
-def courses_with_place(model: Tables) -> DataFrame:
-    """Courses with their municipality, state and region."""
-    return join_dimension(model["curso"], places(model), "co_municipio", spread_by="co_curso")
+def _named(model: Tables, table: str) -> DataFrame:
+    """A table whose `nome`, if it has one, is called after the table: `municipio` or `uf`."""
+    rows = model[table]
+    return rows.withColumnRenamed("nome", table) if "nome" in MODEL[table].types else rows
 
 
-def courses_with_institution(model: Tables) -> DataFrame:
-    """Courses with their institution."""
-    return join_dimension(model["curso"], model["ies"], "co_ies", spread_by="co_curso")
+def _path(model: Tables, tables: Sequence[str]) -> dict[str, DataFrame]:
+    return {MODEL[table].key[0]: _named(model, table) for table in tables}
 
 
-def students_of(model: Tables, courses: DataFrame) -> DataFrame:
-    """The students of `courses`, each with their course's columns."""
-    return join_dimension(model["estudante"], courses, "co_curso", spread_by="co_estudante")
+def follow(model: Tables, start: str, tables: Sequence[str], how: str = "inner") -> DataFrame:
+    """The rows of table `start` with the columns of the `tables` that its links lead to."""
+    identity = MODEL[start].key[0]
+    return join_path(_named(model, start), _path(model, tables), how, spread_by=identity)
 
 
-def with_scores(model: Tables, students: DataFrame) -> DataFrame:
+def with_scores(model: Tables, students: DataFrame, how: str = "inner") -> DataFrame:
     """Students with their scores. The link is one-to-one, so it can't be skewed."""
-    return students.join(model["notas"], "co_nota")
+    return students.join(model["notas"], "co_nota", how)
 
 
 def located_scores(model: Tables) -> DataFrame:
     """Students with their scores and the place of their course."""
-    return with_scores(model, students_of(model, courses_with_place(model)))
+    return with_scores(model, follow(model, "estudante", TO_STATE))
 
 
-def totals_per_course(students: DataFrame, courses: DataFrame, *totals: str) -> DataFrame:
-    """One row per course that has students: its columns, its `students` and the SQL `totals`."""
+def totals_per_course(
+    model: Tables, students: DataFrame, tables: Sequence[str], *totals: str
+) -> DataFrame:
+    """Per course with students, its `students`, the SQL `totals` and the columns of `tables`."""
     summed = students.groupBy("co_curso").agg(*map(F.expr, ("count(*) AS students", *totals)))
-    return join_dimension(summed, courses, "co_curso", spread_by=None)
+    return join_path(summed, _path(model, tables), spread_by=None)
 
 
 def located_score_totals(model: Tables, *totals: str) -> DataFrame:
     """`totals_per_course` over students with scores, for courses with a known place."""
-    scored = with_scores(model, model["estudante"])
-    return totals_per_course(scored, courses_with_place(model), *totals)
+    return totals_per_course(model, with_scores(model, model["estudante"]), TO_STATE, *totals)

@@ -73,13 +73,14 @@ def students_above_proficiency(model: Tables, cutoff: float = HIGH_PROFICIENCY)
 
 def municipalities_in_region(model: Tables, region: str = REGION) -> DataFrame:
     """The municipalities of one region with their state; namesakes each give a row."""
-    return links.places(model).where(F.col("regiao") == region).select("municipio", "uf", "regiao")
+    places = links.follow(model, "municipio", ["uf"])
+    return places.where(F.col("regiao") == region).select("municipio", "uf", "regiao")
 
 
 def course_municipalities(model: Tables) -> DataFrame:
     """Every course with the name of its municipality, in code point order of that name."""
     return (
-        links.courses_with_municipality(model)
+        links.follow(model, "curso", ["municipio"])
         .select("co_curso", "municipio")
         .orderBy("municipio", "co_curso")
     )
@@ -88,7 +89,7 @@ def course_municipalities(model: Tables) -> DataFrame:
 def courses_by_development_index(model: Tables) -> DataFrame:
     """Every course with its municipality's development index, highest first and unknown last."""
     return (
-        links.courses_with_municipality(model)
+        links.follow(model, "curso", ["municipio"])
         .select("co_curso", "municipio", "idh")
         .orderBy(F.desc_nulls_last("idh"), "co_curso")
     )
@@ -96,13 +97,13 @@ def courses_by_development_index(model: Tables) -> DataFrame:
 
 def student_modality_category(model: Tables) -> DataFrame:
     """Each student with their course's modality and their institution's category."""
-    students = links.students_of(model, links.courses_with_institution(model))
+    students = links.follow(model, "estudante", links.TO_INSTITUTION)
     return students.select("co_estudante", "modalidade", "co_categad")
 
 
 def student_institution(model: Tables) -> DataFrame:
     """Each student with their institution's category and academic organisation."""
-    students = links.students_of(model, links.courses_with_institution(model))
+    students = links.follow(model, "estudante", links.TO_INSTITUTION)
     return students.select("co_estudante", "co_categad", "co_orgacad")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
 from types import ModuleType
 from typing import get_args, get_type_hints
@@ -18,7 +19,11 @@ from examlake.learning import queries as learning
 from examlake.plans import catalog, courses, dashboard, demo, flat, load, releases, report, scripts
 from examlake.psychometrics import queries as psychometrics
 from examlake.quality import queries as quality
+from examlake.schema import MissingColumnsError
 from examlake.session import build_session
+from examlake.sources.release import ReleaseError
+from examlake.sources.store import NothingPublishedError
+from examlake.sources.tables import MissingTableError
 from examlake.streaming import queries as streaming
 
 Command = Callable[..., DataFrame]
@@ -110,7 +115,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print the start of its result and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
     command, master, show, save = map(arguments.pop, ("command", "master", "show", "save"))
-    result = command(build_session(master), **arguments)
+    try:
+        result = command(build_session(master), **arguments)
+    except (ReleaseError, MissingColumnsError, MissingTableError, NothingPublishedError) as error:
+        print(f"examlake: {error.args[0]}", file=sys.stderr)
+        return 2
     if save:
         result.write.parquet(save)
     if show:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from examlake.operators.dedupe import first_per_key
-from examlake.operators.joins import join_dimension
+from examlake.operators.joins import join_dimension, join_path
 from examlake.schema import (
     ANSWER_VECTOR,
     BOOKLET,
@@ -51,33 +51,17 @@ def _flat_named(model: Tables, table: Table) -> DataFrame:
     return model[table.name].selectExpr([f"{name} AS {flat}" for name, flat in pairs])
 
 
-def describe_courses(model: Tables) -> DataFrame:
-    """Each course with all that lies behind it; a broken link leaves nulls."""
-    places = join_dimension(
-        _flat_named(model, MUNICIPALITY),
-        _flat_named(model, STATE),
-        "co_uf",
-        "left",
-        spread_by="co_municipio",
-    )
-    owned = join_dimension(
-        _flat_named(model, COURSE), model["ies"], "co_ies", "left", spread_by="co_curso"
-    )
-    return join_dimension(owned, places, "co_municipio", "left", spread_by="co_curso")
-
-
 def attach_dimensions(students: DataFrame, model: Tables) -> DataFrame:
-    """Add to each student the description of their course and, if the model has it, booklet.
+    """Add to each student all that lies behind their course and, if the model has it, booklet.
 
-    The dimensions are joined among themselves first, so the wide student rows take part in two
-    joins rather than five.
+    A broken link keeps its code and leaves nulls behind it.
     """
-    lookups = {"co_curso": describe_courses(model)}
-    if BOOKLET.name in model:
-        lookups["co_caderno"] = model[BOOKLET.name]
-    for key, lookup in lookups.items():
-        students = join_dimension(students, lookup, key, "left", spread_by="co_estudante")
-    return students
+    behind_course = (COURSE, INSTITUTION, MUNICIPALITY, STATE)
+    path = {table.key[0]: _flat_named(model, table) for table in behind_course}
+    rows = join_path(students, path, "left", spread_by="co_estudante")
+    if BOOKLET.name not in model:
+        return rows
+    return join_dimension(rows, model[BOOKLET.name], "co_caderno", "left", spread_by="co_estudante")
 
 
 def stage_dimensions(spark: SparkSession, model: Tables, stage: Stage) -> Tables:

@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from examlake.functions.text import blank_to_null
 from examlake.operators.dedupe import last_per_key
-from examlake.operators.joins import join_dimension, lookup_with_default
+from examlake.operators.joins import join_path, lookup_with_default
 from examlake.schema import CODE_LABELS
 from examlake.sources.tables import Tables
 
-STUDENT_CODES = ("tp_inscricao", "tp_sexo", "co_turno_grad", "tp_pr_ger")
-INSTITUTION_CODES = ("co_categad", "co_orgacad")
+CODED_COLUMNS = (
+    "tp_inscricao",
+    "tp_sexo",
+    "co_turno_grad",
+    "tp_pr_ger",
+    "co_categad",
+    "co_orgacad",
+)
 
 
 def _entry(column: Column, code: Column) -> Column:
@@ -47,12 +53,8 @@ def decode_categories(
 
 
 def label_students(model: Tables, code_labels: DataFrame) -> DataFrame:
-    """The labels of each student's own codes and of their institution's, which is decoded once."""
-    students = decode_categories(
-        model["estudante"], code_labels, STUDENT_CODES, spread_by="co_estudante"
-    )
-    owners = decode_categories(model["ies"], code_labels, INSTITUTION_CODES, spread_by="co_ies")
-    courses = join_dimension(model["curso"], owners, "co_ies", spread_by="co_curso")
-    linked = join_dimension(students, courses, "co_curso", "left", spread_by="co_estudante")
-    labels = (f"{name}_rotulo" for name in STUDENT_CODES + INSTITUTION_CODES)
-    return linked.selectExpr("co_estudante", *labels)
+    """The labels of each student's own codes and of their institution's."""
+    path = {"co_curso": model["curso"], "co_ies": model["ies"]}
+    students = join_path(model["estudante"], path, "left", spread_by="co_estudante")
+    decoded = decode_categories(students, code_labels, CODED_COLUMNS, spread_by="co_estudante")
+    return decoded.selectExpr("co_estudante", *(f"{name}_rotulo" for name in CODED_COLUMNS))

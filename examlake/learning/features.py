@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from examlake.operators.joins import join_dimension
+from examlake.analytics import links
 from examlake.sources.tables import Tables
 
 # Age, local development, course size, remote teaching and public ownership.
@@ -19,15 +19,6 @@ FEATURES = {
 
 def student_features(model: Tables, how: str) -> DataFrame:
     """`co_estudante`, `nt_ger` and the features as doubles, along `inner` or `left` links."""
-    courses = model["curso"]
-    for table, key in (("ies", "co_ies"), ("municipio", "co_municipio")):
-        courses = join_dimension(courses, model[table], key, how, spread_by="co_curso")
-    return (
-        join_dimension(model["estudante"], courses, "co_curso", how, spread_by="co_estudante")
-        .join(model["notas"], "co_nota", how)
-        .selectExpr(
-            "co_estudante",
-            "nt_ger",
-            *(f"double({expression}) AS {name}" for name, expression in FEATURES.items()),
-        )
-    )
+    students = links.follow(model, "estudante", ["curso", "ies", "municipio"], how)
+    features = (f"double({expression}) AS {name}" for name, expression in FEATURES.items())
+    return links.with_scores(model, students, how).selectExpr("co_estudante", "nt_ger", *features)

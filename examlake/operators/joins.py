@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,25 @@ def join_dimension(
     return _salted_join(facts, dimension, keys, how, spread_by)
 
 
+def join_path(
+    facts: DataFrame, path: Mapping[str, DataFrame], how: str = "inner", *, spread_by: str | None
+) -> DataFrame:
+    """Follow a chain of dimensions, given by join key; later keys come from earlier dimensions.
+
+    Large dimensions are joined among themselves first, so the facts are shuffled at most once.
+    Small ones are broadcast one by one: joined first, a long name would be copied to every row that
+    refers to it, and the broadcast would outgrow the size that was checked.
+    """
+    (first_key, merged), *rest = path.items()
+    large = max((at for at, (_, table) in enumerate(rest, 1) if not is_small(table)), default=0)
+    for key, table in rest[:large]:
+        merged = join_dimension(merged, table, key, how, spread_by=first_key)
+    joined = join_dimension(facts, merged, first_key, how, spread_by=spread_by)
+    for key, table in rest[large:]:
+        joined = joined.join(F.broadcast(table), key, how)
+    return joined
+
+
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, spread_by: str
 ) -> DataFrame:

@@ -15,9 +15,8 @@ def _settings(rows: DataFrame):
 def input_bytes(rows: DataFrame) -> int:
     """Total size of the tables that `rows` reads; huge if Spark doesn't know one of them.
 
-    Spark's own estimate multiplies the sizes of joined tables, which makes even a chain of tiny
-    dimensions look too large to broadcast. Joins along unique keys add columns but no rows, so for
-    them the sum is the fair measure.
+    Spark's own estimate of a result multiplies the sizes of joined tables and guesses at filters.
+    The callers derive `rows` by steps that don't add data, so its inputs are the safer measure.
     """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(

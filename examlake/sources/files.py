@@ -58,7 +58,7 @@ class Location:
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path(self.path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes()).decode("utf-8-sig")
         finally:
             stream.close()
 

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 Tables = Mapping[str, DataFrame]
 
 
+class MissingTableError(KeyError):
+    """A job needs a table that its input doesn't have."""
+
+
 class LazyTables(Mapping[str, DataFrame]):
     """Tables by name. Each is made at most once, also when several threads ask for it."""
 
@@ -26,7 +30,7 @@ class LazyTables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
-            raise KeyError(f"No table {name!r} among: {', '.join(self) or 'no tables'}")
+            raise MissingTableError(f"No table {name!r} among: {', '.join(self) or 'no tables'}")
         with self._locks[name]:
             if name not in self._made:
                 self._made[name] = self._makers[name]()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,22 +12,37 @@ from pyspark.sql.streaming import StreamingQuery
 from examlake.analytics import links
 from examlake.analytics.distributions import SCORE_BINS
 from examlake.ingest.parsing import parse_numbers
+from examlake.operators.sizing import is_small, shuffle_partitions
 from examlake.schema import RAW_RESULTS, SCORE
 from examlake.session import materialize
 from examlake.sources.tables import Tables
 from examlake.streaming.feed import Feed
 
 
-def start_proficiency_by_region(
-    spark: SparkSession, feed: Feed, output_dir: str, model: Tables
-) -> StreamingQuery:
-    """Keep the table `proficiency_by_region` current as rows of `notas` arrive.
+@contextmanager
+def score_regions(model: Tables) -> Iterator[DataFrame]:
+    """The `regiao` of each `co_nota`, from four static tables joined once for a whole stream.
 
-    The four static tables are joined once at the start, leaving each batch a single one-to-one join
-    with two narrow columns.
+    If too large to broadcast, it is cached partitioned and sorted by `co_nota`, so that a batch
+    shuffles only its own rows.
     """
-    students = links.students_of(model, links.courses_with_place(model))
-    regions = materialize(students.select("co_nota", "regiao"), "score-regions")
+    students = links.follow(model, "estudante", links.TO_STATE).select("co_nota", "regiao")
+    if is_small(students):
+        yield materialize(students, "score-regions")
+        return
+    partitions = shuffle_partitions(students)
+    regions = students.repartition(partitions, "co_nota").sortWithinPartitions("co_nota").persist()
+    try:
+        regions.count()
+        yield regions
+    finally:
+        regions.unpersist()
+
+
+def start_proficiency_by_region(
+    spark: SparkSession, feed: Feed, output_dir: str, regions: DataFrame
+) -> StreamingQuery:
+    """Keep the table `proficiency_by_region` current as rows of `notas` arrive."""
     scores = (
         feed.read(spark, SCORE.ddl)
         .join(regions, "co_nota")

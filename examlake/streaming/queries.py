@@ -48,8 +48,9 @@ def follow_proficiency_by_region(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep students and mean proficiency per region current as a model's scores arrive."""
-    feed, model = Feed(inbox, files_per_batch, interval), open_tables(spark, model_dir)
-    figures.start_proficiency_by_region(spark, feed, output_dir, model).awaitTermination()
+    feed = Feed(inbox, files_per_batch, interval)
+    with figures.score_regions(open_tables(spark, model_dir)) as regions:
+        figures.start_proficiency_by_region(spark, feed, output_dir, regions).awaitTermination()
     return open_tables(spark, output_dir)["proficiency_by_region"]
 
 

@@ -29,3 +29,8 @@ def test_sql_takes_its_values_as_json(spark, awkward_dir, capsys):
 
 def test_a_refused_strict_load_fails(spark, awkward_dir, tmp_path):
     assert cli.main(["load_release_strict", awkward_dir, "--output-dir", str(tmp_path)]) == 1
+
+
+def test_unusable_input_is_explained_in_one_line(spark, tmp_path, capsys):
+    assert cli.main(["load_release", str(tmp_path)]) == 2
+    assert "lacks the files: courses" in capsys.readouterr().err

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from examlake.operators.dedupe import first_per_key, last_per_key, losing_rows, smallest_per_key
 from examlake.operators.histograms import Bins, binned_histogram, integer_histogram
-from examlake.operators.joins import join_dimension, lookup_with_default
+from examlake.operators.joins import join_dimension, join_path, lookup_with_default
 from examlake.operators.ordering import (
     cumulative_counts,
     descending_ranks,
@@ -45,6 +45,20 @@ def test_a_large_dimension_is_joined_with_hot_keys_split(skewed, as_if_large, ho
     assert largest_partition_share(salted) < 1 / 4
 
 
+@pytest.mark.parametrize("threshold", [100, 1000, 10_000])
+def test_a_path_gives_the_same_rows_wherever_the_size_check_cuts_it(
+    spark, skewed, configure, threshold
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    facts, dimension = skewed
+    owners = spark.range(100).selectExpr("id AS label", "id % 7 AS kind")
+    kinds = spark.range(5).selectExpr("id AS kind", "-id AS grade")
+    plain = facts.join(dimension, "key", "left").join(owners, "label", "left")
+    path = {"key": dimension, "label": owners, "kind": kinds}
+    joined = join_path(facts, path, "left", spread_by="id")
+    assert rows_of(joined) == rows_of(plain.join(kinds, "kind", "left"))
+
+
 def test_a_table_of_unknown_size_is_not_small(spark):
     assert is_small(spark.range(10))
     assert not is_small(spark.range(10**9))

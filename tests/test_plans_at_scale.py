@@ -10,6 +10,8 @@ from examlake.ingest import queries as ingest
 from examlake.plans.catalog import copy_to_catalog
 from examlake.plans.scripts import STANDARD_LISTINGS, run_sql, split_statements
 from examlake.psychometrics import queries as psychometrics
+from examlake.sources.store import open_tables
+from examlake.streaming.figures import score_regions
 from tests.comparison import assert_matches_sql
 
 
@@ -101,3 +103,12 @@ def test_adaptive_execution_splits_the_dominant_course_of_the_sql_listing(
     listing = run_sql(spark, tables, split_statements(STANDARD_LISTINGS)[2])
     assert listing.toArrow().num_rows == 60_000
     assert "SortMergeJoin(skew=true)" in plan_of(listing)
+
+
+def test_a_batch_of_scores_does_not_shuffle_the_students_again(
+    spark, small_dir, as_if_large, plan_of
+):
+    model = open_tables(spark, small_dir)
+    with score_regions(model) as regions:
+        tree = plan_of(model["notas"].join(regions, "co_nota")).partition("InMemoryRelation")[0]
+    assert "InMemoryTableScan" in tree and tree.count("Exchange") == 1
