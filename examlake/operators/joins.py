@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.functions.text import UNKNOWN
+from examlake.functions.text import UNKNOWN, quoted
 from examlake.operators.sizing import is_small, shuffle_partitions
 
 # A key is hot if its rows would fill more than this part of an average shuffle partition.
@@ -56,7 +56,8 @@ def join_path(
     joined = join_dimension(facts, merged, first_key, how, spread_by=spread_by)
     for key, table in rest[large:]:
         joined = joined.join(F.broadcast(table), key, how)
-    return joined
+    others = (name for rows in (facts, *path.values()) for name in rows.columns if name not in path)
+    return joined.selectExpr(*reversed(path), *map(quoted, others))
 
 
 def _salted_join(

@@ -21,7 +21,8 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def _reader(spark: SparkSession, encoding: str) -> DataFrameReader:
-    return spark.read.options(sep=";", quote='"', escape='"', encoding=encoding)
+    # Quotes are escaped by doubling. Unless told otherwise, Spark also takes NUL for an escape.
+    return spark.read.options(sep=";", escape='"', charToEscapeQuoteEscaping='"', encoding=encoding)
 
 
 def read_microdata(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -18,13 +19,18 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
-# Many tiny jobs run faster with the quick compiler and a small young generation.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn200m"
+# Many tiny jobs run faster with the quick compiler, a small young generation and cheap child
+# processes, of which Hadoop starts one for each local file that it creates.
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn200m "
+    "-Djdk.lang.Process.launchMechanism=vfork"
+)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", _JVM_OPTIONS)
+    if sys.platform == "linux":
+        os.environ.setdefault("SPARK_SUBMIT_OPTS", _JVM_OPTIONS)
     settings = {
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",

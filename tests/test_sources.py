@@ -1,5 +1,7 @@
 """Reading delimited text and finding a release. All file contents are made up for the tests."""
 
+import csv
+from itertools import product
 from zipfile import ZipFile
 
 import pytest
@@ -29,6 +31,14 @@ def test_fields_are_found_by_name_and_keep_their_text(spark, tmp_path):
         read_microdata(spark, path, ["a", "absent"])
 
 
+def test_every_short_mix_of_special_characters_is_read_back_exactly(spark, tmp_path):
+    special = "\";' \t\\#\0\x1a\x85\N{BYTE ORDER MARK}\N{LINE SEPARATOR}a😀"
+    texts = ["".join(mix) for length in range(4) for mix in product(special, repeat=length)]
+    with (tmp_path / "data.txt").open("w", encoding="utf-8", newline="") as file:
+        csv.writer(file, delimiter=";").writerows(["ABC", *([text] * 3 for text in texts)])
+    assert read_microdata(spark, tmp_path / "data.txt").collect() == [(text,) * 3 for text in texts]
+
+
 def test_parts_with_different_headers_fail_instead_of_shifting(spark, tmp_path):
     (tmp_path / "one.txt").write_text("A;B\n1;2\n")
     (tmp_path / "two.txt").write_text("B;A\n2;1\n")
