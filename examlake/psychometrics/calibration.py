@@ -24,6 +24,8 @@ from examlake.session import materialize, run_together
 
 log = logging.getLogger(__name__)
 
+ItemCounts = dict[int, tuple[int, int]]
+
 _NEWTON_STEPS = 40
 # Newton's method squares its error, so after a step this small the rest is below 1e-9.
 _LAST_STEP = 2e-5
@@ -42,19 +44,19 @@ def _score_groups(sheets: DataFrame, layout: ExamLayout) -> DataFrame:
     return materialize(groups.agg(F.expr("count(*) AS students")), "score-groups")
 
 
-def _item_counts(sheets: DataFrame, layout: ExamLayout) -> np.ndarray:
-    """Two rows: the responses and the hits of each item, over all records."""
+def item_counts(sheets: DataFrame, layout: ExamLayout) -> ItemCounts:
+    """The scored responses and the hits of each of the layout's items, over all records."""
     sums = (F.expr("sum(records)"), F.expr("sum(int(symbol) * records)"))
     tallies = tally_correctness(sheets, layout).groupBy("co_item").agg(*sums).collect()
-    counts = {item: (responses, hits) for item, responses, hits in tallies}
-    return np.array([counts.get(item, (0, 0)) for item in layout.items], dtype=float).T
+    counted = {item: (responses, hits) for item, responses, hits in tallies}
+    return dict.fromkeys(layout.items, (0, 0)) | counted
 
 
 class _Estimate:
     """The difficulties so far, and which items still take part."""
 
-    def __init__(self, groups: DataFrame, layout: ExamLayout, counts: np.ndarray) -> None:
-        responses, hits = counts
+    def __init__(self, groups: DataFrame, layout: ExamLayout, counts: ItemCounts) -> None:
+        responses, hits = np.array([counts[item] for item in layout.items], dtype=float).T
         self._groups, self._item_of_slot, self._all_hits = groups, layout.item_of_slot, hits
         self.difficulty = np.log((responses - hits + 0.5) / (hits + 0.5))
         self.active = (hits > 0) & (hits < responses)
@@ -106,13 +108,18 @@ class _Estimate:
         return summed.sort_by("cell")["value"].to_numpy().reshape(shape)
 
 
-def calibrate(sheets: DataFrame, layout: ExamLayout) -> list[CalibratedItem]:
-    """The difficulties, centred on 0, of the layout's questions that have mixed responses."""
+def calibrate(
+    sheets: DataFrame, layout: ExamLayout, counts: ItemCounts | None = None
+) -> list[CalibratedItem]:
+    """The difficulties, centred on 0, of the layout's questions that have mixed responses.
+
+    A caller that already has the `item_counts` can pass them and save a scan.
+    """
     if not layout.slots:
         return []
-    scans = (_score_groups, _item_counts)
+    scans = [_score_groups] if counts else [_score_groups, item_counts]
     found = run_together(sheets.sparkSession, lambda scan: scan(sheets, layout), scans)
-    estimate = _Estimate(found[_score_groups], layout, found[_item_counts])
+    estimate = _Estimate(found[_score_groups], layout, counts or found[item_counts])
     if not any(estimate.improve() < _LAST_STEP for _ in range(_NEWTON_STEPS)):
         log.warning("The responses admit no finite difficulties; these are provisional.")
 

@@ -84,9 +84,10 @@ def recalibrate_exam(
     max_infit: float = FitLimits.max_infit,
     max_outfit: float = FitLimits.max_outfit,
     min_correlation: float = FitLimits.min_correlation,
+    min_coverage: float = FitLimits.min_coverage,
 ) -> DataFrame:
     """Publish new question parameters and scores without the misfits; return the scores."""
     release = open_tables(spark, data_dir)
-    limits = FitLimits(max_infit, max_outfit, min_correlation)
+    limits = FitLimits(max_infit, max_outfit, min_correlation, min_coverage)
     tables = recalibrate(release["results_raw"], release["items_raw"], limits)
     return output_store(spark, output_dir, "recalibration").replace(tables)["student_scores"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from examlake.ingest.parsing import numbered_items, numbered_results
 from examlake.operators.summaries import small_table
-from examlake.psychometrics.calibration import calibrate
+from examlake.psychometrics.calibration import ItemCounts, calibrate, item_counts
 from examlake.psychometrics.classical import item_statistics
 from examlake.psychometrics.layout import ExamLayout, answer_sheets
 from examlake.psychometrics.rasch import estimate_abilities, item_fit
@@ -27,12 +27,15 @@ EXTREME_MARGIN = 0.3
 class FitLimits:
     """When a question harms the measurement: too noisy, or unrelated to the rest of the exam.
 
-    Questions that are more predictable than the model expects distort nothing and stay.
+    Questions that are more predictable than the model expects distort nothing and stay. A question
+    also needs `min_coverage` of the responses of the most answered one: a withdrawn question still
+    collects a few from shifted vectors, and those belong to its neighbours.
     """
 
     max_infit: float = 1.3
     max_outfit: float = 1.5
     min_correlation: float = 0.1
+    min_coverage: float = 0.05
 
     def objection(self, infit: float, outfit: float, correlation: float | None) -> str | None:
         """The first limit that the statistics break, if any."""
@@ -47,10 +50,10 @@ class FitLimits:
 
 class _Verdict(NamedTuple):
     co_item: int
-    outfit: float
-    infit: float
+    outfit: float | None
+    infit: float | None
     cor_bisserial: float | None
-    parametro_b: float
+    parametro_b: float | None
     responses: int
     iteration: int
     objection: str | None
@@ -62,11 +65,20 @@ _VERDICT_DDL = (
 )
 
 
+def _rarely_answered(counts: ItemCounts, limits: FitLimits) -> list[_Verdict]:
+    needed = limits.min_coverage * max((responses for responses, _ in counts.values()), default=0)
+    return [
+        _Verdict(item, None, None, None, None, responses, iteration=0, objection="coverage")
+        for item, (responses, _) in counts.items()
+        if 0 < responses < needed
+    ]
+
+
 def _judge(
-    sheets: DataFrame, layout: ExamLayout, limits: FitLimits, iteration: int
+    sheets: DataFrame, layout: ExamLayout, counts: ItemCounts, limits: FitLimits, iteration: int
 ) -> list[_Verdict]:
     """Calibrate the layout's questions and hold each against the limits."""
-    difficulties = {item.co_item: item.difficulty for item in calibrate(sheets, layout)}
+    difficulties = {item.co_item: item.difficulty for item in calibrate(sheets, layout, counts)}
     fitted = layout.with_difficulties(difficulties)
     fit = item_fit(estimate_abilities(sheets, fitted), fitted, "theta")
     correlations = item_statistics(sheets, fitted).select("co_item", "point_biserial")
@@ -97,9 +109,12 @@ def recalibrate(
     `proficiencia` and `nt_ger`, the percentage of the kept questions expected at that ability.
     """
     sheets, layout = answer_sheets(results_raw), ExamLayout.read(items_raw)
-    dropped: list[_Verdict] = []
+    counts = item_counts(sheets, layout)
+    dropped = _rarely_answered(counts, limits)
+    rare = {verdict.co_item for verdict in dropped}
+    layout = layout.where(lambda slot: slot.co_item not in rare)
     for iteration in count(1):
-        verdicts = _judge(sheets, layout, limits, iteration)
+        verdicts = _judge(sheets, layout, counts, limits, iteration)
         kept = [verdict for verdict in verdicts if verdict.objection is None]
         dropped += [verdict for verdict in verdicts if verdict.objection is not None]
         layout = layout.with_difficulties({item.co_item: item.parametro_b for item in kept})
@@ -107,8 +122,15 @@ def recalibrate(
         if len(kept) == len(verdicts):
             break
 
-    judged = small_table(items_raw.sparkSession, kept + dropped, _VERDICT_DDL)
-    items = (
+    return {
+        "item_prova": _item_table(items_raw, kept + dropped),
+        "student_scores": _score_table(results_raw, layout),
+    }
+
+
+def _item_table(items_raw: DataFrame, verdicts: list[_Verdict]) -> DataFrame:
+    judged = small_table(items_raw.sparkSession, verdicts, _VERDICT_DDL)
+    return (
         numbered_items(items_raw)
         .select("co_item")
         .join(judged, "co_item", "left")
@@ -120,7 +142,10 @@ def recalibrate(
             "IF(iteration IS NULL, 'not estimable', objection) AS objection",
         )
     )
-    scores = estimate_abilities(numbered_results(results_raw), layout, EXTREME_MARGIN).selectExpr(
+
+
+def _score_table(results_raw: DataFrame, layout: ExamLayout) -> DataFrame:
+    return estimate_abilities(numbered_results(results_raw), layout, EXTREME_MARGIN).selectExpr(
         "record_id AS co_nota",
         "file_pos",
         "co_caderno",
@@ -132,4 +157,3 @@ def recalibrate(
         "proficiencia AS published_proficiencia",
         "nt_ger AS published_nt_ger",
     )
-    return {"item_prova": items, "student_scores": scores}

@@ -4,8 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql.functions import expr
 
 from examlake.psychometrics import kernels, queries
+from examlake.psychometrics.bias import item_bias
+from examlake.psychometrics.layout import ExamLayout, answer_sheets
 from examlake.sources.store import open_tables
 from tests.awkward_tables import write_tables
 
@@ -150,3 +153,26 @@ def test_recalibration_drops_planted_misfits_and_recovers_the_truth(spark, tmp_p
     assert np.corrcoef(scores.proficiencia[3:], ability[3:])[0, 1] > 0.9
     complete = scores[(scores.responses == 29) & scores.hits.between(1, 28)]
     assert complete.nt_ger.to_numpy() == pytest.approx(100 * complete.hits.to_numpy() / 29)
+
+
+def test_shifted_vectors_do_not_revive_a_withdrawn_question(spark, tmp_path):
+    _, responses = simulate(600, np.linspace(-1, 1, 20), seed=5, skip=0)
+    responses[:, 9] = SKIPPED
+    responses[:12] = np.roll(responses[:12], 1, axis=1)
+    folder = write_exam(tmp_path / "in", responses, np.zeros(20))
+    queries.recalibrate_exam(spark, folder, str(tmp_path / "out"))
+    dropped = open_tables(spark, tmp_path / "out")["item_prova"].where("item_mantido = 0")
+    assert dropped.select("co_item", "responses", "objection").collect() == [(10, 12, "coverage")]
+
+
+def test_bias_is_told_apart_from_a_gap_in_ability(spark, tmp_path):
+    difficulty = np.linspace(-1, 1, 20)
+    _, others = simulate(1500, difficulty, seed=6, skip=0)
+    _, focal = simulate(1500, difficulty + 0.5 + (np.arange(20) == 4), seed=7, skip=0)
+    release = open_tables(spark, write_exam(tmp_path, np.vstack([others, focal]), difficulty))
+    sheets = answer_sheets(release["results_raw"]).withColumn("co_curso", expr("file_pos DIV 1500"))
+    groups = spark.range(2).selectExpr("id AS co_curso", "id = 1 AS focal")
+    found = item_bias(sheets, ExamLayout.read(release["items_raw"]), groups)
+    deltas = dict(found.select("co_item", "delta").collect())
+    assert deltas.pop(5) < -1.5
+    assert max(map(abs, deltas.values())) < 1
