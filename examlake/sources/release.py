@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 from fnmatch import fnmatchcase
 from functools import partial
 
@@ -134,8 +135,9 @@ class ReleaseTables:
 def open_release(
     spark: SparkSession, folder: str, encoding: str = "UTF-8"
 ) -> ReleaseFolder | ReleaseTables:
-    """The release in a folder: its raw tables if it holds tables, else its delimited files."""
-    try:
-        return ReleaseTables(spark, folder)
-    except NothingPublishedError:
-        return ReleaseFolder(spark, folder, encoding)
+    """The release in a folder: its raw tables if it has them, else its delimited files."""
+    with suppress(NothingPublishedError):
+        converted = ReleaseTables(spark, folder)
+        if RAW_RESULTS.name in converted.read():
+            return converted
+    return ReleaseFolder(spark, folder, encoding)

@@ -139,7 +139,7 @@ def test_recalibration_drops_planted_misfits_and_recovers_the_truth(spark, tmp_p
 
     scores = queries.recalibrate_exam(spark, folder, str(tmp_path / "out")).toPandas()
     items = open_tables(spark, tmp_path / "out")["item_prova"].toPandas().set_index("co_item")
-    assert items.objection.dropna().to_dict() == {8: "infit", 21: "infit", 26: "not estimable"}
+    assert items.objection.dropna().to_dict() == {8: "infit", 21: "infit", 26: "coverage"}
     kept = items[items.item_mantido == 1]
     truth = difficulty[kept.index - 1]
     assert len(kept) == 29 and kept.iteration.min() > 1
@@ -159,10 +159,15 @@ def test_shifted_vectors_do_not_revive_a_withdrawn_question(spark, tmp_path):
     _, responses = simulate(600, np.linspace(-1, 1, 20), seed=5, skip=0)
     responses[:, 9] = SKIPPED
     responses[:12] = np.roll(responses[:12], 1, axis=1)
+    responses[:, 2], responses[:, 3] = SKIPPED, 1
     folder = write_exam(tmp_path / "in", responses, np.zeros(20))
     queries.recalibrate_exam(spark, folder, str(tmp_path / "out"))
     dropped = open_tables(spark, tmp_path / "out")["item_prova"].where("item_mantido = 0")
-    assert dropped.select("co_item", "responses", "objection").collect() == [(10, 12, "coverage")]
+    assert sorted(dropped.select("co_item", "responses", "objection").collect()) == [
+        (3, 0, "not estimable"),
+        (4, 0, "not estimable"),
+        (10, 12, "coverage"),
+    ]
 
 
 def test_bias_is_told_apart_from_a_gap_in_ability(spark, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 from examlake.plans.releases import validate_release
 from examlake.schema import FLAT, RAW_ITEMS, MissingColumnsError
 from examlake.sources.delimited import number_in_file_order, read_flat_file, read_microdata
-from examlake.sources.release import ReleaseError, ReleaseFolder
+from examlake.sources.release import ReleaseError, ReleaseFolder, open_release
 from examlake.sources.workbook import read_workbook_names
 from tests.comparison import rows_of
 from tests.releases import ITEM_FILE, ITEMS, write_file, write_release
@@ -93,6 +93,12 @@ def test_two_releases_in_one_folder_are_refused(spark, tmp_path):
         ReleaseFolder(spark, tmp_path)
 
 
+def test_an_unrelated_table_does_not_hide_the_delimited_files(spark, tmp_path):
+    write_release(tmp_path)
+    (tmp_path / "notes.parquet").touch()
+    assert isinstance(open_release(spark, tmp_path), ReleaseFolder)
+
+
 def test_validation_reports_missing_columns_and_wrong_counts(spark, tmp_path):
     write_release(tmp_path)
     (tmp_path / ITEM_FILE).write_text("NU_ITEM_PROVA_1;NU_ITEM_PROVA_2;PARAMETRO_B;OTHER\n;;;\n\n")
