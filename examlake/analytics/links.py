@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.operators.joins import join_path
+from examlake.operators.joins import join_one_to_one, join_path
 from examlake.schema import MODEL
 from examlake.sources.tables import Tables
 
@@ -38,8 +38,8 @@ def follow(model: Tables, start: str, tables: Sequence[str], how: str = "inner")
 
 
 def with_scores(model: Tables, students: DataFrame, how: str = "inner") -> DataFrame:
-    """Students with their scores. The link is one-to-one, so it can't be skewed."""
-    return students.join(model["notas"], "co_nota", how)
+    """Students with their scores."""
+    return join_one_to_one(students, model["notas"], "co_nota", how)
 
 
 def located_scores(model: Tables) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from examlake.operators.dedupe import first_per_key
-from examlake.operators.joins import join_dimension, join_path
+from examlake.operators.joins import join_dimension, join_one_to_one, join_path
 from examlake.schema import (
     ANSWER_VECTOR,
     BOOKLET,
@@ -78,7 +78,8 @@ def in_flat_order(rows: DataFrame) -> DataFrame:
 
 def flatten(model: Tables) -> DataFrame:
     """One wide row per student, orphans included. Absent booklet and vector tables add nothing."""
-    rows = attach_dimensions(model["estudante"], model).join(model["notas"], "co_nota", "left")
+    rows = attach_dimensions(model["estudante"], model)
+    rows = join_one_to_one(rows, model[SCORE.name], "co_nota", "left")
     if ANSWER_VECTOR.name in model:
-        rows = rows.join(model[ANSWER_VECTOR.name], "co_vetor", "left")
+        rows = join_one_to_one(rows, model[ANSWER_VECTOR.name], "co_vetor", "left")
     return in_flat_order(rows)

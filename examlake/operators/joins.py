@@ -1,4 +1,4 @@
-"""Many-to-one joins that tolerate both a large dimension and a dominant key."""
+"""Joins that tolerate both large tables and a dominant key."""
 
 from __future__ import annotations
 
@@ -95,6 +95,15 @@ def _salted_join(
     return salted_facts.join(copied_dimension, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_one_to_one(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two fact tables on a key that is unique in both, and so can't be skewed.
+
+    Spark scales its estimate by the columns used and would broadcast millions of rows of a narrow
+    projection. A table that fails the size check is merged instead.
+    """
+    return rows.join(other if is_small(other) else other.hint("merge"), key, how)
+
+
 def lookup_with_default(
     rows: DataFrame,
     dictionary: DataFrame | None,

@@ -1,8 +1,9 @@
-"""Choose a physical strategy from the size of the data behind a DataFrame, without a job."""
+"""Choose a physical strategy from the size of the data behind a DataFrame."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Below this many input bytes per task, starting the task costs more than it saves.
 _SMALLEST_TASK_BYTES = 256 * 1024
@@ -41,9 +42,10 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     A Parquet row group is read by one task, so a modest file can leave most cores idle. An input
     with enough splits of its own is returned as it is, without a shuffle.
     """
-    if rows.isStreaming:
-        return rows
     size = input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
-    splits = 1 + size // _settings(rows).filesMaxPartitionBytes()
-    return rows.repartition(tasks, by) if tasks > 2 * splits else rows
+    busy = 1 + size // _settings(rows).filesMaxPartitionBytes()
+    if 2 * busy <= tasks and not is_small(rows):
+        # Large enough to ask how many tasks get rows, in a job that reads no column.
+        busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(tasks, by) if 2 * busy <= tasks else rows

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from examlake.functions.draws import Draws
 from examlake.functions.geography import decode_region, decode_state
 from examlake.ingest.items import explode_responses
+from examlake.operators.joins import join_one_to_one
 from examlake.schema import AREA_HITS, MODEL
 from examlake.session import scratch_folder
 from examlake.sources.store import TableStore, open_tables
@@ -139,15 +140,11 @@ def generate_exam_tables(
 def student_roster(model: Tables) -> DataFrame:
     """Each student's ids, main attributes and scores, with the number of their responses."""
     answered = model["resposta"].groupBy("co_vetor").agg(F.expr("count(*) AS responses"))
-    return (
-        model["estudante"]
-        .join(model["notas"], "co_nota")
-        .join(answered, "co_vetor", "left")
-        .selectExpr(
-            *("co_estudante", "co_nota", "co_vetor", "co_caderno", "tp_inscricao", "tp_pr_ger"),
-            "coalesce(responses, 0L) AS responses",
-            *("tp_sexo", "nu_idade", "co_curso", "proficiencia", "nt_ger"),
-        )
+    scored = join_one_to_one(model["estudante"], model["notas"], "co_nota")
+    return join_one_to_one(scored, answered, "co_vetor", "left").selectExpr(
+        *("co_estudante", "co_nota", "co_vetor", "co_caderno", "tp_inscricao", "tp_pr_ger"),
+        "coalesce(responses, 0L) AS responses",
+        *("tp_sexo", "nu_idade", "co_curso", "proficiencia", "nt_ger"),
     )
 
 

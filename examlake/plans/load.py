@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from examlake import __version__
 from examlake.analytics.aggregates import proficiency_by_region
 from examlake.ingest.model import build_model
+from examlake.operators.joins import join_one_to_one
 from examlake.operators.summaries import small_table, stack
 from examlake.quality.rules import (
     count_violations,
@@ -190,12 +191,9 @@ def resume_release_load(
     if not TableStore(spark, output_dir).unfinished():
         raise ValueError(f"{output_dir} holds no unfinished load.")
     model = _load(spark, release_dir, output_dir, with_responses, encoding)
-    return (
-        model["estudante"]
-        .join(model["notas"], "co_nota")
-        .join(model["vetores"], "co_vetor")
-        .select("co_estudante", "co_curso", "nu_ano", "nt_ger", "ds_vt_ace_obj")
-    )
+    scored = join_one_to_one(model["estudante"], model["notas"], "co_nota")
+    linked = join_one_to_one(scored, model["vetores"], "co_vetor")
+    return linked.select("co_estudante", "co_curso", "nu_ano", "nt_ger", "ds_vt_ace_obj")
 
 
 def load_release_strict(

@@ -130,7 +130,8 @@ def resent_results(results_raw: DataFrame) -> DataFrame:
     """
     digest = f"unhex(sha2(to_json(array({', '.join(RAW_RESULTS.fields)})), 256)) AS digest"
     return (
-        spread(results_raw.where("ds_vt_esc_obj RLIKE '[A-Ea-e]'"), "file_pos")
+        spread(results_raw, "file_pos")
+        .where("ds_vt_esc_obj RLIKE '[A-Ea-e]'")
         .groupBy(F.expr(digest), "co_curso")
         .agg(
             F.expr("min(file_pos) AS first_file_pos"),

@@ -66,8 +66,10 @@ def test_a_table_of_unknown_size_is_not_small(spark):
 
 
 def test_only_inputs_with_too_few_splits_are_spread(spark):
-    for rows in (spark.range(10), spark.range(10**12)):
+    cores = spark.sparkContext.defaultParallelism
+    for rows in (spark.range(10), spark.range(0, 10**7, 1, cores), spark.range(10**12)):
         assert spread(rows, "id") is rows
+    assert largest_partition_share(spread(spark.range(0, 2 * 10**6, 1, 1), "id")) <= 2 / cores
 
 
 def test_a_lookup_falls_back_to_its_default(spark):

@@ -7,6 +7,7 @@ import pytest
 from examlake.analytics import queries as analytics
 from examlake.analytics.equivalent_sql import PROFICIENCY_BY_REGION
 from examlake.ingest import queries as ingest
+from examlake.operators.sizing import input_bytes
 from examlake.plans.catalog import copy_to_catalog
 from examlake.plans.scripts import STANDARD_LISTINGS, run_sql, split_statements
 from examlake.psychometrics import queries as psychometrics
@@ -112,3 +113,11 @@ def test_a_batch_of_scores_does_not_shuffle_the_students_again(
     with score_regions(model) as regions:
         tree = plan_of(model["notas"].join(regions, "co_nota")).partition("InMemoryRelation")[0]
     assert "InMemoryTableScan" in tree and tree.count("Exchange") == 1
+
+
+def test_a_narrow_projection_of_a_large_fact_table_is_not_broadcast(
+    spark, medium_dir, configure, plan_of
+):
+    scores = open_tables(spark, medium_dir)["notas"]
+    configure("spark.sql.autoBroadcastJoinThreshold", input_bytes(scores) - 1)
+    assert "Broadcast" not in plan_of(analytics.students_above_proficiency(spark, medium_dir))
