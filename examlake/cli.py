@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from types import ModuleType
@@ -115,6 +116,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print the start of its result and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
     command, master, show, save = map(arguments.pop, ("command", "master", "show", "save"))
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("examlake").setLevel(logging.INFO)
     try:
         result = command(build_session(master), **arguments)
     except (ReleaseError, MissingColumnsError, MissingTableError, NothingPublishedError) as error:

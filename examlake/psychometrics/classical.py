@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,8 @@ from examlake.psychometrics.layout import ExamLayout
 _CORRECTNESS_CHUNK = 10
 _CHOICE_CHUNK = 4
 
+_SQUARES = "sum(total * total) AS squares"
+
 
 def tally_answers(aligned: DataFrame, layout: ExamLayout, chunk: int, *sums: str) -> DataFrame:
     """Partial counts, `records`, and additive SQL `sums` per item, booklet and answer `symbol`.
@@ -108,18 +108,18 @@ def item_statistics(sheets: DataFrame, layout: ExamLayout) -> DataFrame:
         here = f"IF(co_caderno = {booklet}, records, 0)"
         return f"try_divide(sum(int(symbol) * {here}), sum({here})) AS hit_rate_{booklet}"
 
-    tally = tally_correctness(sheets, layout, "sum(total) AS t", "sum(total * total) AS tt")
+    tally = tally_correctness(sheets, layout, "sum(total) AS totals", _SQUARES)
     sums = tally.groupBy("co_item").agg(
         F.expr("sum(records) AS responses"),
         F.expr("sum(int(symbol) * records) AS hits"),
-        F.expr(f"{_exact('sum(t)')} AS t"),
-        F.expr(f"{_exact('sum(tt)')} AS tt"),
-        F.expr(f"{_exact('sum(int(symbol) * t)')} AS xt"),
+        F.expr(f"{_exact('sum(totals)')} AS totals"),
+        F.expr(f"{_exact('sum(squares)')} AS squares"),
+        F.expr(f"{_exact('sum(int(symbol) * totals)')} AS totals_of_hits"),
         F.expr(rate_in(1)),
         F.expr(rate_in(2)),
     )
-    covariation = "double(responses * xt - hits * t)"
-    variation = "double(hits) * (responses - hits) * double(responses * tt - t * t)"
+    covariation = "double(responses * totals_of_hits - hits * totals)"
+    variation = "double(hits) * (responses - hits) * double(responses * squares - totals * totals)"
     return sums.selectExpr(
         "co_item",
         "responses",
@@ -135,36 +135,31 @@ def booklet_reliability(sheets: DataFrame, layout: ExamLayout) -> DataFrame:
 
     A student is whoever has any scored response; for them, anything but a 1 is a miss.
     """
-    sizes = Counter(slot.co_caderno for slot in layout.slots)
-    size = "".join(f"WHEN co_caderno = {code} THEN {count} " for code, count in sizes.items())
     students = sheets.where("contains(ds_vt_ace_obj, '0') OR contains(ds_vt_ace_obj, '1')")
-    # Padding a cut vector with misses makes every student count at every slot of their booklet.
-    aligned = layout.align(students, "ds_vt_ace_obj").withColumns(
-        {
-            "answers": F.expr(f"rpad(answers, CASE {size} WHEN true THEN 0 END, '0')"),
-            "total": occurrences("answers", "1"),
-        }
-    )
+    # With cut vectors padded by misses, every student counts at every slot of their booklet. So
+    # each item sees the booklet's whole number of students and sum of squared totals.
+    padded = layout.align(students, "ds_vt_ace_obj", pad="0")
+    aligned = padded.withColumn("total", occurrences("answers", "1"))
     per_item = (
-        tally_answers(aligned, layout, _CORRECTNESS_CHUNK, "sum(total * total) AS tt")
+        tally_answers(aligned, layout, _CORRECTNESS_CHUNK, _SQUARES)
         .groupBy("co_caderno", "co_item")
         .agg(
             F.expr("sum(records) AS students"),
             F.expr("sum(IF(symbol = '1', records, 0)) AS hits"),
-            F.expr("sum(tt) AS tt"),
+            F.expr("sum(squares) AS squares"),
         )
     )
-    per_booklet = per_item.groupBy("co_caderno", "students", "tt").agg(
+    per_booklet = per_item.groupBy("co_caderno", "students", "squares").agg(
         F.expr("count(*) AS item_count"),
-        F.expr("sum(hits) AS t"),
+        F.expr("sum(hits) AS totals"),
         F.expr("sum(double(hits) * (students - hits)) AS item_variation"),
     )
-    variation = f"double({_exact('students')} * tt - {_exact('t')} * t)"
+    variation = f"double({_exact('students')} * squares - {_exact('totals')} * totals)"
     consistency = f"1 - try_divide(item_variation, {variation})"
     return per_booklet.selectExpr(
         "co_caderno",
         "students",
         "item_count",
-        "t / students AS mean_hits",
+        "totals / students AS mean_hits",
         f"try_divide(item_count, item_count - 1) * ({consistency}) AS kr20",
     )

@@ -72,17 +72,20 @@ class ExamLayout:
         """For each slot, the place of its item in `items`."""
         return np.searchsorted(self.items, [slot.co_item for slot in self.slots])
 
-    def align(self, sheets: DataFrame, vector: str) -> DataFrame:
+    def align(self, sheets: DataFrame, vector: str, pad: str | None = None) -> DataFrame:
         """Add `answers`, the vector's characters at its booklet's slots, and their `first_slot`.
 
         Character `i` of `answers` belongs to slot `first_slot + i`. It ends where the vector does,
-        and is empty for a booklet without slots.
+        unless `pad` fills the remaining slots, and is empty for a booklet without slots.
         """
         answers, first_slot, start = F.lit(""), F.lit(0), 0
         for booklet, slots in groupby(self.slots, key=lambda slot: slot.co_caderno):
             positions = [slot.posicao for slot in slots]
             sat = F.expr(f"co_caderno = {booklet}")
-            answers = F.when(sat, pick(vector, positions)).otherwise(answers)
+            picked = pick(vector, positions)
+            if pad is not None:
+                picked = F.rpad(picked, len(positions), pad)
+            answers = F.when(sat, picked).otherwise(answers)
             first_slot = F.when(sat, start).otherwise(first_slot)
             start += len(positions)
         return sheets.withColumns({"answers": answers, "first_slot": first_slot})

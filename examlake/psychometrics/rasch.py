@@ -54,7 +54,7 @@ def estimate_abilities(
 
     return (
         with_patterns(sheets, layout)
-        .withColumn("responses", occurrences("pattern", "1"))
+        .withColumn("responses", F.expr("bigint(octet_length(replace(pattern, '-')))"))
         .withColumn("_estimate", estimate("first_slot", "pattern", "hits"))
         .selectExpr("* EXCEPT (_estimate, answers, first_slot, pattern)", "_estimate.*")
     )

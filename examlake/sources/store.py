@@ -13,6 +13,7 @@ The newest version with a manifest is the current one. Nothing is overwritten or
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 
@@ -25,6 +26,8 @@ from examlake.sources.catalog import catalog_tables
 from examlake.sources.files import Location
 from examlake.sources.tables import LazyTables, Tables
 
+log = logging.getLogger(__name__)
+
 CATALOG_PREFIX = "catalog:"
 
 _VERSION = re.compile(r"v(\d{8})-[0-9a-f]{8}")
@@ -57,12 +60,12 @@ class TableStore:
         current = self.current() or ""
         return [name for name in self.versions() if name > current]
 
-    def manifest(self) -> dict:
-        """The current version's `tables`, each with its `folders` and `schema`, and its `batch`."""
-        current = self.current()
-        if current is None:
+    def manifest(self, version: str | None = None) -> dict:
+        """A version's `tables`, each with `folders` and `schema`; by default the current one's."""
+        version = version or self.current()
+        if version is None:
             raise NothingPublishedError(f"{self.root.path} holds no complete set of tables.")
-        return json.loads((self.root / current / _MANIFEST).read_text())
+        return json.loads((self.root / version / _MANIFEST).read_text())
 
     def read(self) -> Tables:
         """The current tables. They stay readable when a newer version is published."""
@@ -75,19 +78,18 @@ class TableStore:
         return draft.publish(batch)
 
     def unused_folders(self) -> list[str]:
-        """Table folders that neither the current version nor an unfinished job needs."""
+        """The folders that neither the current version nor an unfinished job needs."""
         current = self.current()
         if current is None:
             return []
-        tables = self.manifest()["tables"].values()
+        tables = self.manifest(current)["tables"].values()
         used = {folder for entry in tables for folder in entry["folders"]}
-        return [
-            (self.root / version / name).path
-            for version in self.versions()
-            if version <= current
-            for name in (self.root / version).names()
-            if not name.startswith("_") and f"{version}/{name}" not in used
-        ]
+        needed = {current, *(folder.partition("/")[0] for folder in used)}
+        unused = [name for name in self.versions() if name < current and name not in needed]
+        for version in needed:
+            inside = (name for name in (self.root / version).names() if not name.startswith("_"))
+            unused += {f"{version}/{name}" for name in inside} - used
+        return sorted((self.root / folder).path for folder in unused)
 
 
 class Draft:
@@ -120,6 +122,8 @@ class Draft:
         if folder is None:
             folder = f"{self._version}/{name}"
             rows.write.parquet((self.store.root / folder).path)
+        else:
+            log.info("Took over %s from an unfinished run.", folder)
         return {"folders": [folder], "schema": rows.schema.jsonValue()}
 
     def stage(self, rows: DataFrame, label: str) -> DataFrame:
@@ -149,6 +153,7 @@ class Draft:
         """
         manifest = {"tables": dict(self._entries), "batch": batch}
         (self.store.root / self._version / _MANIFEST).write_text(json.dumps(manifest, indent=1))
+        log.info("Published %s in %s.", self._version, self.store.root.path)
         return _open(self.store, manifest["tables"])
 
 

@@ -47,8 +47,8 @@ class Feed:
         store = TableStore(rows.sparkSession, output_dir)
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            if store.current() is not None:
-                if store.manifest()["batch"] == batch_id:
+            if version := store.current():
+                if store.manifest(version)["batch"] == batch_id:
                     return
                 batch = batch.unionByName(store.read()[name])
             store.replace({name: reduce(batch)}, batch_id)

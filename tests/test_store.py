@@ -20,7 +20,7 @@ def test_a_new_version_replaces_all_tables_and_spares_readers_of_the_old(spark,
     current = open_tables(spark, store.root.path)
     assert list(current) == ["a"] and current["a"].count() == 3
     assert old["b"].count() == 2
-    assert [path.rpartition("/")[2] for path in store.unused_folders()] == ["a", "b"]
+    assert store.unused_folders() == [(store.root / store.versions()[-1]).path]
 
 
 def test_a_failed_job_leaves_the_earlier_version_current(spark, store):
@@ -56,6 +56,17 @@ def test_appending_keeps_the_existing_files_and_tables(spark, store):
     assert after["b"].count() == 2 and store.unused_folders() == []
 
 
+def test_an_old_version_is_kept_as_far_as_the_current_one_uses_it(spark, store):
+    store.replace({"kept": spark.range(1), "replaced": spark.range(1)})
+    draft = Draft(store, keep_current=True)
+    draft.write("replaced", draft.stage(spark.range(2), "step"))
+    draft.publish()
+    Draft(store).write("unfinished", spark.range(1))
+    _, current, old = store.versions()
+    unused = [f"{old}/replaced", f"{current}/staged-step"]
+    assert store.unused_folders() == [(store.root / folder).path for folder in unused]
+
+
 def test_an_absent_table_is_named_in_the_error(spark, store):
     with pytest.raises(KeyError, match="No table 'notas' among: a"):
         store.replace({"a": spark.range(1)})["notas"]
