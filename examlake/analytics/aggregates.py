@@ -12,7 +12,7 @@ from examlake.analytics import links
 from examlake.analytics.listings import HIGH_SCORE
 from examlake.operators.joins import join_dimension
 from examlake.operators.ordering import descending_ranks
-from examlake.operators.summaries import row_counts
+from examlake.operators.summaries import report_rows, row_counts
 from examlake.schema import AREA_HITS, MODEL
 from examlake.session import materialize, run_together
 from examlake.sources.tables import Tables
@@ -144,17 +144,41 @@ def course_ranking(model: Tables, cutoff: float = HIGH_SCORE) -> DataFrame:
 
 def area_scores_by_category(model: Tables) -> DataFrame:
     """The mean and spread of hits in each subject area, per administrative category."""
-    areas = ", ".join(
-        f"""named_struct(
-            'area', {area}L, 'students', count({hits}),
-            'mean_hits', avg({hits}), 'sd_hits', stddev_samp({hits}))"""
+    students = links.with_scores(model, links.follow(model, "estudante", links.TO_INSTITUTION))
+    areas = (
+        {
+            "area": f"{area}L",
+            "students": f"count({hits})",
+            "mean_hits": f"avg({hits})",
+            "sd_hits": f"stddev_samp({hits})",
+        }
         for area, hits in enumerate(AREA_HITS, start=1)
     )
+    categorized = students.where("co_categad IS NOT NULL")
+    return report_rows(categorized, areas, by=["co_categad"]).where("students > 0")
+
+
+def course_trends(results: DataFrame) -> DataFrame:
+    """Each course's mean score per exam year, and how it moved since the course last took part.
+
+    Exams differ in difficulty, so `lead` is the distance from that year's national mean, and
+    `lead_change` compares it with the lead in `previous_year`.
+    """
+    yearly = (
+        results.where("nu_ano IS NOT NULL AND co_curso IS NOT NULL AND nt_ger IS NOT NULL")
+        .groupBy("co_curso", "nu_ano")
+        .agg(F.expr("count(*) AS scored"), F.expr("avg(nt_ger) AS mean_nt_ger"))
+    )
+    courses = materialize(yearly, "course-years")
+    mean = F.expr("sum(scored * mean_nt_ger) / sum(scored) AS national")
+    years = materialize(courses.groupBy("nu_ano").agg(mean), "years")
+    history = "OVER (PARTITION BY co_curso ORDER BY nu_ano)"
     return (
-        links.with_scores(model, links.follow(model, "estudante", links.TO_INSTITUTION))
-        .where("co_categad IS NOT NULL")
-        .groupBy("co_categad")
-        .agg(F.expr(f"array({areas}) AS areas"))
-        .selectExpr("co_categad", "inline(areas)")
-        .where("students > 0")
+        join_dimension(courses, years, "nu_ano", spread_by="co_curso")
+        .selectExpr(*courses.columns, "mean_nt_ger - national AS lead")
+        .selectExpr(
+            "*",
+            f"lag(nu_ano) {history} AS previous_year",
+            f"lead - lag(lead) {history} AS lead_change",
+        )
     )

@@ -11,7 +11,7 @@ from examlake.analytics import links
 from examlake.analytics.listings import AGE_LIMIT, students_older_than
 from examlake.operators.histograms import Bins, binned_histogram, integer_histogram
 from examlake.operators.quantiles import QUARTILES, BoxPlot, exact_quantiles
-from examlake.operators.summaries import stack
+from examlake.operators.summaries import report_rows, stack
 from examlake.sources.tables import Tables
 
 SCORE_BINS = Bins(low=0, high=100, width=5)
@@ -89,13 +89,15 @@ def approx_distinct_counts(flat: DataFrame, precision: int = 15) -> DataFrame:
 
 
 def _matches(rows: DataFrame, column: str, comparison: str, tenths: Iterable[int]) -> DataFrame:
-    totals = ", ".join(
-        f"named_struct('cutoff_tenths', {at}L, 'total', count_if({column} {comparison} {at / 10}D))"
-        for at in tenths
-    )
-    return rows.selectExpr(f"array({totals}) AS totals").selectExpr(
-        f"'{column}' AS coluna", "inline(totals)"
+    totals = (
+        {
+            "coluna": f"'{column}'",
+            "cutoff_tenths": f"{cutoff}L",
+            "total": f"count_if({column} {comparison} {cutoff / 10}D)",
+        }
+        for cutoff in tenths
     )
+    return report_rows(rows, totals)
 
 
 def cutoff_match_counts(model: Tables) -> DataFrame:

@@ -105,6 +105,19 @@ FROM (
     FROM {LOCATED_SCORES} GROUP BY co_curso, co_uf HAVING scored > 0)
 """
 
+COURSE_TRENDS = """
+WITH yearly AS (
+    SELECT co_curso, nu_ano, count(*) AS scored, avg(nt_ger) AS mean_nt_ger,
+        avg(nt_ger) - any_value(national) AS lead
+    FROM (SELECT *, avg(nt_ger) OVER (PARTITION BY nu_ano) AS national FROM student_flat
+          WHERE co_curso IS NOT NULL AND nu_ano IS NOT NULL AND nt_ger IS NOT NULL)
+    GROUP BY co_curso, nu_ano
+)
+SELECT later.*, earlier.nu_ano AS previous_year, later.lead - earlier.lead AS lead_change
+FROM yearly AS later ASOF LEFT JOIN yearly AS earlier
+    ON later.co_curso = earlier.co_curso AND later.nu_ano > earlier.nu_ano
+"""
+
 AREA_SCORES_BY_CATEGORY = " UNION ALL ".join(
     f"""SELECT co_categad, {area}::BIGINT AS area, count(*) AS students,
         avg(qt_acerto_a_{area}) AS mean_hits, stddev_samp(qt_acerto_a_{area}) AS sd_hits

@@ -149,6 +149,11 @@ def course_ranking(spark: SparkSession, data_dir: str, cutoff: float = HIGH_SCOR
     return aggregates.course_ranking(open_model(spark, data_dir), cutoff)
 
 
+def course_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each course's standing against the national mean moves over the flat table's years."""
+    return aggregates.course_trends(open_tables(spark, data_dir)[FLAT.name])
+
+
 def area_scores_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits in the five subject areas per administrative category."""
     return aggregates.area_scores_by_category(open_model(spark, data_dir))

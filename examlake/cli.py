@@ -17,7 +17,18 @@ import examlake
 from examlake.analytics import queries as analytics
 from examlake.ingest import queries as ingest
 from examlake.learning import queries as learning
-from examlake.plans import catalog, courses, dashboard, demo, flat, load, releases, report, scripts
+from examlake.plans import (
+    catalog,
+    courses,
+    dashboard,
+    demo,
+    enrichment,
+    flat,
+    load,
+    releases,
+    report,
+    scripts,
+)
 from examlake.psychometrics import queries as psychometrics
 from examlake.quality import queries as quality
 from examlake.schema import MissingColumnsError
@@ -51,6 +62,7 @@ COMMANDS: tuple[Command, ...] = (
     catalog.copy_to_catalog,
     courses.upsert_courses,
     courses.add_placeholder_courses,
+    enrichment.enrich_model,
     flat.normalize_flat,
     flat.normalize_flat_file,
     flat.flatten_model,

@@ -40,6 +40,20 @@ def sum_or_zero(expression: str) -> Column:
     return F.expr(f"coalesce(sum({expression}), 0L)")
 
 
+def report_rows(
+    rows: DataFrame, reports: Iterable[Mapping[str, str]], by: Sequence[str] = ()
+) -> DataFrame:
+    """One result row per report, each given as SQL aggregates by column name, in a single pass.
+
+    Aggregating side by side and unpivoting afterwards spares multiplying the input by the number of
+    reports. Without `by`, every report gets its row even if there is no input.
+    """
+    structs = (", ".join(f"'{name}', {sql}" for name, sql in report.items()) for report in reports)
+    array = ", ".join(f"named_struct({fields})" for fields in structs)
+    summed = rows.groupBy(*by).agg(F.expr(f"array({array}) AS _reports"))
+    return summed.selectExpr(*by, "inline(_reports)")
+
+
 def match_count(rows: DataFrame) -> DataFrame:
     """One row with the number of `rows` as `linhas`."""
     return rows.selectExpr("count(*) AS linhas")

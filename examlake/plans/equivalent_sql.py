@@ -78,6 +78,14 @@ SELECT co_curso, c.modalidade, c.qtd_vagas, i.co_ies, i.co_municipio,
 FROM curso AS c JOIN incoming AS i USING (co_curso)
 """
 
+ENRICHMENT_COVERAGE = RELEASE_STEPS + " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS tabela, '{column}' AS coluna, 0::BIGINT AS kept,
+        count({table}.{column}) AS filled, count(*) - count({table}.{column}) AS missing
+    FROM new_{table} LEFT JOIN {table} USING (co_{table})"""
+    for table, column in (("curso", "modalidade"), ("curso", "qtd_vagas"), ("municipio", "idh"))
+)
+
 NORMALIZED_TABLE_SIZES = FLAT_STEPS + " UNION ALL ".join(
     f" SELECT '{table}' AS tabela, count(*) AS linhas, {_NULL_CELLS} FROM {_null_flags(rows)}"
     for table, rows in (

@@ -12,7 +12,7 @@ from examlake.functions.vectors import occurrences
 from examlake.ingest.dimensions import distinct_course_records
 from examlake.ingest.parsing import numeric_readers
 from examlake.operators.sizing import spread
-from examlake.operators.summaries import labelled, stack, sum_or_zero
+from examlake.operators.summaries import labelled, report_rows, stack, sum_or_zero
 from examlake.schema import MODEL, RAW_RESULTS
 from examlake.sources.tables import Tables
 
@@ -39,14 +39,18 @@ def missing_value_profile(results_raw: DataFrame) -> DataFrame:
     read = spread(results_raw, "file_pos").withColumns(
         {**readers, **{f"{name}_missing": is_missing(name) for name in readers}}
     )
-    profiles = ", ".join(
-        f"""named_struct(
-            'coluna', '{name}', 'missing', count_if({name}_missing), 'parsed', count({name}),
-            'junk', count(*) - count_if({name}_missing) - count({name}),
-            'lowest', double(min({name})), 'highest', double(max({name})))"""
+    profiles = (
+        {
+            "coluna": f"'{name}'",
+            "missing": f"count_if({name}_missing)",
+            "parsed": f"count({name})",
+            "junk": f"count(*) - count_if({name}_missing) - count({name})",
+            "lowest": f"double(min({name}))",
+            "highest": f"double(max({name}))",
+        }
         for name in readers
     )
-    return read.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
+    return report_rows(read, profiles)
 
 
 def check_correctness_codes(results_raw: DataFrame) -> DataFrame:

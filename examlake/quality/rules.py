@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.operators.summaries import labelled, stack, sum_or_zero
+from examlake.operators.summaries import labelled, report_rows, stack, sum_or_zero
 from examlake.schema import MODEL, Table
 from examlake.sources.tables import Tables
 
@@ -51,13 +51,17 @@ def row_rules(table: Table) -> list[RowRule]:
 
 def count_violations(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """Per rule, how many rows were `checked` and the `violations` among them, in one pass."""
-    reports = ", ".join(
-        f"""named_struct(
-            'tabela', '{rule.table}', 'regra', '{rule.kind}', 'coluna', '{rule.column}',
-            'checked', count_if({rule.applies}), 'violations', count_if({rule.violated}))"""
+    reports = (
+        {
+            "tabela": f"'{rule.table}'",
+            "regra": f"'{rule.kind}'",
+            "coluna": f"'{rule.column}'",
+            "checked": f"count_if({rule.applies})",
+            "violations": f"count_if({rule.violated})",
+        }
         for rule in rules
     )
-    return rows.selectExpr(f"array({reports}) AS reports").selectExpr("inline(reports)")
+    return report_rows(rows, reports)
 
 
 def passing_rows(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:

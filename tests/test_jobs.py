@@ -9,7 +9,8 @@ import pytest
 from examlake.analytics import equivalent_sql as sql
 from examlake.analytics.queries import sorted_score_listing
 from examlake.ingest.flat import flatten
-from examlake.plans import courses, dashboard, demo, flat, report, scripts
+from examlake.operators.summaries import small_table
+from examlake.plans import courses, dashboard, demo, enrichment, flat, report, scripts
 from examlake.quality.rules import audit
 from examlake.schema import FLAT, MODEL, MissingColumnsError
 from examlake.sources.store import TableStore, open_tables
@@ -47,6 +48,21 @@ def test_placeholders_are_added_once(spark, awkward_dir, tmp_path):
     assert set(first.inputFiles()) <= set(second.inputFiles())
 
 
+def test_enrichment_fills_gaps_and_changes_nothing_else(spark, tmp_path):
+    def table(*rows):
+        return small_table(spark, rows, MODEL["curso"].ddl)
+
+    store = TableStore(spark, tmp_path)
+    store.replace({"curso": table((1, "EAD", None, 1, 1), (2, None, None, 1, 1)), "uf": table()})
+    register = table((1, "Presencial", 80, 9, 9), (3, "EAD", 40, 9, 9))
+    coverage = enrichment.fill_from_registers(store, {"curso": register})
+    assert rows_of(coverage) == [("curso", "modalidade", 1, 0, 1), ("curso", "qtd_vagas", 0, 1, 1)]
+    with pytest.raises(ValueError, match="more than once"):
+        enrichment.fill_from_registers(store, {"curso": register.union(register)})
+    assert rows_of(store.read()["curso"]) == [(1, "EAD", 80, 1, 1), (2, None, None, 1, 1)]
+    assert "uf" in store.read()
+
+
 def test_normalising_loses_no_row_of_the_export(spark, awkward_dir, tmp_path):
     flat.normalize_flat(spark, awkward_dir, str(tmp_path))
     stored, export = open_tables(spark, tmp_path), open_tables(spark, awkward_dir)[FLAT.name]

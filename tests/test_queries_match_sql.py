@@ -8,7 +8,7 @@ from examlake.analytics import equivalent_sql as analytics_sql
 from examlake.analytics import queries as analytics
 from examlake.ingest import equivalent_sql as ingest_sql
 from examlake.ingest import queries as ingest
-from examlake.plans import courses, dashboard, flat, load, report, scripts
+from examlake.plans import courses, dashboard, enrichment, flat, load, report, scripts
 from examlake.plans import equivalent_sql as plans_sql
 from examlake.psychometrics import equivalent_sql as psychometrics_sql
 from examlake.psychometrics import queries as psychometrics
@@ -49,6 +49,7 @@ UNSORTED = {
     analytics.table_row_counts: analytics_sql.TABLE_ROW_COUNTS,
     analytics.geography_rollup: analytics_sql.GEOGRAPHY_ROLLUP,
     analytics.course_ranking: analytics_sql.COURSE_RANKING,
+    analytics.course_trends: analytics_sql.COURSE_TRENDS,
     analytics.area_scores_by_category: analytics_sql.AREA_SCORES_BY_CATEGORY,
     analytics.score_outliers: analytics_sql.SCORE_OUTLIERS,
     analytics.cutoff_match_counts: analytics_sql.CUTOFF_MATCH_COUNTS,
@@ -90,6 +91,7 @@ UNSORTED = {
     load.load_release_with_responses: plans_sql.RESPONSE_SUMMARY,
     courses.add_placeholder_courses: plans_sql.COURSES_WITH_PLACEHOLDERS,
     courses.upsert_courses: plans_sql.MERGED_COURSES,
+    enrichment.enrich_model: plans_sql.ENRICHMENT_COVERAGE,
     flat.normalize_flat: plans_sql.NORMALIZED_TABLE_SIZES,
     flat.flatten_model: plans_sql.FLATTENED_MODEL,
     flat.flatten_release: plans_sql.FLATTENED_RELEASE,
