@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.numbers import is_missing, raw_integer
-from examlake.functions.vectors import occurrences
 from examlake.ingest.dimensions import distinct_course_records
 from examlake.ingest.parsing import numeric_readers
 from examlake.operators.sizing import spread
@@ -36,32 +35,29 @@ RELEASED_COLUMNS = {
 def missing_value_profile(results_raw: DataFrame) -> DataFrame:
     """Per numeric field, how many values are `missing`, `parsed` and `junk`, and their range."""
     readers = numeric_readers(RAW_RESULTS)
-    read = spread(results_raw, "file_pos").withColumns(
-        {**readers, **{f"{name}_missing": is_missing(name) for name in readers}}
-    )
+    values = {f"{name}_value": reader for name, reader in readers.items()}
+    # Only a field that gave no number needs a second look.
+    gaps = {f"{name}_missing": F.isnull(f"{name}_value") & is_missing(name) for name in readers}
     profiles = (
         {
             "coluna": f"'{name}'",
             "missing": f"count_if({name}_missing)",
-            "parsed": f"count({name})",
-            "junk": f"count(*) - count_if({name}_missing) - count({name})",
-            "lowest": f"double(min({name}))",
-            "highest": f"double(max({name}))",
+            "parsed": f"count({name}_value)",
+            "junk": f"count(*) - count_if({name}_missing) - count({name}_value)",
+            "lowest": f"double(min({name}_value))",
+            "highest": f"double(max({name}_value))",
         }
         for name in readers
     )
+    read = spread(results_raw, "file_pos").withColumns(values).withColumns(gaps)
     return report_rows(read, profiles)
 
 
 def check_correctness_codes(results_raw: DataFrame) -> DataFrame:
     """How many correctness characters there are, and how many are neither 0 nor 1."""
-    vector = "ds_vt_ace_obj"
-    counted = results_raw.select(
-        F.length(vector).alias("characters"),
-        (occurrences(vector, "0") + occurrences(vector, "1")).alias("scored"),
-    ).agg(
-        sum_or_zero("characters").alias("checked"),
-        sum_or_zero("characters - scored").alias("violations"),
+    counted = results_raw.agg(
+        sum_or_zero("length(ds_vt_ace_obj)").alias("checked"),
+        sum_or_zero("length(regexp_replace(ds_vt_ace_obj, '[01]+', ''))").alias("violations"),
     )
     return labelled(counted, tabela="resposta", coluna="acerto")
 
