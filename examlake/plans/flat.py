@@ -13,6 +13,7 @@ from examlake.ingest.students import with_model_columns
 from examlake.operators.dedupe import losing_rows, smallest_per_key
 from examlake.operators.summaries import labelled, size_profile, stack
 from examlake.schema import BOOKLET_SIZES, FLAT, require_columns
+from examlake.session import materialize
 from examlake.sources.delimited import read_flat_file
 from examlake.sources.store import Draft, TableStore, open_tables, output_store
 from examlake.sources.tables import LazyTables, Tables
@@ -56,7 +57,7 @@ def normalize_flat_file(
     spark: SparkSession, path: str, output_dir: str | None = None, encoding: str = "ISO-8859-1"
 ) -> DataFrame:
     """Store a delimited flat export as eight normalised tables; return their rows and nulls."""
-    export = read_flat_file(spark, path, encoding)
+    export = materialize(read_flat_file(spark, path, encoding), "flat-export")
     return _profiles(normalize(output_store(spark, output_dir, "model"), export))
 
 

@@ -25,7 +25,8 @@ class Feed:
 
     def read(self, spark: SparkSession, ddl: str) -> DataFrame:
         """The arriving rows under a declared schema."""
-        reader = spark.readStream.schema(ddl).option("recursiveFileLookup", True)
+        # By default Spark silently skips a file dated a week before the newest one it has seen.
+        reader = spark.readStream.schema(ddl).options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.inbox)

@@ -71,6 +71,14 @@ def test_normalising_loses_no_row_of_the_export(spark, awkward_dir, tmp_path):
     assert stored["estudante"].count() + sum(refused.values()) == export.count()
 
 
+def test_a_delimited_export_can_be_normalised_directly(spark, tmp_path):
+    student = {"co_estudante": "1", "co_uf": "35", "uf_nome": "São Paulo", "regiao": "Sudeste"}
+    lines = [";".join(FLAT.columns), ";".join(student.get(name, "") for name in FLAT.columns)]
+    (tmp_path / "flat.csv").write_text("\n".join(lines), "latin-1")
+    flat.normalize_flat_file(spark, str(tmp_path / "flat.csv"), str(tmp_path / "model"))
+    assert open_tables(spark, tmp_path / "model")["uf"].collect() == [(35, "São Paulo", "Sudeste")]
+
+
 def test_normalising_needs_all_declared_columns(spark, awkward_dir, tmp_path):
     export = open_tables(spark, awkward_dir)[FLAT.name].drop("idh")
     with pytest.raises(MissingColumnsError, match="idh"):

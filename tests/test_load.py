@@ -143,3 +143,12 @@ def test_an_imported_release_feeds_the_audits(spark, tmp_path):
     counts = import_release(spark, write_release(tmp_path / "in"), str(tmp_path / "raw"))
     assert rows_of(counts) == [("courses_raw", 4), ("items_raw", 2), ("results_raw", 4)]
     assert missing_courses(spark, str(tmp_path / "raw")).collect() == [(99, 1, 4)]
+
+
+def test_repeated_ids_stop_a_load_before_anything_is_written(spark, awkward_dir, tmp_path):
+    results = open_tables(spark, awkward_dir)["results_raw"].selectExpr("*", "1L AS record_id")
+    TableStore(spark, tmp_path / "raw").replace({"results_raw": results})
+    misnumbered = load.ReleaseLoad(TableStore(spark, tmp_path / "model"), tmp_path / "raw")
+    with pytest.raises(load.RepeatedKeyError, match="estudante"):
+        misnumbered.write(["notas", "estudante"])
+    assert not list((tmp_path / "model").rglob("*.parquet"))

@@ -1,9 +1,13 @@
 """Streaming jobs across batches, restarts and a batch that is run twice."""
 
+import os
+import time
+
 import pytest
 
 from examlake.sources.store import TableStore
 from examlake.streaming import ingest, queries
+from examlake.streaming.feed import Feed
 from tests.awkward_tables import write_table, write_tables
 from tests.comparison import rows_of
 
@@ -103,3 +107,23 @@ def test_late_years_join_the_histogram(spark, folders, deliver):
     )
     counts = queries.follow_score_histogram(spark, *folders, files_per_batch=2)
     assert rows_of(counts) == [(None, 5, 1), (2019, 95, 1), (2025, 0, 2)]
+
+
+def test_a_running_job_takes_a_late_file_with_an_old_date(spark, folders, deliver, tmp_path):
+    inbox, output_dir = folders
+    deliver("results_raw", {"file_pos": 2, "co_curso": "1"})
+    archived = tmp_path / "archived.parquet"
+    write_table(archived, "results_raw", [{"file_pos": 1, "co_curso": "1"}])
+    last_year = time.time() - 365 * 24 * 3600
+    os.utime(archived, (last_year, last_year))
+
+    job = ingest.start_results_ingest(spark, Feed(inbox, interval="100 milliseconds"), output_dir)
+    try:
+        job.processAllAvailable()
+        os.link(archived, f"{inbox}/archived.parquet")
+        # The first call can return on a look at the inbox that began before the file came.
+        job.processAllAvailable()
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert rows_of(ingest.ingested_results(spark, output_dir).select("file_pos")) == [(1,), (2,)]
