@@ -13,6 +13,17 @@ from examlake.quality.rules import failing_rows, passing_rows, row_rules
 from examlake.schema import COURSE
 from examlake.sources.store import Draft, TableStore, open_tables, output_store
 
+# How a merge combines a course's `old`, stored links with the `new` ones of a release.
+_LINKS = "struct(co_ies, co_municipio)"
+_MERGED = {
+    "co_ies": "coalesce(new, old).co_ies",
+    "co_municipio": "coalesce(new, old).co_municipio",
+    "placeholder": "placeholder IS TRUE AND new IS NULL",
+}
+_OUTCOME = """CASE
+    WHEN old IS NULL THEN 'inserted' WHEN new <> old THEN 'updated' ELSE 'unchanged'
+END AS outcome"""
+
 
 def merge_courses(store: TableStore, courses_raw: DataFrame) -> DataFrame:
     """Merge a release's courses into the store's `curso`; return each course with its `outcome`.
@@ -24,21 +35,16 @@ def merge_courses(store: TableStore, courses_raw: DataFrame) -> DataFrame:
     draft = Draft(store, keep_current=True)
     rules = row_rules(COURSE)
     offered = draft.stage(build_courses(course_records(courses_raw)), "offered")
-    links = "struct(co_ies, co_municipio)"
-    stored = store.read()["curso"].selectExpr("co_curso", "modalidade", "qtd_vagas", f"{links} old")
-    incoming = passing_rows(offered, rules).selectExpr("co_curso", f"{links} new")
-    merged = stored.join(incoming, "co_curso", "full").selectExpr(
-        "co_curso",
-        "modalidade",
-        "qtd_vagas",
-        "coalesce(new, old).co_ies AS co_ies",
-        "coalesce(new, old).co_municipio AS co_municipio",
-        """CASE WHEN old IS NULL THEN 'inserted' WHEN new <> old THEN 'updated'
-            ELSE 'unchanged' END AS outcome""",
+    stored = store.read()["curso"]
+    incoming = passing_rows(offered, rules).selectExpr("co_curso", f"{_LINKS} AS new")
+    merged = (
+        stored.selectExpr("*", f"{_LINKS} AS old")
+        .join(incoming, "co_curso", "full")
+        .selectExpr(*(f"{_MERGED.get(name, name)} AS {name}" for name in stored.columns), _OUTCOME)
     )
     outcomes = draft.stage(merged, "outcomes")
     draft.write_all(
-        {"curso": COURSE.conform(outcomes), "rejected_curso": failing_rows(offered, rules)}
+        {"curso": outcomes.drop("outcome"), "rejected_curso": failing_rows(offered, rules)}
     )
     draft.publish()
     return outcomes

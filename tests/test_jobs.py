@@ -14,6 +14,7 @@ from examlake.plans import courses, dashboard, demo, enrichment, flat, report, s
 from examlake.quality.rules import audit
 from examlake.schema import FLAT, MODEL, MissingColumnsError
 from examlake.sources.store import TableStore, open_tables
+from tests.awkward_tables import write_tables
 from tests.comparison import assert_matches_sql, assert_same_table, rows_of, run_duckdb
 
 
@@ -48,6 +49,21 @@ def test_placeholders_are_added_once(spark, awkward_dir, tmp_path):
     assert set(first.inputFiles()) <= set(second.inputFiles())
 
 
+def test_a_placeholder_stays_one_until_a_release_describes_it(spark, tmp_path):
+    release = {
+        "results_raw": [{"file_pos": at, "co_curso": str(at)} for at in (1, 2, 3)],
+        "courses_raw": [{"file_pos": 1, "co_curso": "2", "co_ies": "7", "co_munic_curso": "8"}],
+        "curso": [{"co_curso": 1, "co_ies": 1, "co_municipio": 1}],
+    }
+    tables = open_tables(spark, write_tables(tmp_path / "in", release))
+    store = TableStore(spark, tmp_path / "model")
+    store.replace({"curso": tables["curso"]})
+    courses.insert_placeholders(store, tables["results_raw"])
+    courses.merge_courses(store, tables["courses_raw"])
+    stored = store.read()["curso"].select("co_curso", "co_ies", "placeholder")
+    assert rows_of(stored) == [(1, 1, False), (2, 7, False), (3, None, True)]
+
+
 def test_enrichment_fills_gaps_and_changes_nothing_else(spark, tmp_path):
     def table(*rows):
         return small_table(spark, rows, MODEL["curso"].ddl)

@@ -109,6 +109,13 @@ def test_validation_reports_missing_columns_and_wrong_counts(spark, tmp_path):
     ]
 
 
+def test_a_file_without_any_bytes_fails_validation(spark, tmp_path):
+    write_release(tmp_path)
+    (tmp_path / ITEM_FILE).write_text("")
+    report = validate_release(spark, tmp_path).where("NOT passed")
+    assert report.select("arquivo", "records", "header_columns").collect() == [("items", 0, 0)]
+
+
 def write_workbook(path, title):
     """The least that makes an Excel file, with shared, inline and numeric cells."""
     rows = (
