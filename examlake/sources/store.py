@@ -151,6 +151,8 @@ class Draft:
 
         A streaming job notes its `batch` here, so the tables and its progress change in one step.
         """
+        if (self.store.current() or "") > self._version:
+            raise RuntimeError(f"A job that began later has published in {self.store.root.path}.")
         manifest = {"tables": dict(self._entries), "batch": batch}
         (self.store.root / self._version / _MANIFEST).write_text(json.dumps(manifest, indent=1))
         log.info("Published %s in %s.", self._version, self.store.root.path)
@@ -181,11 +183,11 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
         return catalog_tables(spark, folder.removeprefix(CATALOG_PREFIX))
     store = TableStore(spark, folder)
     names = store.root.names()
-    if any(_VERSION.fullmatch(name) for name in names):
+    if any(map(_VERSION.fullmatch, names)) and store.current():
         return store.read()
     plain = [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
     if not plain:
-        raise NothingPublishedError(f"{store.root.path} holds no tables.")
+        raise NothingPublishedError(f"{store.root.path} holds no complete set of tables.")
 
     def scan(name: str) -> DataFrame:
         declared = MODEL.get(name) or RELEASE.get(name)

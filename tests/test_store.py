@@ -38,6 +38,20 @@ def test_an_unfinished_first_version_is_not_readable(spark, store):
         open_tables(spark, store.root.path)
 
 
+def test_an_unfinished_version_does_not_hide_plain_tables(spark, store):
+    spark.range(2).write.parquet((store.root / "a.parquet").path)
+    Draft(store).write("a", spark.range(1))
+    assert open_tables(spark, store.root.path)["a"].count() == 2
+
+
+def test_a_job_that_was_overtaken_fails_instead_of_publishing_unseen(spark, store):
+    slow = Draft(store)
+    slow.write("a", spark.range(1))
+    store.replace({"a": spark.range(2)})
+    with pytest.raises(RuntimeError, match="began later"):
+        slow.publish()
+
+
 def test_a_draft_takes_over_only_what_was_finished_from_the_same_inputs(spark, store):
     Draft(store, "monday").write("a", spark.range(1))
     Draft(store, "tuesday").write("b", spark.range(1))
