@@ -1,91 +1,142 @@
-"""Group students into profiles with k-means."""
+"""Group students into profiles with weighted k-means.
+
+Equal points are counted once and weighted, so the cost depends on the number of distinct points
+rather than of students. MLlib's k-means ignores weights when it picks its starting centres, and
+ends far from the optimum if a few points hold many students. So the start is found on a small
+weighted coreset (Bachem, Lucic and Krause, 2018), and Spark runs Lloyd's algorithm over all points.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.session import materialize, run_together
+from examlake.session import materialize
 
 Point = Sequence[float]
 
-# k-means stops when no centre moves further than this, a small fraction of one hit.
-_SETTLED = 0.15
+_CORESET_POINTS = 2000
+_STARTS = 25
+_MAX_STEPS = 30
+# Lloyd's algorithm stops when moving the centres gains less than this share of the cost.
+_SETTLED = 1e-3
+
+
+class _Cluster(NamedTuple):
+    weight: int
+    mean: Point
+    cost: float
 
 
 def cluster_profiles(
-    rows: DataFrame, key: str, columns: Sequence[str], profiles: int = 4, starts: int = 4
+    rows: DataFrame, key: str, columns: Sequence[str], profiles: int = 4, seed: int = 0
 ) -> DataFrame:
     """Each complete row's `profile`, and its `distance` from the mean of that profile.
 
-    Profiles are numbered from 1 by ascending mean total. Equal points are counted once and
-    weighted, so training costs depend on the number of distinct points rather than of students.
-    The best of `starts` differently seeded runs is used, and labelling rows needs no shuffle.
+    Profiles are numbered from 1 by ascending mean total. All are used if there are enough distinct
+    points. Labelling the rows needs no shuffle.
     """
     complete = rows.dropna(subset=list(columns))
     points = materialize(complete.groupBy(*columns).agg(F.expr("count(*) AS weight")), "points")
-    if points.isEmpty():
+    everything = _clusters(points, columns, [[0.0] * len(columns)])
+    if not everything:
         return complete.selectExpr(key, "1L AS profile", "0D AS distance")
 
-    centres = _best_centres(points, columns, profiles, starts)
-    means = _cluster_means(points, columns, centres)
-    # k-means can leave a cluster empty. The point that is served worst then founds a new one.
-    while len(means) < profiles and (founder := _farthest_point(points, columns, centres)):
-        centres = [*(centres[cluster] for cluster in sorted(means)), founder]
-        means = _cluster_means(points, columns, centres)
-
-    by_total = sorted(means, key=lambda cluster: (sum(means[cluster]), cluster))
+    start = _best_start(*_coreset(points, columns, everything[0], seed), profiles, seed)
+    centres, clusters = _refine(points, columns, start)
+    by_total = sorted(range(len(clusters)), key=lambda at: sum(clusters[at].mean))
     labels = " ".join(
-        f"WHEN {cluster} THEN named_struct("
-        f"'profile', {profile}L, 'distance', sqrt({_squared_distance(columns, means[cluster])}))"
-        for profile, cluster in enumerate(by_total, start=1)
-    )
-    return (
-        complete.withColumn("_cluster", F.expr(_nearest(columns, centres)))
-        .selectExpr(key, f"CASE _cluster {labels} END AS _label")
-        .select(key, "_label.*")
+        f"WHEN {at} THEN named_struct("
+        f"'profile', {profile}L, 'distance', sqrt({_squared_distance(columns, clusters[at].mean)}))"
+        for profile, at in enumerate(by_total, start=1)
     )
+    assigned = _assign(complete, columns, centres)
+    return assigned.selectExpr(key, f"CASE _at {labels} END AS label").select(key, "label.*")
 
 
 def _squared_distance(columns: Sequence[str], point: Point) -> str:
     return " + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(columns, point))
 
 
-def _distances(columns: Sequence[str], centres: Sequence[Point]) -> str:
-    return f"array({', '.join(_squared_distance(columns, centre) for centre in centres)})"
-
-
-def _nearest(columns: Sequence[str], centres: Sequence[Point]) -> str:
-    distances = _distances(columns, centres)
-    return f"array_position({distances}, array_min({distances})) - 1"
-
+def _assign(rows: DataFrame, columns: Sequence[str], centres: Sequence[Point]) -> DataFrame:
+    """Add the squared distances `_gaps` to the centres, and the place `_at` of the nearest."""
+    gaps = ", ".join(_squared_distance(columns, centre) for centre in centres)
+    measured = rows.selectExpr("*", f"array({gaps}) AS _gaps")
+    return measured.selectExpr("*", "array_position(_gaps, array_min(_gaps)) - 1 AS _at")
 
-def _best_centres(points: DataFrame, columns: Sequence[str], k: int, starts: int) -> list[Point]:
-    vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(points)
 
-    def fit(seed: int) -> tuple[float, list[Point]]:
-        fitted = KMeans(k=k, weightCol="weight", seed=seed, tol=_SETTLED, maxIter=30).fit(vectors)
-        return fitted.summary.trainingCost, [centre.tolist() for centre in fitted.clusterCenters()]
-
-    _, centres = min(run_together(points.sparkSession, fit, range(starts)).values())
-    return centres
-
-
-def _cluster_means(
+def _clusters(
     points: DataFrame, columns: Sequence[str], centres: Sequence[Point]
-) -> dict[int, Point]:
+) -> list[_Cluster]:
+    """One pass over all points: the non-empty clusters around the centres, in their order."""
     mean = ", ".join(f"sum(double({name}) * weight) / sum(weight)" for name in columns)
-    clusters = points.groupBy(F.expr(f"{_nearest(columns, centres)} AS cluster"))
-    return dict(clusters.agg(F.expr(f"array({mean})")).collect())
+    sums = map(F.expr, ("sum(weight)", f"array({mean})", "sum(weight * array_min(_gaps))"))
+    found = _assign(points, columns, centres).groupBy("_at").agg(*sums).collect()
+    return [_Cluster(*row[1:]) for row in sorted(found)]
 
 
-def _farthest_point(
+def _refine(
     points: DataFrame, columns: Sequence[str], centres: Sequence[Point]
-) -> Point | None:
-    gap = F.expr(f"array_min({_distances(columns, centres)})")
-    row = points.where(gap > 1e-12).orderBy(gap.desc(), *columns).select(*columns).first()
-    return None if row is None else [float(value) for value in row]
+) -> tuple[Sequence[Point], list[_Cluster]]:
+    """Lloyd's algorithm over all points. A step that would empty a cluster isn't taken."""
+    clusters = _clusters(points, columns, centres)
+    for _ in range(_MAX_STEPS):
+        weights, means, costs = zip(*clusters)
+        gain = weights @ np.square(np.subtract(means, centres)).sum(axis=1)
+        if gain <= _SETTLED * sum(costs):
+            break
+        moved = _clusters(points, columns, means)
+        if len(moved) < len(clusters):
+            break
+        centres, clusters = means, moved
+    return centres, clusters
+
+
+def _coreset(
+    points: DataFrame, columns: Sequence[str], everything: _Cluster, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A bounded set of points, with weights under which any centres cost about what they do on all.
+
+    Heavy points and points far from the mean matter most, so they are the likeliest to be drawn.
+    """
+    variance = max(everything.cost / everything.weight - sum(x * x for x in everything.mean), 1e-9)
+    importance = f"weight * ({variance!r}D + {_squared_distance(columns, everything.mean)})"
+    uniform = f"(pmod(xxhash64({seed:d}, {', '.join(columns)}), {2**30}) + 1) / {2**30}"
+    ranked = points.selectExpr(*columns, "weight", f"{importance} AS importance").selectExpr(
+        "*", f"importance / ({uniform}) AS priority"
+    )
+    top = np.array(ranked.orderBy(F.desc("priority"), *columns).take(_CORESET_POINTS + 1))
+    threshold = top[-1, -1] if len(top) > _CORESET_POINTS else 0.0
+    *coordinates, weights, importances, _ = top[:_CORESET_POINTS].T
+    return np.column_stack(coordinates), weights * np.maximum(1, threshold / importances)
+
+
+def _best_start(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> list[Point]:
+    """The centres of the best of several k-means++ runs on the coreset; each has a point."""
+    draw = np.random.default_rng(seed)
+
+    def gaps_to(centres: np.ndarray) -> np.ndarray:
+        return np.square(points[:, None] - centres).sum(axis=2)
+
+    def run() -> tuple[float, list[Point]]:
+        centres, odds = points[:0], weights
+        while len(centres) < count and odds.any():
+            centres = np.vstack([centres, draw.choice(points, p=odds / odds.sum())])
+            odds = weights * gaps_to(centres).min(axis=1)
+        best = (np.inf, [])
+        for _ in range(_MAX_STEPS):
+            gaps = gaps_to(centres)
+            shares = weights * (gaps.argmin(axis=1) == np.arange(len(centres))[:, None])
+            cost = weights @ gaps.min(axis=1)
+            if not shares.any(axis=1).all() or cost >= (1 - _SETTLED / 10) * best[0]:
+                break
+            best = (cost, centres.tolist())
+            centres = shares @ points / shares.sum(axis=1, keepdims=True)
+        return best
+
+    _, centres = min(run() for _ in range(_STARTS))
+    return centres

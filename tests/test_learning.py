@@ -97,6 +97,16 @@ def test_profiles_are_nearly_as_tight_as_the_best_of_ten_direct_runs(spark, medi
     assert (distance**2).sum() <= 1.03 * best
 
 
+def test_points_that_hold_many_students_get_profiles_of_their_own(spark):
+    scattered = np.random.default_rng(0).binomial(18, 0.5, (3000, 5))
+    crowded = np.repeat([[18, 18, 18, 18, 8], [18, 18, 18, 8, 18], [18, 18, 8, 18, 18]], 4000, 0)
+    points = np.vstack([scattered, crowded]).tolist()
+    ddl = ", ".join(f"{name} bigint" for name in ("id", *AREA_HITS))
+    rows = small_table(spark, [(at, *point) for at, point in enumerate(points)], ddl)
+    found = cluster_profiles(rows, "id", AREA_HITS).where(f"id >= {len(scattered)}")
+    assert rows_of(found.select("profile", "distance").distinct()) == [(2, 0), (3, 0), (4, 0)]
+
+
 @pytest.mark.parametrize("values", [[], [5, 5], [0] * 50 + [1, 2, 900]])
 def test_few_distinct_points_each_get_a_profile(spark, values):
     rows = small_table(spark, [*enumerate(values), (-1, None)], "id bigint, hits bigint")
