@@ -26,8 +26,9 @@ log = logging.getLogger(__name__)
 
 ItemCounts = dict[int, tuple[int, int]]
 
-_NEWTON_STEPS = 40
-# Newton's method squares its error, so after a step this small the rest is below 1e-9.
+# A step moves a difficulty by at most one logit, so only extreme data needs more than a few.
+_NEWTON_STEPS = 100
+# Newton's method squares its error, so after a step this small the rest is negligible.
 _LAST_STEP = 2e-5
 
 
@@ -62,6 +63,7 @@ class _Estimate:
         self.active = (hits > 0) & (hits < responses)
         self._always_right = ~self.active & (hits > 0)
         self.responses = self.hits = np.zeros(0)
+        self.determined = True
 
     def improve(self) -> float:
         """Take one Newton step and return its size.
@@ -81,8 +83,10 @@ class _Estimate:
         return 0.0
 
     def _step(self, excess: np.ndarray, information: np.ndarray) -> float:
-        # The scale has no origin, so the matrix is singular; least squares leaves the mean alone.
-        step = np.linalg.lstsq(information, excess, rcond=1e-12)[0]
+        # The scale has no origin, so the matrix is singular and a common shift means nothing.
+        step, _, rank, _ = np.linalg.lstsq(information, excess, rcond=1e-12)
+        step -= step.mean()
+        self.determined = rank >= len(step) - 1
         size = float(np.abs(step).max())
         moved = self.difficulty[self.active] + step / max(size, 1.0)
         self.difficulty[self.active] = moved - moved.mean()
@@ -120,8 +124,9 @@ def calibrate(
     scans = [_score_groups] if counts else [_score_groups, item_counts]
     found = run_together(sheets.sparkSession, lambda scan: scan(sheets, layout), scans)
     estimate = _Estimate(found[_score_groups], layout, counts or found[item_counts])
-    if not any(estimate.improve() < _LAST_STEP for _ in range(_NEWTON_STEPS)):
-        log.warning("The responses admit no finite difficulties; these are provisional.")
+    settled = any(estimate.improve() < _LAST_STEP for _ in range(_NEWTON_STEPS))
+    if not (settled and estimate.determined):
+        log.warning("The responses fix no single finite set of difficulties; these are arbitrary.")
 
     active = estimate.active
     columns = (estimate.responses, estimate.hits, estimate.difficulty[active])

@@ -128,6 +128,13 @@ def test_an_exam_without_information_calibrates_nothing(spark, tmp_path):
     assert queries.calibrate_item_difficulty(spark, folder).collect() == []
 
 
+def test_booklets_without_common_questions_are_flagged(spark, tmp_path, caplog):
+    _, responses = simulate(100, np.zeros(8), seed=8, skip=0)
+    responses[::2, :4] = responses[1::2, 4:] = SKIPPED
+    queries.calibrate_item_difficulty(spark, write_exam(tmp_path, responses, np.zeros(8)))
+    assert "no single finite set of difficulties" in caplog.text
+
+
 def test_recalibration_drops_planted_misfits_and_recovers_the_truth(spark, tmp_path):
     difficulty = np.linspace(-1.5, 1.5, 32)
     ability, responses = simulate(1500, difficulty, seed=3, skip=0.01)
