@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Clusters often turn off automatic broadcasts. A list of states or labels is worth one regardless.
+TINY_BYTES_SETTING = "spark.examlake.tinyTableBytes"
+_TINY_BYTES = 128 * 1024
+
 # Below this many input bytes per task, starting the task costs more than it saves.
 _SMALLEST_TASK_BYTES = 256 * 1024
 
@@ -27,8 +31,10 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether everything `rows` reads fits under `spark.sql.autoBroadcastJoinThreshold`."""
-    return input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+    """Whether all that `rows` reads is tiny or fits `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = _settings(rows)
+    tiny = int(settings.getConfString(TINY_BYTES_SETTING, str(_TINY_BYTES)))
+    return input_bytes(rows) <= max(tiny, settings.autoBroadcastJoinThreshold())
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

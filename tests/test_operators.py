@@ -47,7 +47,7 @@ def test_a_large_dimension_is_joined_with_hot_keys_split(skewed, as_if_large, ho
 
 @pytest.mark.parametrize("threshold", [100, 1000, 10_000])
 def test_a_path_gives_the_same_rows_wherever_the_size_check_cuts_it(
-    spark, skewed, configure, threshold
+    spark, skewed, as_if_large, configure, threshold
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     facts, dimension = skewed

@@ -56,6 +56,12 @@ def test_small_dimensions_leave_the_students_where_they_are(spark, small_dir, pl
     assert "partitioning" not in plan_of(analytics.student_institution(spark, small_dir))
 
 
+def test_tiny_tables_are_broadcast_even_if_spark_would_not(spark, small_dir, configure, plan_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(analytics.municipalities_in_region(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "partitioning" not in plan
+
+
 def test_a_dominant_course_is_salted_if_courses_are_many(spark, awkward_dir, as_if_large, plan_of):
     plan = plan_of(analytics.student_institution(spark, awkward_dir))
     assert set(re.findall(r"hashpartitioning\(co_curso, (\w+)", plan)) == {"_salt"}
@@ -116,7 +122,7 @@ def test_a_batch_of_scores_does_not_shuffle_the_students_again(
 
 
 def test_a_narrow_projection_of_a_large_fact_table_is_not_broadcast(
-    spark, medium_dir, configure, plan_of
+    spark, medium_dir, as_if_large, configure, plan_of
 ):
     scores = open_tables(spark, medium_dir)["notas"]
     configure("spark.sql.autoBroadcastJoinThreshold", input_bytes(scores) - 1)
