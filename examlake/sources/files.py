@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 import hashlib
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -74,6 +75,11 @@ class Location:
             raise OSError(f"Could not create {self.path}.")
 
 
+def literal(path: str) -> str:
+    """A path for Spark's readers, which would take brackets, braces and wildcards for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def fingerprint(*parts: object) -> str:
     """A digest of file listings and settings that changes when one of them does."""
     return hashlib.sha256(repr(parts).encode()).hexdigest()

@@ -14,7 +14,7 @@ from examlake.operators.summaries import stack
 from examlake.schema import NAME_SHEET, RAW_COURSES, RAW_ITEMS, RAW_RESULTS, RELEASE
 from examlake.session import Stage, materialize, run_together
 from examlake.sources.delimited import number_in_file_order, read_microdata, read_name_sheet
-from examlake.sources.files import Location, fingerprint
+from examlake.sources.files import Location, fingerprint, literal
 from examlake.sources.store import NothingPublishedError, TableStore, open_tables
 from examlake.sources.tables import Tables
 from examlake.sources.workbook import read_workbook_names
@@ -57,15 +57,15 @@ class ReleaseFolder:
     def __init__(self, spark: SparkSession, folder: str, encoding: str = "UTF-8") -> None:
         self._spark = spark
         self._encoding = encoding
-        self.paths: dict[str, str] = {}
+        self._paths: dict[str, str] = {}
         root, files = Location(spark, folder), []
         for file in sorted(root.files()):
             if found := _recognize(file.path.removeprefix(f"{root.path}/")):
-                kind, path = found[0], (root / found[1]).path
-                if self.paths.setdefault(kind, path) != path and kind in DATA_FILES:
-                    raise ReleaseError(f"Two {kind} files: {self.paths[kind]} and {path}")
+                kind, path = found[0], literal((root / found[1]).path)
+                if self._paths.setdefault(kind, path) != path and kind in DATA_FILES:
+                    raise ReleaseError(f"Two {kind} files: {self._paths[kind]} and {path}")
                 files.append(file)
-        absent = [f"{kind} ({FILE_NAMES[kind]})" for kind in DATA_FILES if kind not in self.paths]
+        absent = [f"{kind} ({FILE_NAMES[kind]})" for kind in DATA_FILES if kind not in self._paths]
         if absent:
             raise ReleaseError(f"{root.path} lacks the files: {', '.join(absent)}")
         self.fingerprint = fingerprint(files, encoding)
@@ -81,18 +81,18 @@ class ReleaseFolder:
 
         def data_file(kind: str) -> DataFrame:
             fields = DATA_FILES[kind].fields
-            text = read_microdata(self._spark, self.paths[kind], fields, self._encoding)
+            text = read_microdata(self._spark, self._paths[kind], fields, self._encoding)
             return numbered(kind, text, "file_pos").selectExpr("*", "file_pos AS record_id")
 
         def name_sheet() -> DataFrame:
-            cells = read_name_sheet(self._spark, self.paths["names"], self._encoding)
+            cells = read_name_sheet(self._spark, self._paths["names"], self._encoding)
             return numbered("names", cells, NAME_SHEET.order)
 
         makers = {table.name: partial(data_file, kind) for kind, table in DATA_FILES.items()}
-        if "names" in self.paths:
+        if "names" in self._paths:
             makers[NAME_SHEET.name] = name_sheet
-        elif "dictionary" in self.paths:
-            names = read_workbook_names(self._spark, self.paths["dictionary"])
+        elif "dictionary" in self._paths:
+            names = read_workbook_names(self._spark, self._paths["dictionary"])
             makers[NAME_SHEET.name] = partial(stage, names, "names")
         return run_together(self._spark, lambda name: makers[name](), makers)
 
@@ -103,7 +103,7 @@ class ReleaseFolder:
         """
 
         def report(kind: str) -> DataFrame:
-            text = read_microdata(self._spark, self.paths[kind], encoding=self._encoding)
+            text = read_microdata(self._spark, self._paths[kind], encoding=self._encoding)
             missing = sorted(set(DATA_FILES[kind].fields) - set(text.columns))
             return text.select(
                 F.lit(kind).alias("arquivo"),

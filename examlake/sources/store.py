@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from examlake.schema import MODEL, RELEASE
 from examlake.session import run_together, scratch_folder
 from examlake.sources.catalog import catalog_tables
-from examlake.sources.files import Location
+from examlake.sources.files import Location, literal
 from examlake.sources.tables import LazyTables, Tables
 
 log = logging.getLogger(__name__)
@@ -164,7 +164,7 @@ def _open(store: TableStore, entries: dict[str, dict]) -> Tables:
 
 
 def _scan(store: TableStore, entry: dict) -> DataFrame:
-    paths = [(store.root / folder).path for folder in entry["folders"]]
+    paths = [literal((store.root / folder).path) for folder in entry["folders"]]
     return store.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
 
 
@@ -192,6 +192,6 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
     def scan(name: str) -> DataFrame:
         declared = MODEL.get(name) or RELEASE.get(name)
         reader = spark.read.schema(declared.ddl) if declared else spark.read
-        return reader.parquet((store.root / f"{name}.parquet").path)
+        return reader.parquet(literal((store.root / f"{name}.parquet").path))
 
     return LazyTables.of(plain, scan)

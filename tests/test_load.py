@@ -21,7 +21,7 @@ FLAWS = {
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory):
     """The folder of a model loaded with responses from a flawed release, and the load's summary."""
-    folder = tmp_path_factory.mktemp("load")
+    folder = tmp_path_factory.mktemp("load") / "release [final] {2}"
     release = write_release(folder / "in", **FLAWS)
     (folder / "in/municipios.csv").write_text(";CÓDIGO;NOME\n;3100;OLD\n;3100;JI-PARANÁ\n", "utf-8")
     summary = load.load_release(spark, release, str(folder / "model"), with_responses=True)

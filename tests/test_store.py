@@ -11,7 +11,7 @@ from tests.comparison import rows_of
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return TableStore(spark, tmp_path / "a store")
+    return TableStore(spark, tmp_path / "a [store]")
 
 
 def test_a_new_version_replaces_all_tables_and_spares_readers_of_the_old(spark, store):
