@@ -8,6 +8,7 @@ by more than a penalty.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -56,6 +57,8 @@ class LanguageModel:
 
     languages: tuple[str, ...]
     log_likelihoods: np.ndarray
+    # The letters seen in training. Any other would hash to the n-grams of some language by chance.
+    alphabet: frozenset[str]
 
 
 def _letters(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -72,6 +75,10 @@ def _letters(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return letters, np.array(segments)
 
 
+def _per_segment(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, _SEGMENT_CHARACTERS).sum(axis=1)
+
+
 def _grams(letters: np.ndarray) -> Iterator[np.ndarray]:
     """Per order, the bucket of the n-gram that ends at each position; 0 if it holds no letter."""
     state = letters * _MULTIPLIER
@@ -84,18 +91,21 @@ def _grams(letters: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
+    """Rows `lang, bucket, grams`. Those without a `lang` have a letter's code as their bucket."""
+    counts: dict[str | None, np.ndarray] = {None: np.zeros(sys.maxunicode + 1, bool)}
     for batch in batches:
         for language in pc.unique(batch["lang"]).to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             total = counts.setdefault(language, np.zeros(_BUCKETS, np.int64))
             for rows in chunk_bounds(texts):
-                for buckets in _grams(_letters(as_strings(texts[rows]))[0]):
+                letters, _ = _letters(as_strings(texts[rows]))
+                counts[None][letters] = True
+                for buckets in _grams(letters):
                     total += np.bincount(buckets, minlength=_BUCKETS)
     for language, total in counts.items():
         seen = np.flatnonzero(total[1:]) + 1
-        names = pa.repeat(language, len(seen))
-        yield pa.record_batch({"lang": names, "bucket": seen, "grams": total[seen]})
+        names = pa.repeat(pa.scalar(language, pa.string()), len(seen))
+        yield pa.record_batch({"lang": names, "bucket": seen, "grams": total[seen].astype(int)})
 
 
 def fit_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
@@ -113,6 +123,8 @@ def fit_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> L
         .agg(F.sum("grams").alias("grams"))
         .toArrow()
     )
+    alphabet = frozenset(map(chr, table.filter(table["lang"].is_null())["bucket"].to_pylist()))
+    table = table.drop_null()
     languages = sorted(pc.unique(table["lang"]).to_pylist())
     shares = np.zeros((len(languages), _BUCKETS), np.float32)
     rows = pc.index_in(table["lang"], pa.array(languages, table["lang"].type)).to_numpy()
@@ -121,7 +133,7 @@ def fit_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> L
     pooled = (shares.sum(axis=0) + 1 / _BUCKETS) / (len(languages) + 1)
     # Relative to the pooled distribution, and tempered because each letter is in several n-grams.
     evidence = np.log(shares / pooled + _SMOOTHING) / sum(_ORDERS)
-    return LanguageModel(tuple(languages), evidence)
+    return LanguageModel(tuple(languages), evidence, alphabet)
 
 
 class _Segments:
@@ -197,18 +209,21 @@ def infer_languages(
     """For each text, the three values that `identify_languages` adds."""
     results: list[tuple] = [(UNDETERMINED, 0.0, [])] * len(texts)
     letters, segment_counts = _letters(texts)
-    worded = letters.reshape(-1, _SEGMENT_CHARACTERS).any(axis=1)
+    letter_counts = _per_segment(letters > 0)
+    worded = letter_counts > 0
     if not model.languages or not worded.any():
         return results
+    known = map_characters(letters, model.alphabet.__contains__, bool)
     scores = np.zeros((len(model.languages), len(worded)))
-    for buckets in _grams(letters):
+    for buckets in _grams(letters * known):
         for row, table in zip(scores, model.log_likelihoods):
-            row += table.take(buckets).reshape(-1, _SEGMENT_CHARACTERS).sum(axis=1)
+            row += _per_segment(table.take(buckets))
     scores = scores.compress(worded, axis=1)
     counts = np.add.reduceat(worded, np.cumsum(segment_counts) - segment_counts)
     segments = _Segments(np.exp(scores - scores.max(axis=0)), counts[counts > 0])
     shares = _select(segments, penalty)
-    confidence = np.minimum(shares.max(axis=0) * _certainty(segments, shares), 1.0)
+    legible = segments.totals(_per_segment(known)[worded]) / segments.totals(letter_counts[worded])
+    confidence = np.minimum(shares.max(axis=0) * _certainty(segments, shares) * legible, 1.0)
     for at, own, score in zip(np.flatnonzero(counts), shares.T.tolist(), confidence.tolist()):
         present = [(name, share) for name, share in zip(model.languages, own) if share > 0]
         present.sort(key=lambda entry: -entry[1])
@@ -217,9 +232,9 @@ def infer_languages(
 
 
 def _prediction(docs: DataFrame, model: LanguageModel, penalty: float) -> Column:
-    tables = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_likelihoods))
+    tables = docs.sparkSession.sparkContext.broadcast(vars(model))
     predict = map_texts(
-        lambda texts: infer_languages(texts, LanguageModel(*tables.value), penalty), _PREDICTION
+        lambda texts: infer_languages(texts, LanguageModel(**tables.value), penalty), _PREDICTION
     )
     return predict("text")
 
@@ -230,12 +245,13 @@ def identify_languages(
     """Every row of `docs`, judged by its whole `text` alone, without a shuffle.
 
     Adds `languages`, the chosen set as `lang, share`, largest first; `lang_pred`, the first of
-    them; and `score`, its share times the certainty that it was told from the others. A further
-    language costs `penalty` plus half the logarithm of the document's number of segments.
+    them; and `score`, its share times the certainty that it was told from the others, times the
+    share of letters that the model knows. A further language costs `penalty` plus half the
+    logarithm of the document's number of segments.
 
-    Ties go to the first name in code point order, so an unknown script gets that name with a score
-    of one over the number of languages. Texts that are null or have no letter get `und` and 0, as
-    do all texts if the model knows no language.
+    Ties go to the first name in code point order, so an unknown script gets that name and score 0.
+    Texts that are null or have no letter get `und` and 0, as do all texts if the model knows no
+    language. Repeated rows and null ids need no rule.
     """
     return with_fields(docs, _prediction(docs, model, penalty))
 
