@@ -2,13 +2,16 @@
 
 Equal points are counted once and weighted, so the cost depends on the number of distinct points
 rather than of students. MLlib's k-means ignores weights when it picks its starting centres, and
-ends far from the optimum if a few points hold many students. So the start is found on a small
-weighted coreset (Bachem, Lucic and Krause, 2018), and Spark runs Lloyd's algorithm over all points.
+ends far from the optimum if a few points hold many students. Here several runs are seeded and
+refined side by side, each step being one aggregation over all points. Only centres are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import logging
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,126 +20,128 @@ from pyspark.sql import functions as F
 
 from examlake.session import materialize
 
+log = logging.getLogger(__name__)
+
 Point = Sequence[float]
+# The centres of each run, by its number. All runs have equally many.
+Runs = Mapping[int, Sequence[Point]]
 
-_CORESET_POINTS = 2000
-_STARTS = 25
-_MAX_STEPS = 30
-# Lloyd's algorithm stops when moving the centres gains less than this share of the cost.
-_SETTLED = 1e-3
+RESTARTS = 20
+MAX_STEPS = 300
+# A run has converged when moving its centres would gain less than this share of its cost.
+TOLERANCE = 1e-3
 
 
 class _Cluster(NamedTuple):
+    centre: Point
     weight: int
     mean: Point
     cost: float
 
+    @property
+    def gain(self) -> float:
+        """By how much the cost falls if the centre moves to the mean."""
+        return self.weight * float(np.square(np.subtract(self.mean, self.centre)).sum())
+
 
 def cluster_profiles(
-    rows: DataFrame, key: str, columns: Sequence[str], profiles: int = 4, seed: int = 0
+    rows: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    profiles: int = 4,
+    seed: int = 0,
+    restarts: int = RESTARTS,
+    tolerance: float = TOLERANCE,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Each complete row's `profile`, and its `distance` from the mean of that profile.
 
     Profiles are numbered from 1 by ascending mean total. All are used if there are enough distinct
-    points. Labelling the rows needs no shuffle.
+    points. The best of `restarts` runs is taken, and a warning tells if some hadn't converged after
+    `max_steps`. Labelling the rows needs no shuffle.
     """
     complete = rows.dropna(subset=list(columns))
     points = materialize(complete.groupBy(*columns).agg(F.expr("count(*) AS weight")), "points")
-    everything = _clusters(points, columns, [[0.0] * len(columns)])
-    if not everything:
+    starts = _seed(points, columns, profiles, restarts, seed)
+    if not starts[0]:
         return complete.selectExpr(key, "1L AS profile", "0D AS distance")
 
-    start = _best_start(*_coreset(points, columns, everything[0], seed), profiles, seed)
-    centres, clusters = _refine(points, columns, start)
+    fits = _refine(points, columns, starts, tolerance, max_steps)
+    clusters = min(fits, key=lambda fit: sum(cluster.cost - cluster.gain for cluster in fit))
     by_total = sorted(range(len(clusters)), key=lambda at: sum(clusters[at].mean))
     labels = " ".join(
-        f"WHEN {at} THEN named_struct("
-        f"'profile', {profile}L, 'distance', sqrt({_squared_distance(columns, clusters[at].mean)}))"
+        f"WHEN {at} THEN named_struct('profile', {profile}L, 'distance', "
+        f"sqrt({_squared_distance(columns, [f'({x!r}D)' for x in clusters[at].mean])}))"
         for profile, at in enumerate(by_total, start=1)
     )
-    assigned = _assign(complete, columns, centres)
+    assigned = _assign(complete, columns, {0: [cluster.centre for cluster in clusters]})
     return assigned.selectExpr(key, f"CASE _at {labels} END AS label").select(key, "label.*")
 
 
-def _squared_distance(columns: Sequence[str], point: Point) -> str:
-    return " + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(columns, point))
-
+def _squared_distance(columns: Sequence[str], point: Sequence[str]) -> str:
+    return " + ".join(f"pow({name} - {at}, 2)" for name, at in zip(columns, point))
+
+
+def _assign(rows: DataFrame, columns: Sequence[str], runs: Runs) -> DataFrame:
+    """Each row once per `_run`, with the place `_at` and squared distance `_gap` of its centre."""
+    # As one constant, the centres leave the generated code the same from step to step.
+    listed = json.dumps([{"_run": run, "_centres": centres} for run, centres in runs.items()])
+    schema = "array<struct<_run: int, _centres: array<array<double>>>>"
+    gaps = [
+        _squared_distance(columns, [f"_centres[{at}][{axis}]" for axis in range(len(columns))])
+        for at in range(len(next(iter(runs.values()))))
+    ]
+    return (
+        rows.selectExpr("*", f"inline(from_json('{listed}', '{schema}'))")
+        .selectExpr("*", f"array({', '.join(gaps) or '1D'}) AS _gaps")
+        .selectExpr("*", "array_min(_gaps) AS _gap")
+        .selectExpr("*", "array_position(_gaps, _gap) - 1 AS _at")
+    )
 
-def _assign(rows: DataFrame, columns: Sequence[str], centres: Sequence[Point]) -> DataFrame:
-    """Add the squared distances `_gaps` to the centres, and the place `_at` of the nearest."""
-    gaps = ", ".join(_squared_distance(columns, centre) for centre in centres)
-    measured = rows.selectExpr("*", f"array({gaps}) AS _gaps")
-    return measured.selectExpr("*", "array_position(_gaps, array_min(_gaps)) - 1 AS _at")
 
+def _seed(points: DataFrame, columns: Sequence[str], count: int, restarts: int, seed: int) -> Runs:
+    """k-means++: draw each run's next centre with odds of weight times squared distance.
 
-def _clusters(
-    points: DataFrame, columns: Sequence[str], centres: Sequence[Point]
-) -> list[_Cluster]:
-    """One pass over all points: the non-empty clusters around the centres, in their order."""
+    The draw is a race in which each point gets an exponential waiting time at its own rate.
+    """
+    runs: dict[int, list[Point]] = {run: [] for run in range(restarts)}
+    point = ", ".join(f"double({name})" for name in columns)
+    for turn in range(count):
+        uniform = f"(pmod(xxhash64({seed:d}, {turn}, _run, {point}), {2**52}) + 0.5D) / {2**52}"
+        winner = F.expr(f"min_by(array({point}), -ln({uniform}) / (weight * _gap))")
+        drawn = _assign(points, columns, runs).where("_gap > 0").groupBy("_run").agg(winner)
+        for run, centre in drawn.collect():
+            runs[run].append(centre)
+    return runs
+
+
+def _clusters(points: DataFrame, columns: Sequence[str], runs: Runs) -> dict[int, list[_Cluster]]:
+    """One pass over all points: each run's non-empty clusters, in the order of its centres."""
     mean = ", ".join(f"sum(double({name}) * weight) / sum(weight)" for name in columns)
-    sums = map(F.expr, ("sum(weight)", f"array({mean})", "sum(weight * array_min(_gaps))"))
-    found = _assign(points, columns, centres).groupBy("_at").agg(*sums).collect()
-    return [_Cluster(*row[1:]) for row in sorted(found)]
+    sums = map(F.expr, ("sum(weight)", f"array({mean})", "sum(weight * _gap)"))
+    found = _assign(points, columns, runs).groupBy("_run", "_at").agg(*sums).collect()
+    clusters = defaultdict(list)
+    for run, at, *figures in sorted(found):
+        clusters[run].append(_Cluster(runs[run][at], *figures))
+    return clusters
 
 
 def _refine(
-    points: DataFrame, columns: Sequence[str], centres: Sequence[Point]
-) -> tuple[Sequence[Point], list[_Cluster]]:
-    """Lloyd's algorithm over all points. A step that would empty a cluster isn't taken."""
-    clusters = _clusters(points, columns, centres)
-    for _ in range(_MAX_STEPS):
-        weights, means, costs = zip(*clusters)
-        gain = weights @ np.square(np.subtract(means, centres)).sum(axis=1)
-        if gain <= _SETTLED * sum(costs):
-            break
-        moved = _clusters(points, columns, means)
-        if len(moved) < len(clusters):
+    points: DataFrame, columns: Sequence[str], runs: Runs, tolerance: float, max_steps: int
+) -> list[list[_Cluster]]:
+    """Lloyd's algorithm for all runs at once. A step that would empty a cluster ends its run."""
+    fits: dict[int, list[_Cluster]] = {}
+    for _ in range(max_steps):
+        found = _clusters(points, columns, runs)
+        whole = {run: fit for run, fit in found.items() if len(fit) == len(runs[run])}
+        fits |= whole
+        runs = {
+            run: [cluster.mean for cluster in fit]
+            for run, fit in whole.items()
+            if sum(cluster.gain - tolerance * cluster.cost for cluster in fit) > 0
+        }
+        if not runs:
             break
-        centres, clusters = means, moved
-    return centres, clusters
-
-
-def _coreset(
-    points: DataFrame, columns: Sequence[str], everything: _Cluster, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded set of points, with weights under which any centres cost about what they do on all.
-
-    Heavy points and points far from the mean matter most, so they are the likeliest to be drawn.
-    """
-    variance = max(everything.cost / everything.weight - sum(x * x for x in everything.mean), 1e-9)
-    importance = f"weight * ({variance!r}D + {_squared_distance(columns, everything.mean)})"
-    uniform = f"(pmod(xxhash64({seed:d}, {', '.join(columns)}), {2**30}) + 1) / {2**30}"
-    ranked = points.selectExpr(*columns, "weight", f"{importance} AS importance").selectExpr(
-        "*", f"importance / ({uniform}) AS priority"
-    )
-    top = np.array(ranked.orderBy(F.desc("priority"), *columns).take(_CORESET_POINTS + 1))
-    threshold = top[-1, -1] if len(top) > _CORESET_POINTS else 0.0
-    *coordinates, weights, importances, _ = top[:_CORESET_POINTS].T
-    return np.column_stack(coordinates), weights * np.maximum(1, threshold / importances)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> list[Point]:
-    """The centres of the best of several k-means++ runs on the coreset; each has a point."""
-    draw = np.random.default_rng(seed)
-
-    def gaps_to(centres: np.ndarray) -> np.ndarray:
-        return np.square(points[:, None] - centres).sum(axis=2)
-
-    def run() -> tuple[float, list[Point]]:
-        centres, odds = points[:0], weights
-        while len(centres) < count and odds.any():
-            centres = np.vstack([centres, draw.choice(points, p=odds / odds.sum())])
-            odds = weights * gaps_to(centres).min(axis=1)
-        best = (np.inf, [])
-        for _ in range(_MAX_STEPS):
-            gaps = gaps_to(centres)
-            shares = weights * (gaps.argmin(axis=1) == np.arange(len(centres))[:, None])
-            cost = weights @ gaps.min(axis=1)
-            if not shares.any(axis=1).all() or cost >= (1 - _SETTLED / 10) * best[0]:
-                break
-            best = (cost, centres.tolist())
-            centres = shares @ points / shares.sum(axis=1, keepdims=True)
-        return best
-
-    _, centres = min(run() for _ in range(_STARTS))
-    return centres
+    else:
+        log.warning("%d k-means runs had not converged after %d steps.", len(runs), max_steps)
+    return list(fits.values())

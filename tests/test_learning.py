@@ -113,3 +113,9 @@ def test_few_distinct_points_each_get_a_profile(spark, values):
     ranks = {value: rank for rank, value in enumerate(sorted(set(values)), start=1)}
     expected = [(at, ranks[value], 0.0) for at, value in enumerate(values)]
     assert rows_of(cluster_profiles(rows, "id", ["hits"])) == expected
+
+
+def test_runs_that_have_not_converged_are_reported(spark, caplog):
+    rows = spark.range(200).selectExpr("id", "id AS hits")
+    assert cluster_profiles(rows, "id", ["hits"], max_steps=1).count() == 200
+    assert "had not converged after 1 steps" in caplog.text
