@@ -18,6 +18,7 @@ from examlake.analytics.listings import (
 from examlake.ingest.model import open_model
 from examlake.operators.ordering import preview_rows
 from examlake.schema import FLAT
+from examlake.sources.archive import open_keyed_tables
 from examlake.sources.store import open_tables, output_store
 
 
@@ -109,7 +110,7 @@ def booklet_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows of every stored table of the model."""
-    return aggregates.table_row_counts(open_tables(spark, data_dir))
+    return aggregates.table_row_counts(open_keyed_tables(spark, data_dir))
 
 
 def students_per_municipality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from examlake.operators.summaries import row_counts
 from examlake.schema import MODEL
+from examlake.sources.archive import open_keyed_tables
 from examlake.sources.catalog import save_bucketed
-from examlake.sources.store import open_tables
 
 
 def copy_to_catalog(
     spark: SparkSession, data_dir: str, database: str, buckets: int = 256
 ) -> DataFrame:
     """Copy a stored model into a new catalog database, bucketed for joins without a shuffle."""
-    stored = open_tables(spark, data_dir)
+    stored = open_keyed_tables(spark, data_dir)
     model = {name: stored[name] for name in MODEL if name in stored}
     return row_counts(save_bucketed(spark, model, database, buckets))

@@ -10,6 +10,7 @@ from examlake.operators.summaries import stack
 from examlake.quality import flat, release, rules
 from examlake.schema import FLAT, ITEM, RAW_ITEMS, STATE
 from examlake.session import materialize
+from examlake.sources.archive import open_all_tables, open_keyed_tables
 from examlake.sources.store import open_tables
 
 
@@ -37,12 +38,12 @@ def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphans on every link between the stored tables."""
-    return rules.check_foreign_keys(open_tables(spark, data_dir))
+    return rules.check_foreign_keys(open_keyed_tables(spark, data_dir))
 
 
 def audit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key, required value, domain and link of the stored tables, with its violations."""
-    return rules.audit(open_tables(spark, data_dir))
+    return rules.audit(open_all_tables(spark, data_dir))
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

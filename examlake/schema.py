@@ -156,6 +156,11 @@ MODEL = {
     )
 }
 
+# An archive's `caderno`, `item_prova` and `composicao` in one file, told apart by `section`.
+EXAM_CATALOG = Table(
+    "exam_catalog", f"row_no bigint, section string, {_BOOKLET}, {ITEM.ddl}, posicao bigint"
+)
+
 FLAT = Table(
     "student_flat",
     f"{_PERSON}, co_curso bigint, modalidade string, qtd_vagas bigint, "

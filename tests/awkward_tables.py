@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from examlake.schema import AREA_HITS, FLAT, MODEL, RAW_AREA_HITS, RELEASE, Table
+from examlake.schema import AREA_HITS, EXAM_CATALOG, FLAT, MODEL, RAW_AREA_HITS, RELEASE, Table
 
 Rows = Sequence[Mapping[str, object]]
 
@@ -21,7 +21,8 @@ _REGIONS = ("Norte", "Nordeste", "Sudeste", "Sul", "Centro-Oeste")
 
 def write_table(path: Path, name: str, rows: Rows) -> None:
     """Write rows under the declared schema of table `name`; fields left out are null."""
-    types = Table(name, {**MODEL, **RELEASE, FLAT.name: FLAT}[name].ddl).types
+    declared = {**MODEL, **RELEASE, FLAT.name: FLAT, EXAM_CATALOG.name: EXAM_CATALOG}
+    types = Table(name, declared[name].ddl).types
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in types.items()})
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
@@ -175,7 +176,7 @@ def _stored(invent: _Inventor) -> dict[str, list[dict]]:
             "co_curso": invent.course(33),
             "co_caderno": 1,
             "co_nota": 1000 - number,
-            "co_vetor": number // 2,
+            "co_vetor": number // 2 if number < 100 else number,
         }
         for number in range(300)
     ]
@@ -226,8 +227,46 @@ def _stored(invent: _Inventor) -> dict[str, list[dict]]:
     }
 
 
+def _archive(invent: _Inventor) -> dict[str, list[dict]]:
+    items = [(1, 1), (1, 1), (2, 1), (2, 0), (3, 0), (4, 2), (5, 1), (6, None), (None, 1)]
+    places = [(1, 1), (1, 1), (2, 5), (2, 2), (3, 3), (5, 3), (4, 0), (4, 6), (6, 900), (None, 4)]
+    catalog = [
+        *({"section": "caderno", "co_caderno": code} for code in (1, 1, 2, None)),
+        *({"section": "item_prova", "co_item": at, "item_mantido": kept} for at, kept in items),
+        *(
+            {"section": "composicao", "co_caderno": booklet, "co_item": item, "posicao": place}
+            for booklet in (1, 7, None)
+            for item, place in places
+        ),
+        {"section": "notes", "co_item": 3, "item_mantido": 1},
+    ]
+    vectors = [
+        {
+            "co_vetor": code,
+            "ds_vt_ace_obj": invent.damage("".join(invent.choices("0019", k=6))),
+            "ds_vt_esc_obj": invent.damage("".join(invent.choices("AAB.", k=6))),
+        }
+        for code in (*range(5, 320), 200, 201, None, None)
+    ]
+    responses = [
+        {
+            "co_vetor": invent.maybe(invent.course(330), missing=0.02),
+            "co_item": invent.maybe(invent.randint(1, 7), missing=0.02),
+            "alternativa_marcada": invent.choice(("A", "A", "B", "a", None)),
+            "acerto": invent.choice((0, 0, 1, 9, None)),
+            "status": invent.choice(("OK", "OK", "OK", "INVALID", None)),
+        }
+        for _ in range(2500)
+    ]
+    return {
+        "exam_catalog": [{**row, "row_no": at} for at, row in enumerate(catalog)],
+        "vetores": vectors + vectors[250:255],
+        "resposta": responses,
+    }
+
+
 def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
-    """All twelve input tables, with nulls, junk, repeats, orphans, ties and a dominant course."""
+    """All input tables, with nulls, junk, repeats, orphans, ties and a dominant course."""
     invent = _Inventor(seed)
     *positions, blank = invent.positions(300)
     results = [_result(invent, at) for at in positions]
@@ -239,4 +278,5 @@ def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
         "student_flat": _flat(invent),
         **_sheets(),
         **_stored(invent),
+        **_archive(invent),
     }
