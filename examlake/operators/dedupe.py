@@ -1,17 +1,17 @@
 """Pick one row per key, reproducibly.
 
-These are aggregations rather than windows: each task first reduces its own rows, so a key with a
-third of the table sends one row per task through the shuffle.
+Where a key may be hot, these are aggregations rather than windows: each task first reduces its own
+rows, so a key with a third of the table sends one row per task through the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.operators.joins import join_dimension
+from examlake.operators.joins import hot_keys
 
 
 def drop_keyless_rows(rows: DataFrame, key: str) -> DataFrame:
@@ -52,14 +52,28 @@ def smallest_per_key(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def losing_rows(rows: DataFrame, winners: DataFrame, key: str) -> DataFrame:
-    """The rows that lost to one of `winners`; equal ones are listed once, with their `copies`."""
-    best = winners.select(key, F.struct(*rows.columns).alias("_winner"))
-    packed = drop_keyless_rows(rows, key).select(key, F.struct("*").alias("_row"))
-    return (
-        join_dimension(packed, best, key, spread_by="_row")
-        .groupBy("_row")
-        .agg(F.expr("count(*) - max(int(_row = _winner)) AS copies"))
-        .where("copies > 0")
-        .select("_row.*", "copies")
+def settle_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows that have a key, with their `copies`. The smallest of each key `wins`.
+
+    The table is shuffled once: by key, which serves both the folding and the ranking. The rows of
+    hot keys instead fold before their shuffle, and meet their winner by a broadcast.
+    """
+
+    def folded(part: DataFrame) -> DataFrame:
+        return part.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    def ranked(part: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(key).orderBy(*rows.columns))
+        return folded(part.repartition(key)).withColumn("wins", place == 1)
+
+    keyed = drop_keyless_rows(rows, key)
+    hot = hot_keys(keyed, [key])
+    if hot is None:
+        return ranked(keyed)
+    is_hot, whole_row = F.struct(key) == F.col("_hot"), F.struct(*rows.columns)
+    crowded = folded(keyed.join(hot, is_hot, "left_semi"))
+    winners = crowded.groupBy(key).agg(F.min(whole_row).alias("_winner"))
+    judged = crowded.join(F.broadcast(winners), key).select(
+        *rows.columns, "copies", (whole_row == F.col("_winner")).alias("wins")
     )
+    return ranked(keyed.join(hot, is_hot, "left_anti")).unionByName(judged)

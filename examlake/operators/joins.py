@@ -60,27 +60,31 @@ def join_path(
     return joined.selectExpr(*reversed(path), *map(quoted, others))
 
 
-def _salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, spread_by: str
-) -> DataFrame:
-    """Split each hot key into slices in proportion to its rows, copying only its dimension row.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys too frequent for one task, as struct `_hot` with their `_salts`; None if none is.
 
-    Fewer than four keys per shuffle partition can be hot, which bounds the broadcast list of hot
-    keys whatever the size of the data.
+    Fewer than four keys per shuffle partition can be hot, which bounds this broadcast list whatever
+    the size of the data.
     """
-    key = F.struct(*keys)
-    sizes = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    load = F.col("_rows") * shuffle_partitions(facts) / sizes.agg(F.sum("_rows")).scalar()
-    hot_keys = (
-        sizes.select(key.alias("_hot"), load.alias("_load"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    load = F.col("_rows") * shuffle_partitions(rows) / sizes.agg(F.sum("_rows")).scalar()
+    found = (
+        sizes.select(F.struct(*keys).alias("_hot"), load.alias("_load"))
         .where(f"_load > {_HOT_LOAD}")
         .selectExpr("_hot", f"ceil(_load * {_SLICES_PER_PARTITION}) AS _salts")
         .toArrow()
     )
-    if hot_keys.num_rows == 0:
+    return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
+
+
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, spread_by: str
+) -> DataFrame:
+    """Split each hot key into slices in proportion to its rows, copying only its dimension row."""
+    key, listed = F.struct(*keys), hot_keys(facts, keys)
+    if listed is None:
         return facts.join(dimension, keys, how)
 
-    listed = F.broadcast(facts.sparkSession.createDataFrame(hot_keys))
     salts = F.coalesce("_salts", F.lit(1))
     salted_facts = (
         facts.join(listed, key == F.col("_hot"), "left")

@@ -10,10 +10,11 @@ from examlake.ingest import flat
 from examlake.ingest.model import build_model
 from examlake.ingest.parsing import numbered_results
 from examlake.ingest.students import with_model_columns
-from examlake.operators.dedupe import losing_rows, smallest_per_key
+from examlake.operators.dedupe import settle_repeats
 from examlake.operators.summaries import labelled, size_profile, stack
 from examlake.schema import BOOKLET_SIZES, FLAT, require_columns
 from examlake.session import materialize
+from examlake.sources.archive import open_keyed_tables
 from examlake.sources.delimited import read_flat_file
 from examlake.sources.store import Draft, TableStore, open_tables, output_store
 from examlake.sources.tables import LazyTables, Tables
@@ -27,17 +28,16 @@ def normalize(store: TableStore, export: DataFrame) -> Tables:
     require_columns("The flat table", export.columns, FLAT.columns)
     rows = FLAT.conform(export)
     draft = Draft(store)
-    students = draft.stage(smallest_per_key(rows, "co_estudante"), "students")
+    settled = draft.stage(settle_repeats(rows, "co_estudante"), "settled")
 
     def refused() -> DataFrame:
-        contested = draft.stage(students.where("contenders > 1"), "contested")
         nameless = rows.where("co_estudante IS NULL").selectExpr("*", "1L AS copies")
-        losers = losing_rows(rows, contested, "co_estudante")
+        losers = settled.selectExpr(*FLAT.columns, "copies - int(wins) AS copies")
         return nameless.selectExpr("*", "'not_null(co_estudante)' AS reason").unionByName(
-            losers.selectExpr("*", "'unique(co_estudante)' AS reason")
+            losers.where("copies > 0").selectExpr("*", "'unique(co_estudante)' AS reason")
         )
 
-    tables = flat.decompose(students)
+    tables = flat.decompose(settled.where("wins"))
     draft.write_all(ChainMap(tables, LazyTables({"rejected_student_flat": refused})))
     published = draft.publish()
     return {name: published[name] for name in tables}
@@ -63,7 +63,7 @@ def normalize_flat_file(
 
 def flatten_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the model as one wide row per student, orphans included, and return those rows."""
-    rows = flat.flatten(open_tables(spark, data_dir))
+    rows = flat.flatten(open_keyed_tables(spark, data_dir))
     return output_store(spark, output_dir, "flat").replace({FLAT.name: rows})[FLAT.name]
 
 

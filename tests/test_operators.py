@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from examlake.operators.dedupe import first_per_key, last_per_key, losing_rows, smallest_per_key
+from examlake.operators.dedupe import first_per_key, last_per_key, settle_repeats, smallest_per_key
 from examlake.operators.histograms import Bins, binned_histogram, integer_histogram
 from examlake.operators.joins import join_dimension, join_path, lookup_with_default
 from examlake.operators.ordering import (
@@ -93,7 +93,10 @@ def test_winners_and_losers_account_for_every_keyed_row(spark):
     rows = small_table(spark, records, "key bigint, text string")
     winners = smallest_per_key(rows, "key")
     assert rows_of(winners) == [(1, None, 4), (2, "z", 2), (3, "x", 1)]
-    assert rows_of(losing_rows(rows, winners, "key")) == [(1, None, 1), (1, "b", 2), (2, "é", 1)]
+    settled = settle_repeats(rows, "key")
+    assert rows_of(settled.where("wins").select("key", "text")) == [(1, None), (2, "z"), (3, "x")]
+    losers = settled.selectExpr("key", "text", "copies - int(wins) AS lost").where("lost > 0")
+    assert rows_of(losers) == [(1, None, 1), (1, "b", 2), (2, "é", 1)]
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
