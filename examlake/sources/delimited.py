@@ -1,51 +1,92 @@
 """Read `;`-delimited microdata.
 
-A path may name one file or a folder of parts that each start with the same header. A record takes
-one line, which is what lets Spark split a large file among tasks.
+A path may name one file or a folder of parts that each start with the same header. Where every
+record takes one line, Spark's own reader splits a large file among tasks. Where a quoted field holds
+a line break, `examlake.sources.records` first joins the lines, also in parallel.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.numbers import raw_integer, raw_real
 from examlake.functions.text import quoted
-from examlake.operators.ordering import sum_before
-from examlake.schema import FLAT, require_columns
+from examlake.schema import FLAT, NAME_SHEET, require_columns
 from examlake.session import Stage, materialize
+from examlake.sources.records import has_open_quotes, join_lines, number_in_file_order, read_lines
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# Quotes are escaped by doubling. Unless told otherwise, Spark also takes NUL for an escape.
+_DIALECT = {"sep": ";", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def _reader(spark: SparkSession, encoding: str) -> DataFrameReader:
-    # Quotes are escaped by doubling. Unless told otherwise, Spark also takes NUL for an escape.
-    return spark.read.options(sep=";", escape='"', charToEscapeQuoteEscaping='"', encoding=encoding)
+def _cells(records: DataFrame, count: int) -> DataFrame:
+    """The `number` and the first `count` fields, `_c0` and so on, of joined records."""
+    schema = ", ".join(f"_c{at} string" for at in range(count))
+    parsed = records.select("number", F.from_csv("record", schema, _DIALECT).alias("cells"))
+    return parsed.where("number IS NOT NULL").select("number", "cells.*")
+
+
+def _common_header(records: DataFrame, path: str) -> list[str]:
+    texts = records.where("number IS NULL").select(F.lower("record")).distinct().take(2)
+    if len(texts) > 1:
+        raise ValueError(f"The parts of {path} have different headers.")
+    return next(csv.reader(texts[0], delimiter=_DIALECT["sep"]))
 
 
 def read_microdata(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, encoding: str = "UTF-8"
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    encoding: str = "UTF-8",
+    number: str | None = None,
+    stage: Stage = materialize,
 ) -> DataFrame:
     """The exact text of `columns` (default: all), found by header name in any order or case.
 
-    A byte order mark and blank lines are skipped, and an empty field is the empty string. A part
-    whose header differs from the others fails the read instead of shifting columns.
+    A byte order mark and blank lines are skipped, an empty field is the empty string, and a quoted
+    line break reads as LF. A part whose header differs from the others, or a quote that is never
+    closed, fails the read instead of shifting columns or records.
+
+    With `number`, a first column of that name counts the records from 1 in file order. What has to
+    be stored on the way goes to `stage`.
     """
-    scan = _reader(spark, encoding).csv(str(path), header=True, enforceSchema=False)
-    header = {name.lstrip(_BYTE_ORDER_MARK).strip().lower(): name for name in scan.columns}
-    wanted = list(header) if columns is None else columns
-    require_columns(str(path), header, wanted)
-    return scan.selectExpr(
-        [f"coalesce({quoted(header[name])}, '') AS {quoted(name)}" for name in wanted]
-    )
+
+    def fields(titles: Sequence[str], names: Sequence[str]) -> list[str]:
+        header = {t.lstrip(_BYTE_ORDER_MARK).strip().lower(): n for t, n in zip(titles, names)}
+        wanted = list(header) if columns is None else columns
+        require_columns(str(path), header, wanted)
+        return [f"coalesce({quoted(header[name])}, '') AS {quoted(name)}" for name in wanted]
+
+    lines = read_lines(spark, path, encoding)
+    if not has_open_quotes(lines):
+        reader = spark.read.options(**_DIALECT, encoding=encoding)
+        scan = reader.csv(str(path), header=True, enforceSchema=False)
+        text = scan.selectExpr(fields(scan.columns, scan.columns))
+        return number_in_file_order(text, number, stage) if number else text
+
+    records = join_lines(lines, header=True, stage=stage)
+    titles = _common_header(records, path)
+    cells = _cells(records, len(titles))
+    numbering = [f"number AS {number}"] if number else []
+    return cells.selectExpr(*numbering, *fields(titles, cells.columns[1:]))
 
 
-def read_name_sheet(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_name_sheet(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", stage: Stage = materialize
+) -> DataFrame:
     """The sheet of place names saved as delimited text: codes in column B, names in column C."""
-    cells = _reader(spark, encoding).schema("margin string, code_cell string, name_cell string")
-    return cells.csv(str(path)).select("code_cell", "name_cell")
+    lines = read_lines(spark, path, encoding)
+    if has_open_quotes(lines):
+        records = join_lines(lines, header=False, stage=stage)
+    else:
+        filled = lines.where("trim(line) <> ''").selectExpr("line AS record")
+        records = number_in_file_order(filled, "number", stage)
+    return _cells(records, 3).drop("_c0").toDF(NAME_SHEET.order, *NAME_SHEET.fields)
 
 
 def read_flat_file(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
@@ -57,31 +98,3 @@ def read_flat_file(spark: SparkSession, path: str, encoding: str = "ISO-8859-1")
     }
     text = read_microdata(spark, path, FLAT.columns, encoding)
     return text.withColumns({name: readers[kind](name) for name, kind in FLAT.types.items()})
-
-
-def number_in_file_order(text: DataFrame, name: str, stage: Stage = materialize) -> DataFrame:
-    """Number freshly read records 1, 2, 3, ... as they stand in the file, without a shuffle.
-
-    Each record notes its split and its place in the task. Those places depend on how the scan was
-    planned, so `stage` stores them once. The number is then the record's place within its split
-    plus the sizes of the splits before it. Parts follow their names, `part-9` before `part-10`.
-    """
-    placed = text.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _split",
-        "monotonically_increasing_id() AS _place",
-    )
-    stored = stage(placed, name)
-    padded_digits = r"regexp_replace(_file, r'(\d+)', repeat('0', 20) || '$1')"
-    natural_name = F.expr(rf"regexp_replace({padded_digits}, r'0*(\d{{20}})', '$1')")
-    # One row per split of the input.
-    shifts = (
-        stored.groupBy("_file", "_split")
-        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-        .withColumn("_start", sum_before("_rows", F.struct(natural_name, "_file", "_split")))
-        .selectExpr("_file", "_split", "_start + 1 - _first AS _shift")
-    )
-    return stored.join(stage(shifts, f"{name}-splits"), ["_file", "_split"]).selectExpr(
-        f"_place + _shift AS {name}", "* EXCEPT (_file, _split, _place, _shift)"
-    )

@@ -5,19 +5,11 @@ from __future__ import annotations
 import copy
 import hashlib
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True, order=True)
-class FileInfo:
-    path: str
-    size: int
-    modified: int
-
-
 class Location:
     """A file or folder. It can be listed, read and created, but never removed."""
 
@@ -43,18 +35,23 @@ class Location:
             return []
         entries = self._file_system.listStatus(self._hadoop_path(self.path))
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        return sorted(path.getName() for path in paths)
-
-    def files(self) -> Iterator[FileInfo]:
-        """Every file at or below this location."""
-        folders = [self._hadoop_path(self.path)] if self.exists() else []
-        while folders:
-            for entry in self._file_system.listStatus(folders.pop()):
-                path = entry.getPath()
-                if entry.isDirectory():
-                    folders.append(path)
-                else:
-                    yield FileInfo(path.toString(), entry.getLen(), entry.getModificationTime())
+        # As one string, since each call into the JVM costs more than listing a file does.
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def find(self, wanted: Callable[[str], object]) -> Iterator[Location]:
+        """The files and folders with a `wanted` name, at any depth, in order of their paths.
+
+        Neither those folders nor hidden ones are entered, so their many parts are never listed.
+        """
+        for name in self.names():
+            entry = self / name
+            if name.startswith((".", "_")):
+                continue
+            if wanted(name):
+                yield entry
+            elif self._file_system.isDirectory(self._hadoop_path(entry.path)):
+                yield from entry.find(wanted)
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path(self.path))
@@ -80,6 +77,15 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def listing_digest(spark: SparkSession, locations: Iterable[Location]) -> tuple:
+    """Sums over the path, size and date of all files at or below the locations, made by Spark."""
+    paths = [literal(location.path) for location in locations if location.exists()]
+    if not paths:
+        return ()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return tuple(files.selectExpr("count(*)", "sum(hash(path, length, modificationTime))").first())
+
+
 def fingerprint(*parts: object) -> str:
     """A digest of file listings and settings that changes when one of them does."""
     return hashlib.sha256(repr(parts).encode()).hexdigest()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from contextlib import suppress
 from fnmatch import fnmatchcase
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from examlake.operators.summaries import stack
 from examlake.schema import NAME_SHEET, RAW_COURSES, RAW_ITEMS, RAW_RESULTS, RELEASE
 from examlake.session import Stage, materialize, run_together
-from examlake.sources.delimited import number_in_file_order, read_microdata, read_name_sheet
-from examlake.sources.files import Location, fingerprint, literal
+from examlake.sources.delimited import read_microdata, read_name_sheet
+from examlake.sources.files import Location, fingerprint, listing_digest, literal
 from examlake.sources.store import NothingPublishedError, TableStore, open_tables
 from examlake.sources.tables import Tables
 from examlake.sources.workbook import read_workbook_names
@@ -35,16 +35,10 @@ class ReleaseError(ValueError):
     """A folder doesn't hold exactly one release."""
 
 
-def _recognize(relative_path: str) -> tuple[str, str] | None:
-    """The kind and path of the release file that a file is, or is a part of."""
-    steps = relative_path.split("/")
-    if any(step.startswith((".", "_")) for step in steps):
-        return None
-    for candidate in filter(None, (steps[:-1], steps)):
-        for kind, pattern in FILE_NAMES.items():
-            if fnmatchcase(candidate[-1].lower(), pattern):
-                return kind, "/".join(candidate)
-    return None
+def _kind_of(name: str) -> str | None:
+    """Which of a release's files has this name, if any."""
+    kinds = (kind for kind, pattern in FILE_NAMES.items() if fnmatchcase(name.lower(), pattern))
+    return next(kinds, None)
 
 
 class ReleaseFolder:
@@ -58,35 +52,40 @@ class ReleaseFolder:
         self._spark = spark
         self._encoding = encoding
         self._paths: dict[str, str] = {}
-        root, files = Location(spark, folder), []
-        for file in sorted(root.files()):
-            if found := _recognize(file.path.removeprefix(f"{root.path}/")):
-                kind, path = found[0], literal((root / found[1]).path)
-                if self._paths.setdefault(kind, path) != path and kind in DATA_FILES:
-                    raise ReleaseError(f"Two {kind} files: {self._paths[kind]} and {path}")
-                files.append(file)
+        root = Location(spark, folder)
+        self._files = list(root.find(_kind_of))
+        for file in self._files:
+            kind, path = _kind_of(file.path.rpartition("/")[2]), literal(file.path)
+            if self._paths.setdefault(kind, path) != path and kind in DATA_FILES:
+                raise ReleaseError(f"Two {kind} files: {self._paths[kind]} and {path}")
         absent = [f"{kind} ({FILE_NAMES[kind]})" for kind in DATA_FILES if kind not in self._paths]
         if absent:
             raise ReleaseError(f"{root.path} lacks the files: {', '.join(absent)}")
-        self.fingerprint = fingerprint(files, encoding)
+
+    @cached_property
+    def fingerprint(self) -> str:
+        """Changes when a file of the release does."""
+        return fingerprint(listing_digest(self._spark, self._files), self._encoding)
 
     def read(self, stage: Stage = materialize) -> Tables:
-        """The release as raw tables. Each file's text is parsed once, into `stage`.
+        """The release as raw tables. Each file's text is cut into records once, into `stage`.
 
         Records are numbered on the way, so `file_pos` and `record_id` both hold the record number.
         """
 
-        def numbered(kind: str, text: DataFrame, name: str) -> DataFrame:
-            return number_in_file_order(text, name, lambda rows, tag: stage(rows, f"{kind}-{tag}"))
+        def stage_of(kind: str) -> Stage:
+            return lambda rows, label: stage(rows, f"{kind}-{label}")
 
         def data_file(kind: str) -> DataFrame:
-            fields = DATA_FILES[kind].fields
-            text = read_microdata(self._spark, self._paths[kind], fields, self._encoding)
-            return numbered(kind, text, "file_pos").selectExpr("*", "file_pos AS record_id")
+            path, fields = self._paths[kind], DATA_FILES[kind].fields
+            records = read_microdata(
+                self._spark, path, fields, self._encoding, "file_pos", stage_of(kind)
+            )
+            return records.selectExpr("*", "file_pos AS record_id")
 
         def name_sheet() -> DataFrame:
-            cells = read_name_sheet(self._spark, self._paths["names"], self._encoding)
-            return numbered("names", cells, NAME_SHEET.order)
+            path = self._paths["names"]
+            return read_name_sheet(self._spark, path, self._encoding, stage_of("names"))
 
         makers = {table.name: partial(data_file, kind) for kind, table in DATA_FILES.items()}
         if "names" in self._paths:
@@ -123,9 +122,13 @@ class ReleaseTables:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._tables = open_tables(spark, folder)
-        store = TableStore(spark, folder)
-        files = [file for name in RELEASE for file in (store.root / f"{name}.parquet").files()]
-        self.fingerprint = fingerprint(sorted(files), store.current())
+        self._store = TableStore(spark, folder)
+
+    @cached_property
+    def fingerprint(self) -> str:
+        """Changes when a raw table does."""
+        plain = (self._store.root / f"{name}.parquet" for name in RELEASE)
+        return fingerprint(self._store.current() or listing_digest(self._store.spark, plain))
 
     def read(self, stage: Stage = materialize) -> Tables:
         """The raw tables. They are columnar and ordered already, so nothing goes to `stage`."""

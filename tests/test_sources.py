@@ -1,6 +1,7 @@
 """Reading delimited text and finding a release. All file contents are made up for the tests."""
 
 import csv
+import re
 from itertools import product
 from zipfile import ZipFile
 
@@ -8,7 +9,8 @@ import pytest
 
 from examlake.plans.releases import validate_release
 from examlake.schema import FLAT, RAW_ITEMS, MissingColumnsError
-from examlake.sources.delimited import number_in_file_order, read_flat_file, read_microdata
+from examlake.sources.delimited import read_flat_file, read_microdata, read_name_sheet
+from examlake.sources.records import RECORD_LINES_SETTING, UnclosedQuoteError, number_in_file_order
 from examlake.sources.release import ReleaseError, ReleaseFolder, open_release
 from examlake.sources.workbook import read_workbook_names
 from tests.comparison import rows_of
@@ -144,3 +146,38 @@ def test_place_names_come_from_the_excel_dictionary(spark, tmp_path):
     ]
     write_workbook(tmp_path / "without.xlsx", "CURSOS")
     assert read_workbook_names(spark, tmp_path / "without.xlsx").collect() == []
+
+
+@pytest.mark.parametrize("split_bytes", [150, 1 << 27])
+def test_records_that_span_lines_are_read_as_a_sequential_reader_does(
+    spark, configure, tmp_path, split_bytes
+):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    configure("spark.sql.files.openCostInBytes", 1)
+    texts = ["".join(mix) for mix in product(['"', ";", "\n", "\r\n", "é"], repeat=3)]
+    texts += ["a\rb", "long\n" * 100, "NOTE;N", " \n ", "#\\\n"]
+    parts = {"part-9": texts[:50], "part-10": texts[50:]}
+    for name, notes in parts.items():
+        with (tmp_path / name).open("w", encoding="latin-1", newline="") as file:
+            csv.writer(file, delimiter=";").writerows([("NOTE", "N"), (), *zip(notes, notes)])
+            file.write('5" disk;stray\r\n')
+    plain = [[(re.sub("\r\n?", "\n", note),) * 2 for note in notes] for notes in parts.values()]
+    records = [record for part in plain for record in (*part, ('5" disk', "stray"))]
+    read = read_microdata(spark, tmp_path, encoding="ISO-8859-1", number="place")
+    assert rows_of(read) == [(place, *record) for place, record in enumerate(records, start=1)]
+
+
+def test_a_quote_that_stays_open_fails_the_read(spark, configure, tmp_path):
+    (tmp_path / "open.txt").write_text('A;B\n1;"x\n2;y\n')
+    with pytest.raises(UnclosedQuoteError, match="open.txt"):
+        read_microdata(spark, tmp_path / "open.txt")
+    configure(RECORD_LINES_SETTING, 3)
+    (tmp_path / "far.txt").write_text('A;B\n1;"x\n2;y\n3;y\n4;y"\n')
+    with pytest.raises(Exception, match="open for over 3 lines"):
+        read_microdata(spark, tmp_path / "far.txt")
+
+
+def test_a_note_over_two_lines_is_one_row_of_the_name_sheet(spark, tmp_path):
+    (tmp_path / "names.csv").write_text('"A note\n;1;NOT A PLACE"\n;3100;REAL\n')
+    sheet = read_name_sheet(spark, tmp_path / "names.csv")
+    assert rows_of(sheet) == [(1, None, None), (2, "3100", "REAL")]
