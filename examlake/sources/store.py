@@ -18,8 +18,11 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from examlake.operators.dedupe import last_per_key
+from examlake.operators.summaries import stack
 from examlake.schema import MODEL, RELEASE
 from examlake.session import run_together, scratch_folder
 from examlake.sources.catalog import catalog_tables
@@ -32,6 +35,8 @@ CATALOG_PREFIX = "catalog:"
 
 _VERSION = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 _MANIFEST = "_MANIFEST.json"
+_JOB = "_JOB.json"
+_ABANDONED = "_ABANDONED"
 _STAGED_PREFIX = "staged-"
 
 
@@ -55,11 +60,25 @@ class TableStore:
         published = (name for name in self.versions() if (self.root / name / _MANIFEST).exists())
         return next(published, None)
 
-    def unfinished(self) -> list[str]:
+    def new_version(self) -> str:
+        """The name of a version that comes after all others."""
+        latest = max((int(_VERSION.fullmatch(name)[1]) for name in self.versions()), default=0)
+        return f"v{latest + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def drafts(self) -> list[str]:
         """Versions begun after the current one and not published, newest first."""
         current = self.current() or ""
         return [name for name in self.versions() if name > current]
 
+    def unfinished(self) -> list[str]:
+        """The `drafts` whose job may still be running or was stopped, rather than gave up."""
+        return [name for name in self.drafts() if not (self.root / name / _ABANDONED).exists()]
+
+    def job(self, version: str) -> dict:
+        """What the job that began a version noted about itself; empty if nothing."""
+        note = self.root / version / _JOB
+        return json.loads(note.read_text()) if note.exists() else {}
+
     def manifest(self, version: str | None = None) -> dict:
         """A version's `tables`, each with `folders` and `schema`; by default the current one's."""
         version = version or self.current()
@@ -79,41 +98,65 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """The folders that neither the current version nor an unfinished job needs."""
-        current = self.current()
-        if current is None:
-            return []
-        tables = self.manifest(current)["tables"].values()
+        current = self.current() or ""
+        tables = self.manifest(current)["tables"].values() if current else ()
         used = {folder for entry in tables for folder in entry["folders"]}
-        needed = {current, *(folder.partition("/")[0] for folder in used)}
-        unused = [name for name in self.versions() if name < current and name not in needed]
+        needed = {current, *(folder.partition("/")[0] for folder in used)} - {""}
+        unused = [
+            name
+            for name in set(self.versions()) - needed
+            if name < current or (self.root / name / _ABANDONED).exists()
+        ]
         for version in needed:
             inside = (name for name in (self.root / version).names() if not name.startswith("_"))
             unused += {f"{version}/{name}" for name in inside} - used
         return sorted((self.root / folder).path for folder in unused)
 
 
+class SoleWriterStore(TableStore):
+    """A store that one long-running job writes alone, so that its folder is listed only once.
+
+    A stream adds a version per batch, and listing them all would make each batch slower.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._recent = super().versions()
+
+    def versions(self) -> list[str]:
+        return self._recent
+
+    def new_version(self) -> str:
+        current = self.current() or ""
+        self._recent = [super().new_version(), *(name for name in self._recent if name >= current)]
+        return self._recent[0]
+
+
 class Draft:
     """A version being written, invisible to readers until it is published.
 
     `inputs` is a fingerprint of what the job reads. Given one, the draft takes over the tables that
     unfinished drafts completed from the same inputs, so that a restarted job only does the rest.
+    It also notes the job's `options`, which a restart finds in `TableStore.job`.
     With `keep_current`, the stored tables that the draft doesn't write carry over unchanged.
     """
 
     def __init__(
-        self, store: TableStore, inputs: str | None = None, *, keep_current: bool = False
+        self,
+        store: TableStore,
+        inputs: str | None = None,
+        *,
+        options: dict | None = None,
+        keep_current: bool = False,
     ) -> None:
         self.store = store
         self._entries = store.manifest()["tables"] if keep_current else {}
-        latest = max((int(_VERSION.fullmatch(name)[1]) for name in store.versions()), default=0)
-        self._version = f"v{latest + 1:08d}-{uuid.uuid4().hex[:8]}"
+        self._version = store.new_version()
         self._attempts: list[str] = []
+        self._job = {"inputs": inputs, **(options or {})}
         if inputs is not None:
-            mark = f"_INPUTS-{inputs}"
-            self._attempts = [
-                version for version in store.unfinished() if (store.root / version / mark).exists()
-            ]
-            (store.root / self._version / mark).write_text("")
+            self._attempts = [v for v in store.unfinished() if store.job(v).get("inputs") == inputs]
+            (store.root / self._version / _JOB).write_text(json.dumps(self._job, indent=1))
 
     def _save(self, name: str, rows: DataFrame) -> dict:
         earlier = (f"{version}/{name}" for version in self._attempts)
@@ -142,10 +185,37 @@ class Draft:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table without touching its files. New columns are null in older rows."""
+        if "key" in self._entries[name]:
+            raise ValueError(f"{name} is patched by key, so rows can't just be added to it.")
         entry = self._save(name, rows)
         entry["folders"] = self._entries[name]["folders"] + entry["folders"]
         self._entries[name] = entry
 
+    def patch(self, name: str, rows: DataFrame, key: str) -> None:
+        """Insert or replace `rows` by their unique `key`, writing little more than those rows.
+
+        They become a layer that overrides the older ones when the table is read. A layer takes in
+        those below it that are at most twice its size, so there are only logarithmically many.
+        """
+        entry = self._entries[name]
+        folders, size = list(entry["folders"]), rows.count()
+        sizes, layers = list(entry.get("sizes") or [_scan(self.store, entry).count()]), [rows]
+        while sizes and sizes[-1] <= 2 * size:
+            size += sizes.pop()
+            layers.insert(0, _scan(self.store, {**entry, "folders": [folders.pop()]}))
+        saved = self._save(name, _overlay(layers, key))
+        self._entries[name] = saved | {
+            "folders": folders + saved["folders"],
+            "sizes": [*sizes, size],
+            "key": key,
+        }
+
+    def abandon(self, reason: str) -> None:
+        """Give up this version and the stopped attempts at the same job, so that none is resumed."""
+        same_job = (version for version in self._attempts if self.store.job(version) == self._job)
+        for version in (*same_job, self._version):
+            (self.store.root / version / _ABANDONED).write_text(reason)
+
     def publish(self, batch: int | None = None) -> Tables:
         """Make this version the current one and return its tables.
 
@@ -163,9 +233,20 @@ def _open(store: TableStore, entries: dict[str, dict]) -> Tables:
     return LazyTables.of(entries, lambda name: _scan(store, entries[name]))
 
 
+def _overlay(layers: list[DataFrame], key: str) -> DataFrame:
+    if len(layers) == 1:
+        return layers[0]
+    columns = layers[0].columns
+    stacked = stack(rows.withColumn("_layer", F.lit(at)) for at, rows in enumerate(layers))
+    return last_per_key(stacked, key, [c for c in columns if c != key], "_layer").select(columns)
+
+
 def _scan(store: TableStore, entry: dict) -> DataFrame:
     paths = [literal((store.root / folder).path) for folder in entry["folders"]]
-    return store.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+    reader = store.spark.read.schema(StructType.fromJson(entry["schema"]))
+    if "key" in entry:
+        return _overlay([reader.parquet(path) for path in paths], entry["key"])
+    return reader.parquet(*paths)
 
 
 def output_store(spark: SparkSession, folder: str | None, label: str) -> TableStore:

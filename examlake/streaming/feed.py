@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from examlake.sources.store import TableStore
+from examlake.sources.store import SoleWriterStore
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class Feed:
         row is ever too late, and a few figures don't cost a state file per shuffle partition. A
         batch that Spark repeats after a failure is skipped if it was already published.
         """
-        store = TableStore(rows.sparkSession, output_dir)
+        store = SoleWriterStore(rows.sparkSession, output_dir)
 
         def merge(batch: DataFrame, batch_id: int) -> None:
             if version := store.current():

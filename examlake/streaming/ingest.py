@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from examlake.ingest.dimensions import course_records
 from examlake.ingest.parsing import parse_results
 from examlake.operators.dedupe import first_per_key
+from examlake.operators.sizing import is_small
 from examlake.schema import RAW_COURSES, RAW_RESULTS, Table
+from examlake.session import materialize
+from examlake.sources.store import Draft, SoleWriterStore
 from examlake.streaming.feed import Feed
 
 TYPED_RESULTS = Table(
@@ -45,14 +49,37 @@ def quarantined_results(spark: SparkSession, output_dir: str) -> DataFrame:
     return _ingested(spark, output_dir).where("verdict <> 'accepted'")
 
 
+def _new_or_earlier(courses: DataFrame, stored: DataFrame) -> DataFrame:
+    """The courses that would change the stored table. Only their own stored rows are shuffled."""
+    offered = materialize(courses, "offered-courses")
+    keys = offered.select("co_curso")
+    held = stored.join(F.broadcast(keys) if is_small(keys) else keys, "co_curso", "left_semi")
+    return materialize(
+        offered.join(held.selectExpr("co_curso", "first_file_pos AS held_pos"), "co_curso", "left")
+        .where("held_pos IS NULL OR first_file_pos < held_pos")
+        .drop("held_pos"),
+        "changed-courses",
+    )
+
+
 def start_course_dimension(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
-    """Keep the table `curso` current as records arrive, the lowest `file_pos` ever seen winning."""
+    """Keep the table `curso` current as records arrive, the lowest `file_pos` ever seen winning.
+
+    A batch writes only the courses that are new or earlier. One that has none, such as a batch that
+    Spark repeats after a failure, publishes nothing.
+    """
     offered = course_records(feed.read(spark, RAW_COURSES.ddl)).selectExpr(
         "co_curso", "co_ies", "co_munic_curso AS co_municipio", "file_pos AS first_file_pos"
     )
-    key, *attributes = offered.columns
-
-    def earliest(courses: DataFrame) -> DataFrame:
-        return first_per_key(courses, key, attributes, "first_file_pos")
-
-    return feed.keep_reduced(offered, earliest, output_dir, "curso")
+    (key, *attributes), store = offered.columns, SoleWriterStore(spark, output_dir)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        courses = first_per_key(batch, key, attributes, "first_file_pos")
+        if store.current() is None:
+            store.replace({"curso": courses}, batch_id)
+        elif not (changes := _new_or_earlier(courses, store.read()["curso"])).isEmpty():
+            draft = Draft(store, keep_current=True)
+            draft.patch("curso", changes, key)
+            draft.publish(batch_id)
+
+    return feed.start(offered.writeStream.foreachBatch(merge), output_dir)

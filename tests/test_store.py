@@ -5,7 +5,14 @@ from types import SimpleNamespace
 import pytest
 
 from examlake.session import materialize, run_together, shared_folder
-from examlake.sources.store import Draft, NothingPublishedError, TableStore, open_tables
+from examlake.sources.files import Location
+from examlake.sources.store import (
+    Draft,
+    NothingPublishedError,
+    SoleWriterStore,
+    TableStore,
+    open_tables,
+)
 from tests.comparison import rows_of
 
 
@@ -105,3 +112,25 @@ def test_jobs_run_together_inherit_the_callers_properties(spark):
     context.setLocalProperty("examlake.test", "inherited")
     seen = run_together(spark, lambda key: context.getLocalProperty("examlake.test"), "ab")
     assert seen == {"a": "inherited", "b": "inherited"}
+
+
+def test_a_sole_writer_lists_its_versions_once(spark, store, monkeypatch):
+    store.replace({"a": spark.range(1)})
+    sole = SoleWriterStore(spark, store.root.path)
+    with monkeypatch.context() as patch:
+        patch.delattr(Location, "names")
+        for size in (2, 3, 4):
+            sole.replace({"a": spark.range(size)})
+    assert len(sole.versions()) == 2 and len(store.versions()) == 4
+    assert store.current() == sole.current() and store.read()["a"].count() == 4
+
+
+def test_patches_override_by_key_and_leave_a_large_table_where_it_is(spark, store):
+    base = store.replace({"a": spark.range(100).selectExpr("id", "0 AS turn")})["a"].inputFiles()
+    for turn in (1, 2, 3):
+        draft = Draft(store, keep_current=True)
+        draft.patch("a", spark.range(97 + turn, 99 + turn).selectExpr("id", f"{turn} AS turn"), "id")
+        patched = draft.publish()["a"]
+    assert rows_of(patched)[97:] == [(97, 0), (98, 1), (99, 2), (100, 3), (101, 3)]
+    assert set(base) < set(patched.inputFiles())
+    assert len(store.manifest()["tables"]["a"]["folders"]) == 2

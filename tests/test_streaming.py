@@ -127,3 +127,11 @@ def test_a_running_job_takes_a_late_file_with_an_old_date(spark, folders, delive
     finally:
         job.stop()
     assert rows_of(ingest.ingested_results(spark, output_dir).select("file_pos")) == [(1,), (2,)]
+
+
+def test_a_batch_that_changes_no_course_writes_nothing(spark, folders, deliver):
+    deliver("courses_raw", {"file_pos": 1, "co_curso": "1", "co_ies": "5"})
+    files = queries.follow_courses(spark, *folders).inputFiles()
+    deliver("courses_raw", {"file_pos": 2, "co_curso": "1", "co_ies": "6"})
+    assert queries.follow_courses(spark, *folders).inputFiles() == files
+    assert len(TableStore(spark, folders[1]).versions()) == 1
