@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from examlake.ingest.model import build_model
 from examlake.operators.joins import join_one_to_one
 from examlake.operators.summaries import report_rows, stack
-from examlake.quality.rules import count_repeated_keys
+from examlake.quality.rules import checked_tables, count_repeated_keys
 from examlake.schema import MODEL
 from examlake.session import run_together
 from examlake.sources.store import Draft, TableStore, open_tables, output_store
@@ -68,10 +68,12 @@ def fill_from_registers(store: TableStore, registers: Tables) -> DataFrame:
 def enrich_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill a stored model's modality, seats and development index from the folder's tables.
 
-    A store that is still empty starts with the courses and places of the folder's release.
+    A store that is still empty starts with the courses and places of the folder's release, checked
+    and quarantined as in a load.
     """
     tables, store = open_tables(spark, data_dir), output_store(spark, output_dir, "model")
     if store.current() is None:
-        release = build_model(tables)
-        store.replace({name: release[name] for name in OUTSIDE_COLUMNS})
+        draft = Draft(store)
+        draft.write_all(checked_tables(build_model(tables, stage=draft.stage), OUTSIDE_COLUMNS))
+        draft.publish()
     return fill_from_registers(store, tables)

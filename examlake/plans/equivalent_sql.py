@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from examlake.analytics import equivalent_sql as analytics
 from examlake.ingest.equivalent_sql import FLAT_STEPS, RELEASE_STEPS
+from examlake.quality.equivalent_sql import ARCHIVE_STEPS
 from examlake.schema import BOOKLET_SIZES, FLAT, VECTORS
 
 _NULL_CELLS = "coalesce(sum(list_sum([*COLUMNS(*)])), 0)::BIGINT AS null_cells"
@@ -82,7 +83,7 @@ ENRICHMENT_COVERAGE = RELEASE_STEPS + " UNION ALL ".join(
     f"""
     SELECT '{table}' AS tabela, '{column}' AS coluna, 0::BIGINT AS kept,
         count({table}.{column}) AS filled, count(*) - count({table}.{column}) AS missing
-    FROM new_{table} LEFT JOIN {table} USING (co_{table})"""
+    FROM (FROM new_{table} WHERE COLUMNS('^co_') IS NOT NULL) LEFT JOIN {table} USING (co_{table})"""
     for table, column in (("curso", "modalidade"), ("curso", "qtd_vagas"), ("municipio", "idh"))
 )
 
@@ -171,3 +172,27 @@ DASHBOARD_FIGURES = " UNION ALL ".join(
         ("coluna", "codigo", "total", analytics.STUDENTS_BY_INSTITUTION_TYPE),
     )
 )
+
+REPAIRED_RESPONSES = f"""{ARCHIVE_STEPS},
+slots AS (
+    SELECT co_caderno, posicao, max(co_item) AS co_item
+    FROM (SELECT co_caderno, co_item, min(posicao) AS posicao FROM composicao
+          WHERE co_item IS NOT NULL AND posicao > 0 GROUP BY ALL)
+    GROUP BY ALL),
+expected AS (
+    SELECT co_vetor, co_item, nullif(ds_vt_esc_obj[posicao], '') AS alternativa_marcada,
+        CASE ds_vt_ace_obj[posicao] WHEN '1' THEN 1 WHEN '0' THEN 0 END::BIGINT AS acerto,
+        if(alternativa_marcada IN ('A', 'B', 'C', 'D', 'E'), 'OK', 'INVALID') AS status
+    FROM (FROM vetores QUALIFY count(*) OVER (PARTITION BY co_vetor) = 1)
+    JOIN (FROM estudante QUALIFY count(*) OVER (PARTITION BY co_vetor) = 1) USING (co_vetor)
+    JOIN slots USING (co_caderno)
+    WHERE posicao <= greatest(length(ds_vt_esc_obj), length(ds_vt_ace_obj)))
+SELECT e.*, CASE
+    WHEN count(r.co_vetor) = 0 THEN 'inserted'
+    WHEN count(*) = 1 AND bool_and(
+        r.alternativa_marcada IS NOT DISTINCT FROM e.alternativa_marcada
+        AND r.acerto IS NOT DISTINCT FROM e.acerto AND r.status IS NOT DISTINCT FROM e.status)
+    THEN 'unchanged' ELSE 'updated' END AS outcome
+FROM expected AS e LEFT JOIN resposta AS r ON r.co_vetor = e.co_vetor AND r.co_item = e.co_item
+GROUP BY ALL
+"""

@@ -64,6 +64,11 @@ ORPHAN_COUNTS = " UNION ALL ".join(
     )
 )
 
+ARCHIVE_STEPS = "WITH " + ", ".join(
+    f"{section} AS (FROM exam_catalog WHERE section = '{section}')"
+    for section in ("caderno", "item_prova", "composicao")
+)
+
 _STORED_RULES = (
     ("uf", ("co_uf",), ("nome", "regiao")),
     ("municipio", ("co_municipio",), ("nome", "co_uf")),
@@ -71,20 +76,45 @@ _STORED_RULES = (
     ("curso", ("co_curso",), ("co_ies", "co_municipio")),
     ("notas", ("co_nota",), ()),
     ("estudante", ("co_estudante", "co_nota", "co_vetor"), ("co_curso", "co_caderno")),
+    ("caderno", ("co_caderno",), ()),
+    ("item_prova", ("co_item",), ()),
+    ("vetores", ("co_vetor",), ()),
+    ("composicao", ("co_caderno,co_item",), ()),
+    ("resposta", ("co_vetor,co_item",), ()),
 )
 
-STORED_RULE_VIOLATIONS = " UNION ALL ".join(
+STORED_RULE_VIOLATIONS = ARCHIVE_STEPS + " UNION ALL ".join(
     (
         f"SELECT tabela, 'foreign_key' AS regra, coluna, violations FROM ({ORPHAN_COUNTS})",
-        f"SELECT 'uf', 'domain', 'regiao', count(*) FROM uf WHERE regiao NOT IN {_REGIONS}",
+        *(
+            f"""SELECT '{child}', 'foreign_key', '{key}', count({key})
+            FROM {child} ANTI JOIN {parent} USING ({key})"""
+            for child, key, parent in (
+                ("estudante", "co_caderno", "caderno"),
+                ("estudante", "co_vetor", "vetores"),
+                ("composicao", "co_caderno", "caderno"),
+                ("composicao", "co_item", "item_prova"),
+                ("resposta", "co_vetor", "vetores"),
+                ("resposta", "co_item", "item_prova"),
+            )
+        ),
+        *(
+            f"SELECT '{table}', 'domain', '{name}', count(*) FROM {table} WHERE {name} NOT IN {known}"
+            for table, name, known in (
+                ("uf", "regiao", _REGIONS),
+                ("item_prova", "item_mantido", (0, 1)),
+                ("resposta", "acerto", (0, 1)),
+            )
+        ),
         *(
             f"SELECT '{table}', 'not_null', '{column}', count(*) - count({column}) FROM {table}"
             for table, keys, others in _STORED_RULES
-            for column in keys + others
+            for column in ",".join(keys + others).split(",")
         ),
         *(
             f"""SELECT '{table}', 'unique', '{key}', count(*)
-            FROM (SELECT {key} FROM {table} GROUP BY {key} HAVING count({key}) > 1)"""
+            FROM (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)
+            WHERE COLUMNS(*) IS NOT NULL"""
             for table, keys, _ in _STORED_RULES
             for key in keys
         ),
@@ -132,27 +162,38 @@ DIMENSION_CONFLICTS = RELEASE_STEPS + " UNION ALL ".join(
 )
 
 RESENT_RESULTS = f"""
-SELECT {raw_integer("co_curso")} AS co_curso, first_file_pos, last_file_pos, copies FROM (
+SELECT {raw_integer("co_curso")} AS co_curso, first_file_pos, last_file_pos, copies,
+    regexp_matches(coalesce(ds_vt_esc_obj, ''), '[A-Ea-e]') AS answered
+FROM (
     SELECT * EXCLUDE (file_pos), min(file_pos) AS first_file_pos, max(file_pos) AS last_file_pos,
         count(*) AS copies
-    FROM results_raw WHERE regexp_matches(ds_vt_esc_obj, '[A-Ea-e]') GROUP BY ALL)
+    FROM results_raw GROUP BY ALL)
 WHERE copies > 1
 """
 
 RELEASE_CHANGES = RELEASE_STEPS + " UNION ALL ".join(
-    f"""
+    f"""(
+    WITH judged AS (SELECT *, nullif({reason}, '') AS reason FROM new_{table}),
+    loaded AS (FROM judged WHERE reason IS NULL)
     SELECT '{table}' AS tabela, {key} AS codigo, 'changed' AS change,
         concat_ws(',', if(s.{a} IS DISTINCT FROM n.{a}, '{a}', NULL),
-            if(s.{b} IS DISTINCT FROM n.{b}, '{b}', NULL)) AS colunas
-    FROM {table} AS s JOIN new_{table} AS n USING ({key}) WHERE colunas <> ''
-    UNION ALL SELECT '{table}', {key}, 'added', NULL
-    FROM new_{table} ANTI JOIN {table} USING ({key})
-    UNION ALL SELECT '{table}', {key}, 'removed', NULL
-    FROM {table} ANTI JOIN new_{table} USING ({key})"""
-    for table, key, a, b in (
-        ("curso", "co_curso", "co_ies", "co_municipio"),
-        ("ies", "co_ies", "co_categad", "co_orgacad"),
-        ("municipio", "co_municipio", "nome", "co_uf"),
-        ("uf", "co_uf", "nome", "regiao"),
+            if(s.{b} IS DISTINCT FROM n.{b}, '{b}', NULL)) AS colunas, reason
+    FROM {table} AS s JOIN loaded AS n USING ({key}) WHERE colunas <> ''
+    UNION ALL SELECT '{table}', {key}, if(reason IS NULL, 'added', 'refused'), NULL, reason
+    FROM judged ANTI JOIN {table} USING ({key})
+    UNION ALL SELECT '{table}', {key}, 'removed', NULL, reason
+    FROM {table} ANTI JOIN loaded USING ({key}) LEFT JOIN judged USING ({key}))"""
+    for table, key, a, b, reason in (
+        (
+            "curso",
+            "co_curso",
+            "co_ies",
+            "co_municipio",
+            """concat_ws(', ', if(co_ies IS NULL, 'not_null(co_ies)', NULL),
+                if(co_municipio IS NULL, 'not_null(co_municipio)', NULL))""",
+        ),
+        ("ies", "co_ies", "co_categad", "co_orgacad", "''"),
+        ("municipio", "co_municipio", "nome", "co_uf", "if(co_uf IS NULL, 'not_null(co_uf)', '')"),
+        ("uf", "co_uf", "nome", "regiao", "''"),
     )
 )

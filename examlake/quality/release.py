@@ -12,6 +12,7 @@ from examlake.ingest.dimensions import distinct_course_records
 from examlake.ingest.parsing import numeric_readers
 from examlake.operators.sizing import spread
 from examlake.operators.summaries import labelled, report_rows, stack, sum_or_zero
+from examlake.quality.rules import BREAKABLE_RULES, broken_rules
 from examlake.schema import MODEL, RAW_RESULTS
 from examlake.sources.tables import Tables
 
@@ -125,18 +126,19 @@ def dimension_conflicts(courses_raw: DataFrame) -> DataFrame:
 def resent_results(results_raw: DataFrame) -> DataFrame:
     """Result records that occur more than once, each of which a load counts as another student.
 
-    Records without any choices are left out, since absent students of one course look alike anyway.
-    Records are compared by a SHA-256 digest of all fields, so the vectors aren't shuffled.
+    `answered` tells whether the record marks any option. If not, its copies may well be different
+    people, since the absent students of one course look alike. Records are compared by a SHA-256
+    digest of all fields, so the vectors aren't shuffled.
     """
     digest = f"unhex(sha2(to_json(array({', '.join(RAW_RESULTS.fields)})), 256)) AS digest"
     return (
         spread(results_raw, "file_pos")
-        .where("ds_vt_esc_obj RLIKE '[A-Ea-e]'")
         .groupBy(F.expr(digest), "co_curso")
         .agg(
             F.expr("min(file_pos) AS first_file_pos"),
             F.expr("max(file_pos) AS last_file_pos"),
             F.expr("count(*) AS copies"),
+            F.expr("any(ds_vt_esc_obj RLIKE '[A-Ea-e]') IS TRUE AS answered"),
         )
         .where("copies > 1")
         .withColumn("co_curso", raw_integer("co_curso"))
@@ -145,27 +147,34 @@ def resent_results(results_raw: DataFrame) -> DataFrame:
 
 
 def dimension_changes(stored: Tables, incoming: Tables) -> DataFrame:
-    """The keys that differ between two models: `added`, `removed`, or `changed` in `colunas`.
+    """The keys that loading `incoming` would leave `added`, `removed`, or `changed` in `colunas`.
 
-    Only the columns that a release can fill are compared.
+    Only the columns that a release can fill are compared. An incoming row that a load refuses has
+    its broken rules as `reason`: its key is `removed` if it is stored, and else just `refused`.
     """
 
     def compare(table: str, columns: Sequence[str]) -> DataFrame:
-        def side(model: Tables, name: str) -> DataFrame:
+        def side(model: Tables, name: str, *others: str) -> DataFrame:
             described = f"struct({', '.join(columns)}) AS {name}"
-            return model[table].selectExpr(f"{MODEL[table].key[0]} AS codigo", described)
+            return model[table].selectExpr(f"{MODEL[table].key[0]} AS codigo", described, *others)
 
+        reason = f"{broken_rules(BREAKABLE_RULES.get(table, []))} AS reason"
+        change = """CASE
+            WHEN old IS NULL THEN IF(reason IS NULL, 'added', 'refused')
+            WHEN new IS NULL OR reason IS NOT NULL THEN 'removed'
+            WHEN old IS DISTINCT FROM new THEN 'changed' END"""
         differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in columns)
         return (
             side(stored, "old")
-            .join(side(incoming, "new"), "codigo", "full")
-            .where("old IS DISTINCT FROM new")
+            .join(side(incoming, "new", reason), "codigo", "full")
+            .withColumn("change", F.expr(change))
+            .where("change IS NOT NULL")
             .selectExpr(
                 f"'{table}' AS tabela",
                 "codigo",
-                """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
-                    ELSE 'changed' END AS change""",
-                f"IF(old IS NULL OR new IS NULL, NULL, concat_ws(',', {differing})) AS colunas",
+                "change",
+                f"IF(change = 'changed', concat_ws(',', {differing}), NULL) AS colunas",
+                "reason",
             )
         )
 

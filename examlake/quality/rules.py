@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.operators.summaries import labelled, report_rows, stack, sum_or_zero
-from examlake.schema import MODEL, Table
-from examlake.sources.tables import Tables
+from examlake.schema import ITEM, MODEL, Table
+from examlake.sources.tables import LazyTables, Tables
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,15 @@ def domain_rule(table: Table, column: str) -> RowRule:
     )
 
 
+# The rules that the contents of a release can break. The way tables are built upholds the others.
+BREAKABLE_RULES = {
+    "municipio": [not_null_rule("municipio", "co_uf")],
+    "curso": [not_null_rule("curso", "co_ies"), not_null_rule("curso", "co_municipio")],
+    "item_prova": [domain_rule(ITEM, "item_mantido")],
+    "estudante": [not_null_rule("estudante", "co_curso")],
+}
+
+
 def row_rules(table: Table) -> list[RowRule]:
     """All required-value and domain rules of a table."""
     return [
@@ -69,14 +79,36 @@ def passing_rows(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     return rows.where(" AND ".join(f"NOT {rule.violated}" for rule in rules)) if rules else rows
 
 
+def broken_rules(rules: Sequence[RowRule]) -> str:
+    """SQL that names all the rules a row breaks, or is null."""
+    names = (f"IF({rule.violated}, '{rule.kind}({rule.column})', NULL)" for rule in rules)
+    return f"nullif(concat_ws(', ', array({', '.join(names)})), '')"
+
+
 def failing_rows(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """The rows that break one of the rules, with all that they break as `reason`."""
-    reasons = ", ".join(f"IF({r.violated}, '{r.kind}({r.column})', NULL)" for r in rules)
     return rows.where(" OR ".join(rule.violated for rule in rules)).selectExpr(
-        "*", f"concat_ws(', ', {reasons}) AS reason"
+        "*", f"{broken_rules(rules)} AS reason"
     )
 
 
+def quarantine_name(table: str) -> str:
+    """The table that holds the refused rows of `table`, each with its `reason`."""
+    return f"rejected_{table}"
+
+
+def checked_tables(candidates: Tables, names: Iterable[str]) -> Tables:
+    """The named tables of a release without the rows that break a rule, and their quarantines."""
+
+    def part(select: Callable[..., DataFrame], name: str) -> DataFrame:
+        return select(candidates[name], BREAKABLE_RULES.get(name, []))
+
+    outputs = {name: partial(part, passing_rows, name) for name in names}
+    for name in BREAKABLE_RULES.keys() & outputs.keys():
+        outputs[quarantine_name(name)] = partial(part, failing_rows, name)
+    return LazyTables(outputs)
+
+
 def count_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: the `distinct_keys`, those held by several rows, and the `surplus_rows`.
 
