@@ -8,7 +8,7 @@ from examlake.ingest import dimensions, items, students
 from examlake.ingest.parsing import numbered_items, numbered_results
 from examlake.schema import RESPONSE
 from examlake.session import Stage
-from examlake.sources.store import open_tables
+from examlake.sources.archive import open_keyed_tables
 from examlake.sources.tables import LazyTables, Tables
 
 # The small tables about the exam itself, with the raw tables that each is built from.
@@ -25,8 +25,9 @@ def build_model(
     """The model of a release, before any rule is checked.
 
     `resposta` has about a hundred rows per student, so it stays empty unless asked for. When
-    building several tables, pass `stage`: it stores the small results that take a scan of a large
-    file and feed more than one table. Without it, each table reads just the fields it needs.
+    building several tables, pass `stage`: it stores what takes a scan of a large file and feeds
+    more than one table, so that the results are numbered and parsed once. Without it, each table
+    reads just the fields it needs.
     """
 
     def course_records() -> DataFrame:
@@ -38,11 +39,18 @@ def build_model(
         found = students.build_booklets(release["results_raw"])
         return found if stage is None else stage(found, "booklets")
 
+    def results() -> DataFrame:
+        raw = release["results_raw"]
+        # Records that a reader has numbered are stored already, and need no shuffle.
+        if stage is None or "record_id" in raw.columns:
+            return numbered_results(raw)
+        return stage(numbered_results(raw), "results")
+
     shared = LazyTables(
         {
             "courses": course_records,
             "booklets": booklets,
-            "results": lambda: numbered_results(release["results_raw"]),
+            "results": results,
             "items": lambda: numbered_items(release["items_raw"]),
         }
     )
@@ -79,7 +87,7 @@ def open_model(spark: SparkSession, folder: str) -> Tables:
 
     Booklet and question tables that aren't stored are derived from the raw release beside them.
     """
-    stored = open_tables(spark, folder)
+    stored = open_keyed_tables(spark, folder)
     built = build_model(stored)
     sources = {name: built for name, raw in _EXAM_TABLES.items() if raw <= set(stored)}
     sources |= dict.fromkeys(stored, stored)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
-from functools import partial
+from collections import ChainMap
+from collections.abc import Iterable
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from examlake import __version__
@@ -14,30 +15,16 @@ from examlake.analytics.aggregates import proficiency_by_region
 from examlake.ingest.model import build_model
 from examlake.operators.joins import join_one_to_one
 from examlake.operators.summaries import small_table, stack
-from examlake.quality.rules import (
-    count_violations,
-    domain_rule,
-    failing_rows,
-    not_null_rule,
-    passing_rows,
-)
+from examlake.quality.rules import BREAKABLE_RULES, checked_tables, count_violations, quarantine_name
 from examlake.schema import ITEM, MODEL
 from examlake.session import run_together
-from examlake.sources.files import fingerprint
+from examlake.sources.files import Location, fingerprint
 from examlake.sources.release import open_release
 from examlake.sources.store import Draft, TableStore, output_store
-from examlake.sources.tables import LazyTables, Tables
+from examlake.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-# The rules that the contents of a release can break. The way tables are built upholds the others.
-BREAKABLE_RULES = {
-    "municipio": [not_null_rule("municipio", "co_uf")],
-    "curso": [not_null_rule("curso", "co_ies"), not_null_rule("curso", "co_municipio")],
-    "item_prova": [domain_rule(ITEM, "item_mantido")],
-    "estudante": [not_null_rule("estudante", "co_curso")],
-}
-
 # These take their ids from the same numbering as `estudante`, whose check covers them.
 _NUMBERED_LIKE_STUDENTS = ("notas", "vetores", "resposta")
 
@@ -46,9 +33,8 @@ class RepeatedKeyError(ValueError):
     """A table about to be written holds a primary key twice."""
 
 
-def quarantine_name(table: str) -> str:
-    """The table that holds the refused rows of `table`, each with its `reason`."""
-    return f"rejected_{table}"
+class NothingToResumeError(ValueError):
+    """A store holds no stopped load of a release."""
 
 
 class ReleaseLoad:
@@ -65,21 +51,40 @@ class ReleaseLoad:
         release_dir: str,
         with_responses: bool = False,
         encoding: str = "UTF-8",
+        strict: bool = False,
     ) -> None:
         release = open_release(store.spark, release_dir, encoding)
         self._spark = store.spark
-        self._draft = Draft(store, fingerprint(release.fingerprint, with_responses, __version__))
-        stage = self._draft.stage
-        self._candidates = build_model(release.read(stage), with_responses, stage)
-
-    def violations(self) -> DataFrame:
+        options = {
+            "release": Location(store.spark, release_dir).path,
+            "load": {"with_responses": with_responses, "encoding": encoding, "strict": strict},
+        }
+        inputs = fingerprint(release.fingerprint, with_responses, __version__)
+        self._draft, self._strict = Draft(store, inputs, options=options), strict
+        self._raw = release.read(self._draft.stage)
+        self._candidates = build_model(self._raw, with_responses, self._draft.stage)
+
+    @cached_property
+    def violations(self) -> list[Row]:
         """For each breakable rule, the number of rows that a write would refuse."""
+        # Counting students needs no numbers, so a refused release is never shuffled.
+        tables = ChainMap({"estudante": build_model(self._raw)["estudante"]}, self._candidates)
         reports = run_together(
             self._spark,
-            lambda name: count_violations(self._candidates[name], BREAKABLE_RULES[name]),
+            lambda name: count_violations(tables[name], BREAKABLE_RULES[name]),
             BREAKABLE_RULES,
         )
-        return stack(reports.values()).select("tabela", "coluna", "violations")
+        return stack(reports.values()).select("tabela", "coluna", "violations").collect()
+
+    def run(self) -> Tables | None:
+        """Write and publish all tables. A strict load of a flawed release is abandoned instead."""
+        if self._strict and (broken := [rule for rule in self.violations if rule.violations]):
+            reason = ", ".join(f"{rule.tabela}.{rule.coluna}" for rule in broken)
+            self._draft.abandon(f"The release breaks the rules of {reason}.")
+            log.warning("The release breaks the rules of %s; nothing was published.", reason)
+            return None
+        self.write()
+        return self.publish()
 
     def write(self, names: Iterable[str] = MODEL) -> None:
         """Check the keys of the named tables, then write their valid and their refused rows.
@@ -89,14 +94,7 @@ class ReleaseLoad:
         """
         names = list(names)
         self._require_unique_keys(name for name in names if name not in _NUMBERED_LIKE_STUDENTS)
-
-        def part(select: Callable[..., DataFrame], name: str) -> DataFrame:
-            return select(self._candidates[name], BREAKABLE_RULES.get(name, []))
-
-        outputs = {name: partial(part, passing_rows, name) for name in names}
-        for name in BREAKABLE_RULES.keys() & names:
-            outputs[quarantine_name(name)] = partial(part, failing_rows, name)
-        self._draft.write_all(LazyTables(outputs))
+        self._draft.write_all(checked_tables(self._candidates, names))
 
     def publish(self) -> Tables:
         """Replace the earlier model by the tables written, in one step."""
@@ -123,9 +121,7 @@ def _load(
     encoding: str,
 ) -> Tables:
     store = output_store(spark, output_dir, "model")
-    load = ReleaseLoad(store, release_dir, with_responses, encoding)
-    load.write()
-    return load.publish()
+    return ReleaseLoad(store, release_dir, with_responses, encoding).run()
 
 
 def load_summary(model: Tables) -> DataFrame:
@@ -177,20 +173,21 @@ def load_release_with_responses(
     return response_summary(_load(spark, release_dir, output_dir, True, encoding))
 
 
-def resume_release_load(
-    spark: SparkSession,
-    release_dir: str,
-    output_dir: str,
-    with_responses: bool = False,
-    encoding: str = "UTF-8",
-) -> DataFrame:
+def resume_release_load(spark: SparkSession, release_dir: str, output_dir: str) -> DataFrame:
     """Finish a stopped load; return each student with their stored score and vector.
 
-    The three tables may come from different attempts, so the rows show that they line up.
+    The latest load of this release goes on with the options it was begun with, so a strict one is
+    still strict, and one that was refused can't be resumed. The three tables may come from
+    different attempts, so the rows show that they line up.
     """
-    if not TableStore(spark, output_dir).unfinished():
-        raise ValueError(f"{output_dir} holds no unfinished load.")
-    model = _load(spark, release_dir, output_dir, with_responses, encoding)
+    store, release = TableStore(spark, output_dir), Location(spark, release_dir).path
+    latest = next((v for v in store.drafts() if store.job(v).get("release") == release), None)
+    if latest is None:
+        raise NothingToResumeError(f"{output_dir} holds no unfinished load of {release_dir}.")
+    stopped = latest in store.unfinished()
+    model = ReleaseLoad(store, release_dir, **store.job(latest)["load"]).run() if stopped else None
+    if model is None:
+        raise NothingToResumeError(f"{release_dir} was refused, as it breaks the model's rules.")
     scored = join_one_to_one(model["estudante"], model["notas"], "co_nota")
     linked = join_one_to_one(scored, model["vetores"], "co_vetor")
     return linked.select("co_estudante", "co_curso", "nu_ano", "nt_ger", "ds_vt_ace_obj")
@@ -205,22 +202,17 @@ def load_release_strict(
 ) -> DataFrame:
     """Replace the stored model only if the release breaks no rule; return the violations."""
     store = output_store(spark, output_dir, "model")
-    load = ReleaseLoad(store, release_dir, with_responses, encoding)
-    rules = load.violations().collect()
-    published = not any(rule.violations for rule in rules)
-    if published:
-        load.write()
-        load.publish()
-    else:
-        log.warning("%s breaks the model's rules; nothing was published.", release_dir)
+    load = ReleaseLoad(store, release_dir, with_responses, encoding, strict=True)
+    published = load.run() is not None
     ddl = "tabela string, coluna string, violations bigint, published boolean"
-    return small_table(spark, [(*rule, published) for rule in rules], ddl)
+    return small_table(spark, [(*rule, published) for rule in load.violations], ddl)
 
 
 def release_to_region_proficiency(
-    spark: SparkSession, release_dir: str, encoding: str = "UTF-8"
+    spark: SparkSession, release_dir: str, output_dir: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
     """The headline figures of a release, from a trial load of just the five tables they need."""
-    load = ReleaseLoad(output_store(spark, None, "trial-model"), release_dir, encoding=encoding)
+    store = output_store(spark, output_dir, "trial-model")
+    load = ReleaseLoad(store, release_dir, encoding=encoding)
     load.write(["uf", "municipio", "curso", "notas", "estudante"])
     return proficiency_by_region(load.publish())

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from examlake.operators.sizing import TINY_BYTES_SETTING
 from examlake.session import build_session
@@ -67,6 +67,19 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
         configure(name, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[tuple[str, str]]:
+    """The folder name and optimised plan of every Parquet table that the test writes."""
+    written, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        written.append((Path(path).name, writer._df._jdf.queryExecution().optimizedPlan().toString()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return written
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

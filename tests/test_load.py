@@ -5,7 +5,8 @@ import pytest
 from examlake.analytics.queries import easy_items, proficiency_by_region
 from examlake.plans import load
 from examlake.plans.releases import import_release
-from examlake.quality.queries import audit_model, missing_courses
+from examlake.quality.queries import audit_model, missing_courses, release_changes
+from examlake.quality.release import dimension_changes
 from examlake.schema import MODEL
 from examlake.sources.store import NothingPublishedError, TableStore, open_tables
 from tests.comparison import rows_of
@@ -152,3 +153,45 @@ def test_repeated_ids_stop_a_load_before_anything_is_written(spark, awkward_dir,
     with pytest.raises(load.RepeatedKeyError, match="estudante"):
         misnumbered.write(["notas", "estudante"])
     assert not list((tmp_path / "model").rglob("*.parquet"))
+
+
+def test_a_refused_load_is_not_resumed_and_its_draft_is_unused(spark, awkward_dir, tmp_path):
+    store = TableStore(spark, tmp_path)
+    store.replace({"uf": spark.range(1)})
+    assert not load.load_release_strict(spark, awkward_dir, store.root.path).first().published
+    refused, good = store.versions()
+    with pytest.raises(load.NothingToResumeError, match="refused"):
+        load.resume_release_load(spark, awkward_dir, store.root.path)
+    assert store.unused_folders() == [(store.root / refused).path]
+
+    load.ReleaseLoad(store, awkward_dir, strict=True)
+    with pytest.raises(load.NothingToResumeError, match="refused"):
+        load.resume_release_load(spark, awkward_dir, store.root.path)
+    assert store.current() == good and store.unfinished() == []
+
+
+def test_a_resumed_load_keeps_its_options_and_numbers_the_results_once(
+    spark, awkward_dir, tmp_path, written_plans
+):
+    store = TableStore(spark, tmp_path)
+    load.ReleaseLoad(store, awkward_dir, with_responses=True).write(["notas"])
+    load.resume_release_load(spark, awkward_dir, store.root.path)
+    assert not store.read()["resposta"].isEmpty()
+    assert [name for name, plan in written_plans if "_in_block" in plan] == ["staged-results"]
+
+
+def test_a_line_break_in_a_field_shifts_no_id(spark, tmp_path):
+    release = write_release(tmp_path / "in", results=[{"co_curso": "10", "tp_pr_ger": "5\n5"}] * 2)
+    loading = load.ReleaseLoad(TableStore(spark, tmp_path / "model"), release)
+    loading.write(["estudante"])
+    students = loading.publish()["estudante"].select("co_estudante", "tp_pr_ger")
+    assert rows_of(students) == [(1, "5\n5"), (2, "5\n5")]
+
+
+def test_a_load_makes_exactly_the_predicted_changes(spark, awkward_dir, tmp_path):
+    predicted = release_changes(spark, awkward_dir).collect()
+    assert any(row.change == "removed" and row.reason for row in predicted)
+    loading = load.ReleaseLoad(TableStore(spark, tmp_path), awkward_dir)
+    loading.write(["uf", "municipio", "ies", "curso"])
+    made = dimension_changes(open_tables(spark, awkward_dir), loading.publish()).collect()
+    assert {row[:4] for row in made} == {row[:4] for row in predicted if row.change != "refused"}
