@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from examlake.analytics import links
 from examlake.analytics.listings import HIGH_SCORE
+from examlake.operators.dedupe import smallest_per_key
 from examlake.operators.joins import join_dimension
 from examlake.operators.ordering import descending_ranks
 from examlake.operators.summaries import report_rows, row_counts
-from examlake.schema import AREA_HITS, MODEL
+from examlake.schema import AREA_HITS, MODEL, VECTORS
 from examlake.session import materialize, run_together
 from examlake.sources.tables import Tables
 
@@ -158,14 +159,17 @@ def area_scores_by_category(model: Tables) -> DataFrame:
     return report_rows(categorized, areas, by=["co_categad"]).where("students > 0")
 
 
-def course_trends(results: DataFrame) -> DataFrame:
+def course_trends(flat: DataFrame) -> DataFrame:
     """Each course's mean score per exam year, and how it moved since the course last took part.
 
     Exams differ in difficulty, so `lead` is the distance from that year's national mean, and
-    `lead_change` compares it with the lead in `previous_year`.
+    `lead_change` compares it with the lead in `previous_year`. A student counts once, by the row
+    that normalising the flat table would keep, and rows without a student id don't count.
     """
+    # The vectors are the last columns, so they can't decide between different scores or years.
+    students = smallest_per_key(flat.drop(*VECTORS), "co_estudante")
     yearly = (
-        results.where("nu_ano IS NOT NULL AND co_curso IS NOT NULL AND nt_ger IS NOT NULL")
+        students.where("nu_ano IS NOT NULL AND co_curso IS NOT NULL AND nt_ger IS NOT NULL")
         .groupBy("co_curso", "nu_ano")
         .agg(F.expr("count(*) AS scored"), F.expr("avg(nt_ger) AS mean_nt_ger"))
     )

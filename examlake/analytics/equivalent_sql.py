@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from examlake.ingest.equivalent_sql import RELEASE_STEPS
+from examlake.ingest.equivalent_sql import FLAT_STEPS, RELEASE_STEPS
 
 LOCATED_SCORES = """estudante JOIN notas USING (co_nota) JOIN curso USING (co_curso)
     JOIN municipio USING (co_municipio) JOIN uf USING (co_uf)"""
@@ -105,11 +105,10 @@ FROM (
     FROM {LOCATED_SCORES} GROUP BY co_curso, co_uf HAVING scored > 0)
 """
 
-COURSE_TRENDS = """
-WITH yearly AS (
+COURSE_TRENDS = f"""{FLAT_STEPS}, yearly AS (
     SELECT co_curso, nu_ano, count(*) AS scored, avg(nt_ger) AS mean_nt_ger,
         avg(nt_ger) - any_value(national) AS lead
-    FROM (SELECT *, avg(nt_ger) OVER (PARTITION BY nu_ano) AS national FROM student_flat
+    FROM (SELECT *, avg(nt_ger) OVER (PARTITION BY nu_ano) AS national FROM survivor
           WHERE co_curso IS NOT NULL AND nu_ano IS NOT NULL AND nt_ger IS NOT NULL)
     GROUP BY co_curso, nu_ano
 )

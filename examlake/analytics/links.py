@@ -7,6 +7,7 @@ by an aggregation per course.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,12 +15,15 @@ from pyspark.sql import functions as F
 
 from examlake.operators.joins import join_one_to_one, join_path
 from examlake.schema import MODEL
-from examlake.sources.tables import Tables
+from examlake.session import Stage
+from examlake.sources.tables import LazyTables, Tables
 
 TO_INSTITUTION = ("curso", "ies")
 TO_MUNICIPALITY = ("curso", "municipio")
 TO_STATE = ("curso", "municipio", "uf")
 
+_SCORED = "scored_students"
+
 
 def _named(model: Tables, table: str) -> DataFrame:
     """A table whose `nome`, if it has one, is called after the table: `municipio` or `uf`."""
@@ -42,8 +46,28 @@ def with_scores(model: Tables, students: DataFrame, how: str = "inner") -> DataF
     return join_one_to_one(students, model["notas"], "co_nota", how)
 
 
+def sharing_scores(model: Tables, stage: Stage) -> Tables:
+    """The model for a job with several analyses of `nt_ger` and `proficiencia`.
+
+    The first one to need it joins the two large tables into `stage`, and all read that narrow table.
+    """
+
+    def joined() -> DataFrame:
+        columns = ("co_estudante", "co_curso", "nt_ger", "proficiencia")
+        return stage(scored_students(model).select(*columns), "scored-students")
+
+    return ChainMap(LazyTables({_SCORED: joined}), model)
+
+
+def scored_students(model: Tables) -> DataFrame:
+    """All students with their scores."""
+    return model[_SCORED] if _SCORED in model else with_scores(model, model["estudante"])
+
+
 def located_scores(model: Tables) -> DataFrame:
     """Students with their scores and the place of their course."""
+    if _SCORED in model:
+        return join_path(model[_SCORED], _path(model, TO_STATE), spread_by="co_estudante")
     return with_scores(model, follow(model, "estudante", TO_STATE))
 
 
@@ -57,4 +81,4 @@ def totals_per_course(
 
 def located_score_totals(model: Tables, *totals: str) -> DataFrame:
     """`totals_per_course` over students with scores, for courses with a known place."""
-    return totals_per_course(model, with_scores(model, model["estudante"]), TO_STATE, *totals)
+    return totals_per_course(model, scored_students(model), TO_STATE, *totals)

@@ -64,7 +64,7 @@ def easy_items(model: Tables, bound: float = EASY_BELOW, kept_only: bool = True)
 def students_above_proficiency(model: Tables, cutoff: float = HIGH_PROFICIENCY) -> DataFrame:
     """The students strictly above `cutoff`, on whatever scale is stored, best first."""
     return (
-        links.with_scores(model, model["estudante"])
+        links.scored_students(model)
         .where(F.col("proficiencia") > cutoff)
         .select("co_estudante", "proficiencia")
         .orderBy(F.desc("proficiencia"), "co_estudante")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examlake.analytics import aggregates, distributions, listings
+from examlake.analytics import aggregates, distributions, links, listings
 from examlake.ingest.model import open_model
 from examlake.operators.summaries import match_count, stack
 from examlake.session import run_together
-from examlake.sources.store import Draft, open_tables, output_store
+from examlake.sources.archive import open_keyed_tables
+from examlake.sources.store import Draft, output_store
 
 # For each table that feeds a metric or a chart: the figure's name, its caption and its amount.
 _FIGURES = {
@@ -50,7 +51,8 @@ def dashboard_refresh(
     proficiency_cutoff: float = listings.HIGH_PROFICIENCY,
 ) -> DataFrame:
     """Publish the listings and figures of all pages at once; return every metric and chart bar."""
-    model = open_model(spark, data_dir)
+    draft = Draft(output_store(spark, output_dir, "dashboard"))
+    model = links.sharing_scores(open_model(spark, data_dir), draft.stage)
     pages = {
         "proficiency_by_region": lambda: aggregates.proficiency_by_region(model),
         "mean_score_by_region": lambda: aggregates.mean_score_by_region(model),
@@ -67,9 +69,8 @@ def dashboard_refresh(
         "high_scores": lambda: listings.high_scores(model, score_cutoff),
         "score_histogram": lambda: distributions.score_histogram(model),
         "easy_items": lambda: listings.easy_items(model, difficulty_bound, kept_only),
-        "table_row_counts": lambda: aggregates.table_row_counts(open_tables(spark, data_dir)),
+        "table_row_counts": lambda: aggregates.table_row_counts(open_keyed_tables(spark, data_dir)),
     }
-    draft = Draft(output_store(spark, output_dir, "dashboard"))
     stored = run_together(spark, lambda name: draft.write(name, pages[name]()), pages)
     draft.write("figures", stack(bars for name in pages for bars in _figures(name, stored[name])))
     return draft.publish()["figures"]

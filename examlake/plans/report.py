@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.analytics import aggregates, distributions, listings
+from examlake.analytics import aggregates, distributions, links, listings
 from examlake.ingest.model import open_model
 from examlake.operators.ordering import preview_rows
 from examlake.operators.summaries import labelled, size_profile, stack
 from examlake.session import run_together
-from examlake.sources.store import Draft, open_tables, output_store
+from examlake.sources.archive import open_keyed_tables
+from examlake.sources.store import Draft, output_store
 from examlake.sources.tables import Tables
 
 # The report reads proficiency on the 300 to 800 scale of the demo model; nothing is rescaled.
@@ -71,10 +72,10 @@ def final_report(
     proficiency: float = REPORT_PROFICIENCY,
 ) -> DataFrame:
     """Publish row counts, ten results, previews and chart figures; return each result's size."""
-    model = open_model(spark, data_dir)
     draft = Draft(output_store(spark, output_dir, "report"))
+    model = links.sharing_scores(open_model(spark, data_dir), draft.stage)
     queries = report_queries(proficiency)
-    overview = aggregates.table_row_counts(open_tables(spark, data_dir))
+    overview = aggregates.table_row_counts(open_keyed_tables(spark, data_dir))
     sections = {**queries, "table_row_counts": lambda _: overview}
 
     def write_section(name: str) -> DataFrame:
