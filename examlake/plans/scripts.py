@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from importlib.resources import files
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from examlake.operators.summaries import distinct_profile, labelled, stack
-from examlake.schema import MODEL
+from examlake.sources.archive import open_all_tables
 from examlake.sources.files import Location
-from examlake.sources.store import Draft, TableStore, open_tables, output_store
+from examlake.sources.store import Draft, TableStore, output_store
 from examlake.sources.tables import Tables
 
 _BUNDLED = files(__package__) / "sql"
@@ -23,6 +25,9 @@ _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 
+# Temporary views belong to the session, so calls from several threads take turns.
+_VIEWS_IN_USE = RLock()
+
 
 def split_statements(script: str) -> list[str]:
     """Cut a script at its semicolons, because Spark takes one statement at a time."""
@@ -30,18 +35,39 @@ def split_statements(script: str) -> list[str]:
     return [text.strip() for text in pieces if re.sub(_COMMENT, "", text, flags=re.DOTALL).strip()]
 
 
-def _register_views(tables: Tables, sql: str) -> None:
-    """Make the model's tables, and any other that the text mentions, available as views."""
-    wanted = {*MODEL, *re.findall(r"\w+", sql.lower())}
-    for name in tables:
-        if name.lower() in wanted:
-            tables[name].createOrReplaceTempView(name)
+@contextmanager
+def _own_views(spark: SparkSession, tables: Tables, text: str) -> Iterator[None]:
+    """Make the tables that `text` mentions available as views, for the block only.
+
+    Temporary views of the names in `text` are afterwards what they were before. That also removes
+    those which a script created, so no call can answer from the tables of an earlier one.
+    """
+    words = set(re.findall(r"\w+", text.lower()))
+    catalog = spark._jsparkSession.sessionState().catalog()
+
+    def mentioned_views() -> set[str]:
+        return words.intersection(catalog.getTempViewNames().mkString(" ").split())
+
+    with _VIEWS_IN_USE:
+        before = {name: catalog.getRawTempView(name).get() for name in mentioned_views()}
+        try:
+            for name in tables:
+                if name.lower() in words:
+                    catalog.dropTempView(name)
+                    tables[name].createTempView(name)
+            yield
+        finally:
+            for name in mentioned_views():
+                catalog.dropTempView(name)
+            for name, view in before.items():
+                catalog.createTempView(name, view, True)
 
 
 def run_sql(spark: SparkSession, tables: Tables, sql: str, values: Sequence = ()) -> DataFrame:
     """Run one query. Spark binds `values` to its `?` marks, so they can never become SQL."""
-    _register_views(tables, sql)
-    return spark.sql(sql, args=list(values) or None)
+    # A value can name a table, through `IDENTIFIER(?)`.
+    with _own_views(spark, tables, " ".join([sql, *map(str, values)])):
+        return spark.sql(sql, args=list(values) or None)
 
 
 def _with_unique_names(result: DataFrame) -> DataFrame:
@@ -61,12 +87,12 @@ def run_script(store: TableStore, tables: Tables, script: str) -> dict[int, Data
 
     Statements without a result, such as `CREATE TEMP VIEW`, take a number but store nothing.
     """
-    _register_views(tables, script)
     draft, results = Draft(store), {}
-    for number, statement in enumerate(split_statements(script), start=1):
-        result = store.spark.sql(statement)
-        if result.columns:
-            results[number] = draft.write(f"consulta_{number}", _with_unique_names(result))
+    with _own_views(store.spark, tables, script):
+        for number, statement in enumerate(split_statements(script), start=1):
+            result = store.spark.sql(statement)
+            if result.columns:
+                results[number] = draft.write(f"consulta_{number}", _with_unique_names(result))
     if not results:
         raise ValueError("The script holds no query.")
     draft.publish()
@@ -79,7 +105,7 @@ def run_sql_script(
     """Run the script at a path (default: the standard listings); return each result's size."""
     text = STANDARD_LISTINGS if script is None else Location(spark, script).read_text()
     store = output_store(spark, output_dir, "script")
-    results = run_script(store, open_tables(spark, data_dir), text)
+    results = run_script(store, open_all_tables(spark, data_dir), text)
     return stack(labelled(distinct_profile(rows), consulta=at) for at, rows in results.items())
 
 
@@ -89,4 +115,4 @@ def run_parameterised_sql(
     """Run a query with `?` marks (default: the south-east's students from 70 up, per state)."""
     if sql is None:
         sql, values = HIGH_SCORERS_BY_STATE, values or ["Sudeste", 70]
-    return run_sql(spark, open_tables(spark, data_dir), sql, values or ())
+    return run_sql(spark, open_all_tables(spark, data_dir), sql, values or ())
