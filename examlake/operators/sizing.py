@@ -30,11 +30,16 @@ def input_bytes(rows: DataFrame) -> int:
     )
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that `rows` reads is tiny or fits `spark.sql.autoBroadcastJoinThreshold`."""
+def broadcast_limit(rows: DataFrame) -> int:
+    """The bytes that may be broadcast: `spark.sql.autoBroadcastJoinThreshold`, or what is tiny."""
     settings = _settings(rows)
     tiny = int(settings.getConfString(TINY_BYTES_SETTING, str(_TINY_BYTES)))
-    return input_bytes(rows) <= max(tiny, settings.autoBroadcastJoinThreshold())
+    return max(tiny, settings.autoBroadcastJoinThreshold())
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that `rows` reads is within the `broadcast_limit`."""
+    return input_bytes(rows) <= broadcast_limit(rows)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.vectors import characters, is_option, occurrences
@@ -46,28 +46,42 @@ def _exact(expression: str) -> str:
     return f"CAST({expression} AS DECIMAL(19, 0))"
 
 
+def point_biserial() -> str:
+    """SQL for an item's correlation with the total, from its sums as `item_statistics` names them."""
+    totals, squares, totals_of_hits = map(_exact, ("totals", "squares", "totals_of_hits"))
+    covariation = f"double(responses * {totals_of_hits} - hits * {totals})"
+    spread = f"double(responses * {squares} - {totals} * {totals})"
+    return f"try_divide({covariation}, sqrt(double(hits) * (responses - hits) * {spread}))"
+
+
 def score_answers(results_raw: DataFrame) -> DataFrame:
     """Mark each record's choices against its own key.
 
     `keyed` counts the positions whose key is an option, `hits` those where the choice equals it,
     and `disagreements` those where the published correctness says the opposite.
     """
-    split = results_raw.select(
-        "file_pos",
-        characters("ds_vt_gab_obj").alias("keys"),
-        characters("ds_vt_esc_obj").alias("marks"),
-        characters("ds_vt_ace_obj").alias("grades"),
-    )
-    positions = split.selectExpr("*", "posexplode_outer(keys) AS (place, key)").select(
+
+    def positions(vector: str) -> Column:
+        return F.coalesce(characters(vector), F.array())
+
+    def score(key: Column, mark: Column) -> Column:
+        return F.when(is_option(key), F.when(key == mark, "1").otherwise("0"))
+
+    def differ(own: Column, published: Column) -> Column:
+        return F.when(published.isin("0", "1") & (own != published), "x")
+
+    def count(symbols: Column) -> Column:
+        return F.octet_length(symbols).cast("bigint")
+
+    scores = F.zip_with(positions("ds_vt_gab_obj"), positions("ds_vt_esc_obj"), score)
+    disputed = F.zip_with("scores", positions("ds_vt_ace_obj"), differ)
+    # Joining an array skips its nulls, which leaves one character for each position that counts.
+    marked = F.concat_ws("", "scores")
+    return results_raw.withColumn("scores", scores).select(
         "file_pos",
-        is_option(F.col("key")).alias("is_keyed"),
-        F.expr("key <=> get(marks, place) AS is_hit"),
-        F.expr("get(grades, place) AS grade"),
-    )
-    return positions.groupBy("file_pos").agg(
-        F.expr("count_if(is_keyed) AS keyed"),
-        F.expr("count_if(is_keyed AND is_hit) AS hits"),
-        F.expr("count_if(is_keyed AND grade = IF(is_hit, '0', '1')) AS disagreements"),
+        count(marked).alias("keyed"),
+        occurrences(marked, "1").alias("hits"),
+        count(F.concat_ws("", disputed)).alias("disagreements"),
     )
 
 
@@ -112,21 +126,19 @@ def item_statistics(sheets: DataFrame, layout: ExamLayout) -> DataFrame:
     sums = tally.groupBy("co_item").agg(
         F.expr("sum(records) AS responses"),
         F.expr("sum(int(symbol) * records) AS hits"),
-        F.expr(f"{_exact('sum(totals)')} AS totals"),
-        F.expr(f"{_exact('sum(squares)')} AS squares"),
-        F.expr(f"{_exact('sum(int(symbol) * totals)')} AS totals_of_hits"),
+        F.expr("sum(totals) AS totals"),
+        F.expr("sum(squares) AS squares"),
+        F.expr("sum(int(symbol) * totals) AS totals_of_hits"),
         F.expr(rate_in(1)),
         F.expr(rate_in(2)),
     )
-    covariation = "double(responses * totals_of_hits - hits * totals)"
-    variation = "double(hits) * (responses - hits) * double(responses * squares - totals * totals)"
     return sums.selectExpr(
         "co_item",
         "responses",
         "hits / responses AS hit_rate",
         "hit_rate_1",
         "hit_rate_2",
-        f"try_divide({covariation}, sqrt({variation})) AS point_biserial",
+        f"{point_biserial()} AS point_biserial",
     )
 
 

@@ -76,3 +76,18 @@ SELECT co_item, sum(c + d)::BIGINT AS focal_responses, sum(a + b)::BIGINT AS oth
     -2.35 * ln(nullif(odds_ratio, 0)) AS delta
 FROM stratum GROUP BY co_item
 """
+
+COURSE_ITEM_RATES = """
+WITH responses AS (
+    SELECT co_vetor, co_item, min(acerto) AS acerto FROM resposta
+    WHERE acerto IN (0, 1) AND co_item IN (
+        SELECT co_item FROM exam_catalog WHERE section = 'item_prova' AND item_mantido = 1)
+    GROUP BY ALL HAVING count(DISTINCT acerto) = 1)
+SELECT DISTINCT co_curso, co_item, regiao, count(*) OVER course AS responses,
+    avg(acerto) OVER course AS hit_rate,
+    if(regiao IS NULL, NULL, avg(acerto) OVER (PARTITION BY regiao, co_item)) AS region_rate,
+    avg(acerto) OVER (PARTITION BY co_item) AS national_rate
+FROM responses JOIN estudante USING (co_vetor) LEFT JOIN curso USING (co_curso)
+LEFT JOIN municipio USING (co_municipio) LEFT JOIN uf USING (co_uf)
+WINDOW course AS (PARTITION BY co_curso, co_item)
+"""

@@ -99,3 +99,26 @@ def item_totals(
     shared = (spread.T * (weight / np.maximum(spread.sum(axis=1), 1e-100))) @ spread
     counts = (weight @ seen, students[perfect] @ answered[perfect], weight @ right)
     return np.vstack([*counts, np.diag(weight @ spread) - shared])
+
+
+def fit_totals(answered: np.ndarray, right: np.ndarray, odds: np.ndarray) -> dict[str, np.ndarray]:
+    """Per item (column), the sums behind its fit and its correlation with the students' hits.
+
+    `odds` of a right answer are NaN for students without an ability, who count only for the latter.
+    """
+    hits = right.sum(axis=1)
+    measured = answered & ~np.isnan(odds)
+    odds = np.where(measured, odds, 1.0)
+    surprise = np.where(right, 1 / odds, odds) * measured
+    variance = odds / np.square(1 + odds) * measured
+    return {
+        "measured": measured.sum(axis=0),
+        "responses": answered.sum(axis=0),
+        "hits": right.sum(axis=0),
+        "totals": hits @ answered,
+        "squares": np.square(hits) @ answered,
+        "totals_of_hits": hits @ right,
+        "surprises": surprise.sum(axis=0),
+        "residuals": (surprise * variance).sum(axis=0),
+        "variances": variance.sum(axis=0),
+    }

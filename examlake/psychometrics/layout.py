@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from examlake.functions.vectors import pick
 from examlake.ingest.items import resolve_positions, unpivot_item_positions
 from examlake.ingest.parsing import numbered_items, parse_results
-from examlake.operators.sizing import spread
+from examlake.operators.sizing import broadcast_limit, spread
 from examlake.operators.summaries import small_table
 
-# The layout is part of every task's plan, so its size is checked. Real exams have a few hundred.
-MAX_SLOTS = 10_000
+# The layout is part of every task's plan, so it must pass for a broadcast. Real exams have a few
+# hundred slots, and some thousands are allowed even where automatic broadcasts are off.
+LAYOUT_BYTES_SETTING = "spark.examlake.layoutBytes"
+_LAYOUT_BYTES = 1 << 20
+_SLOT_BYTES = 48
 
 
 class Slot(NamedTuple):
@@ -38,11 +41,18 @@ class ExamLayout:
 
     @classmethod
     def read(cls, items_raw: DataFrame) -> ExamLayout:
-        """The layout that an item file describes."""
+        """The layout that an item file describes.
+
+        It may take as many bytes as a broadcast table, or the `LAYOUT_BYTES_SETTING` if that is more.
+        """
+        allowed = int(items_raw.sparkSession.conf.get(LAYOUT_BYTES_SETTING, str(_LAYOUT_BYTES)))
+        most = min(max(allowed, broadcast_limit(items_raw), 0) // _SLOT_BYTES, 2**31 - 2)
         positions = resolve_positions(unpivot_item_positions(numbered_items(items_raw)))
-        rows = positions.selectExpr(*Slot._fields).take(MAX_SLOTS + 1)
-        if len(rows) > MAX_SLOTS:
-            raise ValueError(f"The item file fills more than {MAX_SLOTS} booklet positions.")
+        rows = positions.selectExpr(*Slot._fields).take(most + 1)
+        if len(rows) > most:
+            raise ValueError(
+                f"The item file fills over {most} booklet positions; raise {LAYOUT_BYTES_SETTING}."
+            )
         return cls(Slot(*row) for row in rows)
 
     def where(self, wanted: Callable[[Slot], bool]) -> ExamLayout:
@@ -72,6 +82,12 @@ class ExamLayout:
         """For each slot, the place of its item in `items`."""
         return np.searchsorted(self.items, [slot.co_item for slot in self.slots])
 
+    @property
+    def difficulties(self) -> np.ndarray:
+        """The difficulty of each of the `items`."""
+        by_item = {slot.co_item: slot.parametro_b for slot in self.slots}
+        return np.array([by_item[item] for item in self.items], dtype=float)
+
     def align(self, sheets: DataFrame, vector: str, pad: str | None = None) -> DataFrame:
         """Add `answers`, the vector's characters at its booklet's slots, and their `first_slot`.
 

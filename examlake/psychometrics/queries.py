@@ -1,4 +1,4 @@
-"""Question and ability analyses as queries over a folder of raw tables."""
+"""Question and ability analyses as queries over a folder of tables."""
 
 from __future__ import annotations
 
@@ -9,13 +9,14 @@ from examlake.ingest.model import build_model
 from examlake.operators.joins import join_dimension
 from examlake.operators.sizing import spread
 from examlake.operators.summaries import small_table
-from examlake.psychometrics import classical, rasch
+from examlake.psychometrics import classical, courses, rasch
 from examlake.psychometrics.bias import item_bias
 from examlake.psychometrics.calibration import calibrate
 from examlake.psychometrics.layout import ExamLayout, answer_sheets
 from examlake.psychometrics.rasch import PLAUSIBLE_LOGITS
 from examlake.psychometrics.recalibration import FitLimits, recalibrate
 from examlake.session import materialize
+from examlake.sources.archive import open_all_tables
 from examlake.sources.store import open_tables, output_store
 
 
@@ -54,6 +55,11 @@ def item_bias_by_category(spark: SparkSession, data_dir: str, category: int = 1)
     return item_bias(*_exam(spark, data_dir), groups)
 
 
+def course_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each course's hit rate on every kept question of a stored model, against region and country."""
+    return courses.course_item_report(open_all_tables(spark, data_dir))
+
+
 def item_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's outfit and infit under the published abilities and difficulties."""
     sheets, layout = _exam(spark, data_dir)

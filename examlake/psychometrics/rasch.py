@@ -6,6 +6,8 @@ many they got right. Spark reduces the vectors to those two; only root finding r
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from examlake.functions.vectors import characters, occurrences
 from examlake.psychometrics import kernels
+from examlake.psychometrics.classical import point_biserial
 from examlake.psychometrics.layout import ExamLayout
 
 # Published abilities and difficulties further from 0 than this are data errors.
@@ -38,9 +41,7 @@ def estimate_abilities(
     `extreme_margin` moves its hits inward by that fraction of a question. The job needs no shuffle,
     and each batch solves only its distinct combinations of pattern and hits.
     """
-    item_of_slot = layout.item_of_slot
-    difficulty = np.zeros(len(layout.items))
-    difficulty[item_of_slot] = [slot.parametro_b for slot in layout.slots]
+    item_of_slot, difficulty = layout.item_of_slot, layout.difficulties
     names = ["theta", "standard_error", "expected_percent"]
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
@@ -98,3 +99,45 @@ def item_fit(sheets: DataFrame, layout: ExamLayout, ability: str) -> DataFrame:
             F.expr("sum(residuals) / sum(variances) AS infit"),
         )
     )
+
+
+def item_diagnostics(sheets: DataFrame, layout: ExamLayout) -> DataFrame:
+    """`item_fit` under the abilities that the layout implies, and each item's `point_biserial`.
+
+    It takes one pass and makes no row per response: each batch solves its distinct combinations of
+    pattern and hits, and adds up a few sums per item.
+    """
+    items, item_of_slot, difficulty = layout.items, layout.item_of_slot, layout.difficulties
+    counts = ("measured", "responses", "hits", "totals", "squares", "totals_of_hits")
+    sums = dict.fromkeys(counts, "bigint") | dict.fromkeys(
+        ("surprises", "residuals", "variances"), "double"
+    )
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first_slot, pattern, correct, hits in (batch.columns for batch in batches):
+            examples, example_of_row = kernels.distinct_cases(first_slot, pattern, hits)
+            cases = (part.take(examples) for part in (first_slot, pattern))
+            answered = kernels.answered_items(*cases, item_of_slot)
+            ability, *_ = kernels.ability_estimates(answered, hits.to_numpy()[examples], difficulty, 0)
+            odds = np.exp(ability[:, None] - difficulty)
+            right = kernels.answered_items(first_slot, correct, item_of_slot)
+            totals = kernels.fit_totals(answered[example_of_row], right, odds[example_of_row])
+            yield pa.record_batch({"co_item": items, **totals})
+
+    # Answers may hold any character, but the kernels take ASCII.
+    correct = "regexp_replace(answers, '[^01]', '-') AS correct"
+    return (
+        with_patterns(sheets.where(F.lit(bool(items))), layout)
+        .selectExpr("first_slot", "pattern", correct, "hits")
+        .mapInArrow(partial_sums, ", ".join(["co_item bigint", *map(" ".join, sums.items())]))
+        .groupBy("co_item")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .where("measured > 0")
+        .selectExpr(
+            "co_item",
+            "measured AS responses",
+            "surprises / measured AS outfit",
+            "residuals / variances AS infit",
+            f"{point_biserial()} AS point_biserial",
+        )
+    )

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from examlake.ingest.parsing import numbered_items, numbered_results
 from examlake.operators.summaries import small_table
 from examlake.psychometrics.calibration import ItemCounts, calibrate, item_counts
-from examlake.psychometrics.classical import item_statistics
 from examlake.psychometrics.layout import ExamLayout, answer_sheets
-from examlake.psychometrics.rasch import estimate_abilities, item_fit
+from examlake.psychometrics.rasch import estimate_abilities, item_diagnostics
 from examlake.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -77,11 +76,9 @@ def _rarely_answered(counts: ItemCounts, limits: FitLimits) -> list[_Verdict]:
 def _judge(
     sheets: DataFrame, layout: ExamLayout, counts: ItemCounts, limits: FitLimits, iteration: int
 ) -> list[_Verdict]:
-    """Calibrate the layout's questions and hold each against the limits."""
+    """Calibrate the layout's questions and hold each against the limits, in two scans."""
     difficulties = {item.co_item: item.difficulty for item in calibrate(sheets, layout, counts)}
-    fitted = layout.with_difficulties(difficulties)
-    fit = item_fit(estimate_abilities(sheets, fitted), fitted, "theta")
-    correlations = item_statistics(sheets, fitted).select("co_item", "point_biserial")
+    diagnostics = item_diagnostics(sheets, layout.with_difficulties(difficulties))
     return [
         _Verdict(
             row.co_item,
@@ -93,7 +90,7 @@ def _judge(
             iteration,
             limits.objection(row.infit, row.outfit, row.point_biserial),
         )
-        for row in fit.join(correlations, "co_item").collect()
+        for row in diagnostics.collect()
     ]
 
 

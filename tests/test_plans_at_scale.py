@@ -7,6 +7,7 @@ import pytest
 from examlake.analytics import queries as analytics
 from examlake.analytics.equivalent_sql import PROFICIENCY_BY_REGION
 from examlake.ingest import queries as ingest
+from examlake.operators.dedupe import settle_repeats
 from examlake.operators.sizing import input_bytes
 from examlake.plans.catalog import copy_to_catalog
 from examlake.plans.scripts import STANDARD_LISTINGS, run_sql, split_statements
@@ -127,3 +128,19 @@ def test_a_narrow_projection_of_a_large_fact_table_is_not_broadcast(
     scores = open_tables(spark, medium_dir)["notas"]
     configure("spark.sql.autoBroadcastJoinThreshold", input_bytes(scores) - 1)
     assert "Broadcast" not in plan_of(analytics.students_above_proficiency(spark, medium_dir))
+
+
+def test_answers_are_marked_without_exploding_or_shuffling(spark, small_dir, plan_of):
+    assert not re.search("Generate|Exchange", plan_of(psychometrics.score_answers(spark, small_dir)))
+
+
+@pytest.mark.parametrize("content", ["0", "id"], ids=["exact copies", "different rows"])
+def test_an_id_on_a_third_of_the_rows_overloads_no_task(spark, as_if_large, plan_of, content):
+    rows = spark.range(0, 30_000, 1, 4).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", f"IF(id % 3 = 0, {content}, id) AS content"
+    )
+    settled = settle_repeats(rows, "key")
+    assert re.search(r"LeftAnti.*hashpartitioning\(key, 8\)", plan_of(settled), re.DOTALL)
+    found = settled.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert (found.copies.sum(), found.wins.sum()) == (30_000, 20_001)
+    assert found.task.value_counts().max() <= 1.5 * 30_000 / 8

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql.functions import expr
 
-from examlake.psychometrics import kernels, queries
+from examlake.psychometrics import classical, kernels, queries, rasch
 from examlake.psychometrics.bias import item_bias
-from examlake.psychometrics.layout import ExamLayout, answer_sheets
+from examlake.psychometrics.layout import LAYOUT_BYTES_SETTING, ExamLayout, answer_sheets
 from examlake.sources.store import open_tables
 from tests.awkward_tables import write_tables
+from tests.comparison import assert_same_table
 
 SKIPPED = -1
 
@@ -188,3 +189,22 @@ def test_bias_is_told_apart_from_a_gap_in_ability(spark, tmp_path):
     deltas = dict(found.select("co_item", "delta").collect())
     assert deltas.pop(5) < -1.5
     assert max(map(abs, deltas.values())) < 1
+
+
+def test_one_pass_gives_the_fit_and_correlation_of_two(spark, awkward_dir):
+    tables = open_tables(spark, awkward_dir)
+    sheets = answer_sheets(tables["results_raw"])
+    layout = ExamLayout.read(tables["items_raw"]).within(rasch.PLAUSIBLE_LOGITS)
+    fit = rasch.item_fit(rasch.estimate_abilities(sheets, layout), layout, "theta")
+    correlations = classical.item_statistics(sheets, layout).select("co_item", "point_biserial")
+    expected = fit.join(correlations, "co_item").toArrow()
+    assert_same_table(rasch.item_diagnostics(sheets, layout).toArrow(), expected)
+
+
+def test_the_layout_may_be_as_large_as_a_broadcast(spark, awkward_dir, as_if_large, configure):
+    items = open_tables(spark, awkward_dir)["items_raw"]
+    configure(LAYOUT_BYTES_SETTING, 100)
+    with pytest.raises(ValueError, match=LAYOUT_BYTES_SETTING):
+        ExamLayout.read(items)
+    configure("spark.sql.autoBroadcastJoinThreshold", "1m")
+    assert len(ExamLayout.read(items).slots) == 28
