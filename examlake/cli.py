@@ -27,12 +27,14 @@ from examlake.plans import (
     load,
     releases,
     report,
+    responses,
     scripts,
 )
 from examlake.psychometrics import queries as psychometrics
 from examlake.quality import queries as quality
 from examlake.schema import MissingColumnsError
 from examlake.session import build_session
+from examlake.sources.records import UnclosedQuoteError
 from examlake.sources.release import ReleaseError
 from examlake.sources.store import NothingPublishedError
 from examlake.sources.tables import MissingTableError
@@ -63,6 +65,7 @@ COMMANDS: tuple[Command, ...] = (
     courses.upsert_courses,
     courses.add_placeholder_courses,
     enrichment.enrich_model,
+    responses.backfill_responses,
     flat.normalize_flat,
     flat.normalize_flat_file,
     flat.flatten_model,
@@ -87,6 +90,16 @@ _FAILURES = {
     quality.audit_model: "violations > 0",
 }
 
+# Faults of the input, which get a message and status 2 instead of a traceback.
+_INPUT_ERRORS = (
+    ReleaseError,
+    MissingColumnsError,
+    MissingTableError,
+    NothingPublishedError,
+    UnclosedQuoteError,
+    load.NothingToResumeError,
+)
+
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter, hint) -> None:
     kind = (get_args(hint) or (hint,))[0]
@@ -132,7 +145,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("examlake").setLevel(logging.INFO)
     try:
         result = command(build_session(master), **arguments)
-    except (ReleaseError, MissingColumnsError, MissingTableError, NothingPublishedError) as error:
+    except _INPUT_ERRORS as error:
         print(f"examlake: {error.args[0]}", file=sys.stderr)
         return 2
     if save:

@@ -1,5 +1,6 @@
 """What the multi-step jobs store, and what happens when they run again."""
 
+import re
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
@@ -10,8 +11,8 @@ from examlake.analytics import equivalent_sql as sql
 from examlake.analytics.queries import sorted_score_listing
 from examlake.ingest.flat import flatten
 from examlake.operators.summaries import small_table
-from examlake.plans import courses, dashboard, demo, enrichment, flat, report, scripts
-from examlake.quality.rules import audit
+from examlake.plans import courses, dashboard, demo, enrichment, flat, report, responses, scripts
+from examlake.quality.rules import audit, check_row_rules
 from examlake.schema import FLAT, MODEL, MissingColumnsError
 from examlake.sources.store import TableStore, open_tables
 from tests.awkward_tables import write_tables
@@ -225,3 +226,60 @@ def test_bound_values_stay_data(spark, awkward_dir):
     text = "SELECT count(*), ?, '{braces}' FROM uf WHERE regiao = ?"
     result = scripts.run_parameterised_sql(spark, awkward_dir, text, [attack, attack])
     assert result.first() == (0, attack, "{braces}")
+
+
+def test_a_query_never_sees_the_tables_of_an_earlier_call(spark, awkward_dir, tmp_path):
+    count, other = "SELECT count(*) FROM Estudante", write_tables(tmp_path, {"uf": []})
+    earlier = scripts.run_parameterised_sql(spark, awkward_dir, count)
+    with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
+        scripts.run_parameterised_sql(spark, other, count)
+    assert earlier.first()[0] == 301
+
+    session = spark.newSession()
+    session.range(2).createTempView("estudante")
+    assert scripts.run_parameterised_sql(session, awkward_dir, count).first()[0] == 301
+    assert session.sql(count).first()[0] == 2
+
+
+def test_an_enriched_store_holds_no_row_that_the_model_forbids(spark, awkward_dir, tmp_path):
+    enrichment.enrich_model(spark, awkward_dir, str(tmp_path))
+    stored = open_tables(spark, tmp_path)
+    assert check_row_rules(stored).where("violations > 0").collect() == []
+    assert not stored["rejected_curso"].isEmpty()
+
+
+@pytest.mark.parametrize("job", [dashboard.dashboard_refresh, report.final_report])
+def test_a_job_joins_students_to_scores_once(spark, awkward_dir, written_plans, job):
+    job(spark, awkward_dir)
+    joining = [name for name, plan in written_plans if re.search(r"Join Inner, \(co_nota", plan)]
+    assert joining == ["staged-scored-students"]
+
+
+def test_a_repair_quarantines_what_it_removes_and_a_second_changes_nothing(spark, tmp_path):
+    stored = [(1, 1, "A", 1, "OK")] * 2 + [(1, 2, "B", 1, "OK"), (2, 1, "A", 1, "OK"), (None,) * 5]
+    vector = {"ds_vt_esc_obj": "AB", "ds_vt_ace_obj": "109"}
+    tables = {
+        "estudante": [{"co_vetor": code, "co_caderno": 1} for code in (1, 2, 3, 3)],
+        "vetores": [{"co_vetor": code, **vector} for code in (1, 2, 2, 3, 4, None)],
+        "composicao": [{"co_caderno": 1, "co_item": at, "posicao": at} for at in (1, 2, 3, 4)],
+        "resposta": [dict(zip(MODEL["resposta"].columns, row)) for row in stored],
+    }
+    folders = write_tables(tmp_path / "in", tables), str(tmp_path / "out")
+    repaired = [(1, 1, "A", 1, "OK"), (1, 2, "B", 0, "OK"), (1, 3, None, None, "INVALID")]
+    for outcomes in (["updated", "updated", "inserted"], ["unchanged"] * 3):
+        result = responses.backfill_responses(spark, *folders)
+        assert rows_of(result) == [(*row, outcome) for row, outcome in zip(repaired, outcomes)]
+    after = open_tables(spark, folders[1])
+    assert rows_of(after["resposta"]) == repaired
+    assert rows_of(after["rejected_resposta"].select("co_vetor", "co_item", "copies", "reason")) == [
+        (None, None, 1, "no such answer"),
+        (1, 1, 1, "repeated"),
+        (1, 2, 1, "stale"),
+        (2, 1, 1, "no such answer"),
+    ]
+    assert rows_of(after["rejected_vetores"].select("co_vetor", "copies", "reason")) == [
+        (None, 1, "not_null(co_vetor)"),
+        (2, 2, "unique(co_vetor)"),
+        (3, 1, "several students"),
+        (4, 1, "no student"),
+    ]

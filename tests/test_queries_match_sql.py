@@ -8,7 +8,7 @@ from examlake.analytics import equivalent_sql as analytics_sql
 from examlake.analytics import queries as analytics
 from examlake.ingest import equivalent_sql as ingest_sql
 from examlake.ingest import queries as ingest
-from examlake.plans import courses, dashboard, enrichment, flat, load, report, scripts
+from examlake.plans import courses, dashboard, enrichment, flat, load, report, responses, scripts
 from examlake.plans import equivalent_sql as plans_sql
 from examlake.psychometrics import equivalent_sql as psychometrics_sql
 from examlake.psychometrics import queries as psychometrics
@@ -92,6 +92,8 @@ UNSORTED = {
     courses.add_placeholder_courses: plans_sql.COURSES_WITH_PLACEHOLDERS,
     courses.upsert_courses: plans_sql.MERGED_COURSES,
     enrichment.enrich_model: plans_sql.ENRICHMENT_COVERAGE,
+    responses.backfill_responses: plans_sql.REPAIRED_RESPONSES,
+    psychometrics.course_item_report: psychometrics_sql.COURSE_ITEM_RATES,
     flat.normalize_flat: plans_sql.NORMALIZED_TABLE_SIZES,
     flat.flatten_model: plans_sql.FLATTENED_MODEL,
     flat.flatten_release: plans_sql.FLATTENED_RELEASE,
