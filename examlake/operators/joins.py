@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.text import UNKNOWN, quoted
@@ -23,21 +23,28 @@ def join_dimension(
     how: str = "inner",
     *,
     spread_by: str | None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Attach to each fact the dimension row with its key; `how` is `inner` or `left`.
 
     A dimension that passes the size check is broadcast and the facts stay where they are. A larger
     one is joined by a shuffle in which hot keys are salted by `spread_by`, a column that tells a
     key's facts apart. Pass None if the facts hold each key only once.
+
+    The size check goes by compressed bytes. Turn `may_broadcast` off for a dimension that repeats
+    long values, and so can be far larger in memory than in its files.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A dimension join is 'inner' or 'left', not {how!r}.")
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(dimension):
+    if may_broadcast and is_small(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    if spread_by is None or is_small(facts):
-        return facts.join(dimension, keys, how)
-    return _salted_join(facts, dimension, keys, how, spread_by)
+    hot = None if spread_by is None or is_small(facts) else hot_keys(facts, keys)
+    salt = [] if hot is None else ["_salt"]
+    if salt:
+        facts, dimension = _salted(facts, dimension, F.struct(*keys), hot, spread_by)
+    other = dimension if may_broadcast else dimension.hint("merge")
+    return facts.join(other, keys + salt, how).drop(*salt)
 
 
 def join_path(
@@ -77,26 +84,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
 
 
-def _salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, spread_by: str
-) -> DataFrame:
+def _salted(
+    facts: DataFrame, dimension: DataFrame, key: Column, hot: DataFrame, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
     """Split each hot key into slices in proportion to its rows, copying only its dimension row."""
-    key, listed = F.struct(*keys), hot_keys(facts, keys)
-    if listed is None:
-        return facts.join(dimension, keys, how)
-
     salts = F.coalesce("_salts", F.lit(1))
     salted_facts = (
-        facts.join(listed, key == F.col("_hot"), "left")
+        facts.join(hot, key == F.col("_hot"), "left")
         .withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
         .drop("_hot", "_salts")
     )
     copied_dimension = (
-        dimension.join(listed, key == F.col("_hot"), "left")
+        dimension.join(hot, key == F.col("_hot"), "left")
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         .drop("_hot", "_salts")
     )
-    return salted_facts.join(copied_dimension, [*keys, "_salt"], how).drop("_salt")
+    return salted_facts, copied_dimension
 
 
 def join_one_to_one(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
