@@ -43,7 +43,8 @@ from examlake.streaming import queries as streaming
 Command = Callable[..., DataFrame]
 
 
-def _queries_of(module: ModuleType) -> list[Command]:
+def queries_of(module: ModuleType) -> list[Command]:
+    """The public functions that a module defines."""
     return [
         function
         for name, function in vars(module).items()
@@ -79,7 +80,7 @@ COMMANDS: tuple[Command, ...] = (
     *(
         query
         for module in (analytics, quality, psychometrics, learning, ingest, streaming)
-        for query in _queries_of(module)
+        for query in queries_of(module)
     ),
 )
 
@@ -117,7 +118,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(flag, type=kind, default=parameter.default, help=note)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Sequence[Command] = COMMANDS) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; default: that of spark-submit, or local")
     common.add_argument("--show", type=int, default=40, help="result rows to print; default: 40")
@@ -125,7 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="examlake", description=inspect.getdoc(examlake))
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in offered:
         purpose = inspect.getdoc(command)
         options = commands.add_parser(
             command.__name__, parents=[common], help=purpose.splitlines()[0], description=purpose
@@ -137,9 +138,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Sequence[Command] = COMMANDS) -> int:
     """Run one command, print the start of its result and return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(offered).parse_args(argv))
     command, master, show, save = map(arguments.pop, ("command", "master", "show", "save"))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("examlake").setLevel(logging.INFO)

@@ -81,6 +81,12 @@ def test_courses_are_counted_in_both_files(spark, folder):
     assert rows_of(quality.reconcile_course_counts(spark, folder)) == expected
 
 
+def test_missing_values_are_told_from_junk(spark, tmp_path):
+    scores = [{"nt_ger": text} for text in (None, " ", ".", "NA", "1e3", " -3,5", "070")]
+    profile = quality.missing_value_profile(spark, write_tables(tmp_path, {"results_raw": scores}))
+    assert rows_of(profile.where("coluna = 'nt_ger'")) == [("nt_ger", 3, 2, 2, -3.5, 70.0)]
+
+
 def test_the_rollup_leaves_out_the_orphan(spark, folder):
     assert rows_of(analytics.geography_rollup(spark, folder).where("co_uf IS NULL")) == [
         ("regiao", "Norte", None, None, 1, 1, 90.0, 2.0),
