@@ -14,14 +14,14 @@ import numpy as np
 from examlake.llm.batches import code_points, map_characters
 
 HIDDEN_UNITS = 12
-TRAINING_STEPS = 400
+TRAINING_STEPS = 800
 
 # ASCII stands for itself; all other characters are one of two further symbols.
 _OTHER_LETTER, _OTHER_SIGN = 128, 129
 _SYMBOLS = 130
 _EMBEDDING = 7
 _BATCH_WINDOWS = 32
-_LEARNING_RATE = 0.04
+_LEARNING_RATE = 0.08
 
 
 def _symbol(character: str) -> int:
