@@ -53,13 +53,14 @@ def look_up(
     how: str = "left",
     *,
     spread_by: Column | None = None,
+    may_broadcast: bool = True,
     once: bool = False,
 ) -> tuple[DataFrame, Column]:
     """Bring what a job found out back to the rows it is about.
 
     `findings` has at most one row per value of its column `key`. Returns the rows with one more
     column, and that column: a struct of the other columns of `findings`, null where there is no
-    match. Findings that pass the size check are broadcast, so that the texts stay where they are.
+    match. Findings that `may_broadcast` and pass the size check leave the texts where they are.
     Otherwise the rows are shuffled, and keys that many of them share are salted by `spread_by`.
 
     With `once`, one of the rows that share a key is kept, the same in every run. Spark drops the
@@ -84,6 +85,7 @@ def look_up(
         "key",
         how,
         spread_by=None if spread_by is None else "spread",
+        may_broadcast=may_broadcast,
     )
     restored = joined.select(
         *(F.col(stand_in).alias(name) for stand_in, name in stand_ins.items()),

@@ -100,7 +100,7 @@ def _opened(packets: list[dict]) -> tuple[np.ndarray, np.ndarray]:
 def _send(batches: Iterable[pa.RecordBatch], k: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunk_bounds(batch["text"], _CHUNK_BYTES):
-            edges, places = _walks(batch[rows].sort_by("doc_id"), k)
+            edges, places = _walks(batch[rows], k)
             firsts, repeats = _settle(edges, places)
             yield _deal(edges[firsts], places[:, firsts], buckets)
             if repeats.size:
@@ -130,15 +130,20 @@ def _receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _packets(texts: DataFrame, k: int, buckets: int, fan_out: int) -> DataFrame:
-    """Packets for `buckets` buckets. Very many are reached in hops, so that packets stay full."""
+    """Packets for `buckets` buckets. Very many are reached in hops, so that packets stay full.
+
+    Which edges a chunk settles depends on the order of a task's input. That order is therefore made
+    total, or a task repeated after a lost executor could disagree with what others already fetched.
+    """
     if buckets <= fan_out:
-        return texts.mapInArrow(lambda batches: _send(batches, k, buckets), _PACKET_SCHEMA)
+        ordered = texts.sortWithinPartitions("doc_id", "text")
+        return ordered.mapInArrow(lambda batches: _send(batches, k, buckets), _PACKET_SCHEMA)
     coarse = -(-buckets // fan_out)
     salt = F.pmod(F.xxhash64("places"), -(-shuffle_partitions(texts) // coarse))
     return (
         _packets(texts, k, coarse, fan_out)
         .repartition("bucket", salt)
-        .sortWithinPartitions("bucket")
+        .sortWithinPartitions("bucket", "places", "edges")
         .mapInArrow(lambda batches: _forward(batches, buckets), _PACKET_SCHEMA)
     )
 

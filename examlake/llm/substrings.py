@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from examlake.llm.batches import chunk_bounds
 from examlake.llm.documents import WORD, bound, look_up, with_fields
 from examlake.llm.edges import BUCKET_TEXT_BYTES, FAN_OUT, repeated_edges
+from examlake.operators.joins import join_dimension
 from examlake.session import materialize, shuffles_released
 
 WINDOW_WORDS = 13
@@ -65,6 +66,7 @@ def _passages(texts: DataFrame, paths: DataFrame, k: int) -> DataFrame:
     """
     path = F.struct("doc_id", "source_position", "edges")
     by_source = paths.groupBy("source_id").agg(F.collect_list(path).alias("paths"))
+    sources = texts.withColumnRenamed("doc_id", "source_id")
 
     def spell(words: Column) -> Column:
         def passage(path: Column) -> Column:
@@ -74,7 +76,7 @@ def _passages(texts: DataFrame, paths: DataFrame, k: int) -> DataFrame:
         return F.transform("paths", passage)
 
     return (
-        texts.join(by_source, F.col("doc_id") == F.col("source_id"))
+        join_dimension(sources, by_source, "source_id", spread_by="text")
         .select(F.inline(bound(F.regexp_extract_all("text", F.lit(WORD), 0), spell)))
         .groupBy("key")
         .agg(F.collect_set(F.col("passage").cast("binary")).alias("passages"))
@@ -140,5 +142,6 @@ def remove_repeated_spans(
             chunks.append(pa.array([_cut(text, own, k) for text, own in pairs], _OUTCOME))
         return pa.concat_arrays(chunks)
 
-    rows, found = look_up(docs, key, passages)
+    # The passages of many copies compress to almost nothing, so their files say little of their size.
+    rows, found = look_up(docs, key, passages, spread_by=F.xxhash64("text"), may_broadcast=False)
     return with_fields(rows, cut(F.col("text").cast("binary"), found.passages)).drop(found)
