@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.llm.documents import bound, document_key, look_up
+from examlake.operators.summaries import stack
 from examlake.session import materialize
 
 WIDTH = 10
@@ -46,30 +47,30 @@ def benchmark_windows(benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
     )
 
 
-def _occurrences(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    """`key, start, length, items` for every place where a document holds a window."""
-    length = F.size("window")
-    row_bytes = F.octet_length(F.array_join("window", "")) + 8 * F.size("items")
-    size, lengths = windows.agg(
-        F.sum(row_bytes + _WORD_BYTES * length + _ROW_BYTES), F.collect_set(length)
-    ).first()
+def _hash_sets(windows: DataFrame, max_broadcast_bytes: int) -> list[DataFrame]:
+    """The windows with their `hash`, cut by it into as many sets as it takes to broadcast each."""
+    text_bytes = F.octet_length(F.array_join("window", ""))
+    row_bytes = text_bytes + _WORD_BYTES * F.size("window") + 8 * F.size("items") + _ROW_BYTES
+    sets = 1 + (windows.agg(F.sum(row_bytes)).first()[0] or 0) // max_broadcast_bytes
     hashed = windows.withColumn("hash", F.xxhash64("window"))
-    # An outer explode spares the filter for empty arrays, which would cut each text twice.
-    starts = docs.select(document_key().alias("key"), _words("text").alias("words")).select(
-        "*", F.posexplode_outer("words").alias("start", "word")
-    )
-    if (size or 0) <= max_broadcast_bytes:
-        # Most words begin no window. Those that do tell which lengths are worth hashing.
-        heads = windows.select(F.xxhash64(F.get("window", 0)).alias("head"), length.alias("length"))
-        starts = starts.join(F.broadcast(heads.distinct()), F.xxhash64("word") == F.col("head"))
-        hashed = F.broadcast(hashed)
-    else:
-        starts = starts.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-    grams = starts.selectExpr("key", "start", "length", "slice(words, start + 1, length) AS gram")
+    return [hashed.where(F.pmod("hash", sets) == number) for number in range(sets)]
+
+
+def _occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """`key, start, length, items` for every place where a document holds one of the windows."""
+    length = F.size("window")
+    # Most words begin no window. Those that do tell which lengths are worth hashing.
+    heads = windows.select(F.xxhash64(F.get("window", 0)).alias("head"), length.alias("length"))
     # Written as an equality, the check of the words would become part of the hash table's key.
     verified = F.array_contains(F.array("window"), F.col("gram")) & (length == F.col("length"))
-    return grams.join(hashed, (F.xxhash64("gram") == F.col("hash")) & verified).select(
-        "key", "start", "length", "items"
+    return (
+        docs.select(document_key().alias("key"), _words("text").alias("words"))
+        # An outer explode spares the filter for empty arrays, which would cut each text twice.
+        .select("*", F.posexplode_outer("words").alias("start", "word"))
+        .join(F.broadcast(heads.distinct()), F.xxhash64("word") == F.col("head"))
+        .selectExpr("key", "start", "length", "slice(words, start + 1, length) AS gram")
+        .join(F.broadcast(windows), (F.xxhash64("gram") == F.col("hash")) & verified)
+        .select("key", "start", "length", "items")
     )
 
 
@@ -85,23 +86,27 @@ def _spans(positions: Column) -> Column:
 def _hits(docs: DataFrame, benchmark: DataFrame, width: int, max_broadcast_bytes: int) -> DataFrame:
     """`key, n_hit, spans, items` of the contaminated documents, stored."""
     windows = materialize(benchmark_windows(benchmark, width), "benchmark-windows")
+    # Storing each scan's result keeps the sets from being broadcast all at once.
+    *earlier, last = (_occurrences(docs, one) for one in _hash_sets(windows, max_broadcast_bytes))
+    occurrences = stack([*(materialize(scan, "occurrences") for scan in earlier), last])
 
     def union(arrays: Column | str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
 
-    per_document = (
-        _occurrences(docs, windows, max_broadcast_bytes)
-        .groupBy("key")
-        .agg(
-            union(F.expr("sequence(start, start + length - 1)")).alias("positions"),
-            union("items").alias("items"),
-        )
+    per_document = occurrences.groupBy("key").agg(
+        union(F.expr("sequence(start, start + length - 1)")).alias("positions"),
+        union("items").alias("items"),
     )
     spans = bound(F.col("positions"), _spans).alias("spans")
     n_hit = F.size("positions").cast("long").alias("n_hit")
     return materialize(per_document.select("key", n_hit, spans, "items"), "contamination")
 
 
+def _with_hits(docs: DataFrame, hits: DataFrame) -> tuple[DataFrame, Column]:
+    # Only repeats of one row share a key, and nothing but their partition tells those apart.
+    return look_up(docs, document_key(), hits, spread_by=F.spark_partition_id())
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -116,11 +121,11 @@ def find_contamination(
     Rows with a repeated or null id are each judged by their own text.
 
     The windows are broadcast as a hash set, and each hit is verified word for word, so no text is
-    shuffled for the search. Windows that take more than `max_broadcast_bytes` are joined by a
-    shuffle instead, with the same result.
+    shuffled for the search. Windows that take more than `max_broadcast_bytes` are split into several
+    sets, and the documents are scanned once for each.
     """
     hits = _hits(docs, benchmark, width, max_broadcast_bytes)
-    rows, found = look_up(docs, document_key(), hits)
+    rows, found = _with_hits(docs, hits)
 
     def listed(name: str) -> Column:
         return F.coalesce(found[name], F.array().cast(hits.schema[name].dataType))
@@ -143,7 +148,7 @@ def drop_contaminated(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows of `docs` that `find_contamination` finds clean, unchanged."""
-    rows, found = look_up(docs, document_key(), _hits(docs, benchmark, width, max_broadcast_bytes))
+    rows, found = _with_hits(docs, _hits(docs, benchmark, width, max_broadcast_bytes))
     return rows.where(found.isNull()).drop(found)
 
 
@@ -157,7 +162,7 @@ def remove_contaminated_spans(
 
     A word goes with the punctuation and spaces that follow it; all else stays as it was.
     """
-    rows, found = look_up(docs, document_key(), _hits(docs, benchmark, width, max_broadcast_bytes))
+    rows, found = _with_hits(docs, _hits(docs, benchmark, width, max_broadcast_bytes))
 
     def between_spans(pieces: Column) -> Column:
         starts = F.array_prepend(found.spans["end"], 0)

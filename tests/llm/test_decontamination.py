@@ -28,7 +28,7 @@ def benchmark(spark, items=ITEMS):
     return small_table(spark, items, "item_id bigint, text string")
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 300])
 def test_hits_spans_and_items_are_counted_per_row(spark, as_if_large, broadcast_bytes):
     docs = documents(spark, LEAKS + ODD_ROWS)
     found = decontamination.find_contamination(docs, benchmark(spark), 3, broadcast_bytes)
