@@ -45,12 +45,12 @@ def recurring_parts(pages: DataFrame, min_pages: int, identity: str | None = Non
 def look_up_parts(
     rows: DataFrame, host: Column, parts: DataFrame, spread_by: Column
 ) -> tuple[DataFrame, Column]:
-    """Give each row the `parts` listed for its host, as `look_up` does, splitting large hosts.
+    """Give each row its host's sorted `parts`, as `look_up` does, splitting large hosts.
 
     If only parts above some ratio are listed, a host has fewer of them than its mean number of
     parts per page divided by that ratio. The list therefore doesn't grow with the host.
     """
     lists = parts.groupBy(_host_key(F.col("host")).alias("key")).agg(
-        F.collect_list("part").alias("parts")
+        F.sort_array(F.collect_list("part")).alias("parts")
     )
     return look_up(rows, _host_key(host), materialize(lists, "host-parts"), spread_by=spread_by)

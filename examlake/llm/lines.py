@@ -20,6 +20,17 @@ def _line_hash(line: Column) -> Column:
     return bound(F.btrim(line, F.lit(_PADDING)), lambda bare: F.when(bare != "", F.xxhash64(bare)))
 
 
+def _is_listed(value: Column, ascending: Column) -> Column:
+    """Binary search, since a long page on a host of long pages would make a scan quadratic."""
+    steps = F.sequence(F.floor(F.log2(F.size(ascending))), F.lit(0), F.lit(-1))
+
+    def advance(at: Column, step: Column) -> Column:
+        further = at + F.pow(2, step).cast("int")
+        return F.when(F.get(ascending, further) <= value, further).otherwise(at)
+
+    return F.coalesce(F.get(ascending, F.aggregate(steps, F.lit(0), advance)) == value, F.lit(False))
+
+
 def boilerplate_lines(
     docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
@@ -53,7 +64,7 @@ def remove_boilerplate_lines(
     rows, found = look_up_parts(docs, F.col(host), boilerplate, F.xxhash64("doc_id", "text"))
 
     def is_content(line: Column) -> Column:
-        return ~F.coalesce(F.array_contains(found.parts, _line_hash(line)), F.lit(False))
+        return ~bound(_line_hash(line), lambda own: _is_listed(own, found.parts))
 
     def outcome(lines: Column, kept: Column) -> Column:
         before, after = (F.coalesce(F.array_size(x), F.lit(0)).cast("long") for x in (lines, kept))

@@ -44,3 +44,9 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_boilerplate_lines(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="max_ratio"):
         boilerplate_lines(documents(spark, []), max_ratio=0)
+
+
+def test_every_line_of_a_long_list_is_found(spark):
+    shared = "\n".join(f"line {n}" for n in range(20_001))
+    docs = documents(spark, [(n, f"{shared}\nown {n}") for n in range(5)])
+    assert bag(remove_boilerplate_lines(docs), "text") == bag((f"own {n}",) for n in range(5))
