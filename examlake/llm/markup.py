@@ -97,6 +97,7 @@ class Page(HTMLParser):
         # The visible text in page order: blocks, each a list of pieces with their elements.
         self.blocks: list[list[tuple[Element, str]]] = [[]]
         self._open: dict[str, list[Element]] = defaultdict(list)
+        self._line_is_empty = True
         self.feed(html.removeprefix("\ufeff"))
         self.close()
         while self._current is not self.root:
@@ -113,7 +114,7 @@ class Page(HTMLParser):
                 self._close_through(self._current.block)
             self._end_block()
         if tag == "br":
-            self.handle_data(" ")
+            self._break_line()
         elif tag not in _VOID:
             self._current = Element(tag, dict(attributes), self._current)
             self.elements.append(self._current)
@@ -133,6 +134,14 @@ class Page(HTMLParser):
             if text := " ".join(data.split()):
                 element.parts.append(text)
                 element.size += len(text)
+                self._line_is_empty = False
+
+    def _break_line(self) -> None:
+        """One line break is a space, but an empty line separates blocks."""
+        if self._line_is_empty:
+            self._end_block()
+        self.handle_data(" ")
+        self._line_is_empty = True
 
     def _end_block(self) -> None:
         if self.blocks[-1]:

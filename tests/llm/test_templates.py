@@ -27,6 +27,7 @@ def pages(spark, rows):
         ('<p hidden>x<p style="display: none">y<p>a<noscript><p>z</noscript> b', "a b"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p><![odd]>d < e", "a\nb\nc\nd < e"),
         pytest.param("<div><i>" * 20_000 + "deep", "deep", id="deep"),
+        ("<div>a<br>b<br> <br>c</div>", "a b\nc"),
         ("", ""),
     ],
 )
