@@ -107,7 +107,7 @@ def _examples(described: DataFrame, labels: DataFrame) -> DataFrame:
         labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
     )
     usable = described.select("doc_id", "statistics").where("statistics IS NOT NULL")
-    labelled = join_dimension(usable, per_id, "doc_id", spread_by=None)
+    labelled = join_dimension(usable, per_id, "doc_id", spread_by="statistics")
     fold = F.pmod(F.xxhash64("statistics"), _FOLDS).alias("fold")
     return materialize(labelled.select("statistics", "label", fold), "quality-examples")
 
