@@ -119,8 +119,8 @@ def sum_over_partitions(
         return as_rows(slices)
 
     schema = "start long, values binary"
-    summed = rows.mapInArrow(add_batches, schema).repartition("start").mapInArrow(add_slices, schema)
+    partial_sums = rows.mapInArrow(add_batches, schema).repartition("start")
     total = np.zeros(shape)
-    for at, values in summed.collect():
+    for at, values in partial_sums.mapInArrow(add_slices, schema).collect():
         total.ravel()[at : at + _SLICE_VALUES] = np.frombuffer(values)
     return total

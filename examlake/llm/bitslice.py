@@ -43,7 +43,7 @@ def _close_lanes(
     bits: Sequence[int],
     radius: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare each probe with the `alive` lanes of its block; return comparison and lane of hits."""
+    """Compare each probe with the `alive` lanes of its block; return the hits' probe and lane."""
     comparisons = np.arange(len(probes))
     # The counters start so far up that they overflow at the first difference beyond the radius.
     digits = max(1, radius.bit_length())

@@ -121,8 +121,8 @@ def find_contamination(
     Rows with a repeated or null id are each judged by their own text.
 
     The windows are broadcast as a hash set, and each hit is verified word for word, so no text is
-    shuffled for the search. Windows that take more than `max_broadcast_bytes` are split into several
-    sets, and the documents are scanned once for each.
+    shuffled for the search. Windows that take more than `max_broadcast_bytes` are split into
+    several sets, and the documents are scanned once for each.
     """
     hits = _hits(docs, benchmark, width, max_broadcast_bytes)
     rows, found = _with_hits(docs, hits)

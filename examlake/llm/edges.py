@@ -154,7 +154,7 @@ def repeated_edges(
     """`doc_id, position, source_id, source_position` of each edge that a smaller document has too.
 
     `texts` has `doc_id` and `text`, neither null. The number of buckets follows the size of the
-    corpus: each gets the edges of about `bucket_text_bytes` of text, and a task holds one at a time.
+    corpus: each gets the edges of about `bucket_text_bytes` of text. A task holds one at a time.
     """
     if k < 1 or fan_out < 2:
         raise ValueError("An edge needs at least one word, and the fan-out must be at least two.")

@@ -14,7 +14,8 @@ boilerplate AS (
 cleaned AS (
     SELECT doc_id, count(*) AS n_lines, count(b.bare) AS n_lines_removed,
         coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (b.bare IS NULL), '') AS text
-    FROM lines l LEFT JOIN boilerplate b ON l.source IS NOT DISTINCT FROM b.source AND l.bare = b.bare
+    FROM lines l
+    LEFT JOIN boilerplate b ON l.source IS NOT DISTINCT FROM b.source AND l.bare = b.bare
     GROUP BY doc_id)
 SELECT doc_id, source, c.text, coalesce(n_lines, 0) AS n_lines,
     coalesce(n_lines_removed, 0) AS n_lines_removed

@@ -28,7 +28,8 @@ def _is_listed(value: Column, ascending: Column) -> Column:
         further = at + F.pow(2, step).cast("int")
         return F.when(F.get(ascending, further) <= value, further).otherwise(at)
 
-    return F.coalesce(F.get(ascending, F.aggregate(steps, F.lit(0), advance)) == value, F.lit(False))
+    nearest = F.get(ascending, F.aggregate(steps, F.lit(0), advance))
+    return F.coalesce(nearest == value, F.lit(False))
 
 
 def boilerplate_lines(

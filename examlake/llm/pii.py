@@ -48,7 +48,8 @@ _SPAN_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
 
 def label_by_patterns(docs: DataFrame) -> DataFrame:
     """Add the `standard_spans` of each text as `spans`, for want of labels made by people."""
-    label = map_texts(lambda texts: [*map(standard_spans, texts)], pa.list_(pa.struct(_SPAN_FIELDS)))
+    result = pa.list_(pa.struct(_SPAN_FIELDS))
+    label = map_texts(lambda texts: [standard_spans(text) for text in texts], result)
     return docs.withColumn("spans", label("text"))
 
 
@@ -61,6 +62,7 @@ def _sample_excerpts(labelled: DataFrame, sample_rows: int, seed: int) -> list[R
 
     near_span = F.get(spans, draw("span", F.size(spans)))["start"] - draw("lead", 32)
     anywhere = draw("place", F.length("text") - _TRAINING_WINDOW)
+    in_window = f"span.end > offset AND span.start < offset + {_TRAINING_WINDOW}"
     return (
         labelled.select("text", "spans", ticket.alias("ticket"))
         .where(F.col("text").isNotNull() & (F.pmod("ticket", labelled.count() + 1) <= sample_rows))
@@ -69,7 +71,7 @@ def _sample_excerpts(labelled: DataFrame, sample_rows: int, seed: int) -> list[R
             "ticket",
             "offset",
             f"substring(text, offset + 1, {_TRAINING_WINDOW}) AS text",
-            f"filter(spans, s -> s.end > offset AND s.start < offset + {_TRAINING_WINDOW}) AS spans",
+            f"filter(spans, span -> {in_window}) AS spans",
         )
         .distinct()
         .orderBy("ticket", "offset", "spans")
@@ -158,7 +160,8 @@ def decode_windows(texts: Sequence[str], tagger: Tagger) -> dict[int, list[Span]
 def _snapped(text: str, span: Span) -> Span:
     """Drop punctuation at the ends of a span, and complete a word or number that it cuts."""
     start, end = span.start, min(span.end, len(text))
-    while start < end and not (text[start].isalnum() or span.kind == "phone" and text[start] in "+("):
+    openers = "+(" if span.kind == "phone" else ""
+    while start < end and not (text[start].isalnum() or text[start] in openers):
         start += 1
     while start < end and not text[end - 1].isalnum():
         end -= 1
@@ -245,7 +248,7 @@ def _redacted(text: str | None, spans: list[dict] | None) -> str | None:
 
 
 def redact_pii(found: DataFrame) -> DataFrame:
-    """Replace each span of `find_pii` by a mark such as `<EMAIL>`; overlapping ones share a mark."""
+    """Replace each span of `find_pii` by a mark such as `<EMAIL>`. Overlapping ones share one."""
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -78,7 +78,7 @@ def _finer_masks(mask: int, radius: int) -> list[int]:
 
 
 def _buckets(fingerprints: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
-    """`mask, shared, fingerprint`: buckets of bounded size such that close fingerprints share one."""
+    """`mask, shared, fingerprint`: bounded buckets, such that close fingerprints share one."""
     # A bucket can be split for as long as it has more free bits than the radius.
     limit, bucket = max(bucket_rows, 2**radius), ["mask", "shared"]
     members, masks, final = fingerprints.withColumn("mask", F.lit(0).cast("long")), {0}, []

@@ -1,6 +1,6 @@
 """Made-up personal data in many spellings, and look-alikes, to teach the tagger with.
 
-Patterns can label only standard forms, and a tagger that saw nothing else would add nothing to them.
+Patterns can label only standard forms, and a tagger that saw nothing else would add nothing.
 """
 
 from __future__ import annotations

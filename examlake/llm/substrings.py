@@ -37,7 +37,7 @@ _OUTCOME = pa.struct(
 
 
 def compact_paths(edges: DataFrame) -> DataFrame:
-    """Join `repeated_edges` into maximal paths: the first edge's columns, and the number of `edges`.
+    """Join `repeated_edges` into maximal paths: the first edge, and the number of `edges`.
 
     A node that both documents enter by one edge and leave by one edge is inside a path. The others,
     where the two walks meet or part, are the heads and tails, which alternate along a document.
@@ -70,8 +70,8 @@ def _passages(texts: DataFrame, paths: DataFrame, k: int) -> DataFrame:
 
     def spell(words: Column) -> Column:
         def passage(path: Column) -> Column:
-            spelled = F.array_join(F.slice(words, path.source_position + 1, path.edges + k - 1), " ")
-            return F.struct(path.doc_id.alias("key"), spelled.alias("passage"))
+            spelled = F.slice(words, path.source_position + 1, path.edges + k - 1)
+            return F.struct(path.doc_id.alias("key"), F.array_join(spelled, " ").alias("passage"))
 
         return F.transform("paths", passage)
 
@@ -142,6 +142,6 @@ def remove_repeated_spans(
             chunks.append(pa.array([_cut(text, own, k) for text, own in pairs], _OUTCOME))
         return pa.concat_arrays(chunks)
 
-    # The passages of many copies compress to almost nothing, so their files say little of their size.
+    # Passages of many copies compress to almost nothing, so their files hide their true size.
     rows, found = look_up(docs, key, passages, spread_by=F.xxhash64("text"), may_broadcast=False)
     return with_fields(rows, cut(F.col("text").cast("binary"), found.passages)).drop(found)

@@ -1,8 +1,8 @@
 """A character-level bidirectional LSTM with a CRF on top, small enough to read a whole corpus.
 
-The LSTM couples its input and forget gates and squashes with `x / (1 + |x|)`, which costs a fraction
-of `tanh`. Arrays are laid out as time, direction, unit, window, so that one matrix product advances
-both directions of all windows by a character. Tag 0 means outside any span.
+The LSTM couples its input and forget gates and squashes with `x / (1 + |x|)`, which costs a
+fraction of `tanh`. Arrays are laid out as time, direction, unit, window, so that one matrix product
+advances both directions of all windows by a character. Tag 0 means outside any span.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def _symbol(character: str) -> int:
 
 
 def encode(text: str) -> np.ndarray:
-    """A symbol per character. Case, the value of a digit and the kind of white space are dropped."""
+    """A symbol per character. Case, a digit's value and the kind of white space are dropped."""
     return map_characters(code_points(text), _symbol, np.uint8)
 
 
@@ -150,7 +150,9 @@ def _crf_gradients(
     return loss, forward * backward - truth, move * pairs(forward, emit * backward) - taken
 
 
-def loss_and_gradients(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Tagger]:
+def loss_and_gradients(
+    tagger: Tagger, symbols: np.ndarray, tags: np.ndarray
+) -> tuple[float, Tagger]:
     """The CRF loss of labelled windows, and its gradients by back-propagation through time."""
     both, cells = _both_ways(symbols), _Cells(tagger, symbols.shape[1])
     units, trace = cells.units, []

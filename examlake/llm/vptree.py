@@ -37,7 +37,9 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
 class VantageTree:
     """Equal vectors become one point with a sorted list of ids, so copies cost no comparisons."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_points: int = LEAF_POINTS) -> None:
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, leaf_points: int = LEAF_POINTS
+    ) -> None:
         vectors = _rescaled(vectors)
         as_bytes = vectors.view(f"V{vectors[0].nbytes}").ravel()
         _, first, point = np.unique(as_bytes, return_index=True, return_inverse=True)
@@ -121,8 +123,8 @@ class _Search:
         tree = self.tree
         tree.comparisons += len(rows) * len(points)
         cosines = self.directions[rows] @ tree.directions[points].T
-        own = (tree.id_counts[points] == 1) & (tree.ids[tree.id_starts[points]] == self.ids[rows, None])
-        cosines[own] = -np.inf
+        first_ids = tree.ids[tree.id_starts[points]]
+        cosines[(tree.id_counts[points] == 1) & (first_ids == self.ids[rows, None])] = -np.inf
         improving = cosines.max(axis=1) >= self.best[rows, 0] - _COSINE_SLACK
         rows, cosines = rows[improving], cosines[improving]
         merged = np.partition(np.hstack([self.best[rows], cosines]), -self.k, axis=1)

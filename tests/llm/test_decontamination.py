@@ -32,7 +32,8 @@ def benchmark(spark, items=ITEMS):
 def test_hits_spans_and_items_are_counted_per_row(spark, as_if_large, broadcast_bytes):
     docs = documents(spark, LEAKS + ODD_ROWS)
     found = decontamination.find_contamination(docs, benchmark(spark), 3, broadcast_bytes)
-    rows = found.select("doc_id", "n_words", "n_hit", "hit_spans", "items", "contaminated").collect()
+    outputs = ("n_words", "n_hit", "hit_spans", "items", "contaminated")
+    rows = found.select("doc_id", *outputs).collect()
     assert sorted((row[:5] for row in rows if row.contaminated), key=lambda row: row[1]) == [
         (None, 3, 3, [(0, 3)], [10]),
         (2, 4, 3, [(0, 1), (2, 4)], [2]),
@@ -40,11 +41,12 @@ def test_hits_spans_and_items_are_counted_per_row(spark, as_if_large, broadcast_
         (5, 40_001, 1, [(40_000, 40_001)], [2]),
     ]
     assert [row[2:5] for row in rows if not row.contaminated] == [(0, [], [])] * (len(ODD_ROWS) + 1)
-    assert_extras_survive(found, "n_words", "n_hit", "hit_spans", "items", "contaminated")
+    assert_extras_survive(found, *outputs)
 
 
 def test_dropping_keeps_exactly_the_clean_rows_and_runs_no_python(spark, capsys):
-    kept = decontamination.drop_contaminated(documents(spark, LEAKS + ODD_ROWS), benchmark(spark), 3)
+    docs = documents(spark, LEAKS + ODD_ROWS)
+    kept = decontamination.drop_contaminated(docs, benchmark(spark), 3)
     assert bag(kept, "doc_id", "text") == bag(row[:2] for row in [LEAKS[2], *ODD_ROWS])
     assert_extras_survive(kept)
     kept.explain()
@@ -59,6 +61,7 @@ def test_removing_spans_leaves_the_rest_of_a_text_as_it_was(spark):
 
 
 def test_either_table_may_be_empty(spark):
-    assert decontamination.find_contamination(documents(spark, []), benchmark(spark)).collect() == []
+    found = decontamination.find_contamination(documents(spark, []), benchmark(spark))
+    assert found.collect() == []
     kept = decontamination.drop_contaminated(documents(spark, LEAKS), benchmark(spark, []))
     assert kept.count() == len(LEAKS)

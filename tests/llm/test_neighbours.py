@@ -34,7 +34,8 @@ def test_factor_one_is_exact_and_a_greater_one_trades_little_recall(width):
         recalls.append(len(truth & set(zip(queries, found))) / len(truth))
         comparisons.append(tree.comparisons / (80 * 4000))
     assert recalls[0] == 1 and recalls[1] >= 0.95
-    assert comparisons[0] >= comparisons[1] > comparisons[2] and (width > 3 or comparisons[0] < 0.05)
+    assert comparisons[0] >= comparisons[1] > comparisons[2]
+    assert width > 3 or comparisons[0] < 0.05
 
 
 def test_many_shards_and_blocks_with_a_dominant_vector_match_brute_force(spark):

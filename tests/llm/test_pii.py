@@ -83,7 +83,8 @@ def test_viterbi_finds_the_best_of_all_sequences():
     scores, transitions = draws.normal(size=(5, 3, 60)), draws.normal(size=(3, 3))
     scores[:, 0] += np.linspace(0, 4, 60)
     paths = np.array(list(product(range(3), repeat=5)))
-    totals = scores[np.arange(5), paths].sum(axis=1).T + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+    moves = transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+    totals = scores[np.arange(5), paths].sum(axis=1).T + moves
     assert np.array_equal(tagger.viterbi(scores, transitions).T, paths[totals.argmax(axis=1)])
 
 
@@ -116,8 +117,11 @@ def test_odd_rows_pass_and_spans_at_the_end_of_a_long_text_are_redacted(spark, m
     text = f"{lead} {RESPELLED['ip']} and 192.0.2.17@example.com"
     found = pii.find_pii(documents(spark, [(1, text), *ODD_ROWS]), model)
     at = len(lead) + len(RESPELLED["ip"]) + 6
-    assert found.where("size(spans) > 0").select("spans").collect() == [
-        ([("email", at, len(text), True), ("ip", len(lead) + 1, at - 5, False), ("ip", at, at + 10, True)],)
+    (row,) = found.where("size(spans) > 0").select("spans").collect()
+    assert row.spans == [
+        ("email", at, len(text), True),
+        ("ip", len(lead) + 1, at - 5, False),
+        ("ip", at, at + 10, True),
     ]
     expected = [(1, f"{lead} <IP> and <EMAIL>"), *ODD_ROWS]
     assert bag(pii.redact_pii(found), "doc_id", "text") == bag(row[:2] for row in expected)

@@ -19,7 +19,8 @@ def run(spark, tmp_path, rows):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    clean = [(n, prose(n, 80, lang), lang, "ab"[n % 2]) for n, lang in enumerate(["en", "de", "es"] * 8)]
+    languages = ["en", "de", "es"] * 8
+    clean = [(n, prose(n, 80, lang), lang, "ab"[n % 2]) for n, lang in enumerate(languages)]
     footed = [(n, f"{text}\n{FOOTER}", lang, source) for n, text, lang, source in clean]
     planted = [
         # A copy only once the footer is gone from its original.

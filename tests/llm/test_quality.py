@@ -35,7 +35,7 @@ def test_pooling_gives_the_isotonic_regression():
     def rate(first, last):
         return good[first : last + 1].sum() / counts[first : last + 1].sum()
 
-    direct = [max(min(rate(i, j) for j in range(at, 25)) for i in range(at + 1)) for at in range(25)]
+    direct = [max(min(rate(i, j) for j in range(k, 25)) for i in range(k + 1)) for k in range(25)]
     assert quality.isotonic(counts, good) == pytest.approx(direct)
 
 
@@ -57,7 +57,8 @@ def test_junk_is_told_from_prose_on_held_out_and_odd_rows(spark, as_if_large):
     labels = small_table(spark, [(n, int(n % 3 > 0)) for n in range(300)] + odd_labels, LABELS)
     scored = quality.score_quality(described, quality.fit_quality_model(described, labels))
     rows = scored.select("doc_id", "text", "score", "predicted").collect()
-    held_out = [row.predicted == (row.doc_id % 3 > 0) for row in rows if row.doc_id in range(300, 450)]
+    unseen = (row for row in rows if row.doc_id in range(300, 450))
+    held_out = [row.predicted == (row.doc_id % 3 > 0) for row in unseen]
     assert len(rows) == len(texts) + len(ODD_ROWS) and np.mean(held_out) >= 0.98
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     assert {row.score for row in rows if not (row.text or "").strip()} == {0.0}

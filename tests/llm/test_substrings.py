@@ -21,7 +21,8 @@ def brute_force(rows, k):
         starts = range(len(words) - k + 1) if doc_id is not None else ()
         hits = (at for at in starts if first[tuple(words[at : at + k])] < doc_id)
         gone = {at + step for at in hits for step in range(k)}
-        yield doc_id, len(words), len(gone), tuple(w for at, w in enumerate(words) if at not in gone)
+        kept = tuple(word for at, word in enumerate(words) if at not in gone)
+        yield doc_id, len(words), len(gone), kept
 
 
 def outcomes(result):
@@ -63,7 +64,8 @@ def test_paths_end_where_the_walks_part(spark):
 def test_colliding_hashes_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(edges, "_MULTIPLIER", np.uint64(0))
     rows = [(n, prose(n, 30)) for n in range(4)]
-    assert bag(substrings.remove_repeated_spans(documents(spark, rows)), "doc_id", "text") == bag(rows)
+    result = substrings.remove_repeated_spans(documents(spark, rows))
+    assert bag(result, "doc_id", "text") == bag(rows)
 
 
 def test_coordinates_survive_packing():
