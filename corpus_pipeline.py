@@ -72,8 +72,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents` and return the mix.
 
-    Stage outputs go to new folders `1_language_id`, ... under `output_dir`, by default in the shared
-    checkpoint folder. Nothing is overwritten. An empty corpus gives an empty mix.
+    Stage outputs go to new folders `1_language_id`, ... under `output_dir`, by default in the
+    shared checkpoint folder. Nothing is overwritten. An empty corpus gives an empty mix.
     """
     output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = open_tables(spark, sf_dir)["documents"]

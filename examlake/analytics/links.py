@@ -49,7 +49,7 @@ def with_scores(model: Tables, students: DataFrame, how: str = "inner") -> DataF
 def sharing_scores(model: Tables, stage: Stage) -> Tables:
     """The model for a job with several analyses of `nt_ger` and `proficiencia`.
 
-    The first one to need it joins the two large tables into `stage`, and all read that narrow table.
+    The first to need it joins the two large tables into `stage`, and all read that narrow table.
     """
 
     def joined() -> DataFrame:

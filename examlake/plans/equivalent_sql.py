@@ -83,7 +83,8 @@ ENRICHMENT_COVERAGE = RELEASE_STEPS + " UNION ALL ".join(
     f"""
     SELECT '{table}' AS tabela, '{column}' AS coluna, 0::BIGINT AS kept,
         count({table}.{column}) AS filled, count(*) - count({table}.{column}) AS missing
-    FROM (FROM new_{table} WHERE COLUMNS('^co_') IS NOT NULL) LEFT JOIN {table} USING (co_{table})"""
+    FROM (FROM new_{table} WHERE COLUMNS('^co_') IS NOT NULL)
+    LEFT JOIN {table} USING (co_{table})"""
     for table, column in (("curso", "modalidade"), ("curso", "qtd_vagas"), ("municipio", "idh"))
 )
 

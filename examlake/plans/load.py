@@ -15,7 +15,12 @@ from examlake.analytics.aggregates import proficiency_by_region
 from examlake.ingest.model import build_model
 from examlake.operators.joins import join_one_to_one
 from examlake.operators.summaries import small_table, stack
-from examlake.quality.rules import BREAKABLE_RULES, checked_tables, count_violations, quarantine_name
+from examlake.quality.rules import (
+    BREAKABLE_RULES,
+    checked_tables,
+    count_violations,
+    quarantine_name,
+)
 from examlake.schema import ITEM, MODEL
 from examlake.session import run_together
 from examlake.sources.files import Location, fingerprint

@@ -30,7 +30,7 @@ END AS reason"""
 
 
 def _judged_vectors(vectors: DataFrame, students: DataFrame) -> DataFrame:
-    """Each distinct vector with its `copies`, its student's booklet and, if unusable, a `reason`."""
+    """Each distinct vector with its `copies`, its booklet and, if it is unusable, a `reason`."""
     holders = (
         vectors.selectExpr("co_vetor", "false AS is_student", "bigint(NULL) AS co_caderno")
         .union(students.selectExpr("co_vetor", "true", "co_caderno"))
@@ -63,7 +63,9 @@ def _compared(stored: DataFrame, expected: DataFrame) -> DataFrame:
         .groupBy(*RESPONSE.columns)
         .agg(F.expr("count_if(NOT derived) AS copies"), F.expr("any(derived) AS expected"))
         .selectExpr(
-            "*", f"sum(copies) {per_pair} AS pair_rows", f"any(expected) {per_pair} AS pair_expected"
+            "*",
+            f"sum(copies) {per_pair} AS pair_rows",
+            f"any(expected) {per_pair} AS pair_expected",
         )
     )
 

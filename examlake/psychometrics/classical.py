@@ -47,7 +47,7 @@ def _exact(expression: str) -> str:
 
 
 def point_biserial() -> str:
-    """SQL for an item's correlation with the total, from its sums as `item_statistics` names them."""
+    """SQL for an item's correlation with the total, from the sums of `item_statistics`."""
     totals, squares, totals_of_hits = map(_exact, ("totals", "squares", "totals_of_hits"))
     covariation = f"double(responses * {totals_of_hits} - hits * {totals})"
     spread = f"double(responses * {squares} - {totals} * {totals})"

@@ -35,7 +35,9 @@ def course_item_report(model: Tables) -> DataFrame:
     A response counts for each student who has its vector. A course that can't be placed has no
     region and no regional rate, but counts towards the national one.
     """
-    students = model["estudante"].groupBy("co_vetor", "co_curso").agg(F.expr("count(*) AS students"))
+    students = (
+        model["estudante"].groupBy("co_vetor", "co_curso").agg(F.expr("count(*) AS students"))
+    )
     unanimous = "concat(array_except(right, wrong), array_except(wrong, right))"
     per_course = (
         join_dimension(students, _answer_lists(model), "co_vetor", spread_by="co_curso")

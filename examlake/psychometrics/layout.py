@@ -43,7 +43,7 @@ class ExamLayout:
     def read(cls, items_raw: DataFrame) -> ExamLayout:
         """The layout that an item file describes.
 
-        It may take as many bytes as a broadcast table, or the `LAYOUT_BYTES_SETTING` if that is more.
+        It may be as large as a broadcast table, or as the `LAYOUT_BYTES_SETTING` if that is more.
         """
         allowed = int(items_raw.sparkSession.conf.get(LAYOUT_BYTES_SETTING, str(_LAYOUT_BYTES)))
         most = min(max(allowed, broadcast_limit(items_raw), 0) // _SLOT_BYTES, 2**31 - 2)

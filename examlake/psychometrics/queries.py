@@ -56,7 +56,7 @@ def item_bias_by_category(spark: SparkSession, data_dir: str, category: int = 1)
 
 
 def course_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each course's hit rate on every kept question of a stored model, against region and country."""
+    """Each course's hit rate on every kept question, against its region and the country."""
     return courses.course_item_report(open_all_tables(spark, data_dir))
 
 

@@ -118,7 +118,8 @@ def item_diagnostics(sheets: DataFrame, layout: ExamLayout) -> DataFrame:
             examples, example_of_row = kernels.distinct_cases(first_slot, pattern, hits)
             cases = (part.take(examples) for part in (first_slot, pattern))
             answered = kernels.answered_items(*cases, item_of_slot)
-            ability, *_ = kernels.ability_estimates(answered, hits.to_numpy()[examples], difficulty, 0)
+            scores = hits.to_numpy()[examples]
+            ability, *_ = kernels.ability_estimates(answered, scores, difficulty, extreme_margin=0)
             odds = np.exp(ability[:, None] - difficulty)
             right = kernels.answered_items(first_slot, correct, item_of_slot)
             totals = kernels.fit_totals(answered[example_of_row], right, odds[example_of_row])

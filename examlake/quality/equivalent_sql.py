@@ -99,7 +99,8 @@ STORED_RULE_VIOLATIONS = ARCHIVE_STEPS + " UNION ALL ".join(
             )
         ),
         *(
-            f"SELECT '{table}', 'domain', '{name}', count(*) FROM {table} WHERE {name} NOT IN {known}"
+            f"""SELECT '{table}', 'domain', '{name}', count(*)
+            FROM {table} WHERE {name} NOT IN {known}"""
             for table, name, known in (
                 ("uf", "regiao", _REGIONS),
                 ("item_prova", "item_mantido", (0, 1)),

@@ -1,8 +1,8 @@
 """Read `;`-delimited microdata.
 
 A path may name one file or a folder of parts that each start with the same header. Where every
-record takes one line, Spark's own reader splits a large file among tasks. Where a quoted field holds
-a line break, `examlake.sources.records` first joins the lines, also in parallel.
+record takes one line, Spark's own reader splits a large file among tasks. Where a quoted field
+holds a line break, `examlake.sources.records` first joins the lines, also in parallel.
 """
 
 from __future__ import annotations

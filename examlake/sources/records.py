@@ -1,7 +1,7 @@
 """Number the lines of delimited text, and join those that belong to one record, in parallel.
 
 A quoted field may hold line breaks, so where a record ends depends on all the text before it. But a
-stretch of lines can only be entered in two states, inside quotes or outside. Each split is summed up
+stretch of lines can begin in only two states, inside quotes or outside. Each split is summed up
 for both, a pass over those summaries finds the true one, and then every split is cut on its own.
 """
 
@@ -99,7 +99,7 @@ def _carried(rows: DataFrame, order: WindowSpec) -> DataFrame:
 
 
 def _with_starts(lines: DataFrame) -> DataFrame:
-    """Add `_starts_0` and `_starts_1`: whether a line begins a record, by its split's first state."""
+    """Add `_starts_0` and `_starts_1`: whether a line begins a record, by how its split begins."""
     marked = lines.withColumns(
         {
             "_after_0": _ends_inside(False),
@@ -113,7 +113,7 @@ def _with_starts(lines: DataFrame) -> DataFrame:
 
 
 def _split_states(lines: DataFrame, header: bool) -> DataFrame:
-    """One row per split: its first state `_inside`, and the records before it in file and in all."""
+    """One row per split: its first state `_inside`, and the counts of earlier records."""
     summaries = (
         _with_starts(lines)
         .groupBy(*_SPLIT)

@@ -211,7 +211,7 @@ class Draft:
         }
 
     def abandon(self, reason: str) -> None:
-        """Give up this version and the stopped attempts at the same job, so that none is resumed."""
+        """Give up this version and the stopped attempts at the same job, so none is resumed."""
         same_job = (version for version in self._attempts if self.store.job(version) == self._job)
         for version in (*same_job, self._version):
             (self.store.root / version / _ABANDONED).write_text(reason)

@@ -73,7 +73,8 @@ def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[tuple[str, str]]:
     written, write = [], DataFrameWriter.parquet
 
     def note_and_write(writer: DataFrameWriter, path: str) -> None:
-        written.append((Path(path).name, writer._df._jdf.queryExecution().optimizedPlan().toString()))
+        plan = writer._df._jdf.queryExecution().optimizedPlan()
+        written.append((Path(path).name, plan.toString()))
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)

@@ -69,7 +69,8 @@ def folder(tmp_path_factory):
 
 
 def test_every_repeated_record_is_listed_answered_or_not(spark, folder):
-    assert rows_of(quality.resent_results(spark, folder)) == [(1, 10, 20, 2, True), (2, 50, 60, 2, False)]
+    expected = [(1, 10, 20, 2, True), (2, 50, 60, 2, False)]
+    assert rows_of(quality.resent_results(spark, folder)) == expected
 
 
 def test_the_first_record_overrules_two(spark, folder):

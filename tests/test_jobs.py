@@ -271,7 +271,8 @@ def test_a_repair_quarantines_what_it_removes_and_a_second_changes_nothing(spark
         assert rows_of(result) == [(*row, outcome) for row, outcome in zip(repaired, outcomes)]
     after = open_tables(spark, folders[1])
     assert rows_of(after["resposta"]) == repaired
-    assert rows_of(after["rejected_resposta"].select("co_vetor", "co_item", "copies", "reason")) == [
+    removed = after["rejected_resposta"].select("co_vetor", "co_item", "copies", "reason")
+    assert rows_of(removed) == [
         (None, None, 1, "no such answer"),
         (1, 1, 1, "repeated"),
         (1, 2, 1, "stale"),

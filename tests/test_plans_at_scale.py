@@ -131,7 +131,8 @@ def test_a_narrow_projection_of_a_large_fact_table_is_not_broadcast(
 
 
 def test_answers_are_marked_without_exploding_or_shuffling(spark, small_dir, plan_of):
-    assert not re.search("Generate|Exchange", plan_of(psychometrics.score_answers(spark, small_dir)))
+    plan = plan_of(psychometrics.score_answers(spark, small_dir))
+    assert not re.search("Generate|Exchange", plan)
 
 
 @pytest.mark.parametrize("content", ["0", "id"], ids=["exact copies", "different rows"])

@@ -129,7 +129,8 @@ def test_patches_override_by_key_and_leave_a_large_table_where_it_is(spark, stor
     base = store.replace({"a": spark.range(100).selectExpr("id", "0 AS turn")})["a"].inputFiles()
     for turn in (1, 2, 3):
         draft = Draft(store, keep_current=True)
-        draft.patch("a", spark.range(97 + turn, 99 + turn).selectExpr("id", f"{turn} AS turn"), "id")
+        rows = spark.range(97 + turn, 99 + turn).selectExpr("id", f"{turn} AS turn")
+        draft.patch("a", rows, "id")
         patched = draft.publish()["a"]
     assert rows_of(patched)[97:] == [(97, 0), (98, 1), (99, 2), (100, 3), (101, 3)]
     assert set(base) < set(patched.inputFiles())
