@@ -123,6 +123,9 @@ def find_contamination(
     The windows are broadcast as a hash set, and each hit is verified word for word, so no text is
     shuffled for the search. Windows that take more than `max_broadcast_bytes` are split into
     several sets, and the documents are scanned once for each.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns stay, unless
+    an output has their name.
     """
     hits = _hits(docs, benchmark, width, max_broadcast_bytes)
     rows, found = _with_hits(docs, hits)

@@ -252,6 +252,9 @@ def identify_languages(
     Ties go to the first name in code point order, so an unknown script gets that name and score 0.
     Texts that are null or have no letter get `und` and 0, as do all texts if the model knows no
     language. Repeated rows and null ids need no rule.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns stay, unless
+    an output has their name.
     """
     return with_fields(docs, _prediction(docs, model, penalty))
 

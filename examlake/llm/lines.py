@@ -60,6 +60,9 @@ def remove_boilerplate_lines(
     With `counts`, adds `n_lines` and `n_lines_removed`. The other lines, blank ones too, keep their
     order and their white space. A line exactly at the ratio stays. A text of nothing but
     boilerplate becomes empty. A null text stays null and has no lines; an empty one has one.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns stay, unless
+    an output has their name.
     """
     boilerplate = boilerplate_lines(docs, host, max_ratio, min_pages)
     rows, found = look_up_parts(docs, F.col(host), boilerplate, F.xxhash64("doc_id", "text"))

@@ -46,6 +46,8 @@ _FURNITURE_WORDS = set(
 )
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
+# Python refuses to convert such a number, and no character has it.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -98,7 +100,7 @@ class Page(HTMLParser):
         self.blocks: list[list[tuple[Element, str]]] = [[]]
         self._open: dict[str, list[Element]] = defaultdict(list)
         self._line_is_empty = True
-        self.feed(html.removeprefix("\ufeff"))
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
         self.close()
         while self._current is not self.root:
             self._close_through(self._current)

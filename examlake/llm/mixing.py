@@ -141,6 +141,9 @@ def plan_mix(
 
     Documents are hashed into leaves of about `fan_in`, whatever the size of their source. The one
     document left open in a node moves up to its parent; the one left at the root is rounded.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns are ignored,
+    whatever their names.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or budget < 0 or max_repeats < 1 or fan_in < 2:

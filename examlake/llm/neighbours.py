@@ -51,7 +51,7 @@ def nearest_neighbours(
     Rows take no part if the id is null, or the vector null, empty, zero, or holding null or
     non-finite values. A query meets only vectors of its own length, and none with its own id. It
     gets fewer rows if there are fewer candidates. A repeated row counts once, and of several query
-    vectors under one id the smallest is used.
+    vectors under one id the smallest is used. If either table is empty, so is the result.
 
     Vectors are hashed into shards and queries into blocks of about `cell_values` numbers. A task
     searches one shard for one block, so neither table is broadcast or held whole.

@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from examlake.llm.batches import map_texts, ranges, run_starts
+from examlake.llm.batches import as_strings, map_texts, ranges, run_starts
 from examlake.llm.identifiers import KINDS, Span, is_plausible, standard_spans
 from examlake.llm.spellings import made_up
 from examlake.llm.tagger import (
@@ -232,19 +232,22 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     A span is `kind, start, end, standard`, in code points with the end excluded, and `standard`
     tells a pattern's match from the tagger's. Spans are ordered as `KINDS`, then by start. Null and
     empty texts have an empty list. The spans depend on the text alone, so repeated rows agree.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns stay, unless
+    an output has their name.
     """
     result = pa.list_(pa.struct({**_SPAN_FIELDS, "standard": pa.bool_()}))
     find = map_texts(lambda texts: find_spans(texts, tagger), result, _CHUNK_BYTES)
     return docs.withColumn("spans", find("text"))
 
 
-def _redacted(text: str | None, spans: list[dict] | None) -> str | None:
+def _redacted(text: str, spans: list[dict] | None) -> str:
     pieces, done = [], 0
     for span in sorted(spans or (), key=lambda span: (span["start"], -span["end"])):
         if span["start"] >= done:
             pieces += [text[done : span["start"]], f"<{span['kind'].upper()}>"]
         done = max(done, span["end"])
-    return "".join(pieces) + text[done:] if pieces else text
+    return "".join(pieces) + text[done:]
 
 
 def redact_pii(found: DataFrame) -> DataFrame:
@@ -252,6 +255,7 @@ def redact_pii(found: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(_redacted, texts.to_pylist(), spans.to_pylist()), pa.string())
+        redacted = list(map(_redacted, as_strings(texts), spans.to_pylist()))
+        return pa.array(redacted, pa.string(), mask=texts.is_null())
 
     return found.withColumn("text", redact("text", "spans"))

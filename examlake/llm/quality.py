@@ -179,6 +179,9 @@ def score_quality(
 
     `predicted` is 1 from `threshold` upwards, else 0. A text that is null or has no words scores 0.
     A score depends on the text alone, so repeated rows and null ids need no rule.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns stay, unless
+    an output has their name.
     """
     scored = described.withColumn("score", _probability("statistics", model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -176,6 +176,9 @@ def near_duplicate_groups(
     smallest `doc_id` that links lead to. Null and empty texts have fingerprint 0, which links like
     any other. Rows with a repeated id are each placed by their own text. Rows without an id take
     part, and a component of only such rows has a null id. `bucket_rows` changes only the plan.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns are ignored,
+    whatever their names.
     """
     prints, grouped = _fingerprints_and_groups(docs, shingle_words, radius, bucket_rows)
     grouped = materialize(grouped.selectExpr("fingerprint", "root", "first.key.id"), "groups")

@@ -126,6 +126,9 @@ def remove_repeated_spans(
     Null texts stay null, and texts of fewer than `k` words stay whole. Rows that share an id don't
     count as earlier than each other. A row without an id neither loses words nor makes others lose
     any. The last two parameters are those of `repeated_edges` and change only the plan.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns stay, unless
+    an output has their name.
     """
     key = F.col("doc_id").cast("long")
     texts = docs.select(key.alias("doc_id"), "text").dropna()

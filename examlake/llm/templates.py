@@ -80,6 +80,8 @@ def extract_main_text(
     reduced to single spaces. It is empty, never null, if the page is null, empty or all template. A
     page without a host has no template, so only its markup counts. Repeated rows stay, and get the
     same text. Pages are parsed whole and without recursion, however long or deeply nested.
+
+    An empty table gives no rows. Other columns stay, unless an output has their name.
     """
 
     @F.arrow_udf(from_arrow_type(_EXTRACT))

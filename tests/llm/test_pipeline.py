@@ -1,5 +1,6 @@
 """The five stages on a made-up corpus with one planted case for each."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -10,11 +11,16 @@ PASSAGE = prose("benchmark", 20)
 FOOTER = prose("footer", 6)
 
 
-def run(spark, tmp_path, rows):
+def write_input(spark, tmp_path, rows):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(str(tmp_path / "in/documents.parquet"))
     benchmark = small_table(spark, [(1, PASSAGE)], "item_id bigint, text string")
     benchmark.write.parquet(str(tmp_path / "in/benchmark.parquet"))
+    return docs
+
+
+def run(spark, tmp_path, rows):
+    docs = write_input(spark, tmp_path, rows)
     return docs, corpus_pipeline.run(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
 
@@ -45,3 +51,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert run(spark, tmp_path, [])[1].collect() == []
+
+
+@pytest.mark.parametrize(
+    "name, ids",
+    [
+        ("language_id", [9005, 9006, 9006, 9006, None]),
+        ("line_dedup", [row[0] for row in ODD_ROWS[:-1]]),
+        ("simhash_near_dedup", [9001, 9004, 9005, 9006, 9006, None]),
+        ("decontamination", [row[0] for row in ODD_ROWS[:-1]]),
+    ],
+)
+def test_a_stage_takes_odd_rows_that_no_earlier_one_has_cleaned(spark, tmp_path, name, ids):
+    docs = write_input(spark, tmp_path, ODD_ROWS[:-1])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path / "in"))
+    assert kept.dtypes == docs.dtypes and bag(kept, "doc_id") == bag((one,) for one in ids)
+
+
+def test_the_mix_takes_odd_rows_only_if_they_have_words(spark):
+    mix = corpus_pipeline.mix_sources(spark, documents(spark, ODD_ROWS), "unused")
+    copies = bag(mix, "doc_id", "source")
+    assert copies[9006, None] == 3
+    assert {doc_id for doc_id, _ in copies}.isdisjoint(range(9001, 9004))

@@ -28,6 +28,7 @@ def pages(spark, rows):
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p><![odd]>d < e", "a\nb\nc\nd < e"),
         pytest.param("<div><i>" * 20_000 + "deep", "deep", id="deep"),
         ("<div>a<br>b<br> <br>c</div>", "a b\nc"),
+        pytest.param(f"a&#{'9' * 5000};&#xD800;", "a\ufffd\ufffd", id="bad references"),
         ("", ""),
     ],
 )
