@@ -3,6 +3,9 @@
 Each stage gets all that the one before it kept, and is stored as Parquet before the next begins.
 So a lost executor costs only tasks of the current stage, and every stage's output can be inspected.
 
+Any stage takes nulls in any column, repeated rows and texts of any length, and gives no rows for no
+rows. Extra columns pass through whatever their names, except that the last stage replaces `copy`.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
