@@ -91,9 +91,14 @@ def recalibrate_exam(
     max_outfit: float = FitLimits.max_outfit,
     min_correlation: float = FitLimits.min_correlation,
     min_coverage: float = FitLimits.min_coverage,
+    with_resit: bool = False,
 ) -> DataFrame:
-    """Publish new question parameters and scores without the misfits; return the scores."""
+    """Publish new question parameters and scores without the misfits; return the scores.
+
+    `with_resit` also judges the questions by the second sitting, the folder's `resit_raw`.
+    """
     release = open_tables(spark, data_dir)
     limits = FitLimits(max_infit, max_outfit, min_correlation, min_coverage)
-    tables = recalibrate(release["results_raw"], release["items_raw"], limits)
+    resit = release["resit_raw"] if with_resit else None
+    tables = recalibrate(release["results_raw"], release["items_raw"], limits, resit)
     return output_store(spark, output_dir, "recalibration").replace(tables)["student_scores"]

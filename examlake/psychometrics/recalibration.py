@@ -95,17 +95,24 @@ def _judge(
 
 
 def recalibrate(
-    results_raw: DataFrame, items_raw: DataFrame, limits: FitLimits = FitLimits()
+    results_raw: DataFrame,
+    items_raw: DataFrame,
+    limits: FitLimits = FitLimits(),
+    resit_raw: DataFrame | None = None,
 ) -> Tables:
     """Drop misfitting questions and calibrate again until all that are left fit.
 
     Published parameters and flags play no part. The set of questions only shrinks, so this ends.
+    The records of a second sitting, `resit_raw`, help to judge the questions but aren't scored.
 
     `item_prova` has every question with its new parameters, or, if dropped, the `objection` and the
     figures of the `iteration` that raised it. `student_scores` has every record's new
     `proficiencia` and `nt_ger`, the percentage of the kept questions expected at that ability.
     """
     sheets, layout = answer_sheets(results_raw), ExamLayout.read(items_raw)
+    if resit_raw is not None:
+        second = resit_raw.select("file_pos", "co_caderno", "ds_vt_ace_obj")
+        sheets = answer_sheets(results_raw.unionByName(second, allowMissingColumns=True))
     counts = item_counts(sheets, layout)
     dropped = _rarely_answered(counts, limits)
     rare = {verdict.co_item for verdict in dropped}

@@ -208,3 +208,15 @@ def test_the_layout_may_be_as_large_as_a_broadcast(spark, awkward_dir, as_if_lar
         ExamLayout.read(items)
     configure("spark.sql.autoBroadcastJoinThreshold", "1m")
     assert len(ExamLayout.read(items).slots) == 28
+
+
+def test_a_second_sitting_can_expose_a_misfit_but_is_not_scored(spark, tmp_path):
+    difficulty = np.linspace(-1, 1, 16)
+    (_, first), (_, second) = simulate(400, difficulty, seed=5), simulate(800, difficulty, seed=6)
+    second[:, 4] = second[:, 4] == 0
+    folder = write_exam(tmp_path / "in", first, difficulty)
+    resit = open_tables(spark, write_exam(tmp_path / "resit", second, difficulty))["results_raw"]
+    resit.write.parquet(f"{folder}/resit_raw.parquet")
+    scores = queries.recalibrate_exam(spark, folder, str(tmp_path / "out"), with_resit=True)
+    dropped = open_tables(spark, tmp_path / "out")["item_prova"].where("item_mantido = 0")
+    assert scores.count() == len(first) and [row.co_item for row in dropped.collect()] == [5]
