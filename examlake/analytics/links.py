@@ -7,7 +7,6 @@ by an aggregation per course.
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -52,11 +51,13 @@ def sharing_scores(model: Tables, stage: Stage) -> Tables:
     The first to need it joins the two large tables into `stage`, and all read that narrow table.
     """
 
-    def joined() -> DataFrame:
+    def table(name: str) -> DataFrame:
+        if name != _SCORED:
+            return model[name]
         columns = ("co_estudante", "co_curso", "nt_ger", "proficiencia")
         return stage(scored_students(model).select(*columns), "scored-students")
 
-    return ChainMap(LazyTables({_SCORED: joined}), model)
+    return LazyTables.of([*model, _SCORED], table)
 
 
 def scored_students(model: Tables) -> DataFrame:
