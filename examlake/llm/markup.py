@@ -45,9 +45,15 @@ _FURNITURE_WORDS = set(
     "comment comments reply replies".split()
 )
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_CONTENT_NAME = re.compile(
+    r"(?<!\S)(article|entry|post|story|main|content)([-_]?(body|content))?(?!\S)", re.IGNORECASE
+)
+# A name like `has-sidebar` says what is beside an element, not what the element is.
+_SURROUNDINGS = re.compile(r"\b(?:has|with|no)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
 # Python refuses to convert such a number, and no character has it.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
+_UNFINISHED = re.compile(r"<!--.*|<[A-Za-z/!?][^>]*>?", re.DOTALL)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -62,6 +68,7 @@ class Element:
         self.in_link = "href" in attributes or bool(parent and parent.in_link)
         self.hidden = tag in _NOT_SHOWN or bool(parent and parent.hidden)
         self.furniture = tag in _FURNITURE_TAGS or tag == "header" and not self.in_article
+        self.named_as_content = False
         if attributes and tag not in ("html", "body"):
             self._read_hints(attributes)
         self.landmarks = {self.kind} & {"h1", "article", "main"}
@@ -72,8 +79,9 @@ class Element:
             self.hidden = True
         # A heading's id is made from its wording, and says nothing about its purpose.
         own_id = "" if self.tag in _HEADINGS else attributes.get("id") or ""
-        names = _NAME_WORD.findall(f"{attributes.get('class') or ''} {own_id}")
-        words = {word.lower() for word in names}
+        names = _SURROUNDINGS.sub("", f"{attributes.get('class') or ''} {own_id}")
+        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        self.named_as_content = bool(_CONTENT_NAME.search(names))
         site_header = "header" in words and not (self.in_article or words & _ARTICLE_WORDS)
         if site_header or words & _FURNITURE_WORDS or attributes.get("role") in _FURNITURE_ROLES:
             self.furniture = True
@@ -101,6 +109,10 @@ class Page(HTMLParser):
         self._open: dict[str, list[Element]] = defaultdict(list)
         self._line_is_empty = True
         self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
+        # Left to `close`, markup that never ends would become text, and take quadratic time.
+        while unfinished := _UNFINISHED.match(self.rawdata):
+            rest, self.rawdata = self.rawdata[unfinished.end() :], ""
+            self.feed(rest)
         self.close()
         while self._current is not self.root:
             self._close_through(self._current)
@@ -194,8 +206,10 @@ class Page(HTMLParser):
             return articles + [headline for headline in headlines if headline.in_article]
         if mains or not headlines:
             return mains or [self.root]
-        around, other_text = headlines[0], sizes[self.root] - sizes[headlines[0]]
-        while 2 * (sizes[around] - sizes[headlines[0]]) < other_text:
+        around, own = headlines[0], sizes[headlines[0]]
+        while 2 * (sizes[around] - own) < sizes[self.root] - own:
+            if around.named_as_content and sizes[around] > own:
+                break
             around = around.parent
         return [around]
 

@@ -29,6 +29,10 @@ def pages(spark, rows):
         pytest.param("<div><i>" * 20_000 + "deep", "deep", id="deep"),
         ("<div>a<br>b<br> <br>c</div>", "a b\nc"),
         pytest.param(f"a&#{'9' * 5000};&#xD800;", "a\ufffd\ufffd", id="bad references"),
+        ('<div class="post"><h1>H</h1><p>a</div><div><p>a much longer remark</div>', "H\na"),
+        ('<div class="page has-sidebar"><p>a</p><div class="sidebar">x</div></div>', "a"),
+        ('<p>a <b title="never closed>b<p>c<!-- never <p> closed', "a b\nc"),
+        pytest.param("cut" + "<a" * 50_000, "cut", id="endless tag"),
         ("", ""),
     ],
 )
