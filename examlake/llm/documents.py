@@ -71,7 +71,8 @@ def look_up(
     stand_ins = {f"column_{at}": name for at, name in enumerate(rows.columns)}
     keyed = rows.select(
         *(F.col(quoted(name)).alias(stand_in) for stand_in, name in stand_ins.items()),
-        key.alias("key"),
+        # Stored structs have nullable fields. A cast inside the join would undo the partitioning.
+        key.cast(findings.schema["key"].dataType).alias("key"),
         (F.lit(0) if spread_by is None else spread_by).alias("spread"),
     )
     if once:
