@@ -51,7 +51,7 @@ def _targets(sizes: DataFrame, weights: Weights, budget: float, max_repeats: int
     until no further source reaches its cap. Sources may be many, so only sums are collected.
     """
     totals = sizes.groupBy("origin").agg(
-        F.count("*").alias("documents"), F.sum("size").alias("source_size")
+        F.expr("sum(rows) AS documents"), F.expr("sum(rows * size) AS source_size")
     )
     sources = materialize(_with_weight(totals, weights), "sources")
     cap = F.col("source_size") * max_repeats
@@ -115,8 +115,10 @@ def _pivot_nodes(rows: DataFrame, level: int) -> DataFrame:
         while chunk := list(islice(settled, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(chunk, schemas[0])
 
-    ordered = rows.repartition("origin", "node").sortWithinPartitions(
-        "origin", "node", "ticket", "key", "chance"
+    ordered = (
+        rows.repartition("origin", "node")
+        .sortWithinPartitions("origin", "node", "ticket", "key", "chance")
+        .withColumn("rows", F.explode(F.array_repeat(F.lit(1), "rows")))
     )
     return materialize(ordered.mapInArrow(settle, rows.schema), f"pivots-{level}")
 
@@ -148,19 +150,24 @@ def plan_mix(
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or budget < 0 or max_repeats < 1 or fan_in < 2:
         raise ValueError("Need weights and a budget of 0 or more, a repeat, and a fan-in of two.")
+    measured = docs.select(
+        document_key().alias("key"),
+        F.struct("source").alias("origin"),
+        word_count("text").alias("size"),
+    )
     sizes = materialize(
-        docs.select(
-            document_key().alias("key"),
-            F.struct("source").alias("origin"),
-            word_count("text").alias("size"),
-        ),
-        "sizes",
+        measured.groupBy(*measured.columns).agg(F.count("*").alias("rows")), "sizes"
     )
     targets = _targets(sizes, weights, budget, max_repeats)
     leaves = F.ceil(F.col("documents") / fan_in)
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    ticket = F.xxhash64(F.lit(seed), "key")
-    rows = join_dimension(sizes, targets, "origin", spread_by="key").select(
+    ticket = F.xxhash64(F.lit(seed), "key", "first")
+    # The repeats of one row travel as counts, in bundles that go to different leaves.
+    bundles = join_dimension(sizes, targets, "origin", spread_by="key").withColumn(
+        "first", F.explode(F.sequence(F.lit(0), F.col("rows") - 1, F.lit(fan_in)))
+    )
+    rows = bundles.select(
+        F.expr(f"int(least(rows - first, {fan_in:d})) AS rows"),
         "key",
         "origin",
         "size",

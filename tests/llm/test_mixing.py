@@ -58,6 +58,12 @@ def test_odd_rows_are_planned_once_and_copied_as_planned(spark):
     assert_extras_survive(mixed, "copy")
 
 
+def test_a_row_repeated_over_many_leaves_is_planned_once_per_repeat(spark):
+    docs = documents(spark, [(None, "w w")] * 103)
+    plan = plan_mix(docs, (1,), budget=0.3, fan_in=12)
+    assert bag(plan, "copies", "source_size") == {(0, 206): 72, (1, 206): 31}
+
+
 def test_an_empty_table_has_an_empty_plan(spark):
     assert plan_mix(documents(spark, []), (5, 2, 1)).collect() == []
     with pytest.raises(ValueError, match="weights"):
