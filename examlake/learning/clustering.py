@@ -61,7 +61,10 @@ def cluster_profiles(
     `max_steps`. Labelling the rows needs no shuffle.
     """
     complete = rows.dropna(subset=list(columns))
-    points = materialize(complete.groupBy(*columns).agg(F.expr("count(*) AS weight")), "points")
+    weighted = complete.groupBy(*columns).agg(F.expr("count(*) AS weight"))
+    # Few bytes of points make much work, so they are stored in a file for each core.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    points = materialize(weighted.repartition(cores, *columns), "points")
     starts = _seed(points, columns, profiles, restarts, seed)
     if not starts[0]:
         return complete.selectExpr(key, "1L AS profile", "0D AS distance")
@@ -102,16 +105,18 @@ def _assign(rows: DataFrame, columns: Sequence[str], runs: Runs) -> DataFrame:
 def _seed(points: DataFrame, columns: Sequence[str], count: int, restarts: int, seed: int) -> Runs:
     """k-means++: draw each run's next centre with odds of weight times squared distance.
 
-    The draw is a race in which each point gets an exponential waiting time at its own rate.
+    The draw is a race in which each point gets an exponential waiting time at its own rate. It has
+    no winner once every distinct point is a centre.
     """
     runs: dict[int, list[Point]] = {run: [] for run in range(restarts)}
-    point = ", ".join(f"double({name})" for name in columns)
     for turn in range(count):
-        uniform = f"(pmod(xxhash64({seed:d}, {turn}, _run, {point}), {2**52}) + 0.5D) / {2**52}"
-        winner = F.expr(f"min_by(array({point}), -ln({uniform}) / (weight * _gap))")
-        drawn = _assign(points, columns, runs).where("_gap > 0").groupBy("_run").agg(winner)
-        for run, centre in drawn.collect():
-            runs[run].append(centre)
+        noise = f"xxhash64({seed:d}, {turn}, _run, {', '.join(columns)})"
+        wait = F.expr(f"-ln((pmod({noise}, {2**52}) + 0.5D) / {2**52}) / (weight * _gap)")
+        racing = _assign(points, columns, runs).withColumn("_wait", F.when(F.col("_gap") > 0, wait))
+        winner = (F.min_by(F.col(name).cast("double"), "_wait") for name in columns)
+        for run, *centre in racing.groupBy("_run").agg(*winner).collect():
+            if None not in centre:
+                runs[run].append(centre)
     return runs
 
 
