@@ -1,20 +1,34 @@
-"""Nearest neighbours by cosine, from a vantage-point tree per shard."""
+"""Nearest neighbours by cosine, from a vantage-point tree per shard.
+
+The vectors are shuffled once, into shards whose trees are stored. Queries then come to the trees in
+broadcast blocks of bounded size, so a search shuffles nothing but the neighbours it finds.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import fields
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.llm.batches import matrix_of
-from examlake.llm.vptree import LEAF_POINTS, VantageTree
+from examlake.llm.vptree import LEAF_POINTS, VantageTree, nothing_found
+from examlake.operators.ordering import sort_and_number
+from examlake.session import checkpoint, materialize, scratch_folder, shuffles_released
 
 NEIGHBOURS = 5
 RELAX = 1.5
-CELL_VALUES = 1 << 21
+SHARD_VALUES = 1 << 21
+BLOCK_VALUES = 1 << 21
 
+_TREE_COLUMNS = [field.name for field in fields(VantageTree)]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_RANKED = "query_id long, rank int, vec_id long, score double"
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -25,72 +39,119 @@ def _usable(rows: DataFrame) -> DataFrame:
     ).select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("width"))
 
 
-def _pieces(rows: DataFrame, cell_values: int) -> int:
-    return (rows.agg(F.sum("width")).first()[0] or 0) // cell_values + 1
+def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["vec_id"].to_numpy(), matrix_of(rows["embedding"], rows["width"][0].as_py())
 
 
-def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    vectors = matrix_of(rows["embedding"], rows["width"][0].as_py())
-    return rows["vec_id"].to_numpy(), vectors.astype(np.float64)
+def build_index(
+    vectors: DataFrame, shard_values: int = SHARD_VALUES, leaf_points: int = LEAF_POINTS
+) -> DataFrame:
+    """A row per shard, with its vectors' `width` and the arrays of their `VantageTree`.
 
+    `vectors` has `vec_id` and `embedding`; other columns are ignored. Rows take no part if the id
+    is null, or the vector null, empty, zero, or holding null or non-finite values. A repeated row
+    counts once, and an empty table gives no shards.
 
-def nearest_neighbours(
-    vectors: DataFrame,
+    Rows are hashed into shards of about `shard_values` numbers, so copies of one vector spread like
+    any others. The index is stored in the shared folder, and serves any number of searches.
+    """
+    if shard_values < 1 or leaf_points < 1:
+        raise ValueError("shard_values and leaf_points must each be at least 1.")
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    values = "array<float>" if single else "array<double>"
+    vectors = _usable(vectors.select("vec_id", F.col("embedding").cast(values)))
+    needed = (vectors.agg(F.sum("width")).first()[0] or 0) // shard_values + 1
+    shards = max(needed, vectors.sparkSession.sparkContext.defaultParallelism)
+
+    def grow(shard: pa.Table) -> pa.Table:
+        tree = VantageTree.grow(*_as_arrays(shard), leaf_points)
+        arrays = {name: [getattr(tree, name)] for name in _TREE_COLUMNS}
+        return pa.table({"width": shard["width"][:1], **arrays})
+
+    schema = (
+        f"width int, ids array<long>, id_starts array<long>, points {values}, "
+        "vantages array<long>, radii array<double>"
+    )
+    dealt = vectors.distinct().withColumn("shard", F.pmod(F.hash("vec_id", "embedding"), shards))
+    return checkpoint(dealt.groupBy("shard", "width").applyInArrow(grow, schema))
+
+
+def _blocks(queries: DataFrame, k: int, block_values: int) -> Iterator[pa.Table]:
+    """The usable queries, one per id, in tables that stay within `block_values` or hold one row."""
+    distinct = materialize(
+        _usable(queries)
+        .groupBy("vec_id")
+        .agg(F.min("embedding").alias("embedding"))
+        .withColumn("width", F.size("embedding")),
+        "queries",
+    )
+    count, widest = distinct.agg(F.count("*"), F.max("width")).first()
+    rows = max(block_values // ((widest or 0) + k), 1)
+    if count <= rows:
+        yield distinct.toArrow()
+        return
+    numbered = materialize(sort_and_number(distinct, [F.asc("vec_id")], "place"), "query-blocks")
+    for first in range(1, count + 1, rows):
+        yield numbered.where(F.col("place").between(first, first + rows - 1)).toArrow()
+
+
+def _by_width(block: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    widths = pc.unique(block["width"]).to_pylist()
+    return {width: _as_arrays(block.filter(pc.equal(block["width"], width))) for width in widths}
+
+
+def _search_block(index: DataFrame, block: Broadcast, k: int, relax: float) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = {width: nothing_found(len(ids), k) for width, (ids, _) in block.value.items()}
+        for batch in batches:
+            for at, width in enumerate(batch["width"].to_pylist()):
+                if width in best:
+                    arrays = (batch[name][at].values.to_numpy() for name in _TREE_COLUMNS)
+                    found = VantageTree(*arrays).search(*block.value[width], k, relax, best[width])
+                    yield pa.record_batch(list(found), schema=_FOUND)
+
+    found = index.mapInArrow(search, "query_id long, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def search_index(
+    index: DataFrame,
     queries: DataFrame,
     k: int = NEIGHBOURS,
     relax: float = RELAX,
-    cell_values: int = CELL_VALUES,
-    leaf_points: int = LEAF_POINTS,
+    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """`query_id, rank, vec_id, score`: each query's `k` nearest vectors, ties to the smaller id.
 
-    Both tables have `vec_id` and `embedding`; other columns are ignored. With `relax` 1 the search
-    is exact. A greater factor prunes more, and a neighbour that is missed is then at most that many
-    times nearer than the k-th found. `score` is always the cosine of the original vectors.
+    With `relax` 1 the search is exact. A greater factor prunes more, and a neighbour that is missed
+    is then at most that many times nearer than the k-th found. `score` is always the cosine of the
+    original vectors, in double precision.
 
-    Rows take no part if the id is null, or the vector null, empty, zero, or holding null or
-    non-finite values. A query meets only vectors of its own length, and none with its own id. It
-    gets fewer rows if there are fewer candidates. A repeated row counts once, and of several query
-    vectors under one id the smallest is used. If either table is empty, so is the result.
+    `queries` is read as `build_index` reads its table, and of several vectors under one id the
+    smallest is used. A query meets only vectors of its own length, and none with its own id. It
+    gets fewer rows if there are fewer candidates. Without queries or shards the result is empty.
 
-    Vectors are hashed into shards and queries into blocks of about `cell_values` numbers. A task
-    searches one shard for one block, so neither table is broadcast or held whole.
+    A block's vectors and their `k` best scores are at most `block_values` numbers. Each block reads
+    the index once, and its result is stored before the next is broadcast.
     """
-    if k < 1 or relax < 1 or leaf_points < 1:
-        raise ValueError("k, relax and leaf_points must each be at least 1.")
-    vectors = _usable(vectors)
-    queries = _usable(queries)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    shards = max(_pieces(vectors, cell_values), cores)
-    blocks = _pieces(queries, cell_values)
-
-    in_shards = (
-        vectors.distinct()
-        .withColumn("shard", F.pmod(F.hash("vec_id", "embedding"), shards))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    )
-    in_blocks = (
-        queries.groupBy("vec_id")
-        .agg(F.min("embedding").alias("embedding"))
-        .withColumn("width", F.size("embedding"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        .withColumn("block", F.pmod(F.hash("vec_id"), blocks))
-    )
+    if k < 1 or relax < 1:
+        raise ValueError("k and relax must each be at least 1.")
+    spark = index.sparkSession
+    folder = scratch_folder(spark, "neighbours")
+    for rows in _blocks(queries, k, block_values):
+        block = spark.sparkContext.broadcast(_by_width(rows))
+        with shuffles_released(spark):
+            _search_block(index, block, k, relax).write.parquet(folder, mode="append")
+        block.destroy()
+    return spark.read.schema(_RANKED).parquet(folder)
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not shard.num_rows or not block.num_rows:
-            return _FOUND.empty_table()
-        tree = VantageTree(*_as_arrays(shard), leaf_points)
-        return pa.table(list(tree.search(*_as_arrays(block), k, relax)), schema=_FOUND)
-
-    cell = ("shard", "block", "width")
-    found = (
-        in_shards.groupBy(*cell)
-        .cogroup(in_blocks.groupBy(*cell))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, relax: float = RELAX
+) -> DataFrame:
+    """`search_index` on the `build_index` of `vectors`, for an index that is needed only once."""
+    return search_index(build_index(vectors), queries, k, relax)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

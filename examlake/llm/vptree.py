@@ -8,6 +8,7 @@ a query that lies `gap` away from that boundary is at least `gap` from every poi
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -19,10 +20,12 @@ LEAF_POINTS = 128
 _DISTANCE_SLACK = 1e-6
 _COSINE_SLACK = 1e-12
 _PAIRS_AT_ONCE = 1 << 13
+_NO_VANTAGE = -1
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Scale by powers of two, which is exact, so that squares neither overflow nor vanish."""
+    """As doubles, scaled exactly by powers of two so that squares neither overflow nor vanish."""
+    vectors = vectors.astype(np.float64, copy=False)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -34,75 +37,113 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
+def _split(vectors: np.ndarray, leaf_points: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order in which a tree holds the vectors, and each node's vantage point and radius."""
+    directions, layout = vectors / _norms(vectors)[:, None], np.arange(len(vectors))
+    nodes = 2 << ((len(vectors) - 1) // leaf_points).bit_length()
+    vantages, radii = np.full(nodes, _NO_VANTAGE), np.zeros(nodes)
+    pending = [(1, layout)]
+    while pending:
+        node, members = pending.pop()
+        if len(members) > leaf_points:
+            # The last member is the farthest from the parent's vantage point; the rim splits best.
+            vantages[node], half = members[-1], len(members) // 2
+            distances = _distance(directions[members] @ directions[members[-1]])
+            order = np.argsort(distances, kind="stable")
+            radii[node] = distances[order[half - 1 : half + 1]].mean()
+            members[:] = members[order]
+            pending += [(2 * node, members[:half]), (2 * node + 1, members[half:])]
+    inner = vantages != _NO_VANTAGE
+    vantages[inner] = np.argsort(layout)[vantages[inner]]
+    return layout, vantages, radii
+
+
+def nothing_found(queries: int, k: int) -> np.ndarray:
+    """Room for each query's `k` best cosines so far, the least of them first."""
+    return np.full((queries, k), -np.inf)
+
+
+@dataclass
 class VantageTree:
-    """Equal vectors become one point with a sorted list of ids, so copies cost no comparisons."""
+    """A tree as flat arrays, so that it can be stored as a row and searched without regrowing it.
+
+    Equal vectors are one of the `points`, whose sorted `ids` begin at its place in `id_starts`, so
+    copies cost no comparisons. Node 1 holds all points. Node n gives the first half of its points,
+    those within `radii[n]` of point `vantages[n]`, to node 2n and the others to node 2n + 1. A leaf
+    has no vantage point.
+    """
+
+    ids: np.ndarray
+    id_starts: np.ndarray
+    points: np.ndarray
+    vantages: np.ndarray
+    radii: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.id_counts = np.diff(self.id_starts, append=len(self.ids))
+        self.vectors = _rescaled(self.points.reshape(len(self.id_starts), -1))
+        self.norms = _norms(self.vectors)
+        self.directions = self.vectors / self.norms[:, None]
+        self.comparisons = 0
 
-    def __init__(
-        self, ids: np.ndarray, vectors: np.ndarray, leaf_points: int = LEAF_POINTS
-    ) -> None:
-        vectors = _rescaled(vectors)
-        as_bytes = vectors.view(f"V{vectors[0].nbytes}").ravel()
+    @classmethod
+    def grow(
+        cls, ids: np.ndarray, vectors: np.ndarray, leaf_points: int = LEAF_POINTS
+    ) -> VantageTree:
+        """Split the vectors, of which there must be one, until no leaf has over `leaf_points`."""
+        as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
         _, first, point = np.unique(as_bytes, return_index=True, return_inverse=True)
-        order = np.lexsort((ids, point))
-        order = order[run_starts(point[order], ids[order])]
-        self.ids, self.id_starts = ids[order], run_starts(point[order])
-        self.id_counts = np.diff(self.id_starts, append=len(order))
-        self.points = vectors[first]
-        self.norms = _norms(self.points)
-        self.directions = self.points / self.norms[:, None]
-        # Node n has the children 2n (inside) and 2n + 1; it is either a split or a leaf.
-        self.splits: dict[int, tuple[int, float]] = {}
-        self.leaves: dict[int, np.ndarray] = {}
-        self.comparisons = 0
-        self._grow(1, np.arange(len(first)), leaf_points)
-
-    def _grow(self, node: int, members: np.ndarray, leaf_points: int) -> None:
-        if len(members) <= leaf_points:
-            self.leaves[node] = members
-            return
-        # The last member is the farthest from the parent's vantage point, and the rim splits best.
-        vantage, half = members[-1], len(members) // 2
-        distances = _distance(self.directions[members] @ self.directions[vantage])
-        order = np.argsort(distances, kind="stable")
-        self.splits[node] = vantage, distances[order[half - 1 : half + 1]].mean()
-        self._grow(2 * node, members[order[:half]], leaf_points)
-        self._grow(2 * node + 1, members[order[half:]], leaf_points)
+        layout, vantages, radii = _split(_rescaled(vectors[first]), leaf_points)
+        place = np.argsort(layout)[point]
+        order = np.lexsort((ids, place))
+        order = order[run_starts(place[order], ids[order])]
+        points = vectors[first[layout]].ravel()
+        return cls(ids[order], run_starts(place[order]), points, vantages, radii)
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, relax: float
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        relax: float,
+        best: np.ndarray | None = None,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query id, neighbour id and cosine of each query's `k` nearest, but for its own id.
 
         A subtree is skipped if `relax` times its least possible distance exceeds that of the k-th
         best so far. Each query first visits the leaf it falls in, which makes that bound tight.
+
+        To search several trees, pass each the same `best`, begun as `nothing_found`. A tree then
+        prunes by what the earlier ones found, and returns only neighbours that rival theirs.
         """
-        search = _Search(self, query_ids, _rescaled(queries), k)
-        everyone, no_gaps = np.arange(len(queries)), np.zeros(len(queries))
-        search.descend(1, everyone, no_gaps, lambda _, gaps: gaps == 0, at_home=True)
-        search.descend(
-            1,
-            everyone,
-            no_gaps,
-            lambda rows, gaps: relax * (gaps - _DISTANCE_SLACK) <= _distance(search.best[rows, 0]),
-            at_home=False,
-        )
+        best = nothing_found(len(queries), k) if best is None else best
+        search = _Search(self, query_ids, _rescaled(queries), best)
+        root = 1, range(len(self.id_starts)), np.arange(len(queries)), np.zeros(len(queries))
+
+        def within_reach(rows: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+            return relax * (gaps - _DISTANCE_SLACK) <= _distance(best[rows, 0])
+
+        search.descend(*root, lambda _, gaps: gaps == 0, at_home=True)
+        search.descend(*root, within_reach, at_home=False)
         return search.nearest()
 
 
 class _Search:
     """The progress of a block of queries through a tree."""
 
-    def __init__(self, tree: VantageTree, ids: np.ndarray, queries: np.ndarray, k: int) -> None:
-        self.tree, self.ids, self.queries, self.k = tree, ids, queries, k
+    def __init__(
+        self, tree: VantageTree, ids: np.ndarray, queries: np.ndarray, best: np.ndarray
+    ) -> None:
+        self.tree, self.ids, self.queries = tree, ids, queries
+        self.best, self.k = best, best.shape[1]
         self.norms = _norms(queries)
         self.directions = queries / self.norms[:, None]
-        # Per query, the k best cosines so far, the least of them first.
-        self.best = np.full((len(ids), k), -np.inf)
         self.candidates: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def descend(
         self,
         node: int,
+        points: range,
         rows: np.ndarray,
         gaps: np.ndarray,
         may_enter: Callable[[np.ndarray, np.ndarray], np.ndarray],
@@ -111,13 +152,14 @@ class _Search:
         """Take the queries `rows` into a subtree from which they are at least `gaps` away."""
         entering = may_enter(rows, gaps)
         rows, gaps = rows[entering], gaps[entering]
-        if node in self.tree.leaves:
-            self._scan(self.tree.leaves[node], rows[(gaps == 0) == at_home])
+        vantage, radius = self.tree.vantages[node], self.tree.radii[node]
+        if vantage == _NO_VANTAGE:
+            self._scan(np.arange(points.start, points.stop), rows[(gaps == 0) == at_home])
         elif len(rows):
-            vantage, radius = self.tree.splits[node]
             beyond = _distance(self.directions[rows] @ self.tree.directions[vantage]) - radius
-            self.descend(2 * node, rows, np.maximum(gaps, beyond), may_enter, at_home)
-            self.descend(2 * node + 1, rows, np.maximum(gaps, -beyond), may_enter, at_home)
+            inside, outside = points[: len(points) // 2], points[len(points) // 2 :]
+            self.descend(2 * node, inside, rows, np.maximum(gaps, beyond), may_enter, at_home)
+            self.descend(2 * node + 1, outside, rows, np.maximum(gaps, -beyond), may_enter, at_home)
 
     def _scan(self, points: np.ndarray, rows: np.ndarray) -> None:
         tree = self.tree
@@ -142,7 +184,7 @@ class _Search:
         scores = np.empty(len(rows))
         for start in range(0, len(rows), _PAIRS_AT_ONCE):
             part = slice(start, start + _PAIRS_AT_ONCE)
-            scores[part] = (self.queries[rows[part]] * tree.points[points[part]]).sum(axis=1)
+            scores[part] = (self.queries[rows[part]] * tree.vectors[points[part]]).sum(axis=1)
         scores /= self.norms[rows] * tree.norms[points]
 
         counts = np.minimum(tree.id_counts[points], self.k + 1)

@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from examlake.llm.neighbours import RELAX, nearest_neighbours, recall
-from examlake.llm.vptree import VantageTree
+from examlake.llm.neighbours import RELAX, build_index, nearest_neighbours, recall, search_index
+from examlake.llm.vptree import VantageTree, nothing_found
 from examlake.operators.summaries import small_table
 from tests.comparison import rows_of
 from tests.llm.corpus import with_clashes
@@ -29,7 +29,7 @@ def test_factor_one_is_exact_and_a_greater_one_trades_little_recall(width):
     truth = {(query, found) for query, _, found, _ in brute_force(ids, vectors, ids[::50])}
     recalls, comparisons = [], []
     for relax in (1, RELAX, 20):
-        tree = VantageTree(ids, vectors, leaf_points=16)
+        tree = VantageTree.grow(ids, vectors, leaf_points=16)
         queries, found, _ = tree.search(ids[::50], vectors[::50], 5, relax)
         recalls.append(len(truth & set(zip(queries, found))) / len(truth))
         comparisons.append(tree.comparisons / (80 * 4000))
@@ -42,12 +42,39 @@ def test_many_shards_and_blocks_with_a_dominant_vector_match_brute_force(spark):
     vectors, ids = np.random.default_rng(0).normal(size=(600, 6)), np.arange(600) - 100
     vectors[::3] = vectors[0]
     rows = table(spark, zip(ids.tolist(), vectors.tolist()))
-    found = nearest_neighbours(
-        rows, rows.where("vec_id % 10 = 0"), relax=1, cell_values=300, leaf_points=4
-    )
+    index = build_index(rows, shard_values=300, leaf_points=4)
+    found = search_index(index, rows.where("vec_id % 10 = 0"), relax=1, block_values=300)
     assert rows_of(found) == sorted(brute_force(ids, vectors, ids[::10]))
 
 
+def test_a_later_tree_prunes_by_what_an_earlier_one_found():
+    vectors, ids = np.random.default_rng(1).normal(size=(4000, 4)), np.arange(4000)
+    queries, best = (ids[::50], vectors[::50], 5, 1), nothing_found(80, 5)
+    alone, later = (VantageTree.grow(ids[3500:], vectors[3500:], 8) for _ in range(2))
+    earlier = VantageTree.grow(ids[:3500], vectors[:3500], 8).search(*queries, best)
+    added, on_its_own = later.search(*queries, best), alone.search(*queries)
+    truth = {(query, found) for query, _, found, _ in brute_force(ids, vectors, ids[::50])}
+    assert truth <= {*zip(*earlier[:2]), *zip(*added[:2])}
+    assert later.comparisons < alone.comparisons / 2 and len(added[0]) < len(on_its_own[0]) / 2
+
+
+def test_a_saved_index_is_searched_in_bounded_blocks(spark, tmp_path, monkeypatch):
+    vectors, ids = np.random.default_rng(2).normal(size=(50, 7)).astype(np.float32), np.arange(50)
+    schema = "vec_id bigint, embedding array<float>"
+    rows = small_table(spark, zip(ids.tolist(), vectors.tolist()), schema)
+    build_index(rows).write.parquet(path := str(tmp_path / "index"))
+    blocks, broadcast = [], spark.sparkContext.broadcast
+
+    def noted(block):
+        blocks.append(len(block[7][0]))
+        return broadcast(block)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noted)
+    found = search_index(spark.read.parquet(path), rows, k=3, relax=1, block_values=200)
+    assert rows_of(found) == sorted(brute_force(ids, vectors.astype(float), ids, k=3))
+    assert blocks == [20, 20, 10]
+
+
 def test_odd_rows_take_no_part_or_count_once(spark):
     nan, inf = float("nan"), float("inf")
     usable = [(1, [1e200, 0.0]), (2, [3.0, 4.0]), (2, [3.0, 4.0]), (3, [-1e-200, 0.0]), (4, [1.0])]
@@ -65,6 +92,7 @@ def test_odd_rows_take_no_part_or_count_once(spark):
 
 def test_an_empty_table_has_no_neighbours(spark):
     assert nearest_neighbours(table(spark, []), table(spark, [(1, [1.0])])).collect() == []
+    assert nearest_neighbours(table(spark, [(1, [1.0])]), table(spark, [])).collect() == []
 
 
 def test_recall_is_the_share_of_exact_neighbours_found(spark):
