@@ -12,6 +12,7 @@ import json
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,9 @@ RESTARTS = 20
 MAX_STEPS = 300
 # A run has converged when moving its centres would gain less than this share of its cost.
 TOLERANCE = 1e-3
+# Centres that overshoot their means follow drifting clusters in fewer steps. Any stride below 2
+# still lowers the cost.
+_STRIDE = 1.6
 
 
 class _Cluster(NamedTuple):
@@ -43,6 +47,10 @@ class _Cluster(NamedTuple):
         """By how much the cost falls if the centre moves to the mean."""
         return self.weight * float(np.square(np.subtract(self.mean, self.centre)).sum())
 
+    def moved(self, stride: float) -> Point:
+        """The centre after going `stride` times the way to the mean."""
+        return [start + stride * (end - start) for start, end in zip(self.centre, self.mean)]
+
 
 def cluster_profiles(
     rows: DataFrame,
@@ -87,15 +95,18 @@ def _squared_distance(columns: Sequence[str], point: Sequence[str]) -> str:
 
 def _assign(rows: DataFrame, columns: Sequence[str], runs: Runs) -> DataFrame:
     """Each row once per `_run`, with the place `_at` and squared distance `_gap` of its centre."""
-    # As one constant, the centres leave the generated code the same from step to step.
-    listed = json.dumps([{"_run": run, "_centres": centres} for run, centres in runs.items()])
-    schema = "array<struct<_run: int, _centres: array<array<double>>>>"
-    gaps = [
-        _squared_distance(columns, [f"_centres[{at}][{axis}]" for axis in range(len(columns))])
-        for at in range(len(next(iter(runs.values()))))
-    ]
+    count = len(next(iter(runs.values())))
+    names = [[f"_centre_{at}_{axis}" for axis in range(len(columns))] for at in range(count)]
+    fields = list(chain(*names))
+    # As one constant, the centres leave the generated code the same from step to step. As fields
+    # rather than nested arrays, they keep it short.
+    listed = json.dumps(
+        [dict(zip(fields, chain(*centres)), _run=run) for run, centres in runs.items()]
+    )
+    schema = ", ".join(["_run: int", *(f"{field}: double" for field in fields)])
+    gaps = [_squared_distance(columns, centre) for centre in names]
     return (
-        rows.selectExpr("*", f"inline(from_json('{listed}', '{schema}'))")
+        rows.selectExpr("*", f"inline(from_json('{listed}', 'array<struct<{schema}>>'))")
         .selectExpr("*", f"array({', '.join(gaps) or '1D'}) AS _gaps")
         .selectExpr("*", "array_min(_gaps) AS _gap")
         .selectExpr("*", "array_position(_gaps, _gap) - 1 AS _at")
@@ -134,17 +145,22 @@ def _clusters(points: DataFrame, columns: Sequence[str], runs: Runs) -> dict[int
 def _refine(
     points: DataFrame, columns: Sequence[str], runs: Runs, tolerance: float, max_steps: int
 ) -> list[list[_Cluster]]:
-    """Lloyd's algorithm for all runs at once. A step that would empty a cluster ends its run."""
+    """Lloyd's algorithm for all runs at once, over-relaxed from the second step on.
+
+    A long step that empties a cluster is taken again as a plain one; a plain one ends its run.
+    """
     fits: dict[int, list[_Cluster]] = {}
-    for _ in range(max_steps):
-        found = _clusters(points, columns, runs)
-        whole = {run: fit for run, fit in found.items() if len(fit) == len(runs[run])}
-        fits |= whole
-        runs = {
-            run: [cluster.mean for cluster in fit]
-            for run, fit in whole.items()
-            if sum(cluster.gain - tolerance * cluster.cost for cluster in fit) > 0
-        }
+    strides: dict[int, float] = {}
+    for step in range(max_steps):
+        taken, strides = strides, {}
+        for run, fit in _clusters(points, columns, runs).items():
+            if len(fit) == len(runs[run]):
+                fits[run] = fit
+                if sum(cluster.gain - tolerance * cluster.cost for cluster in fit) > 0:
+                    strides[run] = _STRIDE if step else 1
+            elif taken.get(run) == _STRIDE:
+                strides[run] = 1
+        runs = {run: [cluster.moved(strides[run]) for cluster in fits[run]] for run in strides}
         if not runs:
             break
     else:
