@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -93,34 +94,39 @@ def matrix_of(lists: pa.Array, width: int) -> np.ndarray:
 
 
 def sum_over_partitions(
-    rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of `term`, an array of `shape`, over all batches of `rows`; zeros if there are none.
+    """An array of `shape` that begins as zeros, once `add` has added every batch of `rows` to it.
 
-    Each task adds up its own batches and cuts the result into slices, which different tasks then
-    add up. One copy of the array comes back, however many partitions there are.
+    Each task adds up its own batches and sends the slices that aren't all zero, compressed, to the
+    tasks that add up those. One copy of the array comes back, however many partitions there are.
     """
 
     def as_rows(slices: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         if slices:
-            packed = [values.tobytes() for values in slices.values()]
+            packed = [zstandard.compress(values.tobytes(), 1) for values in slices.values()]
             yield pa.record_batch({"start": list(slices), "values": packed})
 
+    def unpacked(values: bytes) -> np.ndarray:
+        return np.frombuffer(zstandard.decompress(values))
+
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.ravel(sum(map(term, batches), np.zeros(shape)))
-        slices = {at: total[at : at + _SLICE_VALUES] for at in range(0, len(total), _SLICE_VALUES)}
+        own = np.zeros(np.prod(shape))
+        for batch in batches:
+            add(own.reshape(shape), batch)
+        slices = {at: own[at : at + _SLICE_VALUES] for at in range(0, len(own), _SLICE_VALUES)}
         return as_rows({at: values for at, values in slices.items() if values.any()})
 
     def add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, values in zip(*batch.to_pydict().values()):
-                slices[at] = slices.get(at, 0) + np.frombuffer(values)
+                slices[at] = slices.get(at, 0) + unpacked(values)
         return as_rows(slices)
 
     schema = "start long, values binary"
     partial_sums = rows.mapInArrow(add_batches, schema).repartition("start")
     total = np.zeros(shape)
     for at, values in partial_sums.mapInArrow(add_slices, schema).collect():
-        total.ravel()[at : at + _SLICE_VALUES] = np.frombuffer(values)
+        total.ravel()[at : at + _SLICE_VALUES] = unpacked(values)
     return total

@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from examlake.llm.batches import (
     map_characters,
     map_texts,
     ranges,
+    sum_over_partitions,
 )
 from examlake.llm.documents import with_fields
 
@@ -36,6 +38,7 @@ MIN_SCORE = 0.5
 _ORDERS = (2, 4)
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
+_CODE_POINTS = sys.maxunicode + 1
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # The weight of all languages together in each one's distribution, which stands in for unseen grams.
 _SMOOTHING = 0.01
@@ -90,45 +93,41 @@ def _grams(letters: np.ndarray) -> Iterator[np.ndarray]:
             yield (state >> (32 - _BUCKET_BITS)).astype(np.intp)
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows `lang, bucket, grams`. Those without a `lang` have a letter's code as their bucket."""
-    counts: dict[str | None, np.ndarray] = {None: np.zeros(sys.maxunicode + 1, bool)}
-    for batch in batches:
-        for language in pc.unique(batch["lang"]).to_pylist():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            total = counts.setdefault(language, np.zeros(_BUCKETS, np.int64))
+def _count_grams(labelled: DataFrame, labels: Sequence[str]) -> tuple[np.ndarray, frozenset[str]]:
+    """A row of counts per bucket for each of the `labels`, and all the letters that occur."""
+
+    def tables(total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return total[_CODE_POINTS:].reshape(-1, _BUCKETS), total[:_CODE_POINTS]
+
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        counts, seen = tables(total)
+        for label in pc.unique(batch["lang"]).to_pylist():
+            texts = batch["text"].filter(pc.equal(batch["lang"], label))
             for rows in chunk_bounds(texts):
                 letters, _ = _letters(as_strings(texts[rows]))
-                counts[None][letters] = True
+                seen[letters] = 1
                 for buckets in _grams(letters):
-                    total += np.bincount(buckets, minlength=_BUCKETS)
-    for language, total in counts.items():
-        seen = np.flatnonzero(total[1:]) + 1
-        names = pa.repeat(pa.scalar(language, pa.string()), len(seen))
-        yield pa.record_batch({"lang": names, "bucket": seen, "grams": total[seen].astype(int)})
+                    counts[labels.index(label), 1:] += np.bincount(buckets, minlength=_BUCKETS)[1:]
+
+    size = _CODE_POINTS + len(labels) * _BUCKETS
+    counts, seen = tables(sum_over_partitions(labelled, add, (size,)))
+    return counts, frozenset(map(chr, np.flatnonzero(seen).tolist())) - {"\0"}
 
 
 def fit_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
     """Learn from the whole `text` of every row with a `lang`. Rows without letters teach nothing.
 
-    Tasks count into tables of fixed size, which a shuffle adds up. More than `max_languages` labels
-    are refused, which bounds what is collected here and broadcast later.
+    Tasks count into a table of 2 MiB per label, which a shuffle adds up in compressed slices. More
+    than `max_languages` labels are refused, which bounds what is collected and later broadcast.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
-    if (found := labelled.select("lang").distinct().count()) > max_languages:
-        raise ValueError(f"Found {found} languages, but max_languages is {max_languages}.")
-    table = (
-        labelled.mapInArrow(_count_grams, "lang string, bucket long, grams long")
-        .groupBy("lang", "bucket")
-        .agg(F.sum("grams").alias("grams"))
-        .toArrow()
-    )
-    alphabet = frozenset(map(chr, table.filter(table["lang"].is_null())["bucket"].to_pylist()))
-    table = table.drop_null()
-    languages = sorted(pc.unique(table["lang"]).to_pylist())
-    shares = np.zeros((len(languages), _BUCKETS), np.float32)
-    rows = pc.index_in(table["lang"], pa.array(languages, table["lang"].type)).to_numpy()
-    shares[rows, table["bucket"].to_numpy()] = table["grams"].to_numpy()
+    distinct = labelled.select("lang").distinct()
+    labels = [row.lang for row in distinct.orderBy("lang").take(max_languages + 1)]
+    if len(labels) > max_languages:
+        raise ValueError(f"Found more languages than max_languages, which is {max_languages}.")
+    counts, alphabet = _count_grams(labelled, labels)
+    learnt = counts.any(axis=1)
+    languages, shares = list(compress(labels, learnt)), counts.astype(np.float32)[learnt]
     shares /= shares.sum(axis=1, keepdims=True)
     pooled = (shares.sum(axis=0) + 1 / _BUCKETS) / (len(languages) + 1)
     # Relative to the pooled distribution, and tempered because each letter is in several n-grams.

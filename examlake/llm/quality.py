@@ -139,20 +139,18 @@ def fit_quality_model(
         mean, np.maximum(deviation, _MIN_DEVIATION), n_features, bandwidth, seed
     )
 
-    def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
-        return np.array([x.T @ np.column_stack([x, y]) for x, y in _folds(batch, features)])
+    def add_equations(equations: np.ndarray, batch: pa.RecordBatch) -> None:
+        equations += [x.T @ np.column_stack([x, y]) for x, y in _folds(batch, features)]
 
     shape = (_FOLDS, features.width, features.width + 1)
-    by_fold = sum_over_partitions(examples, normal_equations, shape)
+    by_fold = sum_over_partitions(examples, add_equations, shape)
     total = by_fold.sum(axis=0)
     without_fold = [_solve(total - own, ridge) for own in by_fold]
 
-    def tally(batch: pa.RecordBatch) -> np.ndarray:
-        tallies = np.zeros((2, len(_GRID)))
+    def tally(tallies: np.ndarray, batch: pa.RecordBatch) -> None:
         for (x, y), weights in zip(_folds(batch, features), without_fold):
             cells = np.searchsorted(_GRID[:-1], x @ weights)
             tallies += [np.bincount(cells, weight, len(_GRID)) for weight in (None, y)]
-        return tallies
 
     counts, positives = sum_over_partitions(examples, tally, (2, len(_GRID)))
     if not (seen := counts > 0).any():

@@ -18,6 +18,13 @@ def test_a_label_without_letters_is_not_learnt(model):
     assert model.languages == LANGUAGES
 
 
+def test_the_model_does_not_depend_on_how_the_rows_are_partitioned(spark):
+    rows = [(n, prose(n, 50, lang), lang) for n, lang in enumerate(LANGUAGES * 4)]
+    whole, split = (language.fit_language_model(documents(spark, rows, n)) for n in (1, 5))
+    assert (whole.log_likelihoods == split.log_likelihoods).all()
+    assert whole.alphabet == split.alphabet == set("".join(row[1] for row in rows)) - {" "}
+
+
 def test_a_pure_text_gets_one_language(model):
     texts = [prose(f"new {n}", 12, lang).upper() for n, lang in enumerate(LANGUAGES * 30)]
     found = language.infer_languages(texts, model)

@@ -40,10 +40,10 @@ def test_pooling_gives_the_isotonic_regression():
 
 
 def test_sums_do_not_depend_on_partitions(spark):
-    def term(batch):
-        return np.outer(np.arange(100), np.arange(50)) * batch["id"].to_numpy().sum()
+    def add(total, batch):
+        total += np.outer(np.arange(100), np.arange(50)) * batch["id"].to_numpy().sum()
 
-    total = sum_over_partitions(spark.range(0, 10, 1, 4), term, (100, 50))
+    total = sum_over_partitions(spark.range(0, 10, 1, 4), add, (100, 50))
     assert np.array_equal(total, 45 * np.outer(np.arange(100), np.arange(50)))
 
 
