@@ -21,8 +21,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 # Everything in ASCII but letters and digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-# What a broadcast row takes besides its characters: per row, and per word for offset and padding.
-_ROW_BYTES, _WORD_BYTES = 96, 16
+# What a broadcast row takes besides its characters: per row, and per word or id in its lists.
+_ROW_BYTES, _ENTRY_BYTES = 96, 16
 
 
 def _words(text: Column | str) -> Column:
@@ -49,8 +49,9 @@ def benchmark_windows(benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
 
 def _hash_sets(windows: DataFrame, max_broadcast_bytes: int) -> list[DataFrame]:
     """The windows with their `hash`, cut by it into as many sets as it takes to broadcast each."""
-    text_bytes = F.octet_length(F.array_join("window", ""))
-    row_bytes = text_bytes + _WORD_BYTES * F.size("window") + 8 * F.size("items") + _ROW_BYTES
+    entries = F.concat("window", F.col("items").cast("array<string>"))
+    text_bytes = F.octet_length(F.array_join(entries, ""))
+    row_bytes = text_bytes + _ENTRY_BYTES * F.size(entries) + _ROW_BYTES
     sets = 1 + (windows.agg(F.sum(row_bytes)).first()[0] or 0) // max_broadcast_bytes
     hashed = windows.withColumn("hash", F.xxhash64("window"))
     return [hashed.where(F.pmod("hash", sets) == number) for number in range(sets)]

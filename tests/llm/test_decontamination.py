@@ -60,6 +60,21 @@ def test_removing_spans_leaves_the_rest_of_a_text_as_it_was(spark):
     assert bag(cleaned, "doc_id", "text") == bag(row[:2] for row in expected)
 
 
+def test_long_item_ids_count_towards_the_size_of_a_broadcast(spark, monkeypatch):
+    items = [(f"{n}".ljust(1000, "x"), f"question number {n}") for n in range(12)]
+    named = small_table(spark, items, "item_id string, text string")
+    scan, sets = decontamination._occurrences, []
+
+    def noted(docs, windows):
+        sets.append(windows.count())
+        return scan(docs, windows)
+
+    monkeypatch.setattr(decontamination, "_occurrences", noted)
+    docs = documents(spark, [(1, "Question number 7?")])
+    assert decontamination.find_contamination(docs, named, 3, 10_000).first().items == [items[7][0]]
+    assert len(sets) == 2 and sum(sets) == 12
+
+
 def test_either_table_may_be_empty(spark):
     found = decontamination.find_contamination(documents(spark, []), benchmark(spark))
     assert found.collect() == []
