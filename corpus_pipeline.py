@@ -21,7 +21,7 @@ from examlake.llm import decontamination, language, lines, mixing, simhash
 from examlake.llm.queries import SOURCE_WEIGHTS
 from examlake.operators.sizing import spread
 from examlake.session import build_session, scratch_folder
-from examlake.sources.files import literal
+from examlake.sources.files import Location, literal
 from examlake.sources.store import open_tables
 
 
@@ -72,15 +72,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def _progress(spark: SparkSession, sf_dir: str, earlier_dir: str | None) -> tuple[int, DataFrame]:
+    """How many stages an earlier run has finished, and the documents that the next one gets."""
+    if earlier_dir:
+        for number, (name, _) in reversed(list(enumerate(STAGES, 1))):
+            stored = Location(spark, earlier_dir) / f"{number}_{name}"
+            if (stored / "_SUCCESS").exists():
+                return number, spark.read.parquet(literal(stored.path))
+    return 0, open_tables(spark, sf_dir)["documents"]
+
+
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume_from: str | None = None
+) -> DataFrame:
     """Apply the stages to the folder's `documents` and return the mix.
 
     Stage outputs go to new folders `1_language_id`, ... under `output_dir`, by default in the
     shared checkpoint folder. Nothing is overwritten. An empty corpus gives an empty mix.
+
+    To continue a run on the same input that stopped, give its output folder as `resume_from` and a
+    new `output_dir`. Only the stages after the last one that it finished are run.
     """
     output_dir = output_dir or scratch_folder(spark, "corpus")
-    docs = open_tables(spark, sf_dir)["documents"]
-    for number, (name, stage) in enumerate(STAGES, 1):
+    finished, docs = _progress(spark, sf_dir, resume_from)
+    for number, (name, stage) in enumerate(STAGES[finished:], finished + 1):
         result, path = stage(spark, docs, sf_dir), f"{output_dir}/{number}_{name}"
         result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(literal(path))
@@ -91,6 +106,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="gets one folder per stage")
+    parser.add_argument("--resume-from", help="the output folder of a run that stopped")
     arguments = parser.parse_args()
-    mix = run(build_session(), arguments.data_dir, arguments.output_dir)
+    mix = run(build_session(), arguments.data_dir, arguments.output_dir, arguments.resume_from)
     mix.groupBy("source").count().orderBy("source").show()
