@@ -53,6 +53,30 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert run(spark, tmp_path, [])[1].collect() == []
 
 
+def test_a_stopped_run_continues_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    begun = []
+
+    def appending(name, suffix):
+        def stage(spark, docs, sf_dir):
+            begun.append(name)
+            return docs.withColumn("text", F.concat("text", suffix))
+
+        return name, stage
+
+    stages = [appending(name, F.lit(name)) for name in "abcd"]
+    failing = appending("c", F.raise_error("out of luck").cast("string"))
+    write_input(spark, tmp_path, [(1, "")])
+    data, stopped, continued = (str(tmp_path / name) for name in ("in", "stopped", "continued"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], failing, stages[3]])
+    with pytest.raises(Exception, match="out of luck"):
+        corpus_pipeline.run(spark, data, stopped)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    assert corpus_pipeline.run(spark, data, continued, resume_from=stopped).first().text == "abcd"
+    assert corpus_pipeline.run(spark, data, resume_from=continued).first().text == "abcd"
+    assert begun == list("abccd")
+
+
 @pytest.mark.parametrize(
     "name, ids",
     [
