@@ -24,6 +24,7 @@ def join_dimension(
     *,
     spread_by: str | None,
     may_broadcast: bool = True,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Attach to each fact the dimension row with its key; `how` is `inner` or `left`.
 
@@ -33,13 +34,18 @@ def join_dimension(
 
     The size check goes by compressed bytes. Turn `may_broadcast` off for a dimension that repeats
     long values, and so can be far larger in memory than in its files.
+
+    If a column of the dimension already counts each key's facts, name it as `counted_in`. Finding
+    the hot keys then takes no pass over the facts.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A dimension join is 'inner' or 'left', not {how!r}.")
     keys = [on] if isinstance(on, str) else list(on)
     if may_broadcast and is_small(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hot = None if spread_by is None or is_small(facts) else hot_keys(facts, keys)
+    hot = None
+    if spread_by is not None and not is_small(facts):
+        hot = _hot_among(dimension, keys, counted_in) if counted_in else hot_keys(facts, keys)
     salt = [] if hot is None else ["_salt"]
     if salt:
         facts, dimension = _salted(facts, dimension, F.struct(*keys), hot, spread_by)
@@ -73,15 +79,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     Fewer than four keys per shuffle partition can be hot, which bounds this broadcast list whatever
     the size of the data.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    load = F.col("_rows") * shuffle_partitions(rows) / sizes.agg(F.sum("_rows")).scalar()
+    return _hot_among(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
+
+
+def _hot_among(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame | None:
+    load = F.col(size) * shuffle_partitions(sizes) / sizes.agg(F.sum(size)).scalar()
     found = (
         sizes.select(F.struct(*keys).alias("_hot"), load.alias("_load"))
         .where(f"_load > {_HOT_LOAD}")
         .selectExpr("_hot", f"ceil(_load * {_SLICES_PER_PARTITION}) AS _salts")
         .toArrow()
     )
-    return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
+    return F.broadcast(sizes.sparkSession.createDataFrame(found)) if found.num_rows else None
 
 
 def _salted(
