@@ -29,6 +29,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest"))
 
 
+def content_key(data: Column | str) -> Column:
+    """Identifies bytes by 128 bits of their SHA-256, which no corpus is large enough to exhaust."""
+    return F.unhex(F.substring(F.sha2(data, 256), 1, 32))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A column name like `name` that `rows` doesn't have."""
     taken = {column.lower() for column in rows.columns}
@@ -98,3 +103,20 @@ def look_up(
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once per row even if `use` reads it in a loop."""
     return F.transform(F.array(value), lambda once: use(once))[0]
+
+
+def merged_spans(spans: Column, continues: Callable[[Column, Column], Column]) -> Column:
+    """Sorted structs with `start` and `end`, each joined to the one before that it `continues`.
+
+    A joined span has the last one's `end`, and the other fields of the first.
+    """
+
+    def merge(spans: Column) -> Column:
+        def is_apart(at: Column) -> Column:
+            return ~F.coalesce(continues(F.get(spans, at - 1), F.get(spans, at)), F.lit(False))
+
+        firsts = F.filter(spans, lambda _, at: is_apart(at))
+        lasts = F.filter(spans, lambda _, at: is_apart(at + 1))
+        return F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last.end))
+
+    return bound(spans, merge)

@@ -2,7 +2,7 @@
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), and as needed `labels` (doc_id,
 quality), `benchmark` (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id,
-embedding). These are reports with a row per input row; for cleaned texts, call the operators.
+embedding, label). These are reports; for cleaned texts, call the operators.
 """
 
 from __future__ import annotations
@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from examlake.llm import (
     decontamination,
+    divergence,
     language,
     lines,
     mixing,
+    negatives,
     neighbours,
     pii,
     quality,
     simhash,
     substrings,
+    suffixes,
     templates,
 )
 from examlake.llm.documents import WORD
@@ -146,3 +149,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         F.size("languages").alias("n_languages"),
     )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of five positives, for every vector whose id 50 divides."""
+    vectors = open_tables(spark, data_dir)["embeddings"]
+    index = negatives.build_multi_index(vectors, F.col("vec_id") % QUERY_EVERY == 0)
+    return negatives.mine_hard_negatives(index)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's terms are from each other's in its language, and which stand out."""
+    return divergence.audit_sources(_documents(spark, data_dir))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in a long repeated string, and a digest of the rest."""
+    return suffixes.remove_repeated_bytes(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
