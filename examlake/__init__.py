@@ -1,3 +1,3 @@
 """Load, audit and analyse national exam microdata with Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -35,7 +35,7 @@ def merge_courses(store: TableStore, courses_raw: DataFrame) -> DataFrame:
     draft = Draft(store, keep_current=True)
     rules = row_rules(COURSE)
     offered = draft.stage(build_courses(course_records(courses_raw)), "offered")
-    stored = store.read()["curso"]
+    stored = draft.stored()["curso"]
     incoming = passing_rows(offered, rules).selectExpr("co_curso", f"{_LINKS} AS new")
     merged = (
         stored.selectExpr("*", f"{_LINKS} AS old")
@@ -57,11 +57,11 @@ def insert_placeholders(store: TableStore, results_raw: DataFrame) -> DataFrame:
     and municipality that the model requires, so they are flagged as `placeholder`. Existing files
     are left alone, and a second run finds nothing to add.
     """
+    draft = Draft(store, keep_current=True)
     spellings = results_raw.select("co_curso").distinct()
     used = spellings.withColumn("co_curso", raw_integer("co_curso"))
-    absent = used.dropna().subtract(store.read()["curso"].select("co_curso"))
+    absent = used.dropna().subtract(draft.stored()["curso"].select("co_curso"))
     blanks = COURSE.conform(absent.selectExpr("*", "NULL AS co_ies", "NULL AS co_municipio"))
-    draft = Draft(store, keep_current=True)
     draft.append("curso", blanks.selectExpr("*", "true AS placeholder"))
     return draft.publish()["curso"].withColumn("placeholder", F.expr("placeholder IS TRUE"))
 
@@ -70,8 +70,7 @@ def _course_store(
     spark: SparkSession, output_dir: str | None, initial: Callable[[], DataFrame]
 ) -> TableStore:
     store = output_store(spark, output_dir, "courses")
-    if store.current() is None:
-        store.replace({"curso": initial()})
+    store.begin_with(lambda _: {"curso": initial()})
     return store
 
 

@@ -52,7 +52,8 @@ def fill_from_registers(store: TableStore, registers: Tables) -> DataFrame:
     names = [name for name in OUTSIDE_COLUMNS if name in registers]
     if not names:
         raise MissingTableError("The registers have neither curso nor municipio.")
-    model, draft = store.read(), Draft(store, keep_current=True)
+    draft = Draft(store, keep_current=True)
+    model = draft.stored()
 
     def fill(name: str) -> DataFrame:
         matched = _with_offers(name, model[name], registers[name])
@@ -72,8 +73,7 @@ def enrich_model(spark: SparkSession, data_dir: str, output_dir: str | None = No
     and quarantined as in a load.
     """
     tables, store = open_tables(spark, data_dir), output_store(spark, output_dir, "model")
-    if store.current() is None:
-        draft = Draft(store)
-        draft.write_all(checked_tables(build_model(tables, stage=draft.stage), OUTSIDE_COLUMNS))
-        draft.publish()
+    store.begin_with(
+        lambda stage: checked_tables(build_model(tables, stage=stage), OUTSIDE_COLUMNS)
+    )
     return fill_from_registers(store, tables)

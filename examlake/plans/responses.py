@@ -78,7 +78,8 @@ def repair_responses(store: TableStore, model: Tables) -> DataFrame:
     position. Stored rows that go are added to `rejected_resposta`, equal ones as one row with their
     `copies`. Other tables carry over, and a second run changes nothing.
     """
-    stored, draft = store.read(), Draft(store, keep_current=True)
+    draft = Draft(store, keep_current=True)
+    stored = draft.stored()
     vectors = draft.stage(_judged_vectors(model["vetores"], model["estudante"]), "vectors")
     positions = (
         model["composicao"]
@@ -111,6 +112,5 @@ def backfill_responses(
     model in place, give its folder for both.
     """
     model, store = open_all_tables(spark, data_dir), output_store(spark, output_dir, "responses")
-    if store.current() is None:
-        store.replace({RESPONSE.name: RESPONSE.conform(model[RESPONSE.name])})
+    store.begin_with(lambda _: {RESPONSE.name: RESPONSE.conform(model[RESPONSE.name])})
     return repair_responses(store, model)

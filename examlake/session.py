@@ -7,20 +7,52 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from threading import Thread
+from typing import Any, Protocol, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-# Stores an intermediate result under a label and returns it as stored.
-Stage = Callable[[DataFrame, str], DataFrame]
-
 CONCURRENT_JOBS = 8
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OBSERVATION_SECONDS = 30
+
+
+class Gauge:
+    """Figures about some rows, as SQL aggregates that are observed while the rows are stored."""
+
+    def __init__(self, *figures: str) -> None:
+        self._figures = [F.expr(figure) for figure in figures]
+        self._observation: Observation | None = None
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """The same rows, for the one who is about to write them."""
+        self._observation = Observation()
+        return rows.observe(self._observation, *self._figures)
+
+    def read(self, stored: DataFrame) -> dict[str, Any]:
+        """The figures by name, once the rows are `stored`.
+
+        They cost a scan only if nothing was observed: because an earlier run had stored the rows,
+        or because Spark's listener bus, which drops events when it is full, lost the figures.
+        """
+        seen: dict[str, Any] = {}
+        if self._observation is not None:
+            waiting = Thread(target=lambda: seen.update(self._observation.get), daemon=True)
+            waiting.start()
+            waiting.join(_OBSERVATION_SECONDS)
+        return seen or stored.agg(*self._figures).first().asDict()
+
+
+class Stage(Protocol):
+    """Stores an intermediate result under a label and returns it as stored."""
+
+    def __call__(self, rows: DataFrame, label: str, gauge: Gauge | None = None) -> DataFrame: ...
 
 
 def build_session(
@@ -59,11 +91,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/examlake/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, gauge: Gauge | None = None) -> DataFrame:
     """Compute `rows` once into shared Parquet, which outlives executors and has a known size."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    (gauge.attach(rows) if gauge else rows).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,14 +1,14 @@
 """Read `;`-delimited microdata.
 
-A path may name one file or a folder of parts that each start with the same header. Where every
-record takes one line, Spark's own reader splits a large file among tasks. Where a quoted field
-holds a line break, `examlake.sources.records` first joins the lines, also in parallel.
+A path may name one file or a folder of parts that each start with the same header. A large file is
+split among tasks, also where its quoted fields hold line breaks.
 """
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,25 +17,32 @@ from examlake.functions.numbers import raw_integer, raw_real
 from examlake.functions.text import quoted
 from examlake.schema import FLAT, NAME_SHEET, require_columns
 from examlake.session import Stage, materialize
-from examlake.sources.records import has_open_quotes, join_lines, number_in_file_order, read_lines
+from examlake.sources.records import DelimitedText
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Quotes are escaped by doubling. Unless told otherwise, Spark also takes NUL for an escape.
 _DIALECT = {"sep": ";", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def _cells(records: DataFrame, count: int) -> DataFrame:
-    """The `number` and the first `count` fields, `_c0` and so on, of joined records."""
-    schema = ", ".join(f"_c{at} string" for at in range(count))
-    parsed = records.select("number", F.from_csv("record", schema, _DIALECT).alias("cells"))
-    return parsed.where("number IS NOT NULL").select("number", "cells.*")
+def _with_cells(places: Iterable[int], records: DataFrame) -> DataFrame:
+    """Replace `record` by its fields at `places`. One without quotes only needs splitting."""
+    places = sorted(set(places))
+    schema = ", ".join(f"_c{at} string" for at in range(max(places, default=0) + 1))
+    has_quotes = F.col("record").contains('"')
+    both = {
+        "_plain": F.when(~has_quotes, F.split("record", _DIALECT["sep"])),
+        "_quoted": F.when(has_quotes, F.from_csv("record", schema, _DIALECT)),
+    }
+    return records.withColumns(both).selectExpr(
+        "* EXCEPT (record, _plain, _quoted)",
+        *(f"coalesce(get(_plain, {at}), _quoted._c{at}, '') AS _c{at}" for at in places),
+    )
 
 
-def _common_header(records: DataFrame, path: str) -> list[str]:
-    texts = records.where("number IS NULL").select(F.lower("record")).distinct().take(2)
-    if len(texts) > 1:
-        raise ValueError(f"The parts of {path} have different headers.")
-    return next(csv.reader(texts[0], delimiter=_DIALECT["sep"]))
+def column_places(text: DelimitedText) -> dict[str, int]:
+    """The place of each of the header's names, stripped and in lower case."""
+    titles = next(csv.reader([text.header.lstrip(_BYTE_ORDER_MARK)], delimiter=_DIALECT["sep"]))
+    return {title.strip().lower(): at for at, title in enumerate(titles)}
 
 
 def read_microdata(
@@ -45,6 +52,7 @@ def read_microdata(
     encoding: str = "UTF-8",
     number: str | None = None,
     stage: Stage = materialize,
+    multiline: bool = True,
 ) -> DataFrame:
     """The exact text of `columns` (default: all), found by header name in any order or case.
 
@@ -52,49 +60,41 @@ def read_microdata(
     line break reads as LF. A part whose header differs from the others, or a quote that is never
     closed, fails the read instead of shifting columns or records.
 
-    With `number`, a first column of that name counts the records from 1 in file order. What has to
-    be stored on the way goes to `stage`.
+    With `number`, a first column of that name counts the records from 1 in file order. The text is
+    scanned once, into `stage`. If you need no numbers and know that no field holds a line break,
+    turn `multiline` off: each line is then taken for a record, and nothing is stored.
     """
-
-    def fields(titles: Sequence[str], names: Sequence[str]) -> list[str]:
-        header = {t.lstrip(_BYTE_ORDER_MARK).strip().lower(): n for t, n in zip(titles, names)}
-        wanted = list(header) if columns is None else columns
-        require_columns(str(path), header, wanted)
-        return [f"coalesce({quoted(header[name])}, '') AS {quoted(name)}" for name in wanted]
-
-    lines = read_lines(spark, path, encoding)
-    if not has_open_quotes(lines):
+    text = DelimitedText(spark, path, encoding, has_header=True)
+    places = column_places(text)
+    wanted = list(places) if columns is None else columns
+    require_columns(str(path), places, wanted)
+    if multiline or number:
+        cells = text.read(partial(_with_cells, [places[name] for name in wanted]), stage)
+    else:
         reader = spark.read.options(**_DIALECT, encoding=encoding)
         scan = reader.csv(str(path), header=True, enforceSchema=False)
-        text = scan.selectExpr(fields(scan.columns, scan.columns))
-        return number_in_file_order(text, number, stage) if number else text
-
-    records = join_lines(lines, header=True, stage=stage)
-    titles = _common_header(records, path)
-    cells = _cells(records, len(titles))
+        cells = scan.toDF(*(f"_c{at}" for at in range(len(scan.columns)))).fillna("")
     numbering = [f"number AS {number}"] if number else []
-    return cells.selectExpr(*numbering, *fields(titles, cells.columns[1:]))
+    return cells.selectExpr(*numbering, *(f"_c{places[name]} AS {quoted(name)}" for name in wanted))
 
 
 def read_name_sheet(
     spark: SparkSession, path: str, encoding: str = "UTF-8", stage: Stage = materialize
 ) -> DataFrame:
     """The sheet of place names saved as delimited text: codes in column B, names in column C."""
-    lines = read_lines(spark, path, encoding)
-    if has_open_quotes(lines):
-        records = join_lines(lines, header=False, stage=stage)
-    else:
-        filled = lines.where("trim(line) <> ''").selectExpr("line AS record")
-        records = number_in_file_order(filled, "number", stage)
-    return _cells(records, 3).drop("_c0").toDF(NAME_SHEET.order, *NAME_SHEET.fields)
+    text = DelimitedText(spark, path, encoding, has_header=False)
+    cells = text.read(partial(_with_cells, (1, 2)), stage)
+    return cells.replace("", None).toDF(NAME_SHEET.order, *NAME_SHEET.fields)
 
 
-def read_flat_file(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+def read_flat_file(
+    spark: SparkSession, path: str, encoding: str = "ISO-8859-1", multiline: bool = True
+) -> DataFrame:
     """The one-row-per-student export in its declared 36 columns; empty fields become null."""
     readers = {
         "bigint": raw_integer,
         "double": raw_real,
         "string": lambda name: F.expr(f"nullif({name}, '')"),
     }
-    text = read_microdata(spark, path, FLAT.columns, encoding)
+    text = read_microdata(spark, path, FLAT.columns, encoding, multiline=multiline)
     return text.withColumns({name: readers[kind](name) for name, kind in FLAT.types.items()})

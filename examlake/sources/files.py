@@ -5,6 +5,7 @@ from __future__ import annotations
 import copy
 import hashlib
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import SparkSession
@@ -62,15 +63,28 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        pending = self._hadoop_path(f"{self.path}.pending")
+        pending = self._hadoop_path(f"{self.path}.pending-{uuid.uuid4().hex}")
         stream = self._file_system.create(pending, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._file_system.rename(pending, self._hadoop_path(self.path)):
+        renamed = self._file_system.rename(pending, self._hadoop_path(self.path))
+        if not renamed and not (self.exists() and self.read_text() == text):
             raise OSError(f"Could not create {self.path}.")
 
+    def claim(self, text: str) -> str:
+        """Make this folder hold `text`, unless it holds one already; return the one that it holds.
+
+        Of several jobs that try at once, all get the same answer. A file can be renamed onto
+        another, but a folder never replaces one that has a file in it, so that is what is renamed.
+        """
+        attempt = copy.copy(self)
+        attempt.path += f".pending-{uuid.uuid4().hex}"
+        (attempt / "claim").write_text(text)
+        self._file_system.rename(self._hadoop_path(attempt.path), self._hadoop_path(self.path))
+        return (self / "claim").read_text()
+
 
 def literal(path: str) -> str:
     """A path for Spark's readers, which would take brackets, braces and wildcards for a pattern."""

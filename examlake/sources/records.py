@@ -1,72 +1,52 @@
-"""Number the lines of delimited text, and join those that belong to one record, in parallel.
+"""Cut delimited text into numbered records, in one parallel scan and without shuffling the text.
 
-A quoted field may hold line breaks, so where a record ends depends on all the text before it. But a
-stretch of lines can begin in only two states, inside quotes or outside. Each split is summed up
-for both, a pass over those summaries finds the true one, and then every split is cut on its own.
+Usually each line is a record. Lines are then parsed and stored as they are read, while an observed
+metric watches for one that ends inside quotes. If there is such a line, `examlake.sources.splits`
+joins the lines within each split instead, and only the fragments at the edges are exchanged.
+
+Either way, a record's number is its place in its split plus the sizes of the splits before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
+from itertools import dropwhile, takewhile
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examlake.operators.ordering import sum_before
-from examlake.session import Stage, materialize
+from examlake.session import Gauge, Stage, materialize
+from examlake.sources.splits import PIECES, cut_splits
 
 # A stray quote that a later one closes would swallow all records between them.
 RECORD_LINES_SETTING = "spark.examlake.maxRecordLines"
 _RECORD_LINES = 10_000
+# A split's totals are a few numbers. By default, this many cover 256 TiB of text.
+BROADCAST_SPLITS_SETTING = "spark.examlake.maxBroadcastSplits"
+_BROADCAST_SPLITS = 1 << 21
+_PEEKED_LINES = 200
 
 # A quote opens a field only at its start, and inside one it is doubled.
 _QUOTED = '"(?:[^"]++|"")*+'
 _ENDS_INSIDE = rf'\A(?:(?:{_QUOTED}"|(?!"))[^;]*+;)*+{_QUOTED}\z'
 _SPLIT = ["_file", "_split"]
+_SPLIT_KEY = "xxhash64(_file, _split) AS _key"
+# Places depend on how the scan was planned, so they are stored once, with the records.
+_PLACE = "monotonically_increasing_id() AS _place"
+_OTHER_HEADER = "max(IF(_headers = 1 AND NOT _is_header, _file, NULL)) AS other_header"
 
+# Replaces the column `record` by the fields to be stored, named `_c0`, `_c1` and so on.
+Parse = Callable[[DataFrame], DataFrame]
 
-class UnclosedQuoteError(ValueError):
-    """A delimited file ends inside a quoted field."""
-
-
-def _placed(rows: DataFrame) -> DataFrame:
-    """Note each freshly read row's split, and its place in the task."""
-    return rows.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _split",
-        "monotonically_increasing_id() AS _place",
-    )
 
+class MalformedTextError(ValueError):
+    """Delimited text can't be cut into records that all have the same columns."""
 
-def _split_order() -> Column:
-    """Parts follow their names, `part-9` before `part-10`."""
-    padded_digits = r"regexp_replace(_file, r'(\d+)', repeat('0', 20) || '$1')"
-    return F.struct(F.expr(rf"regexp_replace({padded_digits}, r'0*(\d{{20}})', '$1')"), *_SPLIT)
 
-
-def number_in_file_order(text: DataFrame, name: str, stage: Stage = materialize) -> DataFrame:
-    """Number freshly read rows 1, 2, 3, ... as they stand in the file, without a shuffle.
-
-    Places in a task depend on how the scan was planned, so `stage` stores them once. The number is
-    then the row's place within its split plus the sizes of the splits before it.
-    """
-    stored = stage(_placed(text), name)
-    # One row per split of the input.
-    shifts = (
-        stored.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-        .withColumn("_start", sum_before("_rows", _split_order()))
-        .selectExpr(*_SPLIT, "_start + 1 - _first AS _shift")
-    )
-    return stored.join(stage(shifts, f"{name}-splits"), _SPLIT).selectExpr(
-        f"_place + _shift AS {name}", "* EXCEPT (_file, _split, _place, _shift)"
-    )
-
-
-def read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Every `line`, blank ones too. LF, CRLF and a lone CR each end one."""
-    is_utf8 = encoding.upper().replace("-", "") == "UTF8"
-    line = F.col("value") if is_utf8 else F.decode(F.col("value").cast("binary"), encoding)
-    return spark.read.text(str(path)).select(line.alias("line"))
+class UnclosedQuoteError(MalformedTextError):
+    """A quote stays open to the end of its file, or for more than the `RECORD_LINES_SETTING`."""
 
 
 def _ends_inside(begins_inside: bool) -> Column:
@@ -74,93 +54,210 @@ def _ends_inside(begins_inside: bool) -> Column:
     return F.when(F.col("line").contains('"'), line.rlike(_ENDS_INSIDE)).otherwise(begins_inside)
 
 
-def has_open_quotes(lines: DataFrame) -> bool:
-    """Whether some line ends inside a quoted field, so that lines and records differ."""
-    return lines.where(_ends_inside(False)).count() > 0
+def _split_order() -> Column:
+    """Parts follow their names, `part-9` before `part-10`."""
+    padded_digits = r"regexp_replace(_file, r'(\d+)', repeat('0', 20) || '$1')"
+    return F.struct(F.expr(rf"regexp_replace({padded_digits}, r'0*(\d{{20}})', '$1')"), *_SPLIT)
+
 
+def _first_record(lines: Sequence[Row]) -> str | None:
+    """The first record in the leading lines of some files; None if they don't hold all of it."""
+    lines, inside = list(dropwhile(lambda row: not row["_filled"], lines)), False
+    for at, row in enumerate(takewhile(lambda row: row["_file"] == lines[0]["_file"], lines)):
+        if not (inside := row[f"_after_{inside:d}"]):
+            return "\n".join(row.line for row in lines[: at + 1])
+    return None
 
-def _carried(rows: DataFrame, order: WindowSpec) -> DataFrame:
-    """Chain `_after_0` and `_after_1`, the state in which a row ends if it begins in state 0 or 1.
 
-    Afterwards they, and `_before_0` and `_before_1`, go by the state in which the window begins. A
-    row either fixes the state, keeps it or flips it, so the last fixing row and a count suffice.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+def _begins_inside(splits: DataFrame) -> DataFrame:
+    """Add `_inside`, the true state at each split's start, from the states `_after_` it."""
+    earlier = Window.partitionBy("_file").orderBy("_split")
+    so_far = earlier.rowsBetween(Window.unboundedPreceding, 0)
     flipped = F.count_if(F.expr("_after_0 AND NOT _after_1")).over(so_far) % 2 == 1
     fixed = F.last(F.expr("IF(_after_0 = _after_1, _after_0 != _flipped, NULL)"), True).over(so_far)
     return (
-        rows.withColumn("_flipped", flipped)
-        .withColumn("_fixed", fixed)
-        .withColumns(
-            {f"_after_{s}": F.expr(f"coalesce(_fixed, {bool(s)}) != _flipped") for s in (0, 1)}
-        )
-        .withColumns({f"_before_{s}": F.lag(f"_after_{s}", 1, bool(s)).over(order) for s in (0, 1)})
+        splits.withColumn("_flipped", flipped)
+        .withColumn("_after", F.coalesce(fixed, F.lit(False)) != F.col("_flipped"))
+        .withColumn("_inside", F.lag("_after", 1, False).over(earlier))
     )
 
 
-def _with_starts(lines: DataFrame) -> DataFrame:
-    """Add `_starts_0` and `_starts_1`: whether a line begins a record, by how its split begins."""
-    marked = lines.withColumns(
-        {
-            "_after_0": _ends_inside(False),
-            "_after_1": _ends_inside(True),
-            "_filled": F.col("line").rlike(r"[^\x00-\x20]"),
-        }
-    )
-    return _carried(marked, Window.partitionBy(*_SPLIT).orderBy("_place")).withColumns(
-        {f"_starts_{s}": F.expr(f"_filled AND NOT _before_{s}") for s in (0, 1)}
-    )
+class DelimitedText:
+    """One file of delimited text, or a folder of parts that each begin with the same header.
 
+    LF, CRLF and a lone CR each end a line, and read as LF inside quotes. Blank lines between
+    records are skipped. Faults that would shift columns or records raise `MalformedTextError`.
+    """
 
-def _split_states(lines: DataFrame, header: bool) -> DataFrame:
-    """One row per split: its first state `_inside`, and the counts of earlier records."""
-    summaries = (
-        _with_starts(lines)
-        .groupBy(*_SPLIT)
-        .agg(
-            *(F.expr(f"max_by(_after_{s}, _place) AS _after_{s}") for s in (0, 1)),
-            *(F.expr(f"count_if(_starts_{s}) AS _records_{s}") for s in (0, 1)),
+    def __init__(self, spark: SparkSession, path: str, encoding: str, has_header: bool) -> None:
+        self._spark, self._has_header = spark, has_header
+        self._max_lines = int(spark.conf.get(RECORD_LINES_SETTING, str(_RECORD_LINES)))
+        is_utf8 = encoding.upper().replace("-", "") == "UTF8"
+        line = F.col("value") if is_utf8 else F.decode(F.col("value").cast("binary"), encoding)
+        placed = spark.read.text(str(path)).select(
+            line.alias("line"),
+            F.expr("_metadata.file_path AS _file"),
+            F.expr("_metadata.file_block_start AS _split"),
+            F.expr(_PLACE),
+        )
+        self._lines = placed.withColumns(
+            {
+                "_after_0": _ends_inside(False),
+                "_after_1": _ends_inside(True),
+                "_filled": F.expr(r"line >= '!' OR line RLIKE r'[^\x00-\x20]'"),
+            }
         )
-    )
-    in_file = Window.partitionBy("_file").orderBy("_split")
-    return (
-        _carried(summaries, in_file)
-        .withColumn("_unclosed", F.col("_after_0") & F.lead("_split").over(in_file).isNull())
-        .withColumn("_records", F.expr("IF(_before_0, _records_1, _records_0)"))
-        .withColumn("_in_file", sum_before("_records", "_split", ["_file"]))
-        .withColumn("_headers", F.expr(f"int({header} AND _in_file = 0 AND _records > 0)"))
-        .withColumn("_rows", F.expr("_records - _headers"))
-        .withColumn("_start", sum_before("_rows", _split_order()) - F.col("_headers"))
-        .selectExpr(*_SPLIT, "_before_0 AS _inside", "_in_file", "_start", "_unclosed")
-    )
-
 
-def join_lines(lines: DataFrame, header: bool, stage: Stage = materialize) -> DataFrame:
-    """The text of each `record`, its line breaks as LF, with its `number` in file order from 1.
+    @cached_property
+    def _leading_lines(self) -> list[Row]:
+        return self._lines.where("_split = 0").take(_PEEKED_LINES)
+
+    @cached_property
+    def header(self) -> str:
+        """The text of the header; empty if there is none."""
+        if not self._has_header:
+            return ""
+        if (found := _first_record(self._leading_lines)) is None:
+            leading = self._lines.orderBy(*_SPLIT, "_place").take(self._max_lines)
+            found, filled = _first_record(leading), [row for row in leading if row["_filled"]]
+            if found is None and filled:
+                raise UnclosedQuoteError(f"A quote in the header of {filled[0]['_file']} is open.")
+        return found or ""
+
+    def read(self, parse: Parse, stage: Stage = materialize) -> DataFrame:
+        """Each record's `number` in file order from 1, and the fields that `parse` makes of it.
+
+        The fields go to `stage` as the text is scanned. It is scanned a second time only if a
+        quoted line break first shows after the leading lines.
+        """
+        if not any(row["_after_0"] for row in self._leading_lines):
+            gauge = Gauge("any(_open) AS open")
+            lines = stage(parse(self._one_record_per_line()), "lines", gauge)
+            if not gauge.read(lines)["open"]:
+                splits = self._shared(self._line_splits(lines), "line-splits", stage)
+                count = F.expr("_place - _first + 1")
+                return self._numbered(lines.join(splits, "_key").withColumn("_count", count))
+        return self._joined_records(parse, stage)
+
+    def count(self) -> int:
+        """The number of records. If each is one line, this takes one scan and stores nothing."""
+        if not any(row["_after_0"] for row in self._leading_lines):
+            splits = self._line_splits(self._one_record_per_line())
+            totals = splits.selectExpr("sum(_rows)", "any(_open) AS open", _OTHER_HEADER).first()
+            if not totals.open:
+                self._check_headers(totals.other_header)
+                return totals[0] or 0
+        return self._joined_records(lambda records: records.drop("record"), materialize).count()
+
+    def _is_header(self) -> Column:
+        header = F.lit(self.header)
+        same_length = F.octet_length("record") == F.octet_length(header)
+        return same_length & (F.lower("record") == F.lower(header))
+
+    @staticmethod
+    def _check_headers(odd_file: str | None) -> None:
+        if odd_file:
+            raise MalformedTextError(f"{odd_file} and another part have different headers.")
+
+    def _one_record_per_line(self) -> DataFrame:
+        columns = ("line AS record", "_after_0 AS _open", *_SPLIT, _SPLIT_KEY, _PLACE)
+        records = self._lines.where("_filled").selectExpr(*columns)
+        return records.withColumn("_is_header", self._is_header())
+
+    def _line_splits(self, lines: DataFrame) -> DataFrame:
+        totals = lines.groupBy(*_SPLIT).agg(
+            F.expr("count(*) AS _records"),
+            F.expr("min(_place) AS _first"),
+            F.expr("min_by(_is_header, _place) AS _is_header"),
+            F.expr("any(_open) AS _open"),
+        )
+        return self._with_offsets(totals)
+
+    def _piece_splits(self, pieces: DataFrame) -> DataFrame:
+        totals = (
+            F.expr(total)
+            for at in (0, 1)
+            for total in (
+                f"coalesce(max(_count_{at}), 0) AS _records_{at}",
+                f"every(IF(_count_{at} = 1, _is_header, NULL)) AS _is_header_{at}",
+                f"max_by(_open, IF(_count_{at} >= 0, _place, NULL)) IS TRUE AS _after_{at}",
+            )
+        )
+        true_totals = _begins_inside(pieces.groupBy(*_SPLIT).agg(*totals)).selectExpr(
+            *_SPLIT,
+            "_inside",
+            *(f"IF(_inside, {name}_1, {name}_0) AS {name}" for name in ("_records", "_is_header")),
+        )
+        return self._with_offsets(true_totals)
+
+    def _with_offsets(self, splits: DataFrame) -> DataFrame:
+        """Add the records before each split: `_in_file` with the header, `_start` of all files."""
+        is_first = f"{self._has_header} AND _in_file = 0 AND _records > 0"
+        return (
+            splits.withColumn("_in_file", sum_before("_records", "_split", ["_file"]))
+            .selectExpr("*", f"int({is_first}) AS _headers", "_records - _headers AS _rows")
+            .withColumn("_start", sum_before("_rows", _split_order()) - F.col("_headers"))
+        )
 
-    Blank lines between records are skipped. With `header`, the first record of each file has a null
-    number. A quote that is never closed, or only after the `RECORD_LINES_SETTING`, fails the read.
-    """
-    stored = stage(_placed(lines), "lines")
-    splits = stage(_split_states(stored, header), "line-splits")
-    if broken := splits.where("_unclosed").first():
-        raise UnclosedQuoteError(f"A quote in {broken['_file']} is never closed.")
-
-    limit = int(lines.sparkSession.conf.get(RECORD_LINES_SETTING, str(_RECORD_LINES)))
-    so_far = "OVER (PARTITION BY _file, _split ORDER BY _place ROWS UNBOUNDED PRECEDING)"
-    began = f"coalesce(max(IF(_starts, _place, NULL)) {so_far}, min(_place) {so_far})"
-    overlong = f"raise_error('A quote in ' || _file || ' is open for over {limit} lines.')"
-    numbered = (
-        _with_starts(stored.join(splits, _SPLIT))
-        .withColumn("_starts", F.expr("IF(_inside, _starts_1, _starts_0)"))
-        .where("_starts OR IF(_inside, _before_1, _before_0)")
-        .selectExpr("*", f"count_if(_starts) {so_far} AS _count", f"_place - {began} AS _length")
-        .selectExpr(
-            "_file",
-            f"IF({header} AND _in_file + _count = 1, NULL, _start + _count) AS number",
-            f"struct(_split, _place, IF(_length < {limit}, line, {overlong}) AS line) AS piece",
+    def _shared(self, splits: DataFrame, label: str, stage: Stage) -> DataFrame:
+        """The splits' totals by `_key`: stored, checked, and broadcast if they are few enough."""
+        gauge = Gauge("count(*) AS splits", _OTHER_HEADER)
+        stored = stage(splits, label, gauge)
+        figures = gauge.read(stored)
+        self._check_headers(figures["other_header"])
+        keyed = stored.selectExpr("*", _SPLIT_KEY).drop(*_SPLIT, "_is_header", "_open")
+        most = int(self._spark.conf.get(BROADCAST_SPLITS_SETTING, str(_BROADCAST_SPLITS)))
+        return F.broadcast(keyed) if figures["splits"] <= most else keyed
+
+    def _numbered(self, records: DataFrame) -> DataFrame:
+        fields = (name for name in records.columns if name.removeprefix("_c").isdigit())
+        data = records.where(f"_in_file + _count > {self._has_header:d}")
+        return data.selectExpr("_start + _count AS number", *fields)
+
+    def _joined_records(self, parse: Parse, stage: Stage) -> DataFrame:
+        cut = self._lines.mapInArrow(partial(cut_splits, max_lines=self._max_lines), PIECES)
+        keyed = cut.selectExpr("*", _SPLIT_KEY).withColumn("_is_header", self._is_header())
+        # Which pieces are too long depends on the limit, so another one can't take these over.
+        label = f"records-of-{self._max_lines}-lines"
+        stored = stage(parse(keyed), label)
+        splits = self._shared(self._piece_splits(stored), f"{label}-splits", stage)
+        count = F.expr("IF(_inside, _count_1, _count_0)")
+        pieces = stored.join(splits, "_key").withColumn("_count", count)
+
+        gauge = Gauge(
+            "max(IF(_open, _file, NULL)) AS unclosed",
+            f"max(IF(_lines > {self._max_lines}, _file, NULL)) AS overlong",
+            _OTHER_HEADER,
+        )
+        edges = stage(parse(self._mended(pieces)), f"{label}-edges", gauge)
+        faults = gauge.read(edges)
+        if file := faults["unclosed"]:
+            raise UnclosedQuoteError(f"A quote in {file} is never closed.")
+        if file := faults["overlong"]:
+            raise UnclosedQuoteError(f"A quote in {file} is open for over {self._max_lines} lines.")
+        self._check_headers(faults["other_header"])
+        return self._numbered(pieces.where("_whole")).union(self._numbered(edges))
+
+    def _mended(self, pieces: DataFrame) -> DataFrame:
+        """The records that edges cut, joined from their fragments. Those too long stay empty."""
+        fragment = f"IF(_total <= {self._max_lines}, struct(_split, _place, fragment), NULL)"
+        return (
+            pieces.where("NOT _whole AND _count IS NOT NULL")
+            .selectExpr("*", "_in_file + _count AS _record")
+            .selectExpr("*", "sum(_lines) OVER (PARTITION BY _file, _record) AS _total")
+            .groupBy("_file", "_record")
+            .agg(
+                F.expr("min(_start + _count) AS _start"),
+                F.expr("sum(_lines) AS _lines"),
+                F.expr("every(_open) AS _open"),
+                F.expr(f"sort_array(collect_list({fragment})).fragment AS _fragments"),
+            )
+            .selectExpr(
+                "* EXCEPT (_record, _fragments)",
+                "_record AS _in_file",
+                "0 AS _count",
+                f"int({self._has_header} AND _record = 1) AS _headers",
+                r"array_join(_fragments, '\n') AS record",
+            )
+            .withColumn("_is_header", self._is_header())
         )
-    )
-    text = F.array_join(F.sort_array(F.collect_list("piece")).getField("line"), "\n")
-    records = numbered.groupBy("_file", "number").agg(text.alias("record"))
-    return stage(records.drop("_file"), "records")

@@ -8,13 +8,13 @@ from fnmatch import fnmatchcase
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from examlake.operators.summaries import stack
+from examlake.operators.summaries import small_table
 from examlake.schema import NAME_SHEET, RAW_COURSES, RAW_ITEMS, RAW_RESULTS, RELEASE
 from examlake.session import Stage, materialize, run_together
-from examlake.sources.delimited import read_microdata, read_name_sheet
+from examlake.sources.delimited import column_places, read_microdata, read_name_sheet
 from examlake.sources.files import Location, fingerprint, listing_digest, literal
+from examlake.sources.records import DelimitedText
 from examlake.sources.store import NothingPublishedError, TableStore, open_tables
 from examlake.sources.tables import Tables
 from examlake.sources.workbook import read_workbook_names
@@ -74,7 +74,7 @@ class ReleaseFolder:
         """
 
         def stage_of(kind: str) -> Stage:
-            return lambda rows, label: stage(rows, f"{kind}-{label}")
+            return lambda rows, label, gauge=None: stage(rows, f"{kind}-{label}", gauge)
 
         def data_file(kind: str) -> DataFrame:
             path, fields = self._paths[kind], DATA_FILES[kind].fields
@@ -101,20 +101,19 @@ class ReleaseFolder:
         A file without an expected number of records is judged by its header alone.
         """
 
-        def report(kind: str) -> DataFrame:
-            text = read_microdata(self._spark, self._paths[kind], encoding=self._encoding)
-            missing = sorted(set(DATA_FILES[kind].fields) - set(text.columns))
-            return text.select(
-                F.lit(kind).alias("arquivo"),
-                F.count("*").alias("records"),
-                F.lit(expected_records.get(kind)).cast("bigint").alias("expected_records"),
-                F.lit(len(text.columns)).cast("bigint").alias("header_columns"),
-                F.lit(",".join(missing)).alias("missing_columns"),
-            )
-
-        passed = "missing_columns = '' AND records = coalesce(expected_records, records)"
-        reports = run_together(self._spark, report, DATA_FILES)
-        return stack(reports.values()).withColumn("passed", F.expr(passed))
+        def report(kind: str) -> tuple:
+            text = DelimitedText(self._spark, self._paths[kind], self._encoding, has_header=True)
+            header, records = column_places(text), text.count()
+            expected = expected_records.get(kind)
+            missing = sorted(set(DATA_FILES[kind].fields) - set(header))
+            passed = not missing and expected in (None, records)
+            return kind, records, expected, len(header), ",".join(missing), passed
+
+        ddl = (
+            "arquivo string, records bigint, expected_records bigint, header_columns bigint, "
+            "missing_columns string, passed boolean"
+        )
+        return small_table(self._spark, run_together(self._spark, report, DATA_FILES).values(), ddl)
 
 
 class ReleaseTables:

@@ -8,6 +8,11 @@ writes into a new version folder and adds a manifest as its last step::
 
 The newest version with a manifest is the current one. Nothing is overwritten or deleted;
 `TableStore.unused_folders` tells a retention job what may go.
+
+A version has at most one successor. Before it adds its manifest, a job claims the place after the
+version that it started from, so of two overlapping jobs the second fails instead of undoing the
+first. That is certain where renaming a folder is atomic, as on local disks and HDFS. On a plain
+object store, two jobs that publish within the same moment can still both succeed.
 """
 
 from __future__ import annotations
@@ -16,6 +21,8 @@ import json
 import logging
 import re
 import uuid
+from collections.abc import Callable
+from types import EllipsisType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +31,7 @@ from pyspark.sql.types import StructType
 from examlake.operators.dedupe import last_per_key
 from examlake.operators.summaries import stack
 from examlake.schema import MODEL, RELEASE
-from examlake.session import run_together, scratch_folder
+from examlake.session import Gauge, Stage, run_together, scratch_folder
 from examlake.sources.catalog import catalog_tables
 from examlake.sources.files import Location, literal
 from examlake.sources.tables import LazyTables, Tables
@@ -37,6 +44,7 @@ _VERSION = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 _MANIFEST = "_MANIFEST.json"
 _JOB = "_JOB.json"
 _ABANDONED = "_ABANDONED"
+_SUCCESSOR = "_SUCCESSOR"
 _STAGED_PREFIX = "staged-"
 
 
@@ -44,6 +52,10 @@ class NothingPublishedError(FileNotFoundError):
     """A folder holds no complete set of tables."""
 
 
+class ConflictError(RuntimeError):
+    """Another job has published since this one began. Nothing of this one is visible."""
+
+
 class TableStore:
     """The published versions of a set of tables under one folder."""
 
@@ -96,6 +108,13 @@ class TableStore:
         draft.write_all(tables)
         return draft.publish(batch)
 
+    def begin_with(self, tables: Callable[[Stage], Tables]) -> None:
+        """Publish a first version if there is none, never in place of one that comes meanwhile."""
+        if self.current() is None:
+            draft = Draft(self, base=None)
+            draft.write_all(tables(draft.stage))
+            draft.publish()
+
     def unused_folders(self) -> list[str]:
         """The folders that neither the current version nor an unfinished job needs."""
         current = self.current() or ""
@@ -139,6 +158,9 @@ class Draft:
     unfinished drafts completed from the same inputs, so that a restarted job only does the rest.
     It also notes the job's `options`, which a restart finds in `TableStore.job`.
     With `keep_current`, the stored tables that the draft doesn't write carry over unchanged.
+
+    The draft can only follow its `base`: by default the version that is current now, or else the
+    one that the job has already looked at, None being the empty store.
     """
 
     def __init__(
@@ -148,9 +170,11 @@ class Draft:
         *,
         options: dict | None = None,
         keep_current: bool = False,
+        base: str | None | EllipsisType = ...,
     ) -> None:
-        self.store = store
-        self._entries = store.manifest()["tables"] if keep_current else {}
+        self.store, self._base = store, store.current() if base is ... else base
+        self._inherited = store.manifest(self._base)["tables"] if keep_current else {}
+        self._entries = dict(self._inherited)
         self._version = store.new_version()
         self._attempts: list[str] = []
         self._job = {"inputs": inputs, **(options or {})}
@@ -158,20 +182,24 @@ class Draft:
             self._attempts = [v for v in store.unfinished() if store.job(v).get("inputs") == inputs]
             (store.root / self._version / _JOB).write_text(json.dumps(self._job, indent=1))
 
-    def _save(self, name: str, rows: DataFrame) -> dict:
+    def stored(self) -> Tables:
+        """The tables that carry over, as they were when the draft began."""
+        return _open(self.store, self._inherited)
+
+    def _save(self, name: str, rows: DataFrame, gauge: Gauge | None = None) -> dict:
         earlier = (f"{version}/{name}" for version in self._attempts)
         finished = (path for path in earlier if (self.store.root / path / "_SUCCESS").exists())
         folder = next(finished, None)
         if folder is None:
             folder = f"{self._version}/{name}"
-            rows.write.parquet((self.store.root / folder).path)
+            (gauge.attach(rows) if gauge else rows).write.parquet((self.store.root / folder).path)
         else:
             log.info("Took over %s from an unfinished run.", folder)
         return {"folders": [folder], "schema": rows.schema.jsonValue()}
 
-    def stage(self, rows: DataFrame, label: str) -> DataFrame:
+    def stage(self, rows: DataFrame, label: str, gauge: Gauge | None = None) -> DataFrame:
         """Store an intermediate result that a restart can reuse but readers never see."""
-        return _scan(self.store, self._save(_STAGED_PREFIX + label, rows))
+        return _scan(self.store, self._save(_STAGED_PREFIX + label, rows, gauge))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table and return it as stored."""
@@ -184,12 +212,20 @@ class Draft:
         self._entries.update(saved)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without touching its files. New columns are null in older rows."""
-        if "key" in self._entries[name]:
+        """Add rows to a table, or begin it. Its files stay, and a column that some lack is null."""
+        before = self._entries.get(name, {"folders": [], "schema": {"fields": []}})
+        if "key" in before:
             raise ValueError(f"{name} is patched by key, so rows can't just be added to it.")
-        entry = self._save(name, rows)
-        entry["folders"] = self._entries[name]["folders"] + entry["folders"]
-        self._entries[name] = entry
+        added = self._save(name, rows)
+        fields = {f["name"]: f for entry in (before, added) for f in entry["schema"]["fields"]}
+        self._entries[name] = {
+            "folders": before["folders"] + added["folders"],
+            "schema": added["schema"] | {"fields": list(fields.values())},
+        }
+
+    def append_all(self, tables: Tables) -> None:
+        """Add rows to several tables side by side."""
+        run_together(self.store.spark, lambda name: self.append(name, tables[name]), tables)
 
     def patch(self, name: str, rows: DataFrame, key: str) -> None:
         """Insert or replace `rows` by their unique `key`, writing little more than those rows.
@@ -220,11 +256,22 @@ class Draft:
         """Make this version the current one and return its tables.
 
         A streaming job notes its `batch` here, so the tables and its progress change in one step.
+        Raises `ConflictError` if the draft's base has got another successor.
         """
-        if (self.store.current() or "") > self._version:
-            raise RuntimeError(f"A job that began later has published in {self.store.root.path}.")
-        manifest = {"tables": dict(self._entries), "batch": batch}
-        (self.store.root / self._version / _MANIFEST).write_text(json.dumps(manifest, indent=1))
+        manifest = {"version": self._version, "tables": dict(self._entries), "batch": batch}
+        if (winner := self.store.current()) == self._base:
+            base = self.store.root / self._base if self._base else self.store.root
+            claimed = (base / _SUCCESSOR).claim(json.dumps(manifest, indent=1))
+            winner = json.loads(claimed)["version"]
+            # Also for a rival, since one that stopped after its claim would block the store.
+            (self.store.root / winner / _MANIFEST).write_text(claimed)
+        if winner != self._version:
+            if self._job["inputs"] is None:
+                self.abandon(f"{winner} was published first.")
+            raise ConflictError(
+                f"A job that began {'later' if winner > self._version else 'earlier'} has "
+                f"published {winner} in {self.store.root.path}. Run this one again."
+            )
         log.info("Published %s in %s.", self._version, self.store.root.path)
         return _open(self.store, manifest["tables"])
 

@@ -10,18 +10,19 @@ import pytest
 from examlake.plans.releases import validate_release
 from examlake.schema import FLAT, RAW_ITEMS, MissingColumnsError
 from examlake.sources.delimited import read_flat_file, read_microdata, read_name_sheet
-from examlake.sources.records import RECORD_LINES_SETTING, UnclosedQuoteError, number_in_file_order
+from examlake.sources.records import RECORD_LINES_SETTING, MalformedTextError, UnclosedQuoteError
 from examlake.sources.release import ReleaseError, ReleaseFolder, open_release
 from examlake.sources.workbook import read_workbook_names
 from tests.comparison import rows_of
 from tests.releases import ITEM_FILE, ITEMS, write_file, write_release
 
 
-def test_fields_are_found_by_name_and_keep_their_text(spark, tmp_path):
+@pytest.mark.parametrize("multiline", [True, False])
+def test_fields_are_found_by_name_and_keep_their_text(spark, tmp_path, multiline):
     path = tmp_path / "data.txt"
     lines = ["B;EXTRA;A", ' 007 ;x;"a;""b"""', "", ";;", "NA;x;#back\\", "short", "1;2;3;4"]
     path.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
-    assert read_microdata(spark, path, ["a", "b"]).collect() == [
+    assert read_microdata(spark, path, ["a", "b"], multiline=multiline).collect() == [
         ('a;"b"', " 007 "),
         ("", ""),
         ("#back\\", "NA"),
@@ -45,7 +46,9 @@ def test_parts_with_different_headers_fail_instead_of_shifting(spark, tmp_path):
     (tmp_path / "one.txt").write_text("A;B\n1;2\n")
     (tmp_path / "two.txt").write_text("B;A\n2;1\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_microdata(spark, tmp_path).collect()
+        read_microdata(spark, tmp_path, multiline=False).collect()
+    with pytest.raises(MalformedTextError, match="different headers"):
+        read_microdata(spark, tmp_path)
 
 
 def test_a_latin1_export_is_read_into_the_declared_schema(spark, tmp_path):
@@ -78,7 +81,7 @@ def test_records_are_numbered_in_file_order_however_the_files_are_split(
     parts = {"part-2": range(1, 40), "part-9": range(40, 1500), "part-10": range(1500, 2001)}
     for name, numbers in parts.items():
         (tmp_path / name).write_text("N\n\n" + "".join(f"{number}\n" for number in numbers))
-    numbered = number_in_file_order(read_microdata(spark, tmp_path), "place")
+    numbered = read_microdata(spark, tmp_path, number="place")
     assert rows_of(numbered) == [(number, str(number)) for number in range(1, 2001)]
 
 

@@ -1,12 +1,14 @@
 """Publishing sets of tables, and the shared folder for intermediate results."""
 
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
-from examlake.session import materialize, run_together, shared_folder
+from examlake.session import Gauge, materialize, run_together, shared_folder
 from examlake.sources.files import Location
 from examlake.sources.store import (
+    ConflictError,
     Draft,
     NothingPublishedError,
     SoleWriterStore,
@@ -59,6 +61,65 @@ def test_a_job_that_was_overtaken_fails_instead_of_publishing_unseen(spark, stor
         slow.publish()
 
 
+@pytest.mark.parametrize("keep_current", [True, False])
+def test_the_second_of_two_overlapping_jobs_fails_and_the_newer_tables_stay(
+    spark, store, keep_current
+):
+    store.replace({"a": spark.range(1)})
+    loading = Draft(store)
+    loading.write("a", spark.range(2))
+    overlapping = Draft(store, keep_current=keep_current)
+    overlapping.write("b", spark.range(1))
+    loading.publish()
+    with pytest.raises(ConflictError, match="began earlier"):
+        overlapping.publish()
+    assert {name: rows.count() for name, rows in store.read().items()} == {"a": 2}
+    assert store.unfinished() == []
+
+
+def test_of_jobs_that_publish_at_the_same_moment_exactly_one_succeeds(spark, store, monkeypatch):
+    together, claim = Barrier(6), Location.claim
+
+    def claim_together(location, text):
+        together.wait()
+        return claim(location, text)
+
+    def publishes(at):
+        try:
+            return drafts[at].publish(batch=at) is not None
+        except ConflictError:
+            return False
+
+    monkeypatch.setattr(Location, "claim", claim_together)
+    for _ in range(3):
+        drafts = [Draft(store) for _ in range(6)]
+        winners = [at for at, won in run_together(spark, publishes, range(6)).items() if won]
+        assert winners == [store.manifest()["batch"]]
+
+
+def test_a_job_that_stops_after_its_claim_does_not_block_the_store(spark, store, monkeypatch):
+    claim = Location.claim
+
+    def claim_and_stop(location, text):
+        claim(location, text)
+        raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Location, "claim", claim_and_stop)
+        store.replace({"a": spark.range(1)})
+    with pytest.raises(ConflictError):
+        store.replace({})
+    assert list(store.read()) == ["a"] and list(store.replace({})) == []
+
+
+def test_figures_are_observed_while_staging_and_recounted_after_a_restart(spark, store):
+    observed, recounted = Gauge("sum(id) AS total"), Gauge("sum(id) AS total")
+    Draft(store, "monday").stage(spark.range(5), "numbers", observed)
+    assert observed.read(stored=None) == {"total": 10}
+    taken_over = Draft(store, "monday").stage(spark.range(0), "numbers", recounted)
+    assert recounted.read(taken_over) == {"total": 10}
+
+
 def test_a_draft_takes_over_only_what_was_finished_from_the_same_inputs(spark, store):
     Draft(store, "monday").write("a", spark.range(1))
     Draft(store, "tuesday").write("b", spark.range(1))
@@ -75,6 +136,9 @@ def test_appending_keeps_the_existing_files_and_tables(spark, store):
     assert rows_of(after["a"]) == [(0, None), (5, True)]
     assert set(before["a"].inputFiles()) < set(after["a"].inputFiles())
     assert after["b"].count() == 2 and store.unused_folders() == []
+    draft = Draft(store, keep_current=True)
+    draft.append("a", spark.range(6, 7))
+    assert rows_of(draft.publish()["a"]) == [(0, None), (5, True), (6, None)]
 
 
 def test_an_old_version_is_kept_as_far_as_the_current_one_uses_it(spark, store):
