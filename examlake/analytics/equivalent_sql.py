@@ -177,3 +177,21 @@ CUTOFF_MATCH_COUNTS = RELEASE_STEPS + " UNION ALL ".join(
         ("parametro_b", "<", "-40, 40, 5", "(FROM item_record WHERE item_mantido = 1)"),
     )
 )
+
+STUDENT_PERCENTILES = """
+WITH measured AS (
+    UNPIVOT (SELECT co_estudante, co_curso, co_uf, COLUMNS('nt_ger|qt_acerto_a_.')::DOUBLE
+             FROM estudante JOIN notas USING (co_nota) LEFT JOIN curso USING (co_curso)
+             LEFT JOIN municipio USING (co_municipio))
+    ON COLUMNS('nt_ger|qt_acerto_a_.') INTO NAME medida VALUE valor)
+SELECT co_estudante, medida, co_curso, co_uf, valor, {} AS course_percentile,
+    if(co_uf IS NULL, NULL, {}) AS state_percentile, {} AS national_percentile
+FROM measured
+""".format(
+    *(
+        f"""50 * (rank() OVER (PARTITION BY {group} ORDER BY valor) - 1
+            + count(*) OVER (PARTITION BY {group} ORDER BY valor))
+            / count(*) OVER (PARTITION BY {group})"""
+        for group in ("medida, co_curso", "medida, co_uf", "medida")
+    )
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examlake.analytics import aggregates, distributions, listings
+from examlake.analytics import aggregates, distributions, listings, standing
 from examlake.analytics.aggregates import TOP_MUNICIPALITIES
 from examlake.analytics.listings import (
     AGE_LIMIT,
@@ -145,6 +145,11 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.geography_rollup(open_model(spark, data_dir))
 
 
+def student_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's percentile ranks, overall and per area, in their course, state and country."""
+    return standing.student_percentiles(open_model(spark, data_dir))
+
+
 def course_ranking(spark: SparkSession, data_dir: str, cutoff: float = HIGH_SCORE) -> DataFrame:
     """Courses ranked nationally and per state by their share of high scores."""
     return aggregates.course_ranking(open_model(spark, data_dir), cutoff)

@@ -22,6 +22,7 @@ from examlake.plans import (
     courses,
     dashboard,
     demo,
+    editions,
     enrichment,
     flat,
     load,
@@ -31,12 +32,13 @@ from examlake.plans import (
     scripts,
 )
 from examlake.psychometrics import queries as psychometrics
+from examlake.psychometrics.recalibration import UnstableCalibrationError
 from examlake.quality import queries as quality
 from examlake.schema import MissingColumnsError
 from examlake.session import build_session
-from examlake.sources.records import UnclosedQuoteError
+from examlake.sources.records import MalformedTextError
 from examlake.sources.release import ReleaseError
-from examlake.sources.store import NothingPublishedError
+from examlake.sources.store import ConflictError, NothingPublishedError
 from examlake.sources.tables import MissingTableError
 from examlake.streaming import queries as streaming
 
@@ -62,6 +64,7 @@ COMMANDS: tuple[Command, ...] = (
     load.load_release_with_responses,
     load.resume_release_load,
     load.release_to_region_proficiency,
+    editions.append_release,
     catalog.copy_to_catalog,
     courses.upsert_courses,
     courses.add_placeholder_courses,
@@ -97,7 +100,9 @@ _INPUT_ERRORS = (
     MissingColumnsError,
     MissingTableError,
     NothingPublishedError,
-    UnclosedQuoteError,
+    MalformedTextError,
+    ConflictError,
+    UnstableCalibrationError,
     load.NothingToResumeError,
 )
 

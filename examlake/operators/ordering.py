@@ -82,16 +82,20 @@ def sort_and_number(rows: DataFrame, order: Sequence[Column], name: str) -> Data
     )
 
 
-def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def cumulative_counts(
+    rows: DataFrame, value: str, by: Sequence[str] = (), weight: str = "1"
+) -> DataFrame:
     """The exact distribution of `value` within each `by` group, one row per distinct value.
 
     `frequency` counts the value's rows, `below` the group's rows with a smaller value and `total`
-    all its rows with a value. Null is listed with frequency 0, so no group disappears.
+    all its rows with a value. Null is listed with frequency 0, so no group disappears. A row that
+    stands for several says so in the column `weight`.
 
     Equal values collapse before the shuffle, which leaves little of rounded scores. If much is
     left, it is range-partitioned, so that a dominant group isn't gathered in one task.
     """
-    counted = rows.groupBy(*by, value).agg(F.expr(f"count({value}) AS frequency"))
+    frequency = F.expr(f"sum(IF({value} IS NULL, 0, {weight})) AS frequency")
+    counted = rows.groupBy(*by, value).agg(frequency)
     distinct = materialize(counted, "distribution")
     if not is_small(distinct):
         return _accumulate_by_range(distinct, value, by)
@@ -126,6 +130,15 @@ def descending_ranks(rows: DataFrame, value: str, name: str, by: Sequence[str] =
     )
 
 
+def percentile_ranks(
+    rows: DataFrame, value: str, name: str, by: Sequence[str] = (), weight: str = "1"
+) -> DataFrame:
+    """Per group and distinct value, its `frequency` and the percentage below it, ties by half."""
+    counts = cumulative_counts(rows.where(f"{value} IS NOT NULL"), value, by, weight)
+    rank = f"100 * (below + frequency / 2) / total AS {name}"
+    return counts.selectExpr(*by, value, "frequency", rank)
+
+
 def preview_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first `count` rows in a total `order`. Each task keeps only its own best few."""
     return rows.orderBy(*order).limit(count)

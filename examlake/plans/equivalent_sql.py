@@ -197,3 +197,46 @@ SELECT e.*, CASE
 FROM expected AS e LEFT JOIN resposta AS r ON r.co_vetor = e.co_vetor AND r.co_item = e.co_item
 GROUP BY ALL
 """
+
+STUDENTS_OF_TWO_EDITIONS = f"""{RELEASE_STEPS}, offsets AS (
+    SELECT greatest(0, (SELECT max(greatest(co_estudante, co_nota, co_vetor)) FROM estudante),
+            (SELECT max(co_nota) FROM notas), (SELECT max(co_vetor) FROM vetores),
+            (SELECT max(co_vetor) FROM resposta)) AS student,
+        greatest(0, (SELECT max(co_item) FROM resposta), (SELECT max(co_item) FROM exam_catalog
+            WHERE section IN ('item_prova', 'composicao'))) AS item,
+        greatest(0, (SELECT max(co_caderno) FROM estudante), (SELECT max(co_caderno)
+            FROM exam_catalog WHERE section IN ('caderno', 'composicao'))) AS booklet
+), moved AS (
+    SELECT co_caderno, booklet + row_number() OVER (ORDER BY co_caderno) AS code, student, item
+    FROM new_caderno, offsets
+), students AS (
+    SELECT co_estudante, co_curso, co_caderno, co_nota, co_vetor, false AS appended FROM estudante
+    UNION ALL
+    SELECT co_estudante + student, co_curso, code, co_nota + student, co_vetor + student, true
+    FROM new_estudante JOIN moved USING (co_caderno) WHERE co_curso IS NOT NULL
+), scores AS (
+    SELECT co_nota, nt_ger FROM notas
+    UNION ALL SELECT co_nota + student, nt_ger FROM new_notas, offsets
+), vector_counts AS (
+    SELECT co_vetor, count(*) AS vectors FROM (
+        SELECT co_vetor FROM vetores UNION ALL SELECT co_vetor + student FROM new_vetores, offsets)
+    GROUP BY co_vetor
+), last_items AS (
+    SELECT co_caderno, max(co_item) AS last_item FROM (
+        SELECT co_caderno, co_item FROM exam_catalog WHERE section = 'composicao'
+        UNION ALL SELECT code, co_item + item FROM new_composicao JOIN moved USING (co_caderno))
+    GROUP BY co_caderno
+), courses AS (
+    FROM curso UNION ALL BY NAME FROM new_curso ANTI JOIN curso USING (co_curso)
+    WHERE co_ies IS NOT NULL AND co_municipio IS NOT NULL
+), places AS (
+    FROM municipio UNION ALL BY NAME
+    FROM new_municipio ANTI JOIN municipio USING (co_municipio) WHERE co_uf IS NOT NULL
+), institutions AS (FROM ies UNION ALL BY NAME FROM new_ies ANTI JOIN ies USING (co_ies)
+), states AS (FROM uf UNION ALL BY NAME FROM new_uf ANTI JOIN uf USING (co_uf))
+SELECT students.*, nt_ger, co_categad, regiao, coalesce(vectors, 0) AS vectors, last_item
+FROM students LEFT JOIN scores USING (co_nota) LEFT JOIN vector_counts USING (co_vetor)
+LEFT JOIN last_items USING (co_caderno) LEFT JOIN courses USING (co_curso)
+LEFT JOIN institutions USING (co_ies) LEFT JOIN places USING (co_municipio)
+LEFT JOIN states USING (co_uf)
+"""

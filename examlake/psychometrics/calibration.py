@@ -39,6 +39,13 @@ class CalibratedItem(NamedTuple):
     difficulty: float
 
 
+class Calibration(NamedTuple):
+    """The calibrated `items`, and whether the responses `determined` a single finite solution."""
+
+    items: list[CalibratedItem]
+    determined: bool
+
+
 def _score_groups(sheets: DataFrame, layout: ExamLayout) -> DataFrame:
     """How many `students` have each pattern and number of hits."""
     groups = with_patterns(sheets, layout).groupBy("first_slot", "pattern", "hits")
@@ -114,23 +121,24 @@ class _Estimate:
 
 def calibrate(
     sheets: DataFrame, layout: ExamLayout, counts: ItemCounts | None = None
-) -> list[CalibratedItem]:
+) -> Calibration:
     """The difficulties, centred on 0, of the layout's questions that have mixed responses.
 
     A caller that already has the `item_counts` can pass them and save a scan.
     """
     if not layout.slots:
-        return []
+        return Calibration([], determined=True)
     scans = [_score_groups] if counts else [_score_groups, item_counts]
     found = run_together(sheets.sparkSession, lambda scan: scan(sheets, layout), scans)
     estimate = _Estimate(found[_score_groups], layout, counts or found[item_counts])
     settled = any(estimate.improve() < _LAST_STEP for _ in range(_NEWTON_STEPS))
-    if not (settled and estimate.determined):
+    if not (determined := bool(settled and estimate.determined)):
         log.warning("The responses fix no single finite set of difficulties; these are arbitrary.")
 
     active = estimate.active
     columns = (estimate.responses, estimate.hits, estimate.difficulty[active])
-    return [
+    items = [
         CalibratedItem(int(item), int(responses), int(hits), float(difficulty))
         for item, responses, hits, difficulty in zip(np.array(layout.items)[active], *columns)
     ]
+    return Calibration(items, determined)

@@ -14,7 +14,13 @@ from examlake.psychometrics.bias import item_bias
 from examlake.psychometrics.calibration import calibrate
 from examlake.psychometrics.layout import ExamLayout, answer_sheets
 from examlake.psychometrics.rasch import PLAUSIBLE_LOGITS
-from examlake.psychometrics.recalibration import FitLimits, recalibrate
+from examlake.psychometrics.recalibration import (
+    FitLimits,
+    UnstableCalibrationError,
+    new_estimates,
+    recalibrate,
+)
+from examlake.schema import RAW_RESIT
 from examlake.session import materialize
 from examlake.sources.archive import open_all_tables
 from examlake.sources.store import open_tables, output_store
@@ -80,25 +86,32 @@ def calibrate_item_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept questions' difficulties, estimated anew from all responses."""
     sheets, layout = _exam(spark, data_dir)
     ddl = "co_item bigint, responses bigint, hits bigint, difficulty double"
-    return small_table(spark, calibrate(sheets, layout.kept()), ddl)
+    return small_table(spark, calibrate(sheets, layout.kept()).items, ddl)
 
 
 def recalibrate_exam(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_infit: float = FitLimits.max_infit,
-    max_outfit: float = FitLimits.max_outfit,
+    min_fit: float = FitLimits.min_fit,
+    max_fit: float = FitLimits.max_fit,
     min_correlation: float = FitLimits.min_correlation,
     min_coverage: float = FitLimits.min_coverage,
-    with_resit: bool = False,
+    all_items: bool = False,
+    with_resit: bool = True,
 ) -> DataFrame:
-    """Publish new question parameters and scores without the misfits; return the scores.
+    """Publish new question parameters and scores without the misfits; return all new estimates.
 
-    `with_resit` also judges the questions by the second sitting, the folder's `resit_raw`.
+    The second sitting takes part if the folder has a `resit_raw`. A calibration that isn't stable
+    is never published: with an `output_dir` it is an error, and without one it is only returned.
     """
     release = open_tables(spark, data_dir)
-    limits = FitLimits(max_infit, max_outfit, min_correlation, min_coverage)
-    resit = release["resit_raw"] if with_resit else None
-    tables = recalibrate(release["results_raw"], release["items_raw"], limits, resit)
-    return output_store(spark, output_dir, "recalibration").replace(tables)["student_scores"]
+    limits = FitLimits(min_fit, max_fit, min_correlation, min_coverage)
+    resit = release.get(RAW_RESIT.name) if with_resit else None
+    results, items = release["results_raw"], release["items_raw"]
+    tables, stable = recalibrate(results, items, limits, resit, all_items)
+    if stable:
+        tables = output_store(spark, output_dir, "recalibration").replace(tables)
+    elif output_dir:
+        raise UnstableCalibrationError(f"The calibration is unstable; {output_dir} is unchanged.")
+    return new_estimates(tables)

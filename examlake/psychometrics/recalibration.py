@@ -1,4 +1,4 @@
-"""Recalibrate an exam from its responses alone and score every student anew."""
+"""Recalibrate an exam from the responses of both its sittings, and score every student anew."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from examlake.ingest.parsing import numbered_items, numbered_results
-from examlake.operators.summaries import small_table
+from examlake.ingest.parsing import number_records, numbered_items, parse_results
+from examlake.operators.summaries import labelled, small_table
 from examlake.psychometrics.calibration import ItemCounts, calibrate, item_counts
 from examlake.psychometrics.layout import ExamLayout, answer_sheets
 from examlake.psychometrics.rasch import estimate_abilities, item_diagnostics
+from examlake.schema import RAW_ITEMS, RAW_RESIT, RAW_RESULTS
 from examlake.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -22,31 +24,42 @@ log = logging.getLogger(__name__)
 EXTREME_MARGIN = 0.3
 
 
+class UnstableCalibrationError(ValueError):
+    """The responses fix no single finite set of difficulties, or no question fits."""
+
+
 @dataclass(frozen=True)
 class FitLimits:
-    """When a question harms the measurement: too noisy, or unrelated to the rest of the exam.
+    """When a question harms the measurement: its infit or outfit is too noisy or too predictable.
 
-    Questions that are more predictable than the model expects distort nothing and stay. A question
-    also needs `min_coverage` of the responses of the most answered one: a withdrawn question still
-    collects a few from shifted vectors, and those belong to its neighbours.
+    Two more screens are off by default. `min_correlation` drops a question that is unrelated to the
+    rest of the exam. `min_coverage` is the share of the responses to the most answered question
+    that any other needs: a withdrawn one still collects a few from shifted vectors.
     """
 
-    max_infit: float = 1.3
-    max_outfit: float = 1.5
-    min_correlation: float = 0.1
-    min_coverage: float = 0.05
+    min_fit: float = 0.7
+    max_fit: float = 1.3
+    min_correlation: float = -1.0
+    min_coverage: float = 0.0
 
     def objection(self, infit: float, outfit: float, correlation: float | None) -> str | None:
         """The first limit that the statistics break, if any."""
-        if infit > self.max_infit:
+        if not self.min_fit <= infit <= self.max_fit:
             return "infit"
-        if outfit > self.max_outfit:
+        if not self.min_fit <= outfit <= self.max_fit:
             return "outfit"
-        if correlation is not None and correlation < self.min_correlation:
+        if correlation is not None and max(correlation, -1) < self.min_correlation:
             return "correlation"
         return None
 
 
+class Recalibration(NamedTuple):
+    """The new `tables`, and whether each iteration had one solution and a question is left."""
+
+    tables: Tables
+    stable: bool
+
+
 class _Verdict(NamedTuple):
     co_item: int
     outfit: float | None
@@ -74,11 +87,10 @@ def _rarely_answered(counts: ItemCounts, limits: FitLimits) -> list[_Verdict]:
 
 
 def _judge(
-    sheets: DataFrame, layout: ExamLayout, counts: ItemCounts, limits: FitLimits, iteration: int
+    sheets: DataFrame, layout: ExamLayout, limits: FitLimits, iteration: int
 ) -> list[_Verdict]:
-    """Calibrate the layout's questions and hold each against the limits, in two scans."""
-    difficulties = {item.co_item: item.difficulty for item in calibrate(sheets, layout, counts)}
-    diagnostics = item_diagnostics(sheets, layout.with_difficulties(difficulties))
+    """Hold each question of a calibrated layout against the limits, in one scan."""
+    difficulties = dict(zip(layout.items, layout.difficulties.tolist()))
     return [
         _Verdict(
             row.co_item,
@@ -90,35 +102,46 @@ def _judge(
             iteration,
             limits.objection(row.infit, row.outfit, row.point_biserial),
         )
-        for row in diagnostics.collect()
+        for row in item_diagnostics(sheets, layout).collect()
     ]
 
 
+def _sittings(results_raw: DataFrame, resit_raw: DataFrame | None) -> DataFrame:
+    """The records of both sittings, each with the name of its table as `tabela`."""
+    first = labelled(results_raw, tabela=RAW_RESULTS.name)
+    if resit_raw is None:
+        return first
+    second = labelled(resit_raw.select(RAW_RESIT.order, *RAW_RESIT.fields), tabela=RAW_RESIT.name)
+    return first.unionByName(second, allowMissingColumns=True)
+
+
 def recalibrate(
     results_raw: DataFrame,
     items_raw: DataFrame,
     limits: FitLimits = FitLimits(),
     resit_raw: DataFrame | None = None,
-) -> Tables:
-    """Drop misfitting questions and calibrate again until all that are left fit.
+    all_items: bool = False,
+) -> Recalibration:
+    """Drop misfitting questions and calibrate afresh until all that are left fit.
 
-    Published parameters and flags play no part. The set of questions only shrinks, so this ends.
-    The records of a second sitting, `resit_raw`, help to judge the questions but aren't scored.
+    It starts from the questions that the publisher kept, or from `all_items`, and their published
+    parameters play no part. The set of questions only shrinks, so this ends.
 
     `item_prova` has every question with its new parameters, or, if dropped, the `objection` and the
-    figures of the `iteration` that raised it. `student_scores` has every record's new
-    `proficiencia` and `nt_ger`, the percentage of the kept questions expected at that ability.
+    figures of the `iteration` that raised it. `student_scores` has, for every record of either
+    sitting, its new `proficiencia` and `nt_ger`, the percentage of the kept questions expected at
+    that ability. Only the first sitting's records have a `co_nota`.
     """
-    sheets, layout = answer_sheets(results_raw), ExamLayout.read(items_raw)
-    if resit_raw is not None:
-        second = resit_raw.select("file_pos", "co_caderno", "ds_vt_ace_obj")
-        sheets = answer_sheets(results_raw.unionByName(second, allowMissingColumns=True))
+    sheets, layout = answer_sheets(_sittings(results_raw, resit_raw)), ExamLayout.read(items_raw)
+    layout = layout if all_items else layout.kept()
     counts = item_counts(sheets, layout)
-    dropped = _rarely_answered(counts, limits)
+    dropped, stable = _rarely_answered(counts, limits), True
     rare = {verdict.co_item for verdict in dropped}
     layout = layout.where(lambda slot: slot.co_item not in rare)
     for iteration in count(1):
-        verdicts = _judge(sheets, layout, counts, limits, iteration)
+        items, determined = calibrate(sheets, layout, counts)
+        layout = layout.with_difficulties({item.co_item: item.difficulty for item in items})
+        verdicts, stable = _judge(sheets, layout, limits, iteration), stable and determined
         kept = [verdict for verdict in verdicts if verdict.objection is None]
         dropped += [verdict for verdict in verdicts if verdict.objection is not None]
         layout = layout.with_difficulties({item.co_item: item.parametro_b for item in kept})
@@ -126,30 +149,33 @@ def recalibrate(
         if len(kept) == len(verdicts):
             break
 
-    return {
-        "item_prova": _item_table(items_raw, kept + dropped),
-        "student_scores": _score_table(results_raw, layout),
+    tables = {
+        "item_prova": _item_table(items_raw, kept + dropped, all_items),
+        "student_scores": _score_table(_sittings(number_records(results_raw), resit_raw), layout),
     }
+    return Recalibration(tables, stable and bool(kept))
 
 
-def _item_table(items_raw: DataFrame, verdicts: list[_Verdict]) -> DataFrame:
+def _item_table(items_raw: DataFrame, verdicts: list[_Verdict], all_items: bool) -> DataFrame:
     judged = small_table(items_raw.sparkSession, verdicts, _VERDICT_DDL)
+    unjudged = f"IF({all_items} OR item_mantido = 1, 'not estimable', 'not kept')"
     return (
         numbered_items(items_raw)
-        .select("co_item")
+        .selectExpr("co_item", "file_pos", f"{unjudged} AS unjudged")
         .join(judged, "co_item", "left")
         .selectExpr(
-            "* EXCEPT (responses, iteration, objection)",
+            "* EXCEPT (unjudged, responses, iteration, objection)",
             "bigint(iteration IS NOT NULL AND objection IS NULL) AS item_mantido",
             "coalesce(responses, 0L) AS responses",
             "iteration",
-            "IF(iteration IS NULL, 'not estimable', objection) AS objection",
+            "IF(iteration IS NULL, unjudged, objection) AS objection",
         )
     )
 
 
-def _score_table(results_raw: DataFrame, layout: ExamLayout) -> DataFrame:
-    return estimate_abilities(numbered_results(results_raw), layout, EXTREME_MARGIN).selectExpr(
+def _score_table(records: DataFrame, layout: ExamLayout) -> DataFrame:
+    return estimate_abilities(parse_results(records), layout, EXTREME_MARGIN).selectExpr(
+        "tabela",
         "record_id AS co_nota",
         "file_pos",
         "co_caderno",
@@ -161,3 +187,18 @@ def _score_table(results_raw: DataFrame, layout: ExamLayout) -> DataFrame:
         "proficiencia AS published_proficiencia",
         "nt_ger AS published_nt_ger",
     )
+
+
+def new_estimates(tables: Tables) -> DataFrame:
+    """A row per record of the release: a question's difficulty and fit, or a student's scores."""
+    kept = {"estimate": "parametro_b", "infit": "infit", "outfit": "outfit"}
+    items = labelled(tables["item_prova"], tabela=RAW_ITEMS.name).selectExpr(
+        "tabela",
+        "file_pos",
+        "IF(item_mantido = 0, iteration, NULL) AS dropped_round",
+        *(f"IF(item_mantido = 1, {column}, NULL) AS {name}" for name, column in kept.items()),
+    )
+    students = tables["student_scores"].select(
+        "tabela", "file_pos", F.col("proficiencia").alias("estimate"), "responses", "hits", "nt_ger"
+    )
+    return items.unionByName(students, allowMissingColumns=True)

@@ -207,6 +207,8 @@ RAW_RESULTS = RawTable(
     reals=GRADES,
     texts=(*VECTORS, "tp_pr_ger"),
 )
+# A second sitting of the same booklets by other students. It is no part of a load.
+RAW_RESIT = RawTable("resit_raw", integers=("co_caderno",), texts=("ds_vt_ace_obj",))
 RAW_ITEMS = RawTable(
     "items_raw",
     integers=("nu_item_prova_1", "nu_item_prova_2", "item_mantido"),

@@ -8,7 +8,17 @@ from examlake.analytics import equivalent_sql as analytics_sql
 from examlake.analytics import queries as analytics
 from examlake.ingest import equivalent_sql as ingest_sql
 from examlake.ingest import queries as ingest
-from examlake.plans import courses, dashboard, enrichment, flat, load, report, responses, scripts
+from examlake.plans import (
+    courses,
+    dashboard,
+    editions,
+    enrichment,
+    flat,
+    load,
+    report,
+    responses,
+    scripts,
+)
 from examlake.plans import equivalent_sql as plans_sql
 from examlake.psychometrics import equivalent_sql as psychometrics_sql
 from examlake.psychometrics import queries as psychometrics
@@ -50,6 +60,7 @@ UNSORTED = {
     analytics.geography_rollup: analytics_sql.GEOGRAPHY_ROLLUP,
     analytics.course_ranking: analytics_sql.COURSE_RANKING,
     analytics.course_trends: analytics_sql.COURSE_TRENDS,
+    analytics.student_percentiles: analytics_sql.STUDENT_PERCENTILES,
     analytics.area_scores_by_category: analytics_sql.AREA_SCORES_BY_CATEGORY,
     analytics.score_outliers: analytics_sql.SCORE_OUTLIERS,
     analytics.cutoff_match_counts: analytics_sql.CUTOFF_MATCH_COUNTS,
@@ -89,6 +100,7 @@ UNSORTED = {
     load.load_release: plans_sql.LOAD_SUMMARY,
     load.load_release_strict: plans_sql.RELEASE_RULE_VIOLATIONS,
     load.load_release_with_responses: plans_sql.RESPONSE_SUMMARY,
+    editions.append_release: plans_sql.STUDENTS_OF_TWO_EDITIONS,
     courses.add_placeholder_courses: plans_sql.COURSES_WITH_PLACEHOLDERS,
     courses.upsert_courses: plans_sql.MERGED_COURSES,
     enrichment.enrich_model: plans_sql.ENRICHMENT_COVERAGE,

@@ -9,7 +9,8 @@ from pyspark.sql.functions import expr
 from examlake.psychometrics import classical, kernels, queries, rasch
 from examlake.psychometrics.bias import item_bias
 from examlake.psychometrics.layout import LAYOUT_BYTES_SETTING, ExamLayout, answer_sheets
-from examlake.sources.store import open_tables
+from examlake.psychometrics.recalibration import UnstableCalibrationError
+from examlake.sources.store import TableStore, open_tables
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_same_table
 
@@ -145,7 +146,8 @@ def test_recalibration_drops_planted_misfits_and_recovers_the_truth(spark, tmp_p
     responses[:3] = np.array([[1], [0], [SKIPPED]])
     folder = write_exam(tmp_path / "in", responses, np.zeros(32))
 
-    scores = queries.recalibrate_exam(spark, folder, str(tmp_path / "out")).toPandas()
+    queries.recalibrate_exam(spark, folder, str(tmp_path / "out"), min_coverage=0.05)
+    scores = open_tables(spark, tmp_path / "out")["student_scores"].toPandas()
     items = open_tables(spark, tmp_path / "out")["item_prova"].toPandas().set_index("co_item")
     assert items.objection.dropna().to_dict() == {8: "infit", 21: "infit", 26: "coverage"}
     kept = items[items.item_mantido == 1]
@@ -169,7 +171,7 @@ def test_shifted_vectors_do_not_revive_a_withdrawn_question(spark, tmp_path):
     responses[:12] = np.roll(responses[:12], 1, axis=1)
     responses[:, 2], responses[:, 3] = SKIPPED, 1
     folder = write_exam(tmp_path / "in", responses, np.zeros(20))
-    queries.recalibrate_exam(spark, folder, str(tmp_path / "out"))
+    queries.recalibrate_exam(spark, folder, str(tmp_path / "out"), min_coverage=0.05)
     dropped = open_tables(spark, tmp_path / "out")["item_prova"].where("item_mantido = 0")
     assert sorted(dropped.select("co_item", "responses", "objection").collect()) == [
         (3, 0, "not estimable"),
@@ -210,13 +212,64 @@ def test_the_layout_may_be_as_large_as_a_broadcast(spark, awkward_dir, as_if_lar
     assert len(ExamLayout.read(items).slots) == 28
 
 
-def test_a_second_sitting_can_expose_a_misfit_but_is_not_scored(spark, tmp_path):
+def direct_recalibration(responses):
+    """The round that drops each misfit, and each final item's difficulty, infit and outfit."""
+    responses, dropped = responses.copy(), {}
+    for turn in range(1, responses.shape[1]):
+        items, _, _, difficulty = direct_calibration(responses).T
+        own = responses[:, items.astype(int) - 1]
+        own = own[(own == 0).any(axis=1) & (own == 1).any(axis=1)]
+        seen = own != SKIPPED
+        ability = [bisect(difficulty[row != SKIPPED], (row == 1).sum()) for row in own]
+        chance = 1 / (1 + np.exp(difficulty - np.array(ability)[:, None]))
+        squares, variances = (own - chance) ** 2 * seen, chance * (1 - chance)
+        infit = squares.sum(0) / (variances * seen).sum(0)
+        outfit = (squares / variances).sum(0) / seen.sum(0)
+        misfits = items[(abs(infit - 1) > 0.3) | (abs(outfit - 1) > 0.3)].astype(int) - 1
+        if not len(misfits):
+            return dropped, dict(zip(items.astype(int) - 1, zip(difficulty, infit, outfit)))
+        dropped |= dict.fromkeys(misfits, turn)
+        responses[:, misfits] = SKIPPED
+
+
+def test_both_sittings_are_calibrated_and_scored_as_a_direct_solution_does(spark, tmp_path):
     difficulty = np.linspace(-1, 1, 16)
-    (_, first), (_, second) = simulate(400, difficulty, seed=5), simulate(800, difficulty, seed=6)
-    second[:, 4] = second[:, 4] == 0
-    folder = write_exam(tmp_path / "in", first, difficulty)
-    resit = open_tables(spark, write_exam(tmp_path / "resit", second, difficulty))["results_raw"]
-    resit.write.parquet(f"{folder}/resit_raw.parquet")
-    scores = queries.recalibrate_exam(spark, folder, str(tmp_path / "out"), with_resit=True)
-    dropped = open_tables(spark, tmp_path / "out")["item_prova"].where("item_mantido = 0")
-    assert scores.count() == len(first) and [row.co_item for row in dropped.collect()] == [5]
+    ability, responses = simulate(500, difficulty, seed=5)
+    responses[200:, 4] = responses[200:, 4] == 0
+    responses[:, 9] = ability > 0
+    responses[[0, 1, 499]] = np.array([[1], [SKIPPED], [0]])
+    first, second = (
+        open_tables(spark, write_exam(tmp_path / name, part, difficulty))
+        for name, part in (("first", responses[:200]), ("second", responses[200:]))
+    )
+    items = first["items_raw"].withColumn("item_mantido", expr("IF(file_pos = 15, '0', '1')"))
+    release = {**first, "items_raw": items, "resit_raw": second["results_raw"]}
+    TableStore(spark, tmp_path / "in").replace(release)
+
+    dropped, final = direct_recalibration(responses[:, :15])
+    assert {4, 9} <= set(dropped)
+    expected = {
+        ("items_raw", at): (dropped.get(at), *final.get(at, [None] * 3), None, None, None)
+        for at in range(16)
+    }
+    kept = np.array([figures[0] for figures in final.values()])
+    for at, row in enumerate(responses[:, list(final)]):
+        asked, hits, theta, score = (row != SKIPPED).sum(), (row == 1).sum(), None, None
+        if asked:
+            theta = bisect(kept[row != SKIPPED], min(max(hits, 0.3), asked - 0.3))
+            score = 100 * np.mean(1 / (1 + np.exp(kept - theta)))
+        key = ("results_raw", at) if at < 200 else ("resit_raw", at - 200)
+        expected[key] = (None, theta, None, None, asked, hits, score)
+    found = queries.recalibrate_exam(spark, tmp_path / "in").collect()
+    assert {row[:2]: row[2:] for row in found} == {
+        key: pytest.approx(row, abs=1e-7) for key, row in expected.items()
+    }
+
+
+def test_a_calibration_without_a_single_solution_is_not_published(spark, tmp_path):
+    _, responses = simulate(300, np.zeros(12), seed=8, skip=0)
+    responses[::2, :6] = responses[1::2, 6:] = SKIPPED
+    folder = write_exam(tmp_path / "in", responses, np.zeros(12))
+    with pytest.raises(UnstableCalibrationError):
+        queries.recalibrate_exam(spark, folder, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
