@@ -5,12 +5,15 @@ WITH lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(13) || chr(160)) AS bare
     FROM (SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
           FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents))),
-hosts AS (SELECT source, count(*) AS host_pages FROM documents GROUP BY source),
+pages AS (
+    SELECT DISTINCT source, parts FROM (
+        SELECT d.source, list(bare ORDER BY place) FILTER (bare <> '') AS parts
+        FROM documents d LEFT JOIN lines USING (doc_id) GROUP BY doc_id, d.source)),
 boilerplate AS (
-    SELECT l.source, bare
-    FROM lines l JOIN hosts h ON l.source IS NOT DISTINCT FROM h.source
-    WHERE bare <> '' GROUP BY l.source, bare, host_pages
-    HAVING count(DISTINCT doc_id) >= 5 AND count(DISTINCT doc_id) / host_pages > 0.01),
+    SELECT source, bare FROM (
+        SELECT source, unnest(list_distinct(parts)) AS bare, host_pages
+        FROM (SELECT *, count(*) OVER (PARTITION BY source) AS host_pages FROM pages))
+    GROUP BY source, bare, host_pages HAVING count(*) > 1 AND count(*) / host_pages > 0.05),
 cleaned AS (
     SELECT doc_id, count(*) AS n_lines, count(b.bare) AS n_lines_removed,
         coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (b.bare IS NULL), '') AS text

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from examlake.llm.documents import look_up
 from examlake.operators.joins import join_dimension
-from examlake.session import materialize
+from examlake.operators.sizing import broadcast_limit
+from examlake.session import Gauge, materialize
 
 
 def _host_key(host: Column) -> Column:
@@ -15,8 +16,8 @@ def _host_key(host: Column) -> Column:
     return F.struct(host.alias("host"))
 
 
-def recurring_parts(pages: DataFrame, min_pages: int, identity: str | None = None) -> DataFrame:
-    """`host, part, pages, host_pages, ratio` for the parts on at least `min_pages` of a host.
+def recurring_parts(pages: DataFrame, identity: str | None = None) -> DataFrame:
+    """`host, part, pages, host_pages, ratio` for the parts on several pages of a host.
 
     `pages` has a `host` and the bigint hashes of its `parts`, of which nulls and repeats are
     ignored. Pages that agree in the column `identity`, if one is named, count as one.
@@ -31,7 +32,7 @@ def recurring_parts(pages: DataFrame, min_pages: int, identity: str | None = Non
         pages.withColumn("part", F.explode(parts))
         .groupBy("host", "part")
         .agg(count.alias("pages"))
-        .where(F.col("pages") >= min_pages)
+        .where("pages > 1")
         .select(_host_key(F.col("host")).alias("key"), "part", "pages"),
         "part-counts",
     )
@@ -53,4 +54,8 @@ def look_up_parts(
     lists = parts.groupBy(_host_key(F.col("host")).alias("key")).agg(
         F.sort_array(F.collect_list("part")).alias("parts")
     )
-    return look_up(rows, _host_key(host), materialize(lists, "host-parts"), spread_by=spread_by)
+    # Many hosts share their parts, so the files of these lists can hide most of their size.
+    gauge = Gauge("coalesce(sum(8 * size(parts) + length(string(key)) + 64), 0) AS bytes")
+    stored = materialize(lists, "host-parts", gauge)
+    fits = gauge.read(stored)["bytes"] <= broadcast_limit(stored)
+    return look_up(rows, _host_key(host), stored, spread_by=spread_by, may_broadcast=fits)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from examlake.llm.documents import bound, with_fields
 from examlake.llm.hosts import look_up_parts, recurring_parts
 
-MAX_RATIO = 0.01
-MIN_PAGES = 5
+MAX_RATIO = 0.05
 
 # What may surround a line without making it another: spaces, tabs, returns and no-break spaces.
 _PADDING = " \t\r\u00a0"
@@ -33,27 +32,24 @@ def _is_listed(value: Column, ascending: Column) -> Column:
 
 
 def boilerplate_lines(
-    docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO
 ) -> DataFrame:
     """Per value of the column `host`, the lines that stand on more than `max_ratio` of its pages.
 
-    Returns `host, part, pages, host_pages, ratio`, where `part` is the line's hash. A line must
-    also stand on `min_pages` pages, or a small host would lose everything. Each row is a page, even
-    a repeated one or one without text, and counts a line once. Rows without a host form one host.
+    Returns `host, part, pages, host_pages, ratio`, where `part` is the line's hash. A line on a
+    single page isn't repeated, however small its host. A page counts a line once, and rows with the
+    same lines are one page, so copies of an article never make it boilerplate. Rows without a host
+    form one host.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError(f"max_ratio must be above 0 and at most 1, not {max_ratio}.")
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _line_hash)
-    pages = docs.select(F.col(host).alias("host"), lines.alias("parts"))
-    return recurring_parts(pages, min_pages).where(F.col("ratio") > max_ratio)
+    pages = docs.select(F.col(host).alias("host"), F.array_compact(lines).alias("parts"))
+    return recurring_parts(pages.distinct()).where(F.col("ratio") > max_ratio)
 
 
 def remove_boilerplate_lines(
-    docs: DataFrame,
-    host: str = "source",
-    max_ratio: float = MAX_RATIO,
-    min_pages: int = MIN_PAGES,
-    counts: bool = True,
+    docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, counts: bool = True
 ) -> DataFrame:
     """Every row of `docs`, with its host's `boilerplate_lines` cut from `text`.
 
@@ -64,7 +60,7 @@ def remove_boilerplate_lines(
     Texts of any length are read whole, and an empty table gives no rows. Other columns stay, unless
     an output has their name.
     """
-    boilerplate = boilerplate_lines(docs, host, max_ratio, min_pages)
+    boilerplate = boilerplate_lines(docs, host, max_ratio)
     rows, found = look_up_parts(docs, F.col(host), boilerplate, F.xxhash64("doc_id", "text"))
 
     def is_content(line: Column) -> Column:

@@ -32,25 +32,37 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# How pages mark what surrounds an article: element names, ARIA roles, and words in a class or id.
+# How pages mark what surrounds an article: element names, ARIA roles, and classes or ids.
 _FURNITURE_TAGS = set("nav aside footer form dialog menu".split())
 _FURNITURE_ROLES = set(
     "navigation banner contentinfo complementary search form menu menubar "
     "dialog alert alertdialog".split()
 )
-_FURNITURE_WORDS = set(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar masthead footer "
-    "sidebar widget related share sharing social ad ads advert adverts advertisement banner promo "
-    "sponsor sponsored cookie cookies consent gdpr notice popup modal newsletter subscribe signup "
-    "comment comments reply replies".split()
+_COMMENT_WORDS = "comment|comments|reply|replies|respond|disqus"
+_FURNITURE_WORDS = (
+    "nav|navigation|menu|breadcrumb|breadcrumbs|pagination|toolbar|topbar|masthead|footer|sidebar|"
+    "widget|widgets|related|share|sharing|social|ad|ads|advert|adverts|advertisement|banner|promo|"
+    "sponsor|sponsored|cookie|cookies|consent|gdpr|notice|popup|modal|newsletter|subscribe|signup"
 )
-_ARTICLE_WORDS = {"article", "entry", "post", "story"}
-_CONTENT_NAME = re.compile(
-    r"(?<!\S)(article|entry|post|story|main|content)([-_]?(body|content))?(?!\S)", re.IGNORECASE
+# Words that say where a thing is or how it is boxed, but not what it is.
+_LAYOUT_WORDS = (
+    "js|site|page|main|primary|secondary|global|mobile|top|bottom|left|right|side|sticky|inline|"
+    "inner|outer|wrap|wrapper|container|box|block|area|section|panel|bar|slot|unit|list|item|items|"
+    "links|buttons|icons|form|body|text|content|thread|reader|user|post|posts|article|articles|"
+    "entry|stories"
 )
-# A name like `has-sidebar` says what is beside an element, not what the element is.
-_SURROUNDINGS = re.compile(r"\b(?:has|with|no)[-_]\S+")
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
+_LONGEST_NAME = 48
+_NOT_LETTERS = re.compile(r"[\d_-]+")
+
+
+def _name_of(words: str, others: str = _LAYOUT_WORDS) -> re.Pattern:
+    """Matches a whole class or id made of `words` and layout: `ad-slot`, but not `related-work`."""
+    return re.compile(f"(?:{others})*(?:{words})(?:{words}|{others})*")
+
+
+_COMMENT_NAME, _FURNITURE_NAME = _name_of(_COMMENT_WORDS), _name_of(_FURNITURE_WORDS)
+_HEADER_NAME = _name_of("header", "site|page|main|global|top|inner|wrap|wrapper|container")
+_CONTENT_NAME = re.compile("(?:article|entry|post|story|main|content)(?:body|content)?")
 # Python refuses to convert such a number, and no character has it.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _UNFINISHED = re.compile(r"<!--.*|<[A-Za-z/!?][^>]*>?", re.DOTALL)
@@ -77,14 +89,21 @@ class Element:
     def _read_hints(self, attributes: dict[str, str | None]) -> None:
         if "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""):
             self.hidden = True
-        # A heading's id is made from its wording, and says nothing about its purpose.
+        self.furniture |= attributes.get("role") in _FURNITURE_ROLES
+        # Within a line of text, a class is styling. A heading's id is made from its wording.
+        if self.block is not self:
+            return
         own_id = "" if self.tag in _HEADINGS else attributes.get("id") or ""
-        names = _SURROUNDINGS.sub("", f"{attributes.get('class') or ''} {own_id}")
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        self.named_as_content = bool(_CONTENT_NAME.search(names))
-        site_header = "header" in words and not (self.in_article or words & _ARTICLE_WORDS)
-        if site_header or words & _FURNITURE_WORDS or attributes.get("role") in _FURNITURE_ROLES:
-            self.furniture = True
+        names = _NOT_LETTERS.sub("", f"{attributes.get('class') or ''} {own_id}").lower().split()
+
+        def is_named(pattern: re.Pattern) -> bool:
+            return any(pattern.fullmatch(name) for name in names if len(name) <= _LONGEST_NAME)
+
+        self.named_as_content = is_named(_CONTENT_NAME)
+        self.furniture |= is_named(_COMMENT_NAME)
+        if not self.named_as_content and self.kind not in ("article", "main"):
+            self.furniture |= is_named(_FURNITURE_NAME)
+            self.furniture |= not self.in_article and is_named(_HEADER_NAME)
 
     def close(self) -> None:
         """Hash the subtree's names and text. The lowest bit is set for prose and in articles."""

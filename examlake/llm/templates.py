@@ -18,7 +18,6 @@ from examlake.llm.documents import with_fields
 from examlake.llm.hosts import look_up_parts, recurring_parts
 from examlake.llm.markup import Page
 
-MIN_PAGES = 3
 LAYOUT_RATIO = 0.05
 PROSE_RATIO = 0.8
 
@@ -44,19 +43,16 @@ def _extract(html: str, template: list[int] | None) -> tuple[str, int]:
 
 
 def site_templates(
-    pages: DataFrame,
-    min_pages: int = MIN_PAGES,
-    layout_ratio: float = LAYOUT_RATIO,
-    prose_ratio: float = PROSE_RATIO,
+    pages: DataFrame, layout_ratio: float = LAYOUT_RATIO, prose_ratio: float = PROSE_RATIO
 ) -> DataFrame:
     """`host, part, pages, host_pages, ratio`: the subtrees that make up each host's template.
 
-    A subtree must be on `min_pages` pages and on `layout_ratio` of the host's pages. Articles quote
+    A subtree must recur, and be on `layout_ratio` of the host's pages. Articles quote
     and repeat each other, so a paragraph, or anything inside a marked article, needs `prose_ratio`.
     Pages with the same content count once, or a much-copied article would pass for the template.
     """
-    if min(layout_ratio, prose_ratio) <= 0 or min_pages < 2:
-        raise ValueError("A template needs ratios above 0 and at least two pages.")
+    if min(layout_ratio, prose_ratio) <= 0:
+        raise ValueError("A template needs ratios above 0.")
     outline = map_texts(lambda chunk: [_outline(html) for html in chunk], _OUTLINE)
     outlines = (
         pages.select(host_of("url").alias("host"), "html")
@@ -65,14 +61,11 @@ def site_templates(
         .select("host", "outline.*")
     )
     needed = F.when(F.col("part") % 2 == 1, prose_ratio).otherwise(layout_ratio)
-    return recurring_parts(outlines, min_pages, identity="content").where(F.col("ratio") >= needed)
+    return recurring_parts(outlines, identity="content").where(F.col("ratio") >= needed)
 
 
 def extract_main_text(
-    pages: DataFrame,
-    min_pages: int = MIN_PAGES,
-    layout_ratio: float = LAYOUT_RATIO,
-    prose_ratio: float = PROSE_RATIO,
+    pages: DataFrame, layout_ratio: float = LAYOUT_RATIO, prose_ratio: float = PROSE_RATIO
 ) -> DataFrame:
     """Every row of a table with `url` and `html`, with its `text` and `n_template_subtrees`.
 
@@ -92,6 +85,6 @@ def extract_main_text(
             chunks.append(pa.array(list(texts), _EXTRACT))
         return pa.concat_arrays(chunks)
 
-    templates = site_templates(pages, min_pages, layout_ratio, prose_ratio)
+    templates = site_templates(pages, layout_ratio, prose_ratio)
     rows, found = look_up_parts(pages, host_of("url"), templates, F.xxhash64("url", "html"))
     return with_fields(rows, extract("html", found.parts)).drop(found)

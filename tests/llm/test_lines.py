@@ -1,35 +1,66 @@
 """Boilerplate lines are judged against their own host."""
 
+from collections import Counter
+from itertools import product
+
 import pytest
 
 from examlake.llm.lines import boilerplate_lines, remove_boilerplate_lines
 from tests.llm.corpus import ODD_ROWS, assert_extras_survive, bag, documents
 
 
+def brute_force(rows, max_ratio):
+    """Each id with its cleaned text, given rows of `doc_id, text, source`."""
+
+    def bare(line):
+        return line.strip(" \t\r\xa0")
+
+    pages = {(host, *filter(None, map(bare, text.split("\n")))) for _, text, host in rows}
+    totals = Counter(host for host, *_ in pages)
+    held = Counter((host, line) for host, *lines in pages for line in set(lines))
+    gone = {key for key, count in held.items() if count > 1 and count / totals[key[0]] > max_ratio}
+    for doc_id, text, host in rows:
+        yield doc_id, "\n".join(line for line in text.split("\n") if (host, bare(line)) not in gone)
+
+
 def test_a_line_goes_only_where_its_host_repeats_it_often_enough(spark, either_plan):
     rows = [
         *((n, f"own {n}\n\n Menu \r\nMenu", None, "big") for n in range(6)),
         *((n, f"own {n}\nAt the ratio", None, "big") for n in range(6, 11)),
-        *((n, None, None, "big") for n in range(11, 20)),
+        *((n, f"own {n}", None, "big") for n in range(11, 19)),
+        (19, None, None, "big"),
         *((n, "Menu\nMenu\nMenu", None, "small") for n in range(20, 22)),
-        *((n, "Menu", None, None) for n in range(22, 25)),
+        *((n, "Menu\n" * (n - 22) + "Menu", None, None) for n in range(22, 25)),
     ]
-    cleaned = remove_boilerplate_lines(documents(spark, rows), max_ratio=0.25, min_pages=3)
+    cleaned = remove_boilerplate_lines(documents(spark, rows), max_ratio=0.25)
     assert bag(cleaned, "doc_id", "text", "n_lines", "n_lines_removed") == bag(
         [
             *((n, f"own {n}\n", 4, 2) for n in range(6)),
             *((n, f"own {n}\nAt the ratio", 2, 0) for n in range(6, 11)),
-            *((n, None, 0, 0) for n in range(11, 20)),
+            *((n, f"own {n}", 1, 0) for n in range(11, 19)),
+            (19, None, 0, 0),
             *((n, "Menu\nMenu\nMenu", 3, 0) for n in range(20, 22)),
-            *((n, "", 1, 1) for n in range(22, 25)),
+            *((n, "", n - 21, n - 21) for n in range(22, 25)),
         ]
     )
 
 
-def test_odd_rows_all_stay_and_a_repeated_row_counts_as_two_pages(spark):
-    cleaned = remove_boilerplate_lines(documents(spark, ODD_ROWS), min_pages=2)
-    expected = [(row[0], "" if ODD_ROWS.count(row) == 2 else row[1]) for row in ODD_ROWS]
-    assert bag(cleaned, "doc_id", "text") == bag(expected)
+@pytest.mark.parametrize("max_ratio, gone", [(0.05, {"half", "most"}), (0.5, {"most"})])
+def test_the_ratio_decides_alike_on_hosts_of_any_size(spark, max_ratio, gone):
+    rows = [
+        (n, f"own {n}" + "\nhalf" * (n % 2) + "\nmost" * (n > 0), None, str(size))
+        for size in (4, 50, 5000)
+        for n in range(size)
+    ]
+    cleaned = remove_boilerplate_lines(documents(spark, rows), max_ratio=max_ratio)
+    left = {(row.source, line) for row in cleaned.collect() for line in row.text.split("\n")[1:]}
+    assert left == set(product(("4", "50", "5000"), {"half", "most"} - gone))
+
+
+def test_odd_rows_and_the_copies_of_an_article_all_stay_whole(spark):
+    rows = [*ODD_ROWS, *((n, "An article\nthat was copied", None, "odd") for n in range(5))]
+    cleaned = remove_boilerplate_lines(documents(spark, rows))
+    assert bag(cleaned, "doc_id", "text") == bag(row[:2] for row in rows)
     assert_extras_survive(cleaned, "n_lines", "n_lines_removed")
 
 

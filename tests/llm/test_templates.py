@@ -1,5 +1,8 @@
 """Main text from made-up pages: by the site's template, and by markup."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from examlake.llm.markup import Page
@@ -34,6 +37,13 @@ def pages(spark, rows):
         ('<p>a <b title="never closed>b<p>c<!-- never <p> closed', "a b\nc"),
         pytest.param("cut" + "<a" * 50_000, "cut", id="endless tag"),
         ("", ""),
+        ('<article class="post tag-social-media"><h2>T</h2><p>Story</p></article>', "T\nStory"),
+        ('<main><h1>T</h1><article class="post category-cookies"><p>Recipe', "T\nRecipe"),
+        ('<article class="sponsored"><p>a</p><section id="related-work">b</section>', "a\nb"),
+        ('<article>Stock <span class="share-price">12.5</span> up</article>', "Stock 12.5 up"),
+        ('<article><pre>x <span class="hljs-comment"># y</span><i class="comment">z', "x # yz"),
+        ('<article><p>a</p><ol class="commentlist"><li>First!</li></ol></article>', "a"),
+        ('<main><p>a</p><article id="comment-12">b</article><div class="share_buttons">c', "a"),
     ],
 )
 def test_markup_alone_gives_the_article(html, text):
@@ -62,6 +72,28 @@ def test_an_unmarked_template_goes_only_from_the_host_that_repeats_it(spark, eit
     )
 
 
+def test_on_sites_that_mark_nothing_the_count_of_subtrees_decides(spark):
+    draws, sites = random.Random(0), []
+    for host, size in (("a", 2), ("b", 12), ("c", 150)):
+        for n in range(size):
+            boxes = [f"Box {int(draws.paretovariate(0.6))}" for _ in range(3)]
+            paragraphs = [f"Story {n}", *draws.sample(["Quote", "Thanks", "Thanks"], 2), "Legal"]
+            sites.append((host, [("div", box) for box in boxes] + [("p", p) for p in paragraphs]))
+    totals = Counter(host for host, _ in sites)
+    held = Counter((host, *block) for host, blocks in sites for block in set(blocks))
+
+    def stays(host, tag, text):
+        count = held[host, tag, text]
+        return count < 2 or count / totals[host] < (0.8 if tag == "p" else 0.05)
+
+    rows, expected = [], []
+    for n, (host, blocks) in enumerate(sites):
+        rows.append((n, f"http://{host}/{n}", "".join(f"<{t}>{text}</{t}>" for t, text in blocks)))
+        expected.append((n, "\n".join(text for tag, text in blocks if stays(host, tag, text))))
+    assert bag(extract_main_text(pages(spark, rows)), "page_id", "text") == bag(expected)
+    assert all(Page(row[2]).main_text() != text for row, (_, text) in zip(rows, expected))
+
+
 def test_copies_are_not_a_template_and_odd_rows_all_get_a_text(spark):
     long_text, url = prose("page", 60_000), "http://a.example"
     rows = [(1, url, f'<div class="ad">{n // 2}</div><div>Copied</div>') for n in range(8)]
