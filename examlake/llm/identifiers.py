@@ -1,4 +1,4 @@
-"""The kinds of personal data: their standard forms, and checks for any other spelling."""
+"""The kinds of personal data: their standard forms, and their counts and checksums."""
 
 from __future__ import annotations
 
@@ -30,17 +30,12 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMERIC = re.compile(r"[0-9][ .0-9-]{6,}")
 
 _NUMBER = re.compile(r"\d+")
-_SPELLED_EMAIL = re.compile(
-    r"[\w%+-]+(?:(?:\.| ?[\[({]dot[\])}] ?| dot )[\w%+-]+)*"
-    r"(?: ?@ ?| ?[\[({]at[\])}] ?| at (?=.* dot ))"
-    r"[\w-]+(?:(?:\.| ?[\[({]dot[\])}] ?| dot )[\w-]+)+",
-    re.IGNORECASE,
+_WORD_OR_SIGN = re.compile(r"[^\W_]+|\S")
+# A long value given to a name such as `token` or `api_key`.
+_CREDENTIAL = re.compile(
+    r"(?:token|secret|key|password)[\"']? ?[=:] ?[\"']?([A-Za-z0-9][\w-]{14,}[A-Za-z0-9])",
+    re.IGNORECASE | re.ASCII,
 )
-_SPELLED_IP = re.compile(r"\d+(?:(?: ?[\[({](?:\.|dot)[\])}] ?| dot |\.)\d+){3}", re.IGNORECASE)
-_SPELLED_PHONE = re.compile(
-    r"(?:\+|\(?0|\(\d{2,4}\))[\d ()./-]+|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}"
-)
-_DATE = re.compile(r"\d{2}([./-])\d{2}\1\d{4}\b")
 
 
 def _digits(text: str) -> str:
@@ -99,13 +94,20 @@ def standard_spans(text: str) -> list[Span]:
     return spans + [Span("phone", *match.span()) for match in phones]
 
 
-def is_plausible(kind: str, text: str) -> bool:
-    """Whether a text can be personal data of this kind, in a standard or another spelling."""
+def credential_spans(text: str) -> list[Span]:
+    """Values that are plainly credentials, of the kind `secret`. They serve only as labels."""
+    return [Span("secret", *match.span(1)) for match in _CREDENTIAL.finditer(text)]
+
+
+def adds_up(kind: str, text: str) -> bool:
+    """Whether a text passes the counts and checksums of its kind, however it is spelled.
+
+    The tagger sees all digits as one symbol and counts poorly, so it can't tell. An e-mail address
+    needs a name, a host, a domain and something between them. Other kinds always pass.
+    """
     if kind == "email":
-        return bool(_SPELLED_EMAIL.fullmatch(text))
+        return len(parts := _WORD_OR_SIGN.findall(text.lower())) >= 5 and len(set(parts)) >= 4
     if kind == "ip":
-        return bool(_SPELLED_IP.fullmatch(text)) and _has_octets(text) or _is_ipv6(text)
-    if kind == "card":
-        return _is_card(text) and not any(map(str.isalpha, text))
-    grouped = not text.isdecimal() and not _DATE.match(text)
-    return grouped and _has_phone_length(text) and bool(_SPELLED_PHONE.fullmatch(text))
+        return len(_NUMBER.findall(text)) == 4 and _has_octets(text) or _is_ipv6(text)
+    checks = {"card": _is_card, "phone": _has_phone_length}
+    return kind not in checks or checks[kind](text)

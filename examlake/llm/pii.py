@@ -1,8 +1,9 @@
-"""Find and redact e-mail addresses, IP addresses, card numbers and phone numbers.
+"""Find and redact personal data: addresses, card and phone numbers, and any kind with labels.
 
 A BiLSTM-CRF reads every character of every text in overlapping windows. Each window is decoded on
 its own, and the spans of all windows of a text are then reconciled into one consistent set. The
-standard forms are also matched by pattern and always stay; the tagger adds the other spellings.
+standard forms are also matched by pattern and always stay; the tagger adds the other spellings and
+the other kinds.
 """
 
 from __future__ import annotations
@@ -12,15 +13,24 @@ import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from examlake.llm.batches import as_strings, map_texts, ranges, run_starts
-from examlake.llm.identifiers import KINDS, Span, is_plausible, standard_spans
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from examlake.llm.batches import (
+    as_strings,
+    code_points,
+    map_characters,
+    map_texts,
+    ranges,
+    run_starts,
+)
+from examlake.llm.identifiers import KINDS, Span, adds_up, credential_spans, standard_spans
 from examlake.llm.spellings import made_up
 from examlake.llm.tagger import (
     HIDDEN_UNITS,
@@ -34,6 +44,8 @@ from examlake.llm.tagger import (
 
 SAMPLE_ROWS = 4096
 MADE_UP_WINDOWS = 6144
+# A span is kept if the tagger finds it about a hundred times likelier than no span in its place.
+MIN_LOG_ODDS = 4.5
 
 WINDOW = 320
 OVERLAP = 40
@@ -44,65 +56,113 @@ _CHUNK_BYTES = 2 << 20
 _TRAINING_WINDOW = 72
 
 _SPAN_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
+_SPANS = pa.list_(pa.struct(_SPAN_FIELDS))
+_EXAMPLES = pa.schema({"text": pa.string(), "spans": _SPANS})
+
+# A training window, and the parts of spans that lie in it.
+Example = tuple[str, list[Span]]
+# What one window tagged, and the logarithm of its odds against no span there.
+Piece = tuple[Span, float]
+
+
+class SpanModel(NamedTuple):
+    """A `tagger`, and the `kinds` that its tags stand for, from tag 1."""
+
+    kinds: tuple[str, ...]
+    tagger: Tagger
 
 
 def label_by_patterns(docs: DataFrame) -> DataFrame:
-    """Add the `standard_spans` of each text as `spans`, for want of labels made by people."""
-    result = pa.list_(pa.struct(_SPAN_FIELDS))
-    label = map_texts(lambda texts: [standard_spans(text) for text in texts], result)
-    return docs.withColumn("spans", label("text"))
-
-
-def _sample_excerpts(labelled: DataFrame, sample_rows: int, seed: int) -> list[Row]:
-    """One training window from each of at most `sample_rows` distinct texts, near a span if any."""
-    ticket, spans = F.xxhash64(F.lit(seed), "text"), F.col("spans")
-
-    def draw(tag: str, below: Column | int) -> Column:
-        return F.pmod(F.hash(F.lit(tag), "ticket"), F.greatest(F.lit(below), F.lit(1)))
-
-    near_span = F.get(spans, draw("span", F.size(spans)))["start"] - draw("lead", 32)
-    anywhere = draw("place", F.length("text") - _TRAINING_WINDOW)
-    in_window = f"span.end > offset AND span.start < offset + {_TRAINING_WINDOW}"
-    return (
-        labelled.select("text", "spans", ticket.alias("ticket"))
-        .where(F.col("text").isNotNull() & (F.pmod("ticket", labelled.count() + 1) <= sample_rows))
-        .withColumn("offset", F.greatest(F.coalesce(near_span, anywhere), F.lit(0)))
-        .selectExpr(
-            "ticket",
-            "offset",
-            f"substring(text, offset + 1, {_TRAINING_WINDOW}) AS text",
-            f"filter(spans, span -> {in_window}) AS spans",
+    """Add the standard forms and plain credentials as `spans`, for want of labels by people."""
+
+    def labels(texts: list[str]) -> list[list[Span]]:
+        return [standard_spans(text) + credential_spans(text) for text in texts]
+
+    return docs.withColumn("spans", map_texts(labels, _SPANS)("text"))
+
+
+def training_windows(text: str, spans: Iterable[Span], seed: int) -> Iterator[Example]:
+    """Windows that cover all of every span with its surroundings, and one from anywhere."""
+    draws, spans = random.Random(seed), sorted(spans)
+    kinds = sorted({span.kind for span in spans})
+    tags = np.zeros(len(text), np.int16)
+    starts = [draws.randrange(max(len(text) - _TRAINING_WINDOW, 1))]
+    for kind, start, end in spans:
+        tags[start:end] = kinds.index(kind) + 1
+        lead = draws.randrange(_MARGIN // 2, 2 * _MARGIN)
+        starts += range(max(start - lead, 0), min(end, len(text)), _TRAINING_WINDOW)
+    for start in starts:
+        own = tags[start : start + _TRAINING_WINDOW]
+        cuts = [*run_starts(own).tolist(), len(own)]
+        inside = [Span(kinds[own[at] - 1], at, end) for at, end in zip(cuts, cuts[1:]) if own[at]]
+        yield text[start : start + _TRAINING_WINDOW], inside
+
+
+def _sampled_windows(labelled: DataFrame, sample_rows: int, seed: int) -> list[Example]:
+    """The `training_windows` of at most `sample_rows` distinct rows."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, spans, tickets in (batch.columns for batch in batches):
+            rows = zip(as_strings(texts), spans.to_pylist(), tickets.to_pylist())
+            windows = (
+                window
+                for text, own, ticket in rows
+                for window in training_windows(text, (Span(**span) for span in own), ticket)
+            )
+            yield pa.record_batch(list(zip(*windows)), schema=_EXAMPLES)
+
+    usable = "filter(spans, s -> s.kind IS NOT NULL AND 0 <= s.start AND s.start < s.end)"
+    windows = (
+        labelled.selectExpr(
+            "text",
+            f"coalesce(transform({usable}, s -> struct(s.kind, s.start, s.end)), array()) AS spans",
+            f"xxhash64({seed:d}, text) AS ticket",
         )
+        .where(F.isnotnull("text") & (F.pmod("ticket", labelled.count() + 1) <= sample_rows))
         .distinct()
-        .orderBy("ticket", "offset", "spans")
+        .orderBy("ticket", "spans")
         .limit(sample_rows)
-        .collect()
+        .mapInArrow(cut, from_arrow_schema(_EXAMPLES))
     )
+    return [(text, [Span(*span) for span in spans]) for text, spans in windows.collect()]
 
 
-def _window_tags(excerpt: Row) -> list[int]:
-    tags = np.zeros(len(excerpt.text), int)
-    for span in excerpt.spans or ():
-        if span.kind in KINDS:
-            covered = slice(max(span.start - excerpt.offset, 0), span.end - excerpt.offset)
-            tags[covered] = KINDS.index(span.kind) + 1
-    return tags.tolist()
-
-
-def _with_made_up(
-    windows: Sequence[tuple[str, list[int]]], count: int, seed: int
-) -> Iterator[tuple[str, list[int]]]:
+def _with_made_up(windows: Sequence[Example], count: int, seed: int) -> Iterator[Example]:
     """Windows of real, unlabelled text around a made-up identifier or look-alike."""
     draws = random.Random(seed)
-    plain = [text for text, tags in windows if not any(tags)] or [""]
+    plain = [text for text, spans in windows if not spans] or [""]
     words = re.findall(r"[a-z]{2,12}", " ".join(plain).lower()) or ["name", "example"]
     for _ in range(count):
         kind, value = made_up(draws, words)
         lead = draws.choice(plain)[: draws.randrange(max(_TRAINING_WINDOW - len(value), 1))]
         lead = lead.rstrip() + draws.choice((" ", " ", " ", ": ", " (", " <"))
         trail = draws.choice((" ", " ", " ", ". ", ", ", ") ", "> ")) + draws.choice(plain).lstrip()
-        tag = KINDS.index(kind) + 1 if kind else 0
-        yield lead + value + trail * (draws.random() < 0.9), [0] * len(lead) + [tag] * len(value)
+        spans = [Span(kind, len(lead), len(lead) + len(value))] if kind else []
+        yield lead + value + trail * (draws.random() < 0.9), spans
+
+
+def fit_span_model(
+    windows: Sequence[Example],
+    made_up_windows: int = MADE_UP_WINDOWS,
+    hidden: int = HIDDEN_UNITS,
+    steps: int = TRAINING_STEPS,
+    seed: int = 0,
+) -> SpanModel:
+    """Learn the kinds that the windows show. Those of a rare kind are drawn more often."""
+    windows = [("", []), *windows, *_with_made_up(windows, made_up_windows, seed)]
+    kinds = sorted({span.kind for _, spans in windows for span in spans})
+    width = _TRAINING_WINDOW
+    symbols = encode("".join(text[:width].ljust(width) for text, _ in windows)).reshape(-1, width)
+    tags = np.zeros(symbols.shape, int)
+    for row, (_, spans) in zip(tags, windows):
+        for kind, start, end in spans:
+            row[start:end] = kinds.index(kind) + 1
+    showing = (np.flatnonzero((tags == tag).any(axis=1)) for tag in range(1, len(kinds) + 1))
+    least = len(windows) // (4 * len(kinds) + 1)
+    repeats = (np.resize(rows, least - len(rows)) for rows in showing if 0 < len(rows) < least)
+    drawn = np.concatenate([np.arange(len(windows)), *repeats])
+    tagger = fit_tagger(symbols[drawn].T, tags[drawn].T, len(kinds) + 1, hidden, steps, seed)
+    return SpanModel(tuple(kinds), tagger)
 
 
 def train_tagger(
@@ -112,26 +172,28 @@ def train_tagger(
     hidden: int = HIDDEN_UNITS,
     steps: int = TRAINING_STEPS,
     seed: int = 0,
-) -> Tagger:
-    """Train on a table of `text` and its `spans`, an array of `kind, start, end`.
+) -> SpanModel:
+    """Train on a table of `text` and its `spans`, an array of `kind, start, end` of any kinds.
 
-    At most `sample_rows` texts are used, chosen by hash, and one short window of each is collected.
-    `made_up_windows` more show other spellings in the same surroundings; pass 0 if your labels
-    cover those. Null texts and unknown kinds are ignored, null spans are none, and a repeated row
-    counts once. With no rows, the made-up windows are all that is learnt.
+    At most `sample_rows` texts are used, chosen by hash, with all their spans. `made_up_windows`
+    show other spellings of the standard kinds in the same surroundings; pass 0 if your labels cover
+    those. Null texts are ignored, null spans are none, and a repeated row counts once. With no
+    rows, the made-up windows are all that is learnt.
     """
-    excerpts = _sample_excerpts(labelled, sample_rows, seed)
-    windows = [("", []), *((excerpt.text, _window_tags(excerpt)) for excerpt in excerpts)]
-    windows += list(_with_made_up(windows, made_up_windows, seed))
-    width = _TRAINING_WINDOW
-    symbols = encode("".join(text[:width].ljust(width) for text, _ in windows)).reshape(-1, width)
-    tags = np.array([(own + [0] * width)[:width] for _, own in windows])
-    return fit_tagger(symbols.T, tags.T, len(KINDS) + 1, hidden, steps, seed)
+    windows = _sampled_windows(labelled, sample_rows, seed)
+    return fit_span_model(windows, made_up_windows, hidden, steps, seed)
+
+
+def _log_odds(scores: np.ndarray, tag: int, transitions: np.ndarray) -> float:
+    """How much better the CRF scores some characters with one tag than with none."""
+    gains = transitions - transitions[0, 0]
+    moves = gains[0, tag] + gains[tag, tag] * (len(scores) - 1) + gains[tag, 0]
+    return float((scores[:, tag] - scores[:, 0]).sum() + moves)
 
 
-def decode_windows(texts: Sequence[str], tagger: Tagger) -> dict[int, list[Span]]:
+def decode_windows(texts: Sequence[str], model: SpanModel) -> dict[int, list[Piece]]:
     """By the index of a text, what each of its windows tags away from its cut edges."""
-    stride = WINDOW - OVERLAP
+    stride, transitions = WINDOW - OVERLAP, model.tagger.transitions
     # Blanks before and after a text keep its own ends out of the margins.
     counts = np.array([-(-max(len(text) + 2 * _MARGIN - OVERLAP, 1) // stride) for text in texts])
     sizes = counts * stride + OVERLAP
@@ -143,36 +205,36 @@ def decode_windows(texts: Sequence[str], tagger: Tagger) -> dict[int, list[Span]
 
     found = defaultdict(list)
     for batch in np.array_split(np.arange(len(places)), -(-len(places) // _WINDOWS_AT_ONCE)):
-        scores = emission_scores(tagger, windows[places[batch]].T.copy())
-        tags = viterbi(scores, tagger.transitions)[_MARGIN:-_MARGIN]
-        for column in np.flatnonzero(tags.any(axis=0)):
+        scores = emission_scores(model.tagger, windows[places[batch]].T.copy())
+        tags = viterbi(scores.copy(), transitions)
+        for column in np.flatnonzero(tags[_MARGIN:-_MARGIN].any(axis=0)):
             own, window = tags[:, column], batch[column]
-            cuts = run_starts(own)
-            bounds = (np.append(cuts, len(own)) + offsets[window]).tolist()
-            found[owners[window]] += (
-                Span(KINDS[tag - 1], start, end)
-                for tag, start, end in zip(own[cuts], bounds, bounds[1:])
-                if tag
-            )
+            cuts = np.append(run_starts(own), WINDOW)
+            bounds = (cuts.clip(_MARGIN, WINDOW - _MARGIN) - _MARGIN + offsets[window]).tolist()
+            for at, tag in enumerate(own[cuts[:-1]]):
+                if tag and bounds[at] < bounds[at + 1]:
+                    odds = _log_odds(scores[cuts[at] : cuts[at + 1], :, column], tag, transitions)
+                    span = Span(model.kinds[tag - 1], *bounds[at : at + 2])
+                    found[owners[window]].append((span, odds))
     return found
 
 
-def _snapped(text: str, span: Span) -> Span:
-    """Drop punctuation at the ends of a span, and complete a word or number that it cuts."""
+def _snapped(text: str, span: Span, edges: np.ndarray) -> Span:
+    """Drop punctuation at the ends of a span, and move them out to the `edges` of their words."""
     start, end = span.start, min(span.end, len(text))
     openers = "+(" if span.kind == "phone" else ""
     while start < end and not (text[start].isalnum() or text[start] in openers):
         start += 1
     while start < end and not text[end - 1].isalnum():
         end -= 1
-    while 0 < start < end and text[start].isalnum() and text[start - 1].isalnum():
-        start -= 1
-    while start < end < len(text) and text[end].isalnum():
-        end += 1
-    return Span(span.kind, start, end)
+    if start >= end:
+        return Span(span.kind, 0, 0)
+    if text[start].isalnum():
+        start = int(edges[edges.searchsorted(start, "right") - 1])
+    return Span(span.kind, start, int(edges[edges.searchsorted(end)]))
 
 
-def heaviest_disjoint(votes: dict[Span, int]) -> list[Span]:
+def heaviest_disjoint(votes: dict[Span, float]) -> list[Span]:
     """The spans that don't overlap and have the most votes in all, by dynamic programming."""
     spans = sorted(votes, key=lambda span: (span.end, span))
     ends = [span.end for span in spans]
@@ -190,54 +252,66 @@ def heaviest_disjoint(votes: dict[Span, int]) -> list[Span]:
     return chosen[::-1]
 
 
-def reconcile(text: str, pieces: Iterable[Span], fixed: Sequence[Span] = ()) -> list[Span]:
-    """Make one consistent set of spans from what all the windows of a text tagged.
+def reconcile(
+    text: str,
+    pieces: Iterable[Piece],
+    fixed: Sequence[Span] = (),
+    min_log_odds: float = MIN_LOG_ODDS,
+) -> list[Span]:
+    """Make one consistent set of spans from what all the windows of a text tagged, in linear time.
 
-    Pieces of one kind that meet are joined, so a span can be longer than the overlap, and each
-    tagged character is a vote. Spans that touch a `fixed` one or fail `is_plausible` are dropped.
-    Where the rest conflict, the set with the most votes over the whole text wins.
+    Pieces of one kind that meet are joined, so a span can be longer than the overlap, and their
+    odds are its votes. A span goes if it touches a `fixed` one, has too few votes or fails
+    `adds_up`. Where the rest conflict, the set with the most votes over the whole text wins.
     """
-    joined: list[tuple[Span, int]] = []
-    for piece in sorted(pieces):
-        count = piece.end - piece.start
+    joined: list[Piece] = []
+    for piece, odds in sorted(pieces):
         if joined and joined[-1][0].kind == piece.kind and piece.start <= joined[-1][0].end:
             last, earlier = joined.pop()
-            piece, count = last._replace(end=max(last.end, piece.end)), count + earlier
-        joined.append((piece, count))
+            piece, odds = last._replace(end=max(last.end, piece.end)), max(odds, earlier)
+        joined.append((piece, odds))
+    edges = np.append(run_starts(map_characters(code_points(text), str.isalnum, bool)), len(text))
+    votes: dict[Span, float] = {}
+    for piece, odds in joined:
+        span = _snapped(text, piece, edges)
+        if odds >= min_log_odds and span.start < span.end:
+            votes[span] = votes.get(span, 0) + odds
     taken = np.zeros(len(text), bool)
     for span in fixed:
         taken[span.start : span.end] = True
-    votes = {}
-    for piece, count in joined:
-        kind, start, end = span = _snapped(text, piece)
-        if not taken[start:end].any() and is_plausible(kind, text[start:end]):
-            votes[span] = count
-    return heaviest_disjoint(votes)
+
+    def is_possible(kind: str, start: int, end: int) -> bool:
+        return not taken[start:end].any() and adds_up(kind, text[start:end])
+
+    return heaviest_disjoint({span: odds for span, odds in votes.items() if is_possible(*span)})
 
 
-def find_spans(texts: Sequence[str], tagger: Tagger) -> list[list[tuple[str, int, int, bool]]]:
+def find_spans(
+    texts: Sequence[str], model: SpanModel, min_log_odds: float = MIN_LOG_ODDS
+) -> list[list[tuple[str, int, int, bool]]]:
     """For each text, the `spans` that `find_pii` adds."""
-    pieces, results = decode_windows(texts, tagger), []
+    pieces, order, results = decode_windows(texts, model), (*KINDS, *model.kinds), []
     for at, text in enumerate(texts):
         standard = standard_spans(text)
-        tagged = reconcile(text, pieces[at], standard) if at in pieces else []
+        tagged = reconcile(text, pieces[at], standard, min_log_odds) if at in pieces else []
         spans = [(*span, True) for span in standard] + [(*span, False) for span in tagged]
-        results.append(sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1])))
+        results.append(sorted(spans, key=lambda span: (order.index(span[0]), span[1])))
     return results
 
 
-def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def find_pii(docs: DataFrame, model: SpanModel, min_log_odds: float = MIN_LOG_ODDS) -> DataFrame:
     """Every row of `docs`, with the `spans` of personal data in its whole `text`; no shuffle.
 
     A span is `kind, start, end, standard`, in code points with the end excluded, and `standard`
-    tells a pattern's match from the tagger's. Spans are ordered as `KINDS`, then by start. Null and
-    empty texts have an empty list. The spans depend on the text alone, so repeated rows agree.
+    tells a pattern's match from the tagger's. Spans are ordered as `KINDS`, other kinds by name,
+    then by start. Null and empty texts have an empty list. The spans depend on the text alone, so
+    repeated rows agree.
 
     Texts of any length are read whole, and an empty table gives no rows. Other columns stay, unless
     an output has their name.
     """
     result = pa.list_(pa.struct({**_SPAN_FIELDS, "standard": pa.bool_()}))
-    find = map_texts(lambda texts: find_spans(texts, tagger), result, _CHUNK_BYTES)
+    find = map_texts(lambda texts: find_spans(texts, model, min_log_odds), result, _CHUNK_BYTES)
     return docs.withColumn("spans", find("text"))
 
 

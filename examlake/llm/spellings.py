@@ -61,6 +61,8 @@ _FORMATS = {
         "https://W.T/W",
         "@W",
         "W at W",
+        "atW dotW",
+        "W at W doW",
         "[W]",
     ),
 }

@@ -43,11 +43,22 @@ def direct_spans(text):
         yield from ((kind, *m.span()) for m in re.finditer(form, text) if passes(m[0]))
 
 
+def with_badge(seed):
+    """A text with a staff badge, of which the library knows nothing, and its span."""
+    draws, lead = random.Random(seed), prose(f"badge {seed}", 10 + seed % 50)
+    badge = f"{''.join(draws.choices('KQVXZ', k=3))}~{draws.randrange(10**4, 10**6)}"
+    start = len(lead) + 1
+    return f"{lead} {badge} {prose(seed, 9)}", [("badge", start, start + len(badge))]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
+    """Taught the standard forms by pattern, and one more kind only by labels."""
     values = [*STANDARD.values(), "", "", "", ""]
     rows = [(n, f"{prose(n, 15)} {values[n % 8]} {prose(-n, 15)}") for n in range(400)]
-    return pii.train_tagger(pii.label_by_patterns(documents(spark, rows + ODD_ROWS)))
+    matched = pii.label_by_patterns(documents(spark, rows + ODD_ROWS)).select("text", "spans")
+    by_hand = spark.createDataFrame(map(with_badge, range(40)), matched.schema)
+    return pii.train_tagger(matched.union(by_hand))
 
 
 def test_the_quick_scans_find_what_the_plain_patterns_do():
@@ -106,6 +117,28 @@ def test_look_alikes_and_clean_prose_are_left_alone(model):
     assert pii.find_spans(texts, model) == [[]] * len(texts)
 
 
+def test_a_kind_that_only_labels_show_is_found_in_other_texts(model):
+    texts, spans = zip(*map(with_badge, range(100, 200)))
+    found = [[span[:3] for span in own] for own in pii.find_spans(texts, model)]
+    assert np.mean([own == expected for own, expected in zip(found, spans)]) >= 0.95
+
+
+def test_training_windows_cover_all_of_every_span():
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 5000)))
+    spans = [Span("long", 100, 400), *(Span("short", at, at + 9) for at in range(500, 4990, 35))]
+    windows = list(pii.training_windows(text, spans, seed=0))
+    shown = {(kind, c) for own, inside in windows for kind, at, end in inside for c in own[at:end]}
+    assert shown == {(kind, c) for kind, start, end in spans for c in text[start:end]}
+
+
+def test_many_pieces_in_one_endless_word_take_linear_time(model):
+    blob, started = random.Random(0).randbytes(500_000).hex(), time.thread_time()
+    pieces = [(Span("badge", at, at + 5), 9.0) for at in range(0, len(blob), 50)]
+    assert pii.reconcile(blob, pieces) == [("badge", 0, len(blob))]
+    pii.find_spans([blob], model)
+    assert time.thread_time() - started < 15
+
+
 def test_conflicts_are_settled_over_the_whole_text():
     left, middle, right = Span("ip", 0, 10), Span("card", 5, 25), Span("phone", 20, 30)
     assert pii.heaviest_disjoint({left: 12, middle: 20, right: 12}) == [left, right]
