@@ -8,11 +8,13 @@ consecutive words of a benchmark item, or all the words of a shorter item.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examlake.llm.documents import bound, document_key, look_up
+from examlake.llm.documents import bound, content_key, document_key, look_up, merged_spans
+from examlake.operators.joins import join_dimension
 from examlake.operators.summaries import stack
 from examlake.session import materialize
 
@@ -21,8 +23,12 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 # Everything in ASCII but letters and digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-# What a broadcast row takes besides its characters: per row, and per word or id in its lists.
-_ROW_BYTES, _ENTRY_BYTES = 96, 16
+# What a broadcast row takes besides its characters: per row, and per word.
+_ROW_BYTES, _WORD_BYTES = 112, 16
+_BUNDLE = 1 << 16
+_FINDINGS = ("n_words", "n_hit", "hit_spans", "items", "contaminated")
+
+Describe = Callable[[Column], Column]
 
 
 def _words(text: Column | str) -> Column:
@@ -47,102 +53,158 @@ def benchmark_windows(benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
     )
 
 
+def _stored_windows(benchmark: DataFrame, width: int) -> DataFrame:
+    """The windows with `holders`, a key of fixed size that stands for their list of items."""
+    holders = content_key(F.to_json(F.sort_array("items")))
+    windows = benchmark_windows(benchmark, width).withColumn("holders", holders)
+    return materialize(windows, "benchmark-windows")
+
+
 def _hash_sets(windows: DataFrame, max_broadcast_bytes: int) -> list[DataFrame]:
     """The windows with their `hash`, cut by it into as many sets as it takes to broadcast each."""
-    entries = F.concat("window", F.col("items").cast("array<string>"))
-    text_bytes = F.octet_length(F.array_join(entries, ""))
-    row_bytes = text_bytes + _ENTRY_BYTES * F.size(entries) + _ROW_BYTES
+    text_bytes = F.octet_length(F.array_join("window", ""))
+    row_bytes = text_bytes + _WORD_BYTES * F.size("window") + _ROW_BYTES
     sets = 1 + (windows.agg(F.sum(row_bytes)).first()[0] or 0) // max_broadcast_bytes
-    hashed = windows.withColumn("hash", F.xxhash64("window"))
+    hashed = windows.select("window", "holders", F.xxhash64("window").alias("hash"))
     return [hashed.where(F.pmod("hash", sets) == number) for number in range(sets)]
 
 
 def _occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """`key, start, length, items` for every place where a document holds one of the windows."""
+    """`key, start, end, holders` for every place where a document holds one of the windows.
+
+    Each document also gets a row with a `start` of -1, so that the same scan yields all `n_words`.
+    """
     length = F.size("window")
     # Most words begin no window. Those that do tell which lengths are worth hashing.
     heads = windows.select(F.xxhash64(F.get("window", 0)).alias("head"), length.alias("length"))
+    # The empty word before each text matches an empty window that nothing holds.
+    empty = F.array().cast("array<string>")
+    nothing = docs.sparkSession.range(1)
+    heads = heads.distinct().union(nothing.select(F.xxhash64(F.lit("")), F.lit(0)))
+    windows = windows.union(nothing.select(empty, F.lit(None), F.xxhash64(empty)))
     # Written as an equality, the check of the words would become part of the hash table's key.
     verified = F.array_contains(F.array("window"), F.col("gram")) & (length == F.col("length"))
+    words = F.array_prepend(_words(F.coalesce("text", F.lit(""))), "")
     return (
-        docs.select(document_key().alias("key"), _words("text").alias("words"))
+        docs.select(document_key().alias("key"), words.alias("words"))
         # An outer explode spares the filter for empty arrays, which would cut each text twice.
-        .select("*", F.posexplode_outer("words").alias("start", "word"))
-        .join(F.broadcast(heads.distinct()), F.xxhash64("word") == F.col("head"))
-        .selectExpr("key", "start", "length", "slice(words, start + 1, length) AS gram")
+        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .join(F.broadcast(heads), F.xxhash64("word") == F.col("head"))
+        .where("length > 0 OR place = 0")
+        .selectExpr("*", "slice(words, place + 1, length) AS gram", "size(words) - 1L AS n_words")
         .join(F.broadcast(windows), (F.xxhash64("gram") == F.col("hash")) & verified)
-        .select("key", "start", "length", "items")
+        .selectExpr("key", "n_words", "place - 1 AS start", "place - 1 + length AS end", "holders")
     )
 
 
-def _spans(positions: Column) -> Column:
-    """Sorted, distinct positions as runs of `start, end`, the end excluded."""
-    starts = F.filter(positions, lambda at, i: ~F.get(positions, i - 1).eqNullSafe(at - 1))
-    lasts = F.filter(positions, lambda at, i: ~F.get(positions, i + 1).eqNullSafe(at + 1))
-    return F.zip_with(
-        starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end"))
-    )
+def _scan(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """The `_occurrences` of all windows, stored set by set so that one is broadcast at a time."""
+    *earlier, last = (_occurrences(docs, one) for one in _hash_sets(windows, max_broadcast_bytes))
+    return stack([*(materialize(scan.where("start >= 0"), "hits") for scan in earlier), last])
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, width: int, max_broadcast_bytes: int) -> DataFrame:
-    """`key, n_hit, spans, items` of the contaminated documents, stored."""
-    windows = materialize(benchmark_windows(benchmark, width), "benchmark-windows")
-    # Storing each scan's result keeps the sets from being broadcast all at once.
-    *earlier, last = (_occurrences(docs, one) for one in _hash_sets(windows, max_broadcast_bytes))
-    occurrences = stack([*(materialize(scan, "occurrences") for scan in earlier), last])
+def _hit_spans() -> Column:
+    """The aggregate of a document's occurrences: the runs of words that they cover."""
+    covered = F.collect_set(F.expr("IF(start >= 0, sequence(start, end - 1), NULL)"))
+    places = F.sort_array(F.array_distinct(F.flatten(covered)))
+    words = F.transform(places, lambda at: F.struct(at.alias("start"), (at + 1).alias("end")))
+    return merged_spans(words, lambda last, own: last.end == own.start)
+
 
-    def union(arrays: Column | str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
+def _items(findings: DataFrame, windows: DataFrame, describe: Describe) -> DataFrame:
+    """Each distinct `combination` of lists that documents hold, with their `items` described."""
+    lists = windows.select("holders", "items").dropDuplicates(["holders"])
+    combinations = (
+        findings.select("combination", "holders")
+        .dropDuplicates(["combination"])
+        .withColumn("holders", F.explode_outer("holders"))
+    )
+    listed = join_dimension(
+        combinations, lists, "holders", "left", spread_by="combination", may_broadcast=False
+    )
+    items = describe(F.sort_array(F.collect_set("item"))).alias("items")
+    return listed.withColumn("item", F.explode_outer("items")).groupBy("combination").agg(items)
+
+
+def _findings(
+    docs: DataFrame, benchmark: DataFrame, width: int, max_broadcast_bytes: int, describe: Describe
+) -> DataFrame:
+    """The `_FINDINGS` of each distinct `key`, and its number of `copies`.
 
-    per_document = occurrences.groupBy("key").agg(
-        union(F.expr("sequence(start, start + length - 1)")).alias("positions"),
-        union("items").alias("items"),
+    Thousands of items can share a window, so no list of items is made per document.
+    """
+    windows = _stored_windows(benchmark, width)
+    per_document = (
+        _scan(docs, windows, max_broadcast_bytes)
+        .groupBy("key", "n_words")
+        .agg(
+            F.expr("count_if(start < 0) AS copies"),
+            _hit_spans().alias("hit_spans"),
+            F.expr("sort_array(collect_set(holders)) AS holders"),
+        )
+        .withColumn("combination", content_key(F.to_json("holders")))
+    )
+    findings = materialize(per_document, "contamination")
+    items = _items(findings, windows, describe)
+    return join_dimension(
+        findings.drop("holders"), items, "combination", spread_by="key", may_broadcast=False
+    ).selectExpr(
+        "* EXCEPT (combination)",
+        "aggregate(hit_spans, 0L, (words, span) -> words + span.end - span.start) AS n_hit",
+        "size(hit_spans) > 0 AS contaminated",
     )
-    spans = bound(F.col("positions"), _spans).alias("spans")
-    n_hit = F.size("positions").cast("long").alias("n_hit")
-    return materialize(per_document.select("key", n_hit, spans, "items"), "contamination")
 
 
-def _with_hits(docs: DataFrame, hits: DataFrame) -> tuple[DataFrame, Column]:
+def _with_hits(docs: DataFrame, hits: DataFrame, **options: bool) -> tuple[DataFrame, Column]:
     # Only repeats of one row share a key, and nothing but their partition tells those apart.
-    return look_up(docs, document_key(), hits, spread_by=F.spark_partition_id())
+    return look_up(docs, document_key(), hits, spread_by=F.spark_partition_id(), **options)
 
 
-def find_contamination(
+def contamination_report(
     docs: DataFrame,
     benchmark: DataFrame,
     width: int = WIDTH,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    describe_items: Describe = lambda ids: ids,
 ) -> DataFrame:
-    """Every row of `docs`, with what it holds of the benchmark.
+    """For every row of `docs`, its `doc_id` and what it holds of the benchmark.
+
+    That is `n_words`; `n_hit`, the words inside an occurrence of a window; `hit_spans`, those words
+    as `start, end` counted from 0; `items`; and `contaminated`. `items` is what `describe_items`
+    makes of the sorted ids of the items found. It runs once per distinct list, before the lists
+    meet the documents, so pass a count or a digest where many items share a phrase.
 
-    Adds `n_words`; `n_hit`, the words inside an occurrence of a window; `hit_spans`, those words as
-    `start, end` counted from 0; `items`, the sorted ids of the items found; and `contaminated`.
     Null and empty texts have no words and are clean, as is everything if the benchmark is empty.
     Rows with a repeated or null id are each judged by their own text.
 
-    The windows are broadcast as a hash set, and each hit is verified word for word, so no text is
-    shuffled for the search. Windows that take more than `max_broadcast_bytes` are split into
-    several sets, and the documents are scanned once for each.
+    The windows are broadcast as a hash set, and each hit is verified word for word, so the texts
+    are cut into words once and never shuffled. Windows that take more than `max_broadcast_bytes`
+    are split into several sets, and the documents are scanned once for each.
 
-    Texts of any length are read whole, and an empty table gives no rows. Other columns stay, unless
-    an output has their name.
+    Texts of any length are read whole, and an empty table gives no rows. Other columns are ignored.
     """
-    hits = _hits(docs, benchmark, width, max_broadcast_bytes)
-    rows, found = _with_hits(docs, hits)
+    return (
+        _findings(docs, benchmark, width, max_broadcast_bytes, describe_items)
+        .withColumn("first", F.expr(f"explode(sequence(0, copies - 1, {_BUNDLE}))"))
+        .withColumn("copy", F.expr(f"explode(sequence(1, least(copies - first, {_BUNDLE})))"))
+        .selectExpr("key.id AS doc_id", *_FINDINGS)
+    )
+
 
-    def listed(name: str) -> Column:
-        return F.coalesce(found[name], F.array().cast(hits.schema[name].dataType))
+def find_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    width: int = WIDTH,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    describe_items: Describe = lambda ids: ids,
+) -> DataFrame:
+    """Every row of `docs` with the columns of its `contamination_report`, after a shuffle.
 
-    n_words = F.regexp_count("text", F.lit(f"[^{_SEPARATORS}]+"))
-    outputs = {
-        "n_words": F.coalesce(n_words, F.lit(0)).cast("long"),
-        "n_hit": F.coalesce(found.n_hit, F.lit(0)),
-        "hit_spans": listed("spans"),
-        "items": listed("items"),
-        "contaminated": found.isNotNull(),
-    }
-    return rows.withColumns(outputs).drop(found)
+    Other columns stay, unless an output has their name.
+    """
+    findings = _findings(docs, benchmark, width, max_broadcast_bytes, describe_items)
+    rows, found = _with_hits(docs, findings, may_broadcast=False)
+    return rows.withColumns({name: found[name] for name in _FINDINGS}).drop(found)
 
 
 def drop_contaminated(
@@ -151,8 +213,10 @@ def drop_contaminated(
     width: int = WIDTH,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """The rows of `docs` that `find_contamination` finds clean, unchanged."""
-    rows, found = _with_hits(docs, _hits(docs, benchmark, width, max_broadcast_bytes))
+    """The rows of `docs` that `contamination_report` finds clean, unchanged."""
+    hits = _scan(docs, _stored_windows(benchmark, width), max_broadcast_bytes).where("start >= 0")
+    keys = materialize(hits.groupBy("key").count(), "contaminated")
+    rows, found = _with_hits(docs, keys)
     return rows.where(found.isNull()).drop(found)
 
 
@@ -162,11 +226,13 @@ def remove_contaminated_spans(
     width: int = WIDTH,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Every row of `docs`, with the words that `find_contamination` hits cut from `text`.
+    """Every row of `docs`, with the words that `contamination_report` hits cut from `text`.
 
     A word goes with the punctuation and spaces that follow it; all else stays as it was.
     """
-    rows, found = _with_hits(docs, _hits(docs, benchmark, width, max_broadcast_bytes))
+    hits = _scan(docs, _stored_windows(benchmark, width), max_broadcast_bytes).where("start >= 0")
+    spans = materialize(hits.groupBy("key").agg(_hit_spans().alias("spans")), "hit-spans")
+    rows, found = _with_hits(docs, spans)
 
     def between_spans(pieces: Column) -> Column:
         starts = F.array_prepend(found.spans["end"], 0)

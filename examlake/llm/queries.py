@@ -86,15 +86,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the benchmark each document holds, with a digest of the items' ids."""
     benchmark = open_tables(spark, data_dir)["benchmark"]
-    ids = F.sort_array(F.col("items").cast("array<string>"))
-    return decontamination.find_contamination(_documents(spark, data_dir), benchmark).select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        F.size("items").cast("long").alias("n_items"),
-        _digest(ids, ",").alias("items_sha256"),
-        "contaminated",
-    )
+
+    def summary(items: Column) -> Column:
+        digest = _digest(F.sort_array(items.cast("array<string>")), ",")
+        return F.struct(F.size(items).cast("long").alias("n_items"), digest.alias("items_sha256"))
+
+    docs = _documents(spark, data_dir)
+    report = decontamination.contamination_report(docs, benchmark, describe_items=summary)
+    return report.select("doc_id", "n_words", "n_hit", "items.*", "contaminated")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +113,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count(kind).alias(f"n_{kind}") for kind in KINDS),
         _digest(spelled(standard), ",").alias("base_sha256"),
         F.array_join(spelled("spans"), ",").alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
@@ -138,10 +138,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_languages(
+    spark: SparkSession, data_dir: str, max_languages: int = language.MAX_LANGUAGES
+) -> DataFrame:
     """Each document's main language. The labels of a quarter are held out, to judge it by."""
     docs, held_out = _documents(spark, data_dir), _in_fold(2, 4)
-    model = language.fit_language_model(docs.where(~held_out))
+    model = language.fit_language_model(docs.where(~held_out), max_languages)
     return language.identify_languages(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

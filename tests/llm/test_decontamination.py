@@ -1,6 +1,9 @@
 """Benchmark passages are found whatever their case and punctuation. All items are made up."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from examlake.llm import decontamination
 from examlake.operators.summaries import small_table
@@ -60,21 +63,37 @@ def test_removing_spans_leaves_the_rest_of_a_text_as_it_was(spark):
     assert bag(cleaned, "doc_id", "text") == bag(row[:2] for row in expected)
 
 
-def test_long_item_ids_count_towards_the_size_of_a_broadcast(spark, monkeypatch):
+def test_windows_are_broadcast_in_bounded_sets_and_without_their_items(spark, monkeypatch):
     items = [(f"{n}".ljust(1000, "x"), f"question number {n}") for n in range(12)]
     named = small_table(spark, items, "item_id string, text string")
     scan, sets = decontamination._occurrences, []
 
     def noted(docs, windows):
+        assert "items" not in windows.columns
         sets.append(windows.count())
         return scan(docs, windows)
 
     monkeypatch.setattr(decontamination, "_occurrences", noted)
-    docs = documents(spark, [(1, "Question number 7?")])
-    assert decontamination.find_contamination(docs, named, 3, 10_000).first().items == [items[7][0]]
+    docs = documents(spark, [(1, "Question number 7?")] * 2)
+    report = decontamination.contamination_report(docs, named, 3, 2000)
+    assert [row["items"] for row in report.collect()] == [[items[7][0]]] * 2
     assert len(sets) == 2 and sum(sets) == 12
 
 
+def test_a_window_of_thousands_of_items_makes_no_list_per_document(spark, written_plans):
+    instruction = "answer the following question with one of the four letters"
+    items = benchmark(spark, [(n, f"{instruction} q{n}") for n in range(2000)])
+    docs = spark.range(40_000).selectExpr("id AS doc_id", f"'{instruction} d' || id AS text")
+    report = decontamination.contamination_report(docs, items, describe_items=F.size)
+    assert bag(report, "n_words", "n_hit", "items") == {(11, 10, 2000): 40_000}
+    (scan,) = [plan for _, plan in written_plans if "Range (0, 40000" in plan]
+    assert scan.count("regexp_") == 1 and "Range" not in report._jdf.queryExecution().toString()
+
+    written_plans.clear()
+    assert decontamination.drop_contaminated(docs, items).isEmpty()
+    assert not re.search(r"(Project|Aggregate).*items", written_plans[-1][1])
+
+
 def test_either_table_may_be_empty(spark):
     found = decontamination.find_contamination(documents(spark, []), benchmark(spark))
     assert found.collect() == []
