@@ -1,34 +1,40 @@
 """Nearest neighbours by cosine, from a vantage-point tree per shard.
 
-The vectors are shuffled once, into shards whose trees are stored. Queries then come to the trees in
-broadcast blocks of bounded size, so a search shuffles nothing but the neighbours it finds.
+A small top tree, grown on a sample, divides the directions into regions, and each region's vectors
+are hashed into as many shards as they fill. A query first visits a shard of its own region. What it
+finds there tells which other regions can hold something nearer, and it is sent only to those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import fields
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from examlake.llm.batches import matrix_of
+from examlake.llm.batches import matrix_of, run_starts
 from examlake.llm.vptree import LEAF_POINTS, VantageTree, nothing_found
-from examlake.operators.ordering import sort_and_number
-from examlake.session import checkpoint, materialize, scratch_folder, shuffles_released
+from examlake.operators.joins import join_dimension
+from examlake.operators.sizing import shuffle_partitions
+from examlake.session import checkpoint, materialize, shuffles_released
 
 NEIGHBOURS = 5
 RELAX = 1.5
 SHARD_VALUES = 1 << 21
+SAMPLE_VALUES = 1 << 21
 BLOCK_VALUES = 1 << 21
 
 _TREE_COLUMNS = [field.name for field in fields(VantageTree)]
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_RANKED = "query_id long, rank int, vec_id long, score double"
+_REGION = ["width", "region"]
+_SHARD = [*_REGION, "shard"]
+# Regions are numbered as the top tree's nodes. The top tree itself is stored as region 0.
+_TOP, _ROOT = 0, 1
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -43,76 +49,170 @@ def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), matrix_of(rows["embedding"], rows["width"][0].as_py())
 
 
+def _regions(tops: pa.Table, cosine: Column | None = None, relax: float = 1) -> Column:
+    """A list of the region of each `embedding`, or of all in which the `cosine` can be beaten."""
+
+    @F.arrow_udf("array<long>")
+    def regions(vectors: pa.Array, cosines: pa.Array) -> pa.Array:
+        widths = pc.list_value_length(vectors).to_numpy()
+        unknown = np.flatnonzero(~np.isin(widths, tops["width"]))
+        pairs = [[unknown, np.full(len(unknown), _ROOT)]]
+        for at, width in enumerate(tops["width"].to_pylist()):
+            rows = np.flatnonzero(widths == width)
+            least = None if cosines.null_count else cosines.to_numpy()[rows]
+            own, leaves = _tree(tops, at).leaves(matrix_of(vectors.take(rows), width), least, relax)
+            pairs.append([rows[own], leaves])
+        rows, leaves = np.hstack(pairs)
+        offsets = np.append(0, np.bincount(rows).cumsum())
+        return pa.ListArray.from_arrays(offsets, leaves[np.argsort(rows, kind="stable")])
+
+    return regions("embedding", F.lit(cosine).cast("double"))
+
+
+def _tree(rows: pa.Table | pa.RecordBatch, at: int) -> VantageTree:
+    return VantageTree(*(rows[name][at].values.to_numpy() for name in _TREE_COLUMNS))
+
+
+def _as_row(tree: VantageTree, width: int, region: int, shard: int) -> dict:
+    arrays = {name: getattr(tree, name) for name in _TREE_COLUMNS}
+    return {"width": width, "region": region, "shard": shard, **arrays}
+
+
+def _top_trees(sample: pa.Table, leaf_points: int) -> Iterator[dict]:
+    for width in pc.unique(sample["width"]).to_pylist():
+        own = _as_arrays(sample.filter(pc.equal(sample["width"], width)))
+        yield _as_row(VantageTree.grow(*own, leaf_points).skeleton(), width, _TOP, 0)
+
+
 def build_index(
-    vectors: DataFrame, shard_values: int = SHARD_VALUES, leaf_points: int = LEAF_POINTS
+    vectors: DataFrame,
+    shard_values: int = SHARD_VALUES,
+    leaf_points: int = LEAF_POINTS,
+    sample_values: int = SAMPLE_VALUES,
 ) -> DataFrame:
-    """A row per shard, with its vectors' `width` and the arrays of their `VantageTree`.
+    """A row with the arrays of a `VantageTree` per `width`, `region` and `shard`.
 
     `vectors` has `vec_id` and `embedding`; other columns are ignored. Rows take no part if the id
     is null, or the vector null, empty, zero, or holding null or non-finite values. A repeated row
     counts once, and an empty table gives no shards.
 
-    Rows are hashed into shards of about `shard_values` numbers, so copies of one vector spread like
-    any others. The index is stored in the shared folder, and serves any number of searches.
+    Only the top trees are grown on a sample, of at most `sample_values` numbers; every row is
+    indexed. A shard has at most about `shard_values`, even if copies of one vector crowd its
+    region. The index is stored in the shared folder, and serves any number of searches.
     """
     if shard_values < 1 or leaf_points < 1:
         raise ValueError("shard_values and leaf_points must each be at least 1.")
+    spark, draw = vectors.sparkSession, F.xxhash64("vec_id", "embedding")
     single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
     values = "array<float>" if single else "array<double>"
+    schema = StructType.fromDDL(
+        "width int, region long, shard long, ids array<long>, id_starts array<long>, "
+        f"points {values}, vantages array<long>, radii array<double>"
+    )
+    columns = to_arrow_schema(schema)
     vectors = _usable(vectors.select("vec_id", F.col("embedding").cast(values)))
-    needed = (vectors.agg(F.sum("width")).first()[0] or 0) // shard_values + 1
-    shards = max(needed, vectors.sparkSession.sparkContext.defaultParallelism)
+    count, widest = vectors.selectExpr("greatest(count(*), 1)", "coalesce(max(width), 1)").first()
+    wanted = max(sample_values // widest, 1)
+    sample = vectors.where(F.pmod(draw, count) < wanted).orderBy(draw).limit(wanted).toArrow()
+    regions = max(count * widest // shard_values + 1, spark.sparkContext.defaultParallelism)
+    tops = pa.Table.from_pylist(list(_top_trees(sample, -(-len(sample) // regions))), columns)
 
-    def grow(shard: pa.Table) -> pa.Table:
+    def grow(key: tuple, shard: pa.Table) -> pa.Table:
         tree = VantageTree.grow(*_as_arrays(shard), leaf_points)
-        arrays = {name: [getattr(tree, name)] for name in _TREE_COLUMNS}
-        return pa.table({"width": shard["width"][:1], **arrays})
+        return pa.Table.from_pylist([_as_row(tree, *(part.as_py() for part in key))], columns)
 
-    schema = (
-        f"width int, ids array<long>, id_starts array<long>, points {values}, "
-        "vantages array<long>, radii array<double>"
+    placed = materialize(vectors.distinct().withColumn("region", _regions(tops)[0]), "regions")
+    needed = F.expr(f"ceil(sum(width) / {shard_values:d}) AS shards")
+    sizes = materialize(placed.groupBy(*_REGION).agg(needed), "region-sizes")
+    dealt = join_dimension(placed, sizes, _REGION, spread_by="vec_id").withColumn(
+        "shard", F.pmod(draw, "shards")
     )
-    dealt = vectors.distinct().withColumn("shard", F.pmod(F.hash("vec_id", "embedding"), shards))
-    return checkpoint(dealt.groupBy("shard", "width").applyInArrow(grow, schema))
-
-
-def _blocks(queries: DataFrame, k: int, block_values: int) -> Iterator[pa.Table]:
-    """The usable queries, one per id, in tables that stay within `block_values` or hold one row."""
-    distinct = materialize(
-        _usable(queries)
-        .groupBy("vec_id")
-        .agg(F.min("embedding").alias("embedding"))
-        .withColumn("width", F.size("embedding")),
-        "queries",
-    )
-    count, widest = distinct.agg(F.count("*"), F.max("width")).first()
-    rows = max(block_values // ((widest or 0) + k), 1)
-    if count <= rows:
-        yield distinct.toArrow()
-        return
-    numbered = materialize(sort_and_number(distinct, [F.asc("vec_id")], "place"), "query-blocks")
-    for first in range(1, count + 1, rows):
-        yield numbered.where(F.col("place").between(first, first + rows - 1)).toArrow()
-
+    shards = dealt.groupBy(*_SHARD).applyInArrow(grow, schema)
+    return checkpoint(shards.union(spark.createDataFrame(tops)))
+
+
+def _answers(tree: VantageTree, asking: pa.RecordBatch, k: int, relax: float) -> pa.RecordBatch:
+    (ids, vectors), best = _as_arrays(asking), nothing_found(len(asking), k)
+    known = pc.list_value_length(asking["best"]).to_numpy()
+    best[np.arange(k) >= k - known[:, None]] = pc.list_flatten(asking["best"]).to_numpy()
+    tree.comparisons = 0
+    queries, found, scores = tree.search(ids, vectors, k, relax, best)
+    ids = np.sort(ids)
+    hits = pa.StructArray.from_arrays([found, scores], ["vec_id", "score"])
+    answers = {
+        "query_id": ids,
+        "visited": asking["shard"],
+        "hits": pa.ListArray.from_arrays(np.append(queries.searchsorted(ids), len(hits)), hits),
+        "compared": np.full(len(ids), tree.comparisons / len(ids)),
+    }
+    return pa.record_batch(answers)
+
+
+def _visit(
+    shards: DataFrame, queries: DataFrame, k: int, relax: float, block_values: int
+) -> DataFrame:
+    """Bring each query to its shard. A task holds one tree, and its queries stream past it."""
 
-def _by_width(block: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    widths = pc.unique(block["width"]).to_pylist()
-    return {width: _as_arrays(block.filter(pc.equal(block["width"], width))) for width in widths}
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = None
+        for batch in batches:
+            is_tree = batch["ids"].is_valid().to_numpy(zero_copy_only=False)
+            cuts = [*run_starts(is_tree).tolist(), len(batch)]
+            for start, end in zip(cuts, cuts[1:]):
+                if is_tree[start]:
+                    tree = _tree(batch, end - 1)
+                    continue
+                step = max(block_values // (tree.vectors.shape[1] + k), 1)
+                for at in range(start, end, step):
+                    yield _answers(tree, batch[at : min(at + step, end)], k, relax)
+
+    schema = "query_id long, visited long, hits array<struct<vec_id long, score double>>"
+    return (
+        shards.unionByName(queries, allowMissingColumns=True)
+        .repartition(shuffle_partitions(shards), *_SHARD)
+        .sortWithinPartitions(*_SHARD, F.isnull("ids"))
+        .mapInArrow(search, f"{schema}, compared double")
+    )
 
 
-def _search_block(index: DataFrame, block: Broadcast, k: int, relax: float) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = {width: nothing_found(len(ids), k) for width, (ids, _) in block.value.items()}
-        for batch in batches:
-            for at, width in enumerate(batch["width"].to_pylist()):
-                if width in best:
-                    arrays = (batch[name][at].values.to_numpy() for name in _TREE_COLUMNS)
-                    found = VantageTree(*arrays).search(*block.value[width], k, relax, best[width])
-                    yield pa.record_batch(list(found), schema=_FOUND)
+def visit_shards(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = NEIGHBOURS,
+    relax: float = RELAX,
+    block_values: int = BLOCK_VALUES,
+) -> DataFrame:
+    """A row per query and shard that it visits: its `hits` there, and the vectors `compared`.
 
-    found = index.mapInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    The sum of the latter is the work of a search, to be weighed against its `recall`.
+    """
+    if k < 1 or relax < 1:
+        raise ValueError("k and relax must each be at least 1.")
+    tops, shards = index.where(f"region = {_TOP}").toArrow(), index.where(f"region <> {_TOP}")
+    listed = shards.groupBy(*_REGION).agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+    directory = materialize(listed, "shard-lists")
+    distinct = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    homes = {"width": F.size("embedding"), "region": _regions(tops)[0]}
+    asking = materialize(distinct.withColumns(homes), "queries")
+
+    def visits(sent: DataFrame, shard: str, wanted: str = "true") -> DataFrame:
+        placed = join_dimension(sent, directory, _REGION, spread_by="vec_id")
+        dealt = placed.withColumn("shard", F.expr(shard)).where(wanted)
+        own = dealt.select(*_SHARD, "vec_id", "embedding", "best")
+        return _visit(shards, own, k, relax, block_values)
+
+    nothing = F.array().cast("array<double>")
+    with shuffles_released(index.sparkSession):
+        any_one = "shards[pmod(hash(vec_id), size(shards))]"
+        first = materialize(visits(asking.withColumn("best", nothing), any_one), "first-visits")
+    kth_best = F.coalesce(F.try_element_at("best", F.lit(-k)), F.lit(-np.inf))
+    sent_on = (
+        asking.join(first.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
+        .withColumnRenamed("region", "home")
+        .withColumn("best", F.coalesce(F.sort_array("hits.score"), nothing))
+        .withColumn("region", F.explode(_regions(tops, kth_best, relax)))
+    )
+    return first.union(visits(sent_on, "explode(shards)", "region <> home OR shard <> visited"))
 
 
 def search_index(
@@ -132,19 +232,13 @@ def search_index(
     smallest is used. A query meets only vectors of its own length, and none with its own id. It
     gets fewer rows if there are fewer candidates. Without queries or shards the result is empty.
 
-    A block's vectors and their `k` best scores are at most `block_values` numbers. Each block reads
-    the index once, and its result is stored before the next is broadcast.
+    Queries reach the shards by shuffle. A task takes them in blocks whose vectors and `k` best
+    scores are at most `block_values` numbers.
     """
-    if k < 1 or relax < 1:
-        raise ValueError("k and relax must each be at least 1.")
-    spark = index.sparkSession
-    folder = scratch_folder(spark, "neighbours")
-    for rows in _blocks(queries, k, block_values):
-        block = spark.sparkContext.broadcast(_by_width(rows))
-        with shuffles_released(spark):
-            _search_block(index, block, k, relax).write.parquet(folder, mode="append")
-        block.destroy()
-    return spark.read.schema(_RANKED).parquet(folder)
+    visits = visit_shards(index, queries, k, relax, block_values)
+    found = visits.select("query_id", F.inline("hits"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def nearest_neighbours(

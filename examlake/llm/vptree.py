@@ -100,6 +100,40 @@ class VantageTree:
         points = vectors[first[layout]].ravel()
         return cls(ids[order], run_starts(place[order]), points, vantages, radii)
 
+    def skeleton(self) -> VantageTree:
+        """The same nodes with only their vantage points: enough to tell `leaves`, not to search."""
+        inner = self.vantages != _NO_VANTAGE
+        kept = np.append(self.vantages[inner], 0)
+        vantages = np.where(inner, inner.cumsum() - 1, _NO_VANTAGE)
+        points = self.points.reshape(len(self.id_starts), -1)[kept].ravel()
+        return VantageTree(0 * kept, np.arange(len(kept)), points, vantages, self.radii)
+
+    def leaves(
+        self, vectors: np.ndarray, cosines: np.ndarray | None = None, relax: float = 1
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a vector's index, ascending, and a leaf's node: the one leaf that it falls in.
+
+        Given the `cosines` to beat, the pairs are all the leaves that a search would enter.
+        """
+        vectors = _rescaled(vectors)
+        directions = vectors / _norms(vectors)[:, None]
+        reach = np.zeros(len(vectors))
+        if cosines is not None:
+            reach = _distance(cosines) / relax + _DISTANCE_SLACK
+        found, pending = [np.zeros((2, 0), int)], [(1, np.arange(len(vectors)))]
+        while pending:
+            node, rows = pending.pop()
+            if (vantage := self.vantages[node]) == _NO_VANTAGE:
+                found.append([rows, np.full(len(rows), node)])
+            elif len(rows):
+                # Unlike a matrix product, this places a vector alike in whatever batch it comes.
+                cosine = (directions[rows] * self.directions[vantage]).sum(axis=1)
+                beyond = _distance(cosine) - self.radii[node]
+                pending.append((2 * node, rows[beyond <= reach[rows]]))
+                pending.append((2 * node + 1, rows[-beyond < reach[rows]]))
+        pairs = np.hstack(found)
+        return tuple(pairs[:, np.argsort(pairs[0], kind="stable")])
+
     def search(
         self,
         query_ids: np.ndarray,

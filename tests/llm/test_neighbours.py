@@ -3,7 +3,14 @@
 import numpy as np
 import pytest
 
-from examlake.llm.neighbours import RELAX, build_index, nearest_neighbours, recall, search_index
+from examlake.llm.neighbours import (
+    RELAX,
+    build_index,
+    nearest_neighbours,
+    recall,
+    search_index,
+    visit_shards,
+)
 from examlake.llm.vptree import VantageTree, nothing_found
 from examlake.operators.summaries import small_table
 from tests.comparison import rows_of
@@ -58,21 +65,34 @@ def test_a_later_tree_prunes_by_what_an_earlier_one_found():
     assert later.comparisons < alone.comparisons / 2 and len(added[0]) < len(on_its_own[0]) / 2
 
 
-def test_a_saved_index_is_searched_in_bounded_blocks(spark, tmp_path, monkeypatch):
+def test_a_saved_index_is_searched_without_collecting_a_query(spark, tmp_path, monkeypatch):
     vectors, ids = np.random.default_rng(2).normal(size=(50, 7)).astype(np.float32), np.arange(50)
     schema = "vec_id bigint, embedding array<float>"
     rows = small_table(spark, zip(ids.tolist(), vectors.tolist()), schema)
     build_index(rows).write.parquet(path := str(tmp_path / "index"))
-    blocks, broadcast = [], spark.sparkContext.broadcast
+    collected, collect = [], type(rows).toArrow
 
-    def noted(block):
-        blocks.append(len(block[7][0]))
-        return broadcast(block)
+    def noted(table):
+        collected.append(collect(table))
+        return collected[-1]
 
-    monkeypatch.setattr(spark.sparkContext, "broadcast", noted)
+    monkeypatch.setattr(type(rows), "toArrow", noted)
     found = search_index(spark.read.parquet(path), rows, k=3, relax=1, block_values=200)
     assert rows_of(found) == sorted(brute_force(ids, vectors.astype(float), ids, k=3))
-    assert blocks == [20, 20, 10]
+    assert [table["region"].to_pylist() for table in collected] == [[0]]
+
+
+def test_on_clustered_vectors_most_shards_and_pairs_are_pruned(spark):
+    draws, ids = np.random.default_rng(3), np.arange(8000)
+    vectors = draws.normal(size=(40, 32))[ids % 40] + draws.normal(0, 0.08, (8000, 32))
+    rows = table(spark, zip(ids.tolist(), vectors.tolist()))
+    index = build_index(rows, shard_values=8192, leaf_points=32)
+    visits = visit_shards(index, rows.where("vec_id % 81 = 0")).collect()
+    truth = {(query, found) for query, _, found, _ in brute_force(ids, vectors, ids[::81])}
+    found = {(visit.query_id, hit.vec_id) for visit in visits for hit in visit.hits}
+    assert len(truth & found) >= 0.95 * len(truth)
+    assert sum(visit.compared for visit in visits) < 99 * 8000 / 4
+    assert len(visits) < 99 * index.count() / 2
 
 
 def test_odd_rows_take_no_part_or_count_once(spark):
