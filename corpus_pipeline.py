@@ -21,8 +21,17 @@ from examlake.llm import decontamination, language, lines, mixing, simhash
 from examlake.llm.queries import SOURCE_WEIGHTS
 from examlake.operators.sizing import spread
 from examlake.session import build_session, scratch_folder
-from examlake.sources.files import Location, literal
-from examlake.sources.store import open_tables
+from examlake.sources.files import Location, fingerprint, listing_digest, literal
+from examlake.sources.store import TableStore, open_tables
+
+# A model takes 1 MiB per language, and is broadcast. More `lang` values than this are refused.
+LANGUAGES_SETTING = "spark.examlake.maxLanguages"
+
+_INPUT_NOTE = "_INPUT"
+
+
+class ChangedInputError(ValueError):
+    """The stages of an earlier run weren't made from the present input."""
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,14 +40,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null, empty and letterless texts go. If no document has a `lang`, all others stay.
     """
     docs = spread(docs, "doc_id")
-    return language.keep_languages(docs, language.fit_language_model(docs))
+    most = int(spark.conf.get(LANGUAGES_SETTING, str(language.MAX_LANGUAGES)))
+    return language.keep_languages(docs, language.fit_language_model(docs, most))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that a `source` repeats, and bring `n_chars` up to date.
 
-    Every row stays, and a null text stays null. Texts that become empty are all one group of
-    duplicates to the next stage.
+    Every row stays, and a null text stays null. Copies count as one page, so they reach the next
+    stage whole. Texts that become empty are all one group of duplicates there.
     """
     cleaned = lines.remove_boilerplate_lines(docs, counts=False)
     measured = cleaned.withColumn("n_chars", F.length("text").cast("long"))
@@ -72,6 +82,13 @@ STAGES = [
 ]
 
 
+def _input_fingerprint(spark: SparkSession, sf_dir: str) -> str:
+    """Changes when a file of the documents or of the benchmark does."""
+    store = TableStore(spark, sf_dir)
+    tables = (store.root / f"{name}.parquet" for name in ("documents", "benchmark"))
+    return fingerprint(store.root.path, store.current() or listing_digest(spark, tables))
+
+
 def _progress(spark: SparkSession, sf_dir: str, earlier_dir: str | None) -> tuple[int, DataFrame]:
     """How many stages an earlier run has finished, and the documents that the next one gets."""
     if earlier_dir:
@@ -90,10 +107,17 @@ def run(
     Stage outputs go to new folders `1_language_id`, ... under `output_dir`, by default in the
     shared checkpoint folder. Nothing is overwritten. An empty corpus gives an empty mix.
 
-    To continue a run on the same input that stopped, give its output folder as `resume_from` and a
-    new `output_dir`. Only the stages after the last one that it finished are run.
+    To continue a run that stopped, give its output folder as `resume_from` and a new `output_dir`.
+    Only the stages after the last one that it finished are run. If the input isn't the one that it
+    read, `ChangedInputError` is raised.
     """
+    source = _input_fingerprint(spark, sf_dir)
+    if resume_from:
+        noted = Location(spark, resume_from) / _INPUT_NOTE
+        if not noted.exists() or noted.read_text() != source:
+            raise ChangedInputError(f"{resume_from} wasn't made from what is now in {sf_dir}.")
     output_dir = output_dir or scratch_folder(spark, "corpus")
+    (Location(spark, output_dir) / _INPUT_NOTE).write_text(source)
     finished, docs = _progress(spark, sf_dir, resume_from)
     for number, (name, stage) in enumerate(STAGES[finished:], finished + 1):
         result, path = stage(spark, docs, sf_dir), f"{output_dir}/{number}_{name}"
