@@ -34,7 +34,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (101, f"{prose('leak', 50)} {PASSAGE.title()}.", "en", "a"),
     ]
     docs, mix = run(spark, tmp_path, footed + planted + ODD_ROWS[:-1])
-    stages = [spark.read.parquet(str(path)) for path in sorted((tmp_path / "out").iterdir())]
+    stages = [spark.read.parquet(str(path)) for path in sorted((tmp_path / "out").glob("?_*/"))]
     assert all(stage.dtypes == docs.dtypes for stage in stages[:4])
 
     worded = ODD_ROWS[4:9]
@@ -76,6 +76,28 @@ def test_a_stopped_run_continues_after_its_last_finished_stage(spark, tmp_path,
     assert corpus_pipeline.run(spark, data, resume_from=continued).first().text == "abcd"
     assert begun == list("abccd")
 
+    write_input(spark, tmp_path / "other", [(2, "")])
+    with pytest.raises(corpus_pipeline.ChangedInputError):
+        corpus_pipeline.run(spark, str(tmp_path / "other/in"), resume_from=continued)
+    spark.range(1).write.parquet(f"{data}/benchmark.parquet", mode="append")
+    with pytest.raises(corpus_pipeline.ChangedInputError):
+        corpus_pipeline.run(spark, data, resume_from=continued)
+
+
+def test_five_copies_of_an_article_leave_one_whole_copy(spark):
+    article = "\n".join(prose(n, 30) for n in "abc")
+    rows = [(n, article if n < 5 else prose(n, 30), "en", "site") for n in range(40)]
+    docs = documents(spark, rows).withColumn("n_chars", F.lit(0))
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, "unused")
+    assert bag(docs, "doc_id", "text") == bag(row[:2] for row in [rows[0], *rows[5:]])
+
+
+def test_the_number_of_languages_is_a_setting(spark, configure):
+    configure(corpus_pipeline.LANGUAGES_SETTING, 2)
+    with pytest.raises(ValueError, match="max_languages, which is 2"):
+        corpus_pipeline.keep_known_languages(spark, documents(spark, ODD_ROWS), "unused")
+
 
 @pytest.mark.parametrize(
     "name, ids",
