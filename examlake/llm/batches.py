@@ -88,6 +88,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def smallest_nearby(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each run of `width` uint64 hashes, where the first with the smallest upper half is."""
+    lower_half, covered = np.uint64(2**32 - 1), 1
+    ranked = hashes & ~lower_half | np.arange(len(hashes), dtype=np.uint64)
+    while step := min(covered, width - covered):
+        ranked, covered = np.minimum(ranked[:-step], ranked[step:]), covered + step
+    return (ranked & lower_half).view(np.int64)
+
+
 def matrix_of(lists: pa.Array, width: int) -> np.ndarray:
     """A column of lists that all hold `width` numbers, as a matrix."""
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)

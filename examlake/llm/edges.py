@@ -1,10 +1,12 @@
-"""Find the edges of a corpus's De Bruijn graph that more than one document walks.
+"""Find where documents may walk the same edges of a corpus's De Bruijn graph.
 
-Every `k` consecutive words are an edge, from the node of their first `k - 1` words to that of their
-last. There are about as many edges as words, so they don't travel as rows. A task hashes a chunk of
-documents, settles the repeats within it, and sends each remaining edge once, in a packet for its
-bucket: eight bytes of hash and under two of coordinates. An edge that a third of all documents walk
-thus reaches its bucket only once per chunk.
+Every `k` consecutive words are an edge. Most occur once and can stay out of the graph. To tell,
+each edge names as its *sample* the half of it with the smallest hash, which neighbours mostly
+share. An edge whose sample occurs once is unique, and a collision only lets a few more edges in.
+
+Samples travel in packets, eight bytes of hash and about two of coordinates each. Every task on the
+way settles the repeats that it sees and sends each sample on once, so even one that a third of all
+documents hold reaches its bucket only a few times.
 """
 
 from __future__ import annotations
@@ -17,20 +19,32 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from examlake.llm.batches import as_bytes, chunk_bounds, gathered, ranges, run_starts
+from examlake.llm.batches import (
+    as_bytes,
+    chunk_bounds,
+    gathered,
+    ranges,
+    run_starts,
+    smallest_nearby,
+)
+from examlake.operators.joins import join_dimension
 from examlake.operators.sizing import shuffle_partitions
+from examlake.session import materialize
 
-BUCKET_TEXT_BYTES = 4 << 20
+BUCKET_TEXT_BYTES = 16 << 20
 FAN_OUT = 1024
 
-_CHUNK_BYTES = 4 << 20
+_TEXT_BYTES, _PACKET_BYTES = 8 << 20, 4 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# With `edges`, `places` are their documents and positions. Without, they are settled repeats.
-_PACKETS = pa.schema({"bucket": pa.int32(), "edges": pa.binary(), "places": pa.binary()})
-_PACKET_SCHEMA = "bucket int, edges binary, places binary"
-_REPEAT_COLUMNS = ["doc_id", "position", "source_id", "source_position"]
+# With `samples`, `places` are their documents and positions. Without, they are settled repeats.
+_PACKETS = pa.schema({"bucket": pa.int32(), "samples": pa.binary(), "places": pa.binary()})
+_PACKET_SCHEMA = "bucket int, samples binary, places binary"
+_WALKS = pa.schema(
+    {"doc_id": pa.int64(), "digest": pa.int64(), "position": pa.int32(), "words": pa.binary()}
+)
 
 
 def _pack(rows: np.ndarray) -> bytes:
@@ -46,74 +60,77 @@ def _unpack(packed: bytes, rows: int) -> np.ndarray:
     return ((folded >> 1) ^ -(folded & 1)).view(np.int64).reshape(rows, -1).cumsum(axis=1)
 
 
-def _walks(docs: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every edge of the documents, and a row each of their ids and positions."""
-    words = [
-        np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
-        for text in as_bytes(docs["text"])
-    ]
-    lengths = np.array([len(hashes) for hashes in words])
-    stream = np.concatenate([*words, np.zeros(k, np.uint64)])
-    edges = np.zeros(len(stream) - k, np.uint64)
-    for offset in range(k):
-        edges += stream[offset : offset + len(edges)]
-        edges *= _MULTIPLIER
-    counts = np.maximum(lengths - k + 1, 0)
-    places = [np.repeat(docs["doc_id"].to_numpy(), counts), ranges(0 * counts, counts)]
-    return edges[ranges(np.cumsum(lengths) - lengths, counts)], np.array(places)
-
-
-def _settle(edges: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index of each edge's first use, and the repeats as rows of `_REPEAT_COLUMNS`.
-
-    A document uses an edge once, and its source is the next smaller document that does. Such a
-    chain, unlike a star, leaves no document as the source of a great many others.
-    """
-    by_document = np.argsort(places[0], kind="stable")
-    order = by_document[np.argsort(edges[by_document], kind="stable")]
-    uses = order[run_starts(edges[order], places[0, order])]
-    again = np.flatnonzero(edges[uses[1:]] == edges[uses[:-1]])
-    again = again[np.argsort(uses[again + 1])]
-    repeats = np.vstack([places[:, uses[again + 1]], places[:, uses[again]]])
-    return np.sort(np.delete(uses, again + 1)), repeats
-
-
-def _deal(edges: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One packet for each of `buckets` equal ranges of hashes that has an edge."""
-    bucket = ((edges >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all the texts' words, one after another, and each text's number of words."""
+    split = (text.split() for text in as_bytes(texts))
+    words = [np.fromiter(map(xxh3_64_intdigest, own), np.uint64) for own in split]
+    return np.concatenate(words), np.array([len(hashes) for hashes in words])
+
+
+def gram_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """At each place and after the last, the hash of the `width` words from there."""
+    stream = np.append(words, np.zeros(width, np.uint64))
+    grams = np.zeros(len(words) + 1, np.uint64)
+    for offset in range(width):
+        grams += stream[offset : offset + len(grams)]
+        grams *= _MULTIPLIER
+    return grams
+
+
+def _samples(docs: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every sample of the documents, and a row each of their ids and positions."""
+    words, lengths = word_hashes(docs["text"])
+    grams, firsts = gram_hashes(words, k - k // 2), np.cumsum(lengths) - lengths
+    chosen = smallest_nearby(grams, k // 2 + 1)[ranges(firsts, np.maximum(lengths - k + 1, 0))]
+    chosen = chosen[run_starts(chosen)]
+    owners = firsts.searchsorted(chosen, "right") - 1
+    return grams[chosen], np.array([docs["doc_id"].to_numpy()[owners], chosen - firsts[owners]])
+
+
+def _settle(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of one use of each sample, and which uses aren't the only one of theirs."""
+    order = np.argsort(samples, kind="stable")
+    starts = run_starts(samples[order])
+    uses, repeated = np.diff(starts, append=len(order)), np.empty(len(order), bool)
+    repeated[order] = np.repeat(uses > 1, uses)
+    return np.sort(order[starts]), repeated
+
+
+def _deal(samples: np.ndarray, places: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """A packet of the repeats, and one of distinct samples per equal range of hashes."""
+    firsts, repeated = _settle(samples)
+    if repeated.any():
+        packed = _pack(places[:, repeated])
+        anywhere = xxh3_64_intdigest(packed) >> 33
+        yield pa.record_batch([[anywhere], [None], [packed]], schema=_PACKETS)
+    bucket = ((samples[firsts] >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     starts = run_starts(bucket[order])
-    members = np.split(order, starts)[1:]
+    members = np.split(firsts[order], starts)[1:]
     columns = [
         bucket[order[starts]].tolist(),
-        [edges[rows].tobytes() for rows in members],
+        [samples[rows].tobytes() for rows in members],
         [_pack(places[:, rows]) for rows in members],
     ]
-    return pa.record_batch(columns, schema=_PACKETS)
+    yield pa.record_batch(columns, schema=_PACKETS)
 
 
 def _opened(packets: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    edges = np.frombuffer(b"".join(packet["edges"] for packet in packets), np.uint64)
-    return edges, np.hstack([_unpack(packet["places"], 2) for packet in packets])
+    samples = np.frombuffer(b"".join(packet["samples"] for packet in packets), np.uint64)
+    return samples, np.hstack([_unpack(packet["places"], 2) for packet in packets])
 
 
 def _send(batches: Iterable[pa.RecordBatch], k: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in chunk_bounds(batch["text"], _CHUNK_BYTES):
-            edges, places = _walks(batch[rows], k)
-            firsts, repeats = _settle(edges, places)
-            yield _deal(edges[firsts], places[:, firsts], buckets)
-            if repeats.size:
-                packed = _pack(repeats)
-                anywhere = xxh3_64_intdigest(packed) >> 33
-                yield pa.record_batch([[anywhere], [None], [packed]], schema=_PACKETS)
+        for rows in chunk_bounds(batch["text"], _TEXT_BYTES):
+            yield from _deal(*_samples(batch[rows], k), buckets)
 
 
 def _forward(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    for packets in gathered(batches, _CHUNK_BYTES):
-        yield from packets.filter(packets["edges"].is_null()).to_batches()
+    for packets in gathered(batches, _PACKET_BYTES):
+        yield from packets.filter(packets["samples"].is_null()).to_batches()
         if unsettled := packets.drop_null().to_pylist():
-            yield _deal(*_opened(unsettled), buckets)
+            yield from _deal(*_opened(unsettled), buckets)
 
 
 def _receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,19 +138,21 @@ def _receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, bucket in groupby(packets, lambda packet: packet["bucket"]):
         unsettled = []
         for packet in bucket:
-            if packet["edges"] is None:
-                yield pa.record_batch(list(_unpack(packet["places"], 4)), _REPEAT_COLUMNS)
+            if packet["samples"] is None:
+                yield pa.record_batch(list(_unpack(packet["places"], 2)), ["doc_id", "position"])
             else:
                 unsettled.append(packet)
         if unsettled:
-            yield pa.record_batch(list(_settle(*_opened(unsettled))[1]), _REPEAT_COLUMNS)
+            samples, places = _opened(unsettled)
+            yield pa.record_batch(list(places[:, _settle(samples)[1]]), ["doc_id", "position"])
 
 
 def _packets(texts: DataFrame, k: int, buckets: int, fan_out: int) -> DataFrame:
     """Packets for `buckets` buckets. Very many are reached in hops, so that packets stay full.
 
-    Which edges a chunk settles depends on the order of a task's input. That order is therefore made
-    total, or a task repeated after a lost executor could disagree with what others already fetched.
+    Which samples a chunk settles depends on the order of a task's input. That order is therefore
+    made total, or a task repeated after a lost executor could disagree with what others already
+    fetched.
     """
     if buckets <= fan_out:
         ordered = texts.sortWithinPartitions("doc_id", "text")
@@ -143,18 +162,29 @@ def _packets(texts: DataFrame, k: int, buckets: int, fan_out: int) -> DataFrame:
     return (
         _packets(texts, k, coarse, fan_out)
         .repartition("bucket", salt)
-        .sortWithinPartitions("bucket", "places", "edges")
+        .sortWithinPartitions("bucket", "places", "samples")
         .mapInArrow(lambda batches: _forward(batches, buckets), _PACKET_SCHEMA)
     )
 
 
-def repeated_edges(
+def _walks(text: bytes, marks: np.ndarray, k: int) -> Iterator[tuple[int, bytes]]:
+    """The position and the words of each run of edges that hold a marked sample."""
+    words, (blocks, masks) = text.split(), marks.reshape(-1, 2).T
+    bits = np.flatnonzero(np.unpackbits(masks.astype("<i8").view(np.uint8), bitorder="little"))
+    places = blocks[bits // 64] * 64 + bits % 64
+    for run in np.split(places, np.flatnonzero(np.diff(places) > k // 2 + 1) + 1):
+        start, end = max(run[0] - k // 2, 0), min(run[-1] + k, len(words))
+        if end - start >= k:
+            yield start, b" ".join(words[start:end])
+
+
+def shared_walks(
     texts: DataFrame, k: int, bucket_text_bytes: int = BUCKET_TEXT_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
-    """`doc_id, position, source_id, source_position` of each edge that a smaller document has too.
+    """`doc_id, digest, position, words` of stretches that together hold every repeated edge.
 
-    `texts` has `doc_id` and `text`, neither null. The number of buckets follows the size of the
-    corpus: each gets the edges of about `bucket_text_bytes` of text. A task holds one at a time.
+    `texts` has `doc_id`, `text` and its `digest`, none null. The number of buckets follows the size
+    of the corpus: each gets the samples of about `bucket_text_bytes`. A task holds one at a time.
     """
     if k < 1 or fan_out < 2:
         raise ValueError("An edge needs at least one word, and the fan-out must be at least two.")
@@ -162,9 +192,32 @@ def repeated_edges(
     buckets = max(
         text_bytes // bucket_text_bytes + 1, texts.sparkSession.sparkContext.defaultParallelism
     )
-    return (
-        _packets(texts, k, buckets, fan_out)
+    marks = (
+        _packets(texts.select("doc_id", "text"), k, buckets, fan_out)
         .repartitionById(min(buckets, shuffle_partitions(texts)), "bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(_receive, ", ".join(f"{name} long" for name in _REPEAT_COLUMNS))
+        .mapInArrow(_receive, "doc_id long, position long")
+        .groupBy("doc_id", F.expr("position div 64 AS block"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(position % 64))) AS mask"))
+        .groupBy("doc_id")
+        .agg(F.expr("flatten(sort_array(collect_list(array(block, mask)))) AS marks"))
+    )
+
+    def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunk_bounds(batch["text"]):
+                found = [
+                    (doc_id.as_py(), digest.as_py(), *walk)
+                    for doc_id, digest, text, own in zip(*batch[rows].columns)
+                    for walk in _walks(text.as_py(), own.values.to_numpy(), k)
+                ]
+                if found:
+                    yield pa.record_batch(list(zip(*found)), schema=_WALKS)
+
+    # The marks of many copies compress to almost nothing, so their files hide their true size.
+    stored, placed = materialize(marks, "marks"), texts.withColumn("task", F.spark_partition_id())
+    return (
+        join_dimension(placed, stored, "doc_id", spread_by="task", may_broadcast=False)
+        .selectExpr("doc_id", "digest", "binary(text) AS text", "marks")
+        .mapInArrow(cut_out, from_arrow_schema(_WALKS))
     )

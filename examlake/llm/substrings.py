@@ -1,25 +1,33 @@
 """Remove long passages that an earlier document already has, by De Bruijn compaction.
 
-A document is a walk through the graph whose edges are its k-mers of words. Where it shares a
-passage with an earlier document, the two walk the same edges until the graph branches between them.
-A join on the nodes compacts those edges into one path. Each path is then read back from its source
-coordinates and compared word for word, so a hash collision never removes anything.
+Every `k` consecutive words are an edge, from the node of their first `k - 1` words to that of their
+last, so a passage is a walk through a graph. A node *branches* unless all walks enter it by one
+edge and leave it by one. Joining the walks with those nodes cuts them into nonbranching paths,
+which any walk takes whole or not at all. Each path is spelled from its coordinates and known by
+those words, so a collision between the hashes of nodes can only cut a path in two, and changes no
+result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from examlake.llm.batches import chunk_bounds
-from examlake.llm.documents import WORD, bound, look_up, with_fields
-from examlake.llm.edges import BUCKET_TEXT_BYTES, FAN_OUT, repeated_edges
+from examlake.llm.batches import chunk_bounds, ranges
+from examlake.llm.documents import (
+    bound,
+    content_key,
+    document_key,
+    look_up,
+    merged_spans,
+    with_fields,
+)
+from examlake.llm.edges import BUCKET_TEXT_BYTES, FAN_OUT, gram_hashes, shared_walks, word_hashes
 from examlake.operators.joins import join_dimension
 from examlake.session import materialize, shuffles_released
 
@@ -36,79 +44,109 @@ _OUTCOME = pa.struct(
 )
 
 
-def compact_paths(edges: DataFrame) -> DataFrame:
-    """Join `repeated_edges` into maximal paths: the first edge, and the number of `edges`.
+def _node_visits(walks: DataFrame, k: int) -> DataFrame:
+    """`walk, step, node, turn`. The turn stands for the walk's edges in and out."""
 
-    A node that both documents enter by one edge and leave by one edge is inside a path. The others,
-    where the two walks meet or part, are the heads and tails, which alternate along a document.
-    """
-    pair = ["doc_id", "source_id", "shift"]
-    shifted = edges.withColumn("shift", F.expr("source_position - position"))
-    leaving = shifted.selectExpr(*pair, "position AS node", "true AS leaves")
-    entering = shifted.selectExpr(*pair, "position + 1 AS node", "true AS enters")
-    branches = leaving.join(entering, [*pair, "node"], "full").where(
-        "leaves IS NULL OR enters IS NULL"
-    )
-    tail = F.lead("node").over(Window.partitionBy(*pair).orderBy("node"))
-    return (
-        branches.withColumn("edges", tail - F.col("node"))
-        .where("leaves AND edges > 0")
-        .selectExpr(
-            "doc_id", "node AS position", "source_id", "node + shift AS source_position", "edges"
-        )
-    )
+    def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunk_bounds(batch["words"]):
+                words, lengths = word_hashes(batch["words"][rows])
+                counts = lengths - k + 2
+                steps = ranges(0 * counts, counts)
+                places = ranges(np.cumsum(lengths) - lengths, counts)
+                entered = words.take(places - 1) * (steps > 0)
+                left = words.take(places + k - 1, mode="clip") * np.roll(steps > 0, -1)
+                visits = {
+                    "walk": batch["walk"][rows].to_numpy().repeat(counts),
+                    "step": steps.astype(np.int32),
+                    "node": gram_hashes(words, k - 1)[places].view(np.int64),
+                    "turn": (entered ^ (left << 1 | left >> 63)).view(np.int64),
+                }
+                yield pa.record_batch(visits)
+
+    schema = "walk long, step int, node long, turn long"
+    return walks.select("walk", "words").mapInArrow(visit, schema)
 
 
-def _passages(texts: DataFrame, paths: DataFrame, k: int) -> DataFrame:
-    """Per document id `key`, the `passages` that its paths spell in their sources.
+def compact_paths(walks: DataFrame, k: int) -> DataFrame:
+    """Cut each `walk` at the nodes where the graph of them all branches, or where another one ends.
 
-    An edge of a source lies on at most two paths, so both lists are bounded by a document's length.
+    A walk has at least `k` binary `words`, with one space between them. It gets a row per `path`,
+    which identifies the words of its edges from `start` to before `end`. Other columns stay.
     """
-    path = F.struct("doc_id", "source_position", "edges")
-    by_source = paths.groupBy("source_id").agg(F.collect_list(path).alias("paths"))
-    sources = texts.withColumnRenamed("doc_id", "source_id")
+    visits = materialize(_node_visits(walks, k), "node-visits")
+    branches = (
+        visits.groupBy("node")
+        .agg(F.expr("min(turn) <> max(turn) AS branches"), F.expr("count(*) AS visits"))
+        .where("branches")
+    )
+    at_branches = join_dimension(
+        visits, materialize(branches, "branches"), "node", spread_by="walk", counted_in="visits"
+    )
+    cuts = at_branches.groupBy("walk").agg(F.collect_list("step").alias("cuts"))
 
     def spell(words: Column) -> Column:
-        def passage(path: Column) -> Column:
-            spelled = F.slice(words, path.source_position + 1, path.edges + k - 1)
-            return F.struct(path.doc_id.alias("key"), F.array_join(spelled, " ").alias("passage"))
+        def path(start: Column, end: Column) -> Column:
+            key = content_key(F.array_join(F.slice(words, start + 1, end - start + k - 1), " "))
+            return F.struct(start.alias("start"), end.alias("end"), key.alias("path"))
 
-        return F.transform("paths", passage)
+        last = F.size(words) - k + 1
+        inner = F.filter(F.expr("coalesce(cuts, array())"), lambda at: (at > 0) & (at < last))
+        steps = F.sort_array(inner)
+        return F.zip_with(F.array_prepend(steps, 0), F.array_append(steps, last), path)
 
-    return (
-        join_dimension(sources, by_source, "source_id", spread_by="text")
-        .select(F.inline(bound(F.regexp_extract_all("text", F.lit(WORD), 0), spell)))
-        .groupBy("key")
-        .agg(F.collect_set(F.col("passage").cast("binary")).alias("passages"))
-    )
+    paths = F.inline(bound(F.split(F.col("words").cast("string"), " "), spell))
+    cut = join_dimension(walks, cuts, "walk", "left", spread_by=None, may_broadcast=False)
+    return cut.select(*walks.drop("words").columns, paths)
 
 
-def _windows(words: list[bytes], k: int) -> Iterator[tuple[bytes, ...]]:
-    return zip(*(islice(words, skip, None) for skip in range(k)))
+def _joined(spans: Column) -> Column:
+    return merged_spans(F.sort_array(spans), lambda last, own: own.start <= last.end)
 
 
-def _verified_spans(words: list[bytes], passages: Iterable[bytes], k: int) -> np.ndarray:
-    """Rows `start, end` of the runs of words under a window that one of the passages has."""
-    known: set[tuple[bytes, ...]] = set()
-    for passage in passages:
-        known.update(_windows(passage.split(), k))
-    hits = np.flatnonzero(np.fromiter(map(known.__contains__, _windows(words, k)), bool))
-    gaps = np.flatnonzero(np.diff(hits) > k)
-    return np.column_stack([np.r_[hits[:1], hits[gaps + 1]], np.r_[hits[gaps], hits[-1:]] + k])
+def _removed_spans(stretches: DataFrame, k: int) -> DataFrame:
+    """Per document `key`, the `spans` of words on the paths that a smaller id walks too."""
+    placed = materialize(stretches.withColumn("passage", content_key("words")), "walks")
+    # Copies of a passage enter the graph as one walk, under the smallest of their ids.
+    distinct = placed.groupBy("passage").agg(
+        F.expr("min(doc_id) AS first_id"),
+        F.expr("any_value(words) AS words"),
+        F.expr("count(*) AS copies"),
+    )
+    walks = materialize(distinct.withColumn("walk", F.monotonically_increasing_id()), "passages")
+    paths = materialize(compact_paths(walks.select("walk", "words", "first_id"), k), "paths")
+    sources = paths.groupBy("path").agg(
+        F.expr("min(first_id) AS source_id"), F.expr("count(*) AS walks")
+    )
+    shared = materialize(sources.where("walks > 1"), "sources")
+    inherited = (
+        join_dimension(paths, shared, "path", spread_by="walk", counted_in="walks")
+        .where("source_id < first_id")
+        .groupBy("walk")
+        .agg(_joined(F.collect_list(F.struct("start", "end"))).alias("inherited"))
+    )
+    whole = f"array(struct(0 AS start, size(split(string(words), ' ')) - {k - 1} AS end)) AS whole"
+    judged = walks.selectExpr("* EXCEPT (words)", whole).join(inherited, "walk", "left")
+    covered = F.expr(f"struct(position + start AS start, position + end + {k - 1} AS end)")
+    return (
+        join_dimension(placed, materialize(judged, "judged"), "passage", spread_by="doc_id")
+        .selectExpr("*", "inline(IF(doc_id > first_id, whole, inherited))")
+        .groupBy(F.expr("struct(doc_id AS id, digest) AS key"))
+        .agg(_joined(F.collect_set(covered)).alias("spans"))
+    )
 
 
-def _cut(text: bytes | None, passages: list[bytes] | None, k: int) -> tuple:
+def _cut(text: bytes | None, spans: list[dict] | None) -> tuple:
     if text is None:
         return None, 0, 0, []
-    words, spans = text.split(), []
-    if passages:
-        spans = list(map(tuple, _verified_spans(words, passages, k).tolist()))
+    words, spans = len(text.split()), spans or []
+    if spans:
         space = _IS_SPACE.take(np.frombuffer(b" " + text, np.uint8))
         offsets = np.append(np.flatnonzero(space[:-1] > space[1:]), len(text))
-        cuts = [0, *(offsets[word] for span in spans for word in span), len(text)]
+        cuts = [0, *(offsets[word] for span in spans for word in span.values()), len(text)]
         text = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
-    removed = sum(end - start for start, end in spans)
-    return text.decode(errors="replace"), len(words), removed, spans
+    removed = sum(span["end"] - span["start"] for span in spans)
+    return text.decode(errors="replace"), words, removed, spans
 
 
 def remove_repeated_spans(
@@ -125,26 +163,26 @@ def remove_repeated_spans(
 
     Null texts stay null, and texts of fewer than `k` words stay whole. Rows that share an id don't
     count as earlier than each other. A row without an id neither loses words nor makes others lose
-    any. The last two parameters are those of `repeated_edges` and change only the plan.
+    any. The last two parameters are those of `shared_walks` and change only the plan.
 
     Texts of any length are read whole, and an empty table gives no rows. Other columns stay, unless
     an output has their name.
     """
-    key = F.col("doc_id").cast("long")
-    texts = docs.select(key.alias("doc_id"), "text").dropna()
-    # Each step's shuffle is about the size of the corpus, and none is needed after its step.
+    texts = docs.select(document_key().alias("key"), "text").selectExpr(
+        "key.id AS doc_id", "key.digest", "text"
+    )
     with shuffles_released(docs.sparkSession):
-        edges = materialize(repeated_edges(texts, k, bucket_text_bytes, fan_out), "repeated-edges")
-        passages = materialize(_passages(texts, compact_paths(edges), k), "passages")
+        stretches = shared_walks(texts.dropna(), k, bucket_text_bytes, fan_out)
+        removed = materialize(_removed_spans(stretches, k), "removed-words")
 
     @F.arrow_udf(from_arrow_type(_OUTCOME))
-    def cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         chunks = [pa.array([], _OUTCOME)]
         for rows in chunk_bounds(texts):
-            pairs = zip(texts[rows].to_pylist(), passages[rows].to_pylist())
-            chunks.append(pa.array([_cut(text, own, k) for text, own in pairs], _OUTCOME))
+            outcomes = map(_cut, texts[rows].to_pylist(), spans[rows].to_pylist())
+            chunks.append(pa.array(list(outcomes), _OUTCOME))
         return pa.concat_arrays(chunks)
 
-    # Passages of many copies compress to almost nothing, so their files hide their true size.
-    rows, found = look_up(docs, key, passages, spread_by=F.xxhash64("text"), may_broadcast=False)
-    return with_fields(rows, cut(F.col("text").cast("binary"), found.passages)).drop(found)
+    # Only repeats of one row share a key, and nothing but their partition tells those apart.
+    rows, found = look_up(docs, document_key(), removed, spread_by=F.spark_partition_id())
+    return with_fields(rows, cut(F.col("text").cast("binary"), found.spans)).drop(found)

@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from examlake.llm import edges, substrings
 from examlake.operators.summaries import small_table
@@ -50,22 +52,34 @@ def test_a_passage_of_most_documents_stays_only_in_the_first(spark):
     assert_extras_survive(result, "n_words", "n_removed", "removed_spans")
 
 
-def test_paths_end_where_the_walks_part(spark):
-    repeats = [(2, at, 1, at + 5) for at in (0, 1, 2, 7)] + [(2, 3, 0, 0), (2, 4, 1, 0)]
-    ddl = "doc_id bigint, position bigint, source_id bigint, source_position bigint"
-    assert rows_of(substrings.compact_paths(small_table(spark, repeats, ddl))) == [
-        (2, 0, 1, 5, 3),
-        (2, 3, 0, 0, 1),
-        (2, 4, 1, 0, 1),
-        (2, 7, 1, 12, 1),
+def test_paths_end_where_the_graph_branches_or_a_walk_ends(spark):
+    walks = [(1, b"a b c d e f g h"), (2, b"x b c d e f y"), (3, b"d e f g h"), (4, b"p q r s")]
+    paths = substrings.compact_paths(small_table(spark, walks, "walk bigint, words binary"), 3)
+    by_path = paths.groupBy("path").agg(F.expr("sort_array(collect_list(array(walk, start, end)))"))
+    assert rows_of(by_path.drop("path")) == [
+        ([[1, 0, 1]],),
+        ([[1, 1, 3], [2, 1, 3]],),
+        ([[1, 3, 4], [2, 3, 4], [3, 0, 1]],),
+        ([[1, 4, 6], [3, 1, 3]],),
+        ([[2, 0, 1]],),
+        ([[2, 4, 5]],),
+        ([[4, 0, 2]],),
     ]
 
 
-def test_colliding_hashes_remove_nothing(spark, monkeypatch):
+def test_colliding_hashes_neither_hide_a_repeat_nor_make_one_up(spark, monkeypatch):
     monkeypatch.setattr(edges, "_MULTIPLIER", np.uint64(0))
-    rows = [(n, prose(n, 30)) for n in range(4)]
-    result = substrings.remove_repeated_spans(documents(spark, rows))
-    assert bag(result, "doc_id", "text") == bag(rows)
+    rows = [(n, f"{prose(n, 30)} {prose(f'shared {n % 3}', 20)} {n}") for n in range(5)]
+    result = outcomes(substrings.remove_repeated_spans(documents(spark, rows)))
+    assert result == bag(brute_force(rows, 13)) and sum(row[2] for row in result) == 40
+
+
+def test_a_sample_that_every_chunk_holds_is_sent_on_once():
+    chunks = [pa.record_batch({"doc_id": [n], "text": [prose("hot", 13)]}) for n in range(500)]
+    sent = pa.Table.from_batches(edges._send(chunks, 13, 1))
+    forwarded = pa.Table.from_batches(edges._forward(sent.to_batches(), 8))
+    assert (len(sent), len(b"".join(forwarded["samples"].drop_null().to_pylist()))) == (500, 8)
+    assert sum(map(len, edges._receive(forwarded.to_batches()))) == 500
 
 
 def test_coordinates_survive_packing():
