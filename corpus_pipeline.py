@@ -105,7 +105,7 @@ def run(
     """Apply the stages to the folder's `documents` and return the mix.
 
     Stage outputs go to new folders `1_language_id`, ... under `output_dir`, by default in the
-    shared checkpoint folder. Nothing is overwritten. An empty corpus gives an empty mix.
+    shared checkpoint folder. That folder must be new or empty. An empty corpus gives an empty mix.
 
     To continue a run that stopped, give its output folder as `resume_from` and a new `output_dir`.
     Only the stages after the last one that it finished are run. If the input isn't the one that it
@@ -117,7 +117,10 @@ def run(
         if not noted.exists() or noted.read_text() != source:
             raise ChangedInputError(f"{resume_from} wasn't made from what is now in {sf_dir}.")
     output_dir = output_dir or scratch_folder(spark, "corpus")
-    (Location(spark, output_dir) / _INPUT_NOTE).write_text(source)
+    output = Location(spark, output_dir)
+    if output.names():
+        raise FileExistsError(f"{output_dir} is not empty.")
+    (output / _INPUT_NOTE).write_text(source)
     finished, docs = _progress(spark, sf_dir, resume_from)
     for number, (name, stage) in enumerate(STAGES[finished:], finished + 1):
         result, path = stage(spark, docs, sf_dir), f"{output_dir}/{number}_{name}"
