@@ -7,10 +7,10 @@ split among tasks, also where its quoted fields hold line breaks.
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.numbers import raw_integer, raw_real
@@ -53,6 +53,7 @@ def read_microdata(
     number: str | None = None,
     stage: Stage = materialize,
     multiline: bool = True,
+    readers: Mapping[str, Callable[[str], Column]] | None = None,
 ) -> DataFrame:
     """The exact text of `columns` (default: all), found by header name in any order or case.
 
@@ -63,19 +64,25 @@ def read_microdata(
     With `number`, a first column of that name counts the records from 1 in file order. The text is
     scanned once, into `stage`. If you need no numbers and know that no field holds a line break,
     turn `multiline` off: each line is then taken for a record, and nothing is stored.
+
+    `readers` turns some columns' text into values in the same scan; each gets the name to read.
     """
     text = DelimitedText(spark, path, encoding, has_header=True)
     places = column_places(text)
     wanted = list(places) if columns is None else columns
     require_columns(str(path), places, wanted)
+    cell = {name: f"_c{places[name]}" for name in wanted}
+    typed = {cell[name]: read(cell[name]) for name, read in (readers or {}).items()}
     if multiline or number:
-        cells = text.read(partial(_with_cells, [places[name] for name in wanted]), stage)
+        taken = [places[name] for name in wanted]
+        cells = text.read(lambda records: _with_cells(taken, records).withColumns(typed), stage)
     else:
         reader = spark.read.options(**_DIALECT, encoding=encoding)
         scan = reader.csv(str(path), header=True, enforceSchema=False)
-        cells = scan.toDF(*(f"_c{at}" for at in range(len(scan.columns)))).fillna("")
+        by_place = scan.toDF(*(f"_c{at}" for at in range(len(scan.columns))))
+        cells = by_place.fillna("").withColumns(typed)
     numbering = [f"number AS {number}"] if number else []
-    return cells.selectExpr(*numbering, *(f"_c{places[name]} AS {quoted(name)}" for name in wanted))
+    return cells.selectExpr(*numbering, *(f"{cell[name]} AS {quoted(name)}" for name in wanted))
 
 
 def read_name_sheet(
@@ -96,5 +103,5 @@ def read_flat_file(
         "double": raw_real,
         "string": lambda name: F.expr(f"nullif({name}, '')"),
     }
-    text = read_microdata(spark, path, FLAT.columns, encoding, multiline=multiline)
-    return text.withColumns({name: readers[kind](name) for name, kind in FLAT.types.items()})
+    typed = {name: readers[kind] for name, kind in FLAT.types.items()}
+    return read_microdata(spark, path, FLAT.columns, encoding, multiline=multiline, readers=typed)
