@@ -103,8 +103,10 @@ def candidate_regions(strings: DataFrame, length: int, slack: int) -> DataFrame:
 
     `strings` has binary `data`, a `key` that identifies it, and its number of `copies`. No text is
     shuffled. An anchor's home is one of the sections that hold it, so a long shared passage travels
-    in one piece. Crowded anchors instead spread over the shards one by one.
+    in one piece. Crowded anchors instead spread over the shards one by one, unless they are whole
+    windows: those regions are all parts of their home section, and fold into few distinct ones.
     """
+    is_crowded = f"stretches > {_CROWD} AND {slack} > 0"
     stretches = materialize(_anchored(strings, length, slack), "stretches")
     homes = (
         stretches.groupBy("anchor")
@@ -114,7 +116,7 @@ def candidate_regions(strings: DataFrame, length: int, slack: int) -> DataFrame:
             F.expr(f"min(xxhash64(key, start div {_SECTION})) AS section"),
         )
         .where("uses > 1")
-        .selectExpr("anchor", "stretches", f"IF(stretches > {_CROWD}, anchor, section) AS home")
+        .selectExpr("anchor", "stretches", f"IF({is_crowded}, anchor, section) AS home")
     )
     routed = join_dimension(
         stretches.withColumn("task", F.spark_partition_id()),
