@@ -29,7 +29,7 @@ from examlake.sources.files import Location
 MIN_BYTES = 200
 
 # A home may fill this part of a shard. A larger one is divided by its windows' whole content.
-_HOME_SHARE = 1 / 8
+_HOME_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,8 @@ class Sharding:
     mounted path and no other is named, a shard is sorted in memory.
     """
 
-    shard_bytes: int = 2 << 20
-    memory_bytes: int = 128 << 20
+    shard_bytes: int = 4 << 20
+    memory_bytes: int = 192 << 20
     spill_dir: str | None = None
 
     def spill_folder(self, spark: SparkSession) -> str | None:
