@@ -8,6 +8,7 @@ places, institutions and courses keep their official codes, and only new ones ar
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from examlake.session import Stage, run_together
 from examlake.sources.archive import open_all_tables
 from examlake.sources.files import fingerprint
 from examlake.sources.release import open_release
-from examlake.sources.store import Draft, TableStore, output_store
+from examlake.sources.store import Draft, NothingPublishedError, TableStore, output_store
 from examlake.sources.tables import LazyTables, Tables
 
 log = logging.getLogger(__name__)
@@ -71,18 +72,17 @@ def _contents(release: Tables) -> tuple[str, dict[str, int]]:
 
 def _offsets(model: Tables) -> dict[str, int]:
     """For each kind of id, the highest value in any column of the model that holds it, or 0."""
-    highest = (
-        model[name].selectExpr(
-            *(
-                f"greatest(0L, 0L{''.join(f', max({c})' for c in ids if c in table.types)}) {kind}"
-                for kind, ids in _ID_COLUMNS.items()
-            )
-        )
+    maxima = [
+        model[name].selectExpr(f"'{kind}' AS kind", f"coalesce(max({column}), 0) AS highest")
         for name, table in MODEL.items()
-        if name in model and name not in _SHARED_TABLES
-    )
-    rows = stack(found).collect() if (found := list(highest)) else []
-    return {kind: max((row[kind] for row in rows), default=0) for kind in _ID_COLUMNS}
+        for kind, columns in _ID_COLUMNS.items()
+        for column in columns
+        if name in model and column in table.types
+    ]
+    offsets = dict.fromkeys(_ID_COLUMNS, 0)
+    for kind, highest in stack(maxima).collect() if maxima else ():
+        offsets[kind] = max(offsets[kind], highest)
+    return offsets
 
 
 def _additions(stored: Tables, built: Tables, edition: Edition, stage: Stage) -> Tables:
@@ -180,12 +180,14 @@ def append_release(
 ) -> DataFrame:
     """Add a release to a stored model as one more edition; return all students with their links.
 
-    A store that is still empty starts as a copy of the model's tables beside the release.
+    A store that is still empty starts as a copy of any model tables beside the release.
     """
 
     def copied(_: Stage) -> Tables:
-        given = open_all_tables(spark, release_dir)
-        return LazyTables.of(MODEL, lambda name: MODEL[name].conform(given[name]))
+        given: Tables = {}
+        with suppress(NothingPublishedError):
+            given = open_all_tables(spark, release_dir)
+        return LazyTables.of(MODEL.keys() & given, lambda name: MODEL[name].conform(given[name]))
 
     store = output_store(spark, output_dir, "model")
     store.begin_with(copied)

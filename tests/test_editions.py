@@ -3,7 +3,7 @@
 import pytest
 
 from examlake.operators.summaries import small_table
-from examlake.plans.editions import Edition, append_edition, linked_students
+from examlake.plans.editions import Edition, append_edition, append_release, linked_students
 from examlake.schema import MODEL
 from examlake.sources.store import ConflictError, Draft, TableStore
 from tests.comparison import rows_of
@@ -86,6 +86,11 @@ def test_an_append_that_another_job_overtakes_leaves_no_trace(spark, tmp_path, m
     assert list(store.read()) == ["newer"]
 
 
+def test_a_release_can_be_the_first_edition_of_an_empty_store(spark, tmp_path):
+    students = append_release(spark, write_release(tmp_path / "in"), str(tmp_path / "model"))
+    assert rows_of(students.select("co_estudante", "appended")) == [(n, True) for n in (1, 2, 3, 4)]
+
+
 def test_ids_never_wrap_around(spark, tmp_path):
     store = stored_model(spark, tmp_path / "model", {"composicao": [(1, 2**63 - 2, 1)]})
     with pytest.raises(OverflowError):
