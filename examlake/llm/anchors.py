@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.llm.batches import run_starts
+from examlake.llm.batches import run_starts, smallest_nearby
 from examlake.llm.documents import merged_spans
 from examlake.operators.joins import join_dimension
 from examlake.session import materialize
@@ -26,7 +26,6 @@ _SECTION = 1 << 16
 # The windows around an anchor with more occurrences than this get a home of their own.
 _CROWD = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PLACE_BITS = np.uint64(2**32 - 1)
 
 Section = tuple[int, int, bytes]
 
@@ -46,13 +45,6 @@ def _sections(texts: pa.Array, length: int) -> Iterator[list[Section]]:
         yield chunk
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while step := min(covered, width - covered):
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _stretches(chunk: list[Section], length: int, slack: int) -> dict[str, np.ndarray]:
     """The runs of windows with one anchor, and at how many places in the run that anchor stands."""
     rows, offsets, texts = zip(*chunk)
@@ -61,14 +53,13 @@ def _stretches(chunk: list[Section], length: int, slack: int) -> dict[str, np.nd
     stops = firsts + sizes - length + 1
     octets = np.ndarray(sizes.sum(), "<u8", b"".join([*texts, bytes(8)]), strides=1)
     octets = octets & np.uint64(256 ** min(width, 8) - 1)
-    ranked = octets * _MULTIPLIER & ~_PLACE_BITS | np.arange(len(octets), dtype=np.uint64)
-    chosen = _sliding_minimum(ranked, slack + 1)
+    chosen = smallest_nearby(octets * _MULTIPLIER, slack + 1)
 
     starts = np.union1d(run_starts(chosen), firsts)
     section = firsts.searchsorted(starts, "right") - 1
     inside = starts < stops[section]
     starts, section = starts[inside], section[inside]
-    places = (chosen[starts] & _PLACE_BITS).astype(np.int64)
+    places = chosen[starts]
     anchors = np.zeros(len(starts), np.uint64)
     for offset in (*range(0, width - 8, 8), max(width - 8, 0)):
         anchors = (anchors ^ octets.take(places + offset)) * _MULTIPLIER

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,17 @@ def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
+def grouped(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For batches that are sorted by a numeric column, the pieces of each of its values in turn."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cuts = [*run_starts(batch[name].to_numpy()).tolist(), len(batch)]
+            yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
+
+    return (group for _, group in groupby(pieces(), lambda piece: piece[name][0]))
+
+
 def code_points(text: str) -> np.ndarray:
     """The text as an array with one element per character."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

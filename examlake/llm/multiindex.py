@@ -17,7 +17,7 @@ import numpy as np
 from examlake.llm.batches import ranges
 
 _LLOYD_STEPS = 12
-_FIRST_SCAN_ROWS = 128
+_FIRST_SCAN_ROWS = 256
 # Widens the bounds by far more than floating-point rounding can move them.
 _MARGIN = 1e-9
 
@@ -110,8 +110,11 @@ class Windows:
         self.best: list[list[tuple[int, int]]] = [[] for _ in ceilings]
 
     def offer(self, scores: np.ndarray, ids: np.ndarray) -> None:
-        for at, (floor, ceiling) in enumerate(zip(self.floors, self.ceilings)):
-            inside = np.flatnonzero((scores >= floor) & (scores <= ceiling))
+        """Consider more rows. Most fall below every floor, and are set aside in one step."""
+        rivals = (scores >= min(self.floors)).nonzero()[0]
+        scores, ids = scores[rivals], ids[rivals]
+        for at in range(len(self.best)) if len(rivals) else ():
+            inside = ((scores >= self.floors[at]) & (scores <= self.ceilings[at])).nonzero()[0]
             if len(inside):
                 top = inside[np.lexsort((ids[inside], -scores[inside]))[: self._wanted]]
                 offered = zip((-scores[top]).tolist(), ids[top].tolist())
@@ -136,6 +139,8 @@ class Shard:
         self._sizes = np.bincount(cells, minlength=len(self._codes[0]) * len(self._codes[1]))
         self._starts = np.cumsum(self._sizes) - self._sizes
         self.ids, self._vectors = ids[self.order], vectors[self.order]
+        self._floats = self._vectors.astype(np.float32)
+        self._longest = np.linalg.norm(vectors, axis=1).max()
 
     def search(
         self, anchor: np.ndarray, windows: Windows, admits: Callable[[np.ndarray], np.ndarray]
@@ -152,11 +157,15 @@ class Shard:
         reachable = low[rows, None] + other_low[columns] <= max(windows.ceilings)
         sizes = (self._sizes[cells] * reachable).tolist()
 
+        # Single precision is several times faster, and exact while no sum can pass 2**24.
+        vectors = self._floats if self._longest * np.linalg.norm(anchor) < 2**23 else self._vectors
+        anchor = anchor.astype(vectors.dtype)
+
         def scan(visited: list[tuple[int, int]]) -> int:
             own = cells[tuple(zip(*visited))]
             places = ranges(self._starts[own], self._sizes[own])
             places = places[admits(places)]
-            scores = np.einsum("ij,j->i", self._vectors.take(places, axis=0), anchor)
+            scores = (vectors.take(places, axis=0) @ anchor).astype(np.int64)
             windows.offer(scores, self.ids[places])
             return len(places)
 

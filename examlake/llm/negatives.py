@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from examlake.llm.batches import ranges
+from examlake.llm.batches import grouped, ranges
 from examlake.llm.multiindex import Codebooks, Shard, Windows
 from examlake.operators.joins import join_dimension
+from examlake.operators.sizing import shuffle_partitions
 from examlake.session import materialize, shuffles_released
 
 SCALE = 256
@@ -170,6 +171,11 @@ def _visit(index: MultiIndex, requests: DataFrame, same_label: bool) -> DataFram
     """Search each request's `shard`. A task holds one shard, and the requests stream past it."""
     codebooks = index.directory.codebooks
 
+    def opened(rows: pa.Table) -> tuple[Shard, pa.Array]:
+        vectors = _padded(rows["vector"], codebooks.width)
+        shard = Shard(codebooks, rows["vec_id"].to_numpy(), vectors)
+        return shard, rows["label"].take(shard.order).combine_chunks().dictionary_encode()
+
     def answers(shard: Shard, labels: pa.Array, requests: pa.RecordBatch) -> pa.RecordBatch:
         codes, found = labels.indices.to_numpy(), []
 
@@ -186,23 +192,21 @@ def _visit(index: MultiIndex, requests: DataFrame, same_label: bool) -> DataFram
         return pa.record_batch(list(zip(*found)), schema=_VISITS)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members, shard = [], None
-        for batch in batches:
-            if indexed := batch["windows"].null_count:
-                members.append(batch[:indexed])
-            if indexed < len(batch) and members:
-                if shard is None:
-                    rows = pa.Table.from_batches(members)
-                    vectors = _padded(rows["vector"], codebooks.width)
-                    shard = Shard(codebooks, rows["vec_id"].to_numpy(), vectors)
-                    labels = rows["label"].take(shard.order).combine_chunks().dictionary_encode()
-                yield answers(shard, labels, batch[indexed:])
+        for pieces in grouped(batches, "shard"):
+            members, shard = [], None
+            for piece in pieces:
+                if indexed := piece["windows"].null_count:
+                    members.append(piece[:indexed])
+                # Rows are dealt to a cell's shards by hash, so a very small shard may have none.
+                if indexed < len(piece) and members:
+                    shard = shard or opened(pa.Table.from_batches(members))
+                    yield answers(*shard, piece[indexed:])
 
     return (
         index.rows.drop("is_anchor")
         .unionByName(requests, allowMissingColumns=True)
-        .repartitionById(index.directory.shards, "shard")
-        .sortWithinPartitions(F.isnotnull("windows"))
+        .repartitionById(min(index.directory.shards, shuffle_partitions(requests)), "shard")
+        .sortWithinPartitions("shard", F.isnotnull("windows"))
         .mapInArrow(search, from_arrow_schema(_VISITS))
     )
 

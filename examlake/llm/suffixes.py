@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.llm.anchors import candidate_regions
+from examlake.llm.batches import grouped
 from examlake.llm.documents import bound, content_key, look_up, merged_spans, with_fields
 from examlake.llm.external import Workspace
 from examlake.llm.induction import sorted_suffixes
 from examlake.operators.joins import join_dimension
+from examlake.operators.sizing import shuffle_partitions
 from examlake.session import materialize, shared_folder, shuffles_released
 from examlake.sources.files import Location
 
@@ -30,6 +32,8 @@ MIN_BYTES = 200
 
 # A home may fill this part of a shard. A larger one is divided by its windows' whole content.
 _HOME_SHARE = 1 / 16
+# Sorting is slow work, so it gets more tasks than a shuffle has partitions, but not one per shard.
+_TASKS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,7 @@ class Sharding:
 
 def _shard_text(
     batches: Iterable[pa.RecordBatch], space: Workspace
-) -> tuple[pa.Table, np.ndarray, np.ndarray] | None:
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """The segments without their data, the place after each, and all their bytes as symbols.
 
     Each segment is followed by a symbol of its own, so that no match runs on into the next.
@@ -65,24 +69,20 @@ def _shard_text(
             sizes.append(pc.binary_length(batch["data"]).to_numpy())
             # A copy, since columns of the batch itself would keep its data in memory.
             segments.append(batch.drop_columns("data").take(np.arange(len(batch))))
-        if not (count := sum(map(len, sizes))):
-            return None
         ends = np.cumsum(np.concatenate(sizes) + 1, dtype=np.int64) - 1
         symbols = space.zeros(int(ends[-1]) + 1)
         spool.seek(0)
         for block in space.blocks(len(symbols)):
             symbols[block] = np.frombuffer(spool.read(block.stop - block.start), np.uint8)
-            symbols[block] += count
-    symbols[ends] = np.arange(count)[::-1]
+            symbols[block] += len(ends)
+    symbols[ends] = np.arange(len(ends))[::-1]
     return pa.Table.from_batches(segments), ends, symbols
 
 
 def _repeats_in_shard(
     batches: Iterable[pa.RecordBatch], length: int, space: Workspace
 ) -> Iterator[pa.RecordBatch]:
-    if (shard := _shard_text(batches, space)) is None:
-        return
-    segments, ends, symbols = shard
+    segments, ends, symbols = _shard_text(batches, space)
     starts = np.append(0, ends[:-1] + 1)
     order = sorted_suffixes(symbols, len(ends) + 256, space)
     # Shifted by one place, so that the first run has an edge before it too.
@@ -112,9 +112,16 @@ def _sorted_in_shards(segments: DataFrame, size: int, length: int, sharding: Sha
     spark = segments.sparkSession
     shards = max(size // sharding.shard_bytes + 1, spark.sparkContext.defaultParallelism)
     folder, memory = sharding.spill_folder(spark), sharding.memory_bytes
-    return segments.repartition(shards, "home").mapInArrow(
-        lambda batches: _repeats_in_shard(batches, length, Workspace(folder, memory)),
-        "segment binary, start long, end long",
+
+    def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in grouped(batches, "shard"):
+            yield from _repeats_in_shard(shard, length, Workspace(folder, memory))
+
+    return (
+        segments.withColumn("shard", F.pmod(F.hash("home"), shards))
+        .repartitionById(min(shards, _TASKS_PER_PARTITION * shuffle_partitions(segments)), "shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(sort, "segment binary, start long, end long")
     )
 
 
