@@ -1,5 +1,8 @@
 """Languages and their proportions on texts that the model hasn't seen."""
 
+from itertools import combinations
+
+import numpy as np
 import pytest
 
 from examlake.llm import language
@@ -41,6 +44,28 @@ def test_a_mixture_gets_its_set_and_proportions_from_the_whole_text(model):
     assert language.infer_languages([text], model, penalty=1e9)[0][2] == [("es", 1.0)]
 
 
+def test_the_chosen_set_and_shares_are_those_of_plain_em_on_every_set():
+    def fitted(likelihoods, chosen):
+        shares = np.isin(range(4), chosen) / len(chosen)
+        for _ in range(300):
+            joint = shares[:, None] * likelihoods
+            shares = (joint / joint.sum(axis=0)).mean(axis=1)
+        cost = len(chosen) * (language.PENALTY + np.log(40) / 2)
+        return np.log(shares @ likelihoods).sum() - cost, list(shares)
+
+    draws, sizes = np.random.default_rng(0), set()
+    sets = [chosen for size in range(1, 5) for chosen in combinations(range(4), size)]
+    for _ in range(25):
+        spoken = draws.choice(4, 40, p=draws.dirichlet([0.4] * 4))
+        scores = draws.normal(size=(4, 40)) + 7 * (spoken == np.arange(4)[:, None])
+        likelihoods = np.exp(scores - scores.max(axis=0))
+        found = language._select(language._Segments(likelihoods, np.array([40])), language.PENALTY)
+        _, best = max(fitted(likelihoods, chosen) for chosen in sets)
+        assert found[:, 0] == pytest.approx(best, abs=1e-3)
+        sizes.add(np.count_nonzero(found))
+    assert sizes >= {1, 2, 3}
+
+
 def test_a_result_does_not_depend_on_the_neighbours_in_a_batch(model):
     texts = [prose(n, n, "de") + " " + prose(n, 40 - n) for n in range(40)] + ["", "é"]
     together = language.infer_languages(texts, model)

@@ -65,6 +65,18 @@ def test_junk_is_told_from_prose_on_held_out_and_odd_rows(spark, as_if_large):
     assert_extras_survive(scored, "statistics", "score", "predicted")
 
 
+def test_the_summed_equations_give_the_direct_ridge_fit(spark):
+    texts = [prose(n, 5 + n) + "!?" * (n % 7) for n in range(90)]
+    truth = np.arange(90) % 7 < 3
+    labels = small_table(spark, enumerate(map(int, truth)), LABELS)
+    model = quality.fit_quality_model(quality.describe(documents(spark, enumerate(texts))), labels)
+    design = model.features(np.array(describe_texts(texts)))
+    penalty = np.sqrt(0.01 + quality.RIDGE * 90) * np.eye(design.shape[1])[:-1]
+    wanted = np.append(truth, np.zeros(len(penalty)))
+    direct = np.linalg.lstsq(np.vstack([design, penalty]), wanted)[0]
+    assert model.weights == pytest.approx(direct, abs=1e-4)
+
+
 def test_without_examples_a_text_scores_one_half(spark):
     nothing = quality.describe(documents(spark, []))
     model = quality.fit_quality_model(nothing, small_table(spark, [], LABELS))

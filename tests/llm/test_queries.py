@@ -1,14 +1,18 @@
 """The queries on the sample tables, against SQL, brute force or held-out labels."""
 
+import hashlib
 import html
 import re
+import zlib
+from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from examlake.llm import equivalent_sql, queries
 from tests.comparison import assert_matches_sql, run_duckdb
-from tests.llm.test_neighbours import brute_force
+from tests.llm import test_lines, test_neighbours
 from tests.llm.test_pii import direct_spans
 from tests.llm.test_simhash import direct_fingerprint
 
@@ -18,6 +22,23 @@ def with_table(result, name, folder, key="doc_id"):
     return result.toPandas().merge(stored, on=key, suffixes=("", "_given"), validate="1:1")
 
 
+def digest(values):
+    return hashlib.sha256(",".join(values).encode()).hexdigest()
+
+
+def remainders(ids, folds):
+    return np.array([zlib.crc32(str(doc_id).encode()) % folds for doc_id in ids])
+
+
+def with_other_labels(data_dir, folder, ids):
+    """A copy of the documents and labels in which those of `ids` are wrong on purpose."""
+    changes = {"documents": "'xx', lang) AS lang", "labels": "1 - quality, quality) AS quality"}
+    for name, change in changes.items():
+        sql = f"SELECT * REPLACE (if(doc_id IN {list(ids)}, {change}) FROM {name}"
+        pq.write_table(run_duckdb(sql, data_dir), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize(
     "query, sql",
     [
@@ -37,6 +58,43 @@ def test_quality_is_predicted_on_held_out_labels(spark, medium_dir):
     assert right.groupby(rows.quality).mean().min() >= 0.9
 
 
+@pytest.mark.parametrize(
+    "query, fold, folds", [(queries.quality_scores, 0, 5), (queries.document_languages, 2, 4)]
+)
+def test_held_out_labels_change_no_score(spark, small_dir, tmp_path, query, fold, folds):
+    rows = query(spark, small_dir).toPandas().sort_values("doc_id")
+    assert list(rows.held_out) == list(remainders(rows.doc_id, folds) == fold)
+    misled = query(spark, with_other_labels(small_dir, tmp_path, rows.doc_id[rows.held_out]))
+    scores = misled.toPandas().sort_values("doc_id").score
+    assert list(scores) == pytest.approx(list(rows.score), abs=1e-6)
+
+
+def test_boilerplate_lines_match_brute_force(spark, medium_dir):
+    rows = with_table(queries.boilerplate_free_texts(spark, medium_dir), "documents", medium_dir)
+    expected = test_lines.brute_force(rows[["doc_id", "text_given", "source"]].values, 0.05)
+    assert dict(zip(rows.doc_id, rows.text)) == dict(expected) and rows.n_lines_removed.any()
+
+
+def test_contamination_matches_brute_force(spark, medium_dir):
+    def words(text):
+        return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower()))
+
+    holders = defaultdict(set)
+    for item_id, text in run_duckdb("FROM benchmark", medium_dir).to_pandas().values:
+        for at in range(max(len(own := words(text)) - 9, 1)):
+            holders[own[at : at + 10]].add(str(item_id))
+    lengths = set(map(len, holders)) - {0}
+    rows = with_table(queries.benchmark_contamination(spark, medium_dir), "documents", medium_dir)
+    for row in rows.itertuples(index=False):
+        own, hit, items = words(row.text), set(), set()
+        for at, gram in ((at, own[at : at + n]) for at in range(len(own)) for n in lengths):
+            if gram in holders:
+                hit.update(range(at, at + len(gram)))
+                items |= holders[gram]
+        assert row[1:6] == (len(own), len(hit), len(items), digest(sorted(items)), bool(hit))
+    assert rows.contaminated.any()
+
+
 def test_languages_are_predicted_on_held_out_labels(spark, medium_dir):
     rows = with_table(queries.document_languages(spark, medium_dir), "documents", medium_dir)
     assert len(rows) == 1000 and (rows.lang_pred == rows.lang)[rows.held_out].mean() >= 0.98
@@ -48,17 +106,23 @@ def test_fingerprints_are_written_in_hexadecimal_and_copies_share_a_group(spark,
     assert rows.groupby("text").component_id.nunique().max() == 1
 
 
-def test_all_standard_forms_of_personal_data_are_listed(spark, small_dir):
-    rows = with_table(queries.personal_data(spark, small_dir), "documents", small_dir)
+def test_all_standard_forms_and_the_learnt_secrets_are_listed(spark, medium_dir):
+    rows = with_table(queries.personal_data(spark, medium_dir), "documents", medium_dir)
     expected = [[":".join(map(str, span)) for span in direct_spans(text)] for text in rows.text]
-    assert any(expected) and list(rows.spans) == [",".join(spans) for spans in expected]
+    assert any(expected) and list(rows.base_sha256) == [*map(digest, expected)]
+    secrets = [
+        ["secret:{}:{}".format(*token.span(1)) for token in re.finditer(r'token = "(\w+)', text)]
+        for text in rows.text
+    ]
+    assert any(secrets) and list(rows.spans) == [",".join(a + b) for a, b in zip(expected, secrets)]
     assert list(rows.n_email + rows.n_ip + rows.n_card + rows.n_phone) == [*map(len, expected)]
 
 
 def test_the_search_recalls_the_true_neighbours(spark, medium_dir):
     stored = run_duckdb("FROM embeddings", medium_dir)
     ids, vectors = stored["vec_id"].to_numpy(), np.array(stored["embedding"].to_pylist())
-    truth = {(row[0], row[2]) for row in brute_force(ids, vectors, ids[ids % 50 == 0])}
+    exact = test_neighbours.brute_force(ids, vectors, ids[ids % 50 == 0])
+    truth = {(row[0], row[2]) for row in exact}
     found = queries.similar_embeddings(spark, medium_dir).select("query_id", "vec_id").collect()
     assert len(truth & set(found)) / len(truth) >= 0.95
 
@@ -80,3 +144,17 @@ def test_each_source_misses_its_target_by_at_most_half_a_document(spark, medium_
     assert sources.target.sum() == pytest.approx(rows["size"].sum())
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2 + 1e-6).all()
     assert len(rows) == 1000 and (rows.taken <= 3 * rows["size"]).all()
+
+
+def test_sizes_and_targets_equal_those_of_resharing_by_hand(spark, small_dir):
+    rows = with_table(queries.source_mix(spark, small_dir), "documents", small_dir)
+    assert list(rows["size"]) == [len(text.encode().split()) for text in rows.text]
+    sizes = rows.groupby("source")["size"].sum()
+    weights, full = np.resize([5, 2, 1], len(sizes)), sizes < 0
+    for _ in sizes:
+        level = (sizes.sum() - 3 * sizes[full].sum()) / weights[~full].sum()
+        full |= weights * level > 3 * sizes
+    targets = np.minimum(3 * sizes, weights * level)
+    assert list(rows.target) == pytest.approx(list(targets[rows.source]))
+    assert list(rows.source_size) == list(sizes[rows.source])
+    assert (rows.taken / rows["size"] - rows.target / rows.source_size).abs().max() < 1
