@@ -61,7 +61,7 @@ def numbered_items(items_raw: DataFrame) -> DataFrame:
 
     The file has a line per question, so it normally passes the size check and takes a single task.
     """
-    if is_small(items_raw):
+    if "record_id" not in items_raw.columns and is_small(items_raw):
         place = F.row_number().over(Window.orderBy("file_pos")).cast("bigint")
         numbered = items_raw.withColumn("record_id", place)
     else:

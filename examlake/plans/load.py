@@ -68,6 +68,7 @@ class ReleaseLoad:
         self._draft, self._strict = Draft(store, inputs, options=options), strict
         self._raw = release.read(self._draft.stage)
         self._candidates = build_model(self._raw, with_responses, self._draft.stage)
+        self._rows: dict[str, int] = {}
 
     @cached_property
     def violations(self) -> list[Row]:
@@ -99,12 +100,18 @@ class ReleaseLoad:
         """
         names = list(names)
         self._require_unique_keys(name for name in names if name not in _NUMBERED_LIKE_STUDENTS)
-        self._draft.write_all(checked_tables(self._candidates, names))
+        self._rows |= self._draft.write_and_count(checked_tables(self._candidates, names))
 
     def publish(self) -> Tables:
         """Replace the earlier model by the tables written, in one step."""
         return self._draft.publish()
 
+    def summary(self) -> DataFrame:
+        """Per table written, the rows stored, `linhas`, and the rows `rejected`."""
+        rows = self._rows
+        counts = ((n, rows[n], rows.get(quarantine_name(n), 0)) for n in MODEL if n in rows)
+        return small_table(self._spark, counts, "tabela string, linhas bigint, rejected bigint")
+
     def _require_unique_keys(self, names: Iterable[str]) -> None:
         def keys_of(name: str) -> DataFrame:
             key = ", ".join(MODEL[name].key)
@@ -118,31 +125,6 @@ class ReleaseLoad:
             raise RepeatedKeyError(f"{repeated.tabela} holds the key {repeated.key} twice.")
 
 
-def _load(
-    spark: SparkSession,
-    release_dir: str,
-    output_dir: str | None,
-    with_responses: bool,
-    encoding: str,
-) -> Tables:
-    store = output_store(spark, output_dir, "model")
-    return ReleaseLoad(store, release_dir, with_responses, encoding).run()
-
-
-def load_summary(model: Tables) -> DataFrame:
-    """Per table of a loaded model, the rows stored, `linhas`, and the rows `rejected`."""
-
-    def counts(name: str) -> DataFrame:
-        rows = model[name].selectExpr("true AS stored")
-        if quarantine_name(name) in model:
-            rows = rows.union(model[quarantine_name(name)].selectExpr("false"))
-        return rows.selectExpr(
-            f"'{name}' AS tabela", "count_if(stored) AS linhas", "count_if(NOT stored) AS rejected"
-        )
-
-    return stack(map(counts, MODEL))
-
-
 def response_summary(model: Tables) -> DataFrame:
     """Per question of a loaded model, refused ones too, what its stored responses hold."""
     questions = (model[name].select("co_item") for name in (ITEM.name, quarantine_name(ITEM.name)))
@@ -168,14 +150,18 @@ def load_release(
     encoding: str = "UTF-8",
 ) -> DataFrame:
     """Replace the stored model by a release, quarantining invalid rows; return the row counts."""
-    return load_summary(_load(spark, release_dir, output_dir, with_responses, encoding))
+    store = output_store(spark, output_dir, "model")
+    load = ReleaseLoad(store, release_dir, with_responses, encoding)
+    load.run()
+    return load.summary()
 
 
 def load_release_with_responses(
     spark: SparkSession, release_dir: str, output_dir: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
     """Load a release with a row per student and question; return the totals per question."""
-    return response_summary(_load(spark, release_dir, output_dir, True, encoding))
+    store = output_store(spark, output_dir, "model")
+    return response_summary(ReleaseLoad(store, release_dir, True, encoding).run())
 
 
 def resume_release_load(spark: SparkSession, release_dir: str, output_dir: str) -> DataFrame:

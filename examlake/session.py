@@ -35,8 +35,8 @@ class Gauge:
         self._observation = Observation()
         return rows.observe(self._observation, *self._figures)
 
-    def read(self, stored: DataFrame) -> dict[str, Any]:
-        """The figures by name, once the rows are `stored`.
+    def read(self, stored: DataFrame | Callable[[], DataFrame]) -> dict[str, Any]:
+        """The figures by name, given the `stored` rows or a function that opens them.
 
         They cost a scan only if nothing was observed: because an earlier run had stored the rows,
         or because Spark's listener bus, which drops events when it is full, lost the figures.
@@ -46,7 +46,9 @@ class Gauge:
             waiting = Thread(target=lambda: seen.update(self._observation.get), daemon=True)
             waiting.start()
             waiting.join(_OBSERVATION_SECONDS)
-        return seen or stored.agg(*self._figures).first().asDict()
+        if seen:
+            return seen
+        return (stored() if callable(stored) else stored).agg(*self._figures).first().asDict()
 
 
 class Stage(Protocol):

@@ -211,6 +211,16 @@ class Draft:
         saved = run_together(self.store.spark, lambda name: self._save(name, tables[name]), tables)
         self._entries.update(saved)
 
+    def write_and_count(self, tables: Tables) -> dict[str, int]:
+        """`write_all`, returning each table's number of rows as observed while it was written."""
+
+        def write(name: str) -> int:
+            gauge = Gauge("count(*) AS rows")
+            entry = self._entries[name] = self._save(name, tables[name], gauge)
+            return gauge.read(lambda: _scan(self.store, entry))["rows"]
+
+        return run_together(self.store.spark, write, tables)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, or begin it. Its files stay, and a column that some lack is null."""
         before = self._entries.get(name, {"folders": [], "schema": {"fields": []}})
