@@ -58,6 +58,7 @@ def queries_of(module: ModuleType) -> list[Command]:
 
 COMMANDS: tuple[Command, ...] = (
     releases.validate_release,
+    releases.find_ragged_records,
     releases.import_release,
     load.load_release,
     load.load_release_strict,
@@ -65,6 +66,8 @@ COMMANDS: tuple[Command, ...] = (
     load.resume_release_load,
     load.release_to_region_proficiency,
     editions.append_release,
+    editions.withdraw_edition,
+    editions.compare_editions,
     catalog.copy_to_catalog,
     courses.upsert_courses,
     courses.add_placeholder_courses,
@@ -90,6 +93,7 @@ COMMANDS: tuple[Command, ...] = (
 # The commands that exit with status 1 if a row of their result meets a condition.
 _FAILURES = {
     releases.validate_release: "NOT passed",
+    releases.find_ragged_records: "true",
     load.load_release_strict: "NOT published",
     quality.audit_model: "violations > 0",
 }
@@ -104,6 +108,7 @@ _INPUT_ERRORS = (
     ConflictError,
     UnstableCalibrationError,
     load.NothingToResumeError,
+    editions.UnknownEditionError,
 )
 
 

@@ -8,19 +8,20 @@ places, institutions and courses keep their official codes, and only new ones ar
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from contextlib import suppress
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examlake import __version__
-from examlake.analytics.links import follow, with_scores
+from examlake.analytics.links import TO_STATE, follow, scored_students, with_scores
 from examlake.ingest.model import build_model
-from examlake.operators.joins import join_dimension, join_one_to_one
+from examlake.operators.joins import join_dimension, join_one_to_one, join_path
 from examlake.operators.ordering import rank_by_position
 from examlake.operators.summaries import small_table, stack
-from examlake.quality.rules import checked_tables
+from examlake.quality.rules import checked_tables, quarantine_name
 from examlake.schema import MODEL, NAME_SHEET, RAW_COURSES, RAW_ITEMS, RAW_RESULTS
 from examlake.session import Stage, run_together
 from examlake.sources.archive import open_all_tables
@@ -56,6 +57,24 @@ class Edition(NamedTuple):
 _EDITION_DDL = ", ".join(f"{f} {'string' if f == 'digest' else 'bigint'}" for f in Edition._fields)
 
 
+class UnknownEditionError(ValueError):
+    """A model has no appended edition of some number."""
+
+
+def editions_of(model: Tables) -> list[Edition]:
+    """The appended editions, oldest first. What the model held before them is edition 0."""
+    return sorted(Edition(*row) for row in model[EDITIONS].collect()) if EDITIONS in model else []
+
+
+def _edition_number(table: str, editions: Sequence[Edition]) -> Column:
+    """The edition of a row of a table that editions don't share, by the range of its key."""
+    key, number = MODEL[table].key[0], F.lit(0)
+    kind = next(kind for kind, columns in _ID_COLUMNS.items() if key in columns)
+    for edition in editions:
+        number = F.when(F.col(key) > getattr(edition, kind), edition.edition).otherwise(number)
+    return number.cast("bigint")
+
+
 def _contents(release: Tables) -> tuple[str, dict[str, int]]:
     """A digest of the release's records, whatever their format or order, and their numbers."""
     sums = []
@@ -128,7 +147,7 @@ def append_edition(
     inputs = fingerprint(release.fingerprint, base, with_responses, __version__)
     draft = Draft(store, inputs, keep_current=True, base=base)
     stored, raw = draft.stored(), release.read(draft.stage)
-    earlier = [Edition(*row) for row in stored[EDITIONS].collect()] if EDITIONS in stored else []
+    earlier = editions_of(stored)
 
     scans = {_contents: raw, _offsets: stored}
     found = run_together(store.spark, lambda scan: scan(scans[scan]), scans)
@@ -141,7 +160,8 @@ def append_edition(
         draft.abandon("The ids would overflow.")
         raise OverflowError(f"The stored ids leave no room for the release's: {offsets}")
 
-    edition = Edition(len(earlier) + 1, digest, records[RAW_RESULTS.name], **offsets)
+    number = earlier[-1].edition + 1 if earlier else 1
+    edition = Edition(number, digest, records[RAW_RESULTS.name], **offsets)
     built = build_model(raw, with_responses, draft.stage)
     draft.append_all(_additions(stored, built, edition, draft.stage))
     draft.append(EDITIONS, small_table(store.spark, [edition], _EDITION_DDL))
@@ -192,3 +212,53 @@ def append_release(
     store = output_store(spark, output_dir, "model")
     store.begin_with(copied)
     return linked_students(*append_edition(store, release_dir, with_responses, encoding))
+
+
+def withdraw_edition(spark: SparkSession, model_dir: str, edition: int) -> DataFrame:
+    """Take an appended edition out of a stored model, so that a corrected release can replace it.
+
+    Its students, questions, booklets and refused rows go, in one step. Courses and places stay,
+    since other editions may use them. Returns the rows left in each table, `linhas`, and those
+    `removed`. No file is rewritten unless a later job has merged the edition's rows with others.
+    """
+    draft = Draft(TableStore(spark, model_dir), keep_current=True)
+    stored = draft.stored()
+    editions = editions_of(stored)
+    if edition not in (known.edition for known in editions):
+        raise UnknownEditionError(f"{model_dir} has no appended edition {edition}.")
+    own = [name for name in MODEL if name not in _SHARED_TABLES]
+    numbers = {name: _edition_number(name, editions) for name in own}
+    for name in (EDITIONS, *map(quarantine_name, MODEL)):
+        if name in stored and "edition" in stored[name].columns:
+            numbers[name] = F.col("edition")
+
+    def remove(name: str) -> tuple[int, int]:
+        return draft.remove_rows(name, numbers[name] == edition)
+
+    counts = run_together(spark, remove, numbers)
+    draft.publish()
+    ddl = "tabela string, linhas bigint, removed bigint"
+    return small_table(spark, ((name, *counts[name]) for name in own), ddl)
+
+
+def compare_editions(spark: SparkSession, model_dir: str) -> DataFrame:
+    """Per region and edition, the students, their mean score and its `change` since the last."""
+    model = open_all_tables(spark, model_dir)
+    totals = ("count(*) AS students", "count(nt_ger) AS scored", "sum(nt_ger) AS points")
+    per_course = (
+        scored_students(model)
+        .groupBy("co_curso", _edition_number("estudante", editions_of(model)).alias("edition"))
+        .agg(*map(F.expr, totals))
+    )
+    places = {MODEL[name].key[0]: model[name].drop("nome") for name in TO_STATE}
+    before = F.lag("mean_score").over(Window.partitionBy("regiao").orderBy("edition"))
+    return (
+        join_path(per_course, places, spread_by=None)
+        .groupBy("regiao", "edition")
+        .agg(
+            F.expr("sum(students) AS students"),
+            F.expr("try_divide(sum(points), sum(scored)) AS mean_score"),
+        )
+        .withColumn("change", F.col("mean_score") - before)
+        .orderBy("regiao", "edition")
+    )

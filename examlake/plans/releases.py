@@ -22,6 +22,13 @@ def validate_release(
     return ReleaseFolder(spark, release_dir, encoding).validate(expected)
 
 
+def find_ragged_records(
+    spark: SparkSession, release_dir: str, encoding: str = "UTF-8"
+) -> DataFrame:
+    """List the records with too few or too many fields, which a load would silently pad or cut."""
+    return ReleaseFolder(spark, release_dir, encoding).ragged_records()
+
+
 def import_release(
     spark: SparkSession, release_dir: str, output_dir: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from examlake.functions.numbers import raw_integer, raw_real
 from examlake.functions.text import quoted
 from examlake.schema import FLAT, NAME_SHEET, require_columns
 from examlake.session import Stage, materialize
-from examlake.sources.records import DelimitedText
+from examlake.sources.records import DelimitedText, field_count
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Quotes are escaped by doubling. Unless told otherwise, Spark also takes NUL for an escape.
@@ -85,6 +85,25 @@ def read_microdata(
     return cells.selectExpr(*numbering, *(f"{cell[name]} AS {quoted(name)}" for name in wanted))
 
 
+def ragged_records(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """The records with other than the header's number of fields, which a read would pad or cut.
+
+    Each has its `record_no`, its `fields`, the `header_fields` and its text, `record`. Too few mean
+    a record that was cut short; too many, a separator that should have been quoted. Only the text
+    of these records is stored on the way.
+    """
+    text = DelimitedText(spark, path, encoding, has_header=True)
+    expected = field_count(F.lit(text.header.lstrip(_BYTE_ORDER_MARK)))
+
+    def measured(records: DataFrame) -> DataFrame:
+        counted = records.withColumn("_c0", field_count(F.col("record")))
+        ragged = F.when(F.col("_c0") != expected, F.col("record"))
+        return counted.withColumn("_c1", ragged).drop("record")
+
+    found = text.read(measured).where("_c1 IS NOT NULL").select("number", "_c0", expected, "_c1")
+    return found.toDF("record_no", "fields", "header_fields", "record")
+
+
 def read_name_sheet(
     spark: SparkSession, path: str, encoding: str = "UTF-8", stage: Stage = materialize
 ) -> DataFrame:

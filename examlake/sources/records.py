@@ -54,6 +54,13 @@ def _ends_inside(begins_inside: bool) -> Column:
     return F.when(F.col("line").contains('"'), line.rlike(_ENDS_INSIDE)).otherwise(begins_inside)
 
 
+def field_count(record: Column) -> Column:
+    """The number of fields in a record. Separators inside quotes don't count."""
+    unquoted = F.regexp_replace(record, rf'(?<![^;]){_QUOTED}"', "")
+    bare = F.when(record.contains('"'), unquoted).otherwise(record)
+    return (F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(";"))) + 1).cast("long")
+
+
 def _split_order() -> Column:
     """Parts follow their names, `part-9` before `part-10`."""
     padded_digits = r"regexp_replace(_file, r'(\d+)', repeat('0', 20) || '$1')"

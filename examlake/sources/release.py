@@ -9,10 +9,15 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examlake.operators.summaries import small_table
+from examlake.operators.summaries import labelled, small_table, stack
 from examlake.schema import NAME_SHEET, RAW_COURSES, RAW_ITEMS, RAW_RESULTS, RELEASE
 from examlake.session import Stage, materialize, run_together
-from examlake.sources.delimited import column_places, read_microdata, read_name_sheet
+from examlake.sources.delimited import (
+    column_places,
+    ragged_records,
+    read_microdata,
+    read_name_sheet,
+)
 from examlake.sources.files import Location, fingerprint, listing_digest, literal
 from examlake.sources.records import DelimitedText
 from examlake.sources.store import NothingPublishedError, TableStore, open_tables
@@ -115,6 +120,15 @@ class ReleaseFolder:
         )
         return small_table(self._spark, run_together(self._spark, report, DATA_FILES).values(), ddl)
 
+    def ragged_records(self) -> DataFrame:
+        """The records of each data file, `arquivo`, that have too few or too many fields."""
+
+        def of_file(kind: str) -> DataFrame:
+            found = ragged_records(self._spark, self._paths[kind], self._encoding)
+            return labelled(found, arquivo=kind)
+
+        return stack(run_together(self._spark, of_file, DATA_FILES).values())
+
 
 class ReleaseTables:
     """A release whose files have already been converted to raw Parquet tables."""

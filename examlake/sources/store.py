@@ -24,12 +24,12 @@ import uuid
 from collections.abc import Callable
 from types import EllipsisType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from examlake.operators.dedupe import last_per_key
-from examlake.operators.summaries import stack
+from examlake.operators.summaries import labelled, stack
 from examlake.schema import MODEL, RELEASE
 from examlake.session import Gauge, Stage, run_together, scratch_folder
 from examlake.sources.catalog import catalog_tables
@@ -237,6 +237,25 @@ class Draft:
         """Add rows to several tables side by side."""
         run_together(self.store.spark, lambda name: self.append(name, tables[name]), tables)
 
+    def remove_rows(self, name: str, condition: Column) -> tuple[int, int]:
+        """Leave the rows that meet `condition` out of a table; return how many stay and go.
+
+        Of a table that grew by `append`, only the parts that hold rows of both kinds are rewritten.
+        """
+        entry, goes = self._entries[name], condition.eqNullSafe(True)
+        if "key" in entry:
+            raise ValueError(f"{name} is patched by key, so rows can't just be left out of it.")
+        parts = {own: _scan(self.store, {**entry, "folders": [own]}) for own in entry["folders"]}
+        totals = (F.count_if(~goes).alias("staying"), F.count_if(goes).alias("going"))
+        counted = (labelled(rows.agg(*totals), folder=own) for own, rows in parts.items())
+        counts = stack(counted).collect()
+        folders = [part.folder for part in counts if not part.going]
+        mixed = [parts[part.folder] for part in counts if part.going and part.staying]
+        if mixed or not folders:
+            folders += self._save(name, stack(mixed or parts.values()).where(~goes))["folders"]
+        self._entries[name] = {**entry, "folders": folders}
+        return sum(part.staying for part in counts), sum(part.going for part in counts)
+
     def patch(self, name: str, rows: DataFrame, key: str) -> None:
         """Insert or replace `rows` by their unique `key`, writing little more than those rows.
 

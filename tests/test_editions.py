@@ -3,7 +3,15 @@
 import pytest
 
 from examlake.operators.summaries import small_table
-from examlake.plans.editions import Edition, append_edition, append_release, linked_students
+from examlake.plans.editions import (
+    Edition,
+    UnknownEditionError,
+    append_edition,
+    append_release,
+    compare_editions,
+    linked_students,
+    withdraw_edition,
+)
 from examlake.schema import MODEL
 from examlake.sources.store import ConflictError, Draft, TableStore
 from tests.comparison import rows_of
@@ -91,6 +99,27 @@ def test_a_release_can_be_the_first_edition_of_an_empty_store(spark, tmp_path):
     assert rows_of(students.select("co_estudante", "appended")) == [(n, True) for n in (1, 2, 3, 4)]
 
 
+def test_editions_are_compared_and_one_is_withdrawn_without_rewriting_the_others(spark, tmp_path):
+    store = stored_model(spark, tmp_path / "model")
+    for scores in (["50", "60", ""], ["70"]):
+        results = [{"co_curso": "NA"}, *({"co_curso": "10", "nt_ger": own} for own in scores)]
+        model, _ = append_edition(store, write_release(tmp_path / scores[0], results=results))
+    folder = store.root.path
+    assert compare_editions(spark, folder).collect() == [
+        ("Sudeste", 1, 3, 55.0, None),
+        ("Sudeste", 2, 1, 70.0, 15.0),
+    ]
+
+    counts, left = rows_of(withdraw_edition(spark, folder, 1)), store.read()
+    assert {("estudante", 2, 3), ("resposta", 1, 0)} < set(counts)
+    assert compare_editions(spark, folder).collect() == [("Sudeste", 2, 1, 70.0, None)]
+    assert rows_of(left["rejected_estudante"].select("edition")) == [(2,)]
+    assert rows_of(left["composicao"].select("co_caderno")) == [(None,), (8,), (10,), (10,)]
+    assert all(set(left[name].inputFiles()) <= set(model[name].inputFiles()) for name in left)
+    with pytest.raises(UnknownEditionError):
+        withdraw_edition(spark, folder, 1)
+
+
 def test_ids_never_wrap_around(spark, tmp_path):
     store = stored_model(spark, tmp_path / "model", {"composicao": [(1, 2**63 - 2, 1)]})
     with pytest.raises(OverflowError):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from examlake.plans.load import ReleaseLoad
 from examlake.session import materialize
-from examlake.sources.delimited import read_microdata
+from examlake.sources.delimited import ragged_records, read_microdata
 from examlake.sources.records import (
     BROADCAST_SPLITS_SETTING,
     RECORD_LINES_SETTING,
@@ -124,3 +124,15 @@ def test_headers_are_checked_where_records_span_lines(spark, tmp_path):
     (tmp_path / "open.txt").write_text('A;"B\n1;2\n')
     with pytest.raises(UnclosedQuoteError, match="header"):
         read_microdata(spark, tmp_path / "open.txt")
+
+
+def test_records_with_too_few_or_too_many_fields_are_listed(spark, split_every, tmp_path):
+    split_every(16)
+    lines = ['"A;";B', "1;2", "short", '"a;b";"c"";"', "", '5" disk;x";y', '"two\n;lines"', ";;"]
+    (tmp_path / "data.txt").write_text("\n".join(lines))
+    assert rows_of(ragged_records(spark, tmp_path)) == [
+        (2, 1, 2, "short"),
+        (4, 3, 2, '5" disk;x";y'),
+        (5, 1, 2, '"two\n;lines"'),
+        (6, 3, 2, ";;"),
+    ]

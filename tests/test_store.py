@@ -4,6 +4,7 @@ from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from examlake.session import Gauge, materialize, run_together, shared_folder
 from examlake.sources.files import Location
@@ -141,6 +142,20 @@ def test_appending_keeps_the_existing_files_and_tables(spark, store):
     assert rows_of(draft.publish()["a"]) == [(0, None), (5, True), (6, None)]
 
 
+def test_removing_rows_rewrites_only_the_parts_that_are_mixed(spark, store):
+    untouched = store.replace({"a": spark.range(2)})["a"].inputFiles()
+    for start in (2, 4):
+        draft = Draft(store, keep_current=True)
+        draft.append("a", spark.range(start, start + 2))
+        draft.publish()
+    draft = Draft(store, keep_current=True)
+    assert draft.remove_rows("a", F.col("id") > 2) == (3, 3)
+    left = draft.publish()["a"]
+    assert rows_of(left) == [(0,), (1,), (2,)] and set(untouched) < set(left.inputFiles())
+    draft = Draft(store, keep_current=True)
+    assert draft.remove_rows("a", F.lit(True)) == (0, 3) and draft.publish()["a"].isEmpty()
+
+
 def test_an_old_version_is_kept_as_far_as_the_current_one_uses_it(spark, store):
     store.replace({"kept": spark.range(1), "replaced": spark.range(1)})
     draft = Draft(store, keep_current=True)
