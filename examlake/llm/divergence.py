@@ -152,7 +152,8 @@ def audit_sources(
     )
     with shuffles_released(docs.sparkSession):
         groups = materialize(numbered, "sources")
-        tallies = tally_terms(join_dimension(texts, groups, ["lang", "source"], spread_by="text"))
+        placed = texts.withColumn("task", F.spark_partition_id())
+        tallies = tally_terms(join_dimension(placed, groups, ["lang", "source"], spread_by="task"))
         kept, counts = kept_term_counts(tallies, min_documents)
         groups = materialize(_sized_groups(groups, kept, counts), "source-sizes")
     sized = join_dimension(counts, groups, _GROUP, spread_by="term")

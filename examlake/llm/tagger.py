@@ -119,7 +119,7 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     path = [traced[-1].argmax(axis=0)]
     for earlier in traced[-2::-1]:
         path.append((earlier + transitions[:, path[-1]]).argmax(axis=0))
-    tags = np.zeros((len(scores), len(leaves)), np.int8)
+    tags = np.zeros((len(scores), len(leaves)), np.int16)
     tags[:, leaves] = path[::-1]
     return tags
 
