@@ -49,7 +49,7 @@ _LAYOUT_WORDS = (
     "js|site|page|main|primary|secondary|global|mobile|top|bottom|left|right|side|sticky|inline|"
     "inner|outer|wrap|wrapper|container|box|block|area|section|panel|bar|slot|unit|list|item|items|"
     "links|buttons|icons|form|body|text|content|thread|reader|user|post|posts|article|articles|"
-    "entry|stories"
+    "entry|stories|dropdown|overlay|leaderboard|rectangle|placement|message"
 )
 _LONGEST_NAME = 48
 _NOT_LETTERS = re.compile(r"[\d_-]+")
