@@ -2,7 +2,8 @@
 
 Every `k` consecutive words are an edge. Most occur once and can stay out of the graph. To tell,
 each edge names as its *sample* the half of it with the smallest hash, which neighbours mostly
-share. An edge whose sample occurs once is unique, and a collision only lets a few more edges in.
+share. An edge whose sample no other document holds stays out, and a collision only lets a few more
+in.
 
 Samples travel in packets, eight bytes of hash and about two of coordinates each. Every task on the
 way settles the repeats that it sees and sends each sample on once, so even one that a third of all
@@ -38,6 +39,7 @@ BUCKET_TEXT_BYTES = 16 << 20
 FAN_OUT = 1024
 
 _TEXT_BYTES, _PACKET_BYTES = 8 << 20, 4 << 20
+_OWN_USES = 4096
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # With `samples`, `places` are their documents and positions. Without, they are settled repeats.
 _PACKETS = pa.schema({"bucket": pa.int32(), "samples": pa.binary(), "places": pa.binary()})
@@ -87,26 +89,34 @@ def _samples(docs: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[chosen], np.array([docs["doc_id"].to_numpy()[owners], chosen - firsts[owners]])
 
 
-def _settle(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index of one use of each sample, and which uses aren't the only one of theirs."""
+def _settle(samples: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of the uses that are sent on, and which uses are repeats.
+
+    Of a sample that several documents hold, one use goes on. All uses of any other do, since one
+    document that repeats itself needn't enter the graph; unless they are so many that it had
+    better.
+    """
     order = np.argsort(samples, kind="stable")
     starts = run_starts(samples[order])
     uses, repeated = np.diff(starts, append=len(order)), np.empty(len(order), bool)
-    repeated[order] = np.repeat(uses > 1, uses)
-    return np.sort(order[starts]), repeated
+    several = np.logical_or.reduceat(ids[order] != ids[order[starts]].repeat(uses), starts)
+    repeated[order] = np.repeat(several | (uses > _OWN_USES), uses)
+    sent = ~repeated
+    sent[order[starts]] = True
+    return np.flatnonzero(sent), repeated
 
 
 def _deal(samples: np.ndarray, places: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """A packet of the repeats, and one of distinct samples per equal range of hashes."""
-    firsts, repeated = _settle(samples)
+    """A packet of the repeats, and one of the samples sent on per equal range of hashes."""
+    sent, repeated = _settle(samples, places[0])
     if repeated.any():
         packed = _pack(places[:, repeated])
         anywhere = xxh3_64_intdigest(packed) >> 33
         yield pa.record_batch([[anywhere], [None], [packed]], schema=_PACKETS)
-    bucket = ((samples[firsts] >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    bucket = ((samples[sent] >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     starts = run_starts(bucket[order])
-    members = np.split(firsts[order], starts)[1:]
+    members = np.split(sent[order], starts)[1:]
     columns = [
         bucket[order[starts]].tolist(),
         [samples[rows].tobytes() for rows in members],
@@ -144,7 +154,8 @@ def _receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 unsettled.append(packet)
         if unsettled:
             samples, places = _opened(unsettled)
-            yield pa.record_batch(list(places[:, _settle(samples)[1]]), ["doc_id", "position"])
+            _, repeated = _settle(samples, places[0])
+            yield pa.record_batch(list(places[:, repeated]), ["doc_id", "position"])
 
 
 def _packets(texts: DataFrame, k: int, buckets: int, fan_out: int) -> DataFrame:
@@ -181,7 +192,7 @@ def _walks(text: bytes, marks: np.ndarray, k: int) -> Iterator[tuple[int, bytes]
 def shared_walks(
     texts: DataFrame, k: int, bucket_text_bytes: int = BUCKET_TEXT_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
-    """`doc_id, digest, position, words` of stretches that together hold every repeated edge.
+    """`doc_id, digest, position, words` of stretches that hold every edge that two ids share.
 
     `texts` has `doc_id`, `text` and its `digest`, none null. The number of buckets follows the size
     of the corpus: each gets the samples of about `bucket_text_bytes`. A task holds one at a time.
