@@ -186,23 +186,32 @@ class _Pass:
             self._push(ranges(ends, taken), ranks.repeat(taken), induced=True)
 
     def sweep(self, seeds: Blocks) -> Blocks:
-        """The seeds and all that they induce, in order."""
+        """Of the seeds and all that they induce, those that are needed next, in order.
+
+        The descending pass needs the falling suffixes, and the last one, which no other induces.
+        Naming needs only the valleys.
+        """
         text, previous = self._text, None
         for positions, shared in seeds:
             self._push(positions, shared, induced=False)
         while (first := self._queue.popped) < self.size:
             tuples = self._queue.pop()
             positions, shared = tuples & _LOW, tuples >> 32
+            classes, before = text.classes.take(positions), text.before.take(positions)
             if self._minima:
-                classes = text.classes.take(positions)
                 earlier = _shifted(classes, classes[0] if previous is None else previous)
                 leads = (classes != earlier).nonzero()[0]
                 shared[leads] = text.overlap(classes.take(leads), earlier.take(leads))
                 self._minima.add(first, shared)
                 previous = classes[-1]
-            ranks = np.arange(first, self._queue.popped)
-            self._induce(positions, text.before.take(positions) * self._step, ranks)
-            yield positions, shared
+            self._induce(positions, before * self._step, np.arange(first, self._queue.popped))
+            if self._step == 1:
+                needed = ((text.run.take(classes) > 0) | (classes == 0)).nonzero()
+            elif self._minima:
+                needed = slice(None)
+            else:
+                needed = ((text.run.take(classes) < 0) & (before > 0)).nonzero()
+            yield positions[needed], shared[needed]
 
 
 def _swept(text: _Text, step: int, seeds: Blocks, measured: bool) -> Blocks:
@@ -212,19 +221,13 @@ def _swept(text: _Text, step: int, seeds: Blocks, measured: bool) -> Blocks:
     for block, lengths in one_pass.sweep(seeds):
         positions[at : at + len(block)], shared[at : at + len(block)] = block, lengths
         at += len(block)
-    return ((positions[::-1][block], shared[::-1][block]) for block in text.space.blocks(at))
+    positions, shared = positions[:at][::-1], shared[: at + 1][::-1]
+    return ((positions[block], shared[block]) for block in text.space.blocks(at))
 
 
 def _induced(text: _Text, valleys: Blocks, measured: bool) -> Blocks:
-    """All suffixes in ascending order, as far as the valleys are in order."""
-
-    def falling(blocks: Blocks) -> Blocks:
-        for positions, shared in blocks:
-            # The last suffix goes along, since no other follows it that could induce it.
-            falls = (text.run.take(text.classes.take(positions)) > 0) | (positions == text.size - 1)
-            yield positions.compress(falls), shared.compress(falls)
-
-    return _swept(text, -1, falling(_swept(text, 1, valleys, measured)), measured)
+    """In ascending order: if `measured`, all suffixes; else the valleys, by their stretches."""
+    return _swept(text, -1, _swept(text, 1, valleys, measured), measured)
 
 
 def _reduced(text: _Text) -> tuple[np.ndarray, int]:
@@ -237,13 +240,10 @@ def _reduced(text: _Text) -> tuple[np.ndarray, int]:
     unordered = ((valleys[block], 0 * valleys[block]) for block in space.blocks(len(valleys)))
     names, previous = 0, text.size - 1
     for positions, _ in _induced(text, unordered, measured=False):
-        positions = positions.compress(text.before.take(positions) > 0)
-        positions = positions.compress(text.run.take(text.classes.take(positions)) < 0)
-        if len(positions):
-            lengths = cells.take(positions // 2)
-            is_new = text.parting(positions, _shifted(positions, previous), lengths) <= lengths
-            cells[positions // 2] = names - 1 + is_new.cumsum()
-            names, previous = names + int(is_new.sum()), positions[-1]
+        lengths = cells.take(positions // 2)
+        is_new = text.parting(positions, _shifted(positions, previous), lengths) <= lengths
+        cells[positions // 2] = names - 1 + is_new.cumsum()
+        names, previous = names + int(is_new.sum()), positions[-1]
     reduced = space.zeros(len(valleys))
     for block in space.blocks(len(valleys)):
         reduced[block] = cells.take(valleys[block] // 2)
