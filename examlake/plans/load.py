@@ -15,6 +15,7 @@ from examlake.analytics.aggregates import proficiency_by_region
 from examlake.ingest.model import build_model
 from examlake.operators.joins import join_one_to_one
 from examlake.operators.summaries import small_table, stack
+from examlake.quality.keys import find_repeated_key
 from examlake.quality.rules import (
     BREAKABLE_RULES,
     checked_tables,
@@ -114,15 +115,11 @@ class ReleaseLoad:
 
     def _require_unique_keys(self, names: Iterable[str]) -> None:
         def keys_of(name: str) -> DataFrame:
-            key = ", ".join(MODEL[name].key)
-            return self._candidates[name].selectExpr(f"'{name}' AS tabela", f"array({key}) AS key")
-
-        keys = run_together(self._spark, keys_of, names)
-        if not keys:
-            return
-        repeated = stack(keys.values()).groupBy("tabela", "key").count().where("count > 1").first()
-        if repeated is not None:
-            raise RepeatedKeyError(f"{repeated.tabela} holds the key {repeated.key} twice.")
+            return self._candidates[name].select(*MODEL[name].key)
+
+        if repeated := find_repeated_key(run_together(self._spark, keys_of, names)):
+            table, key = repeated
+            raise RepeatedKeyError(f"{table} holds the key {key} twice.")
 
 
 def response_summary(model: Tables) -> DataFrame:
