@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlake.session import Stage, settings_applied
+
 # Clusters often turn off automatic broadcasts. A list of states or labels is worth one regardless.
 TINY_BYTES_SETTING = "spark.examlake.tinyTableBytes"
 _TINY_BYTES = 128 * 1024
@@ -12,6 +16,10 @@ _TINY_BYTES = 128 * 1024
 # Below this many input bytes per task, starting the task costs more than it saves.
 _SMALLEST_TASK_BYTES = 256 * 1024
 
+# Grouping or sorting this many narrow rows takes a task a few hundred megabytes.
+TASK_ROWS_SETTING = "spark.examlake.taskRows"
+_TASK_ROWS = 2_000_000
+
 
 def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -60,3 +68,42 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
         # Large enough to ask how many tasks get rows, in a job that reads no column.
         busy = rows.select(F.spark_partition_id()).distinct().count()
     return rows.repartition(tasks, by) if 2 * busy <= tasks else rows
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))
+
+
+def tasks_sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Divide the block's scans and shuffles into tasks of about `spark.examlake.taskRows` rows.
+
+    Spark splits files and merges shuffle partitions by compressed bytes, but a row that takes one
+    byte in Parquet takes over a hundred in a hash table.
+    """
+    tasks = max(spark.sparkContext.defaultParallelism, -(-row_count // _task_rows(spark)))
+    return settings_applied(
+        spark,
+        {
+            "spark.sql.files.minPartitionNum": tasks,
+            "spark.sql.shuffle.partitions": tasks,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        },
+    )
+
+
+def short_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the block write no file with more rows than one task should hold."""
+    return settings_applied(spark, {"spark.sql.files.maxRecordsPerFile": _task_rows(spark)})
+
+
+def divisible(rows: DataFrame, stage: Stage, label: str) -> DataFrame:
+    """The same rows, copied into `short_files` if a task would read over twice its due.
+
+    However many tasks `tasks_sized_for` asks for, one of them reads a Parquet row group whole.
+    """
+    spark = rows.sparkSession
+    per_task = rows.groupBy(F.spark_partition_id()).count()
+    if per_task.where(F.col("count") > 2 * _task_rows(spark)).count() == 0:
+        return rows
+    with short_files(spark):
+        return stage(rows, label)

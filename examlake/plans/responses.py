@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from examlake.ingest.items import explode_responses
 from examlake.operators.joins import join_dimension
+from examlake.operators.sizing import divisible, short_files, tasks_sized_for
 from examlake.schema import ANSWER_VECTOR, RESPONSE
 from examlake.sources.archive import open_all_tables
 from examlake.sources.store import Draft, TableStore, output_store
@@ -77,18 +78,29 @@ def repair_responses(store: TableStore, model: Tables) -> DataFrame:
     others are listed in `rejected_vetores`. An item that a booklet lists twice takes its first
     position. Stored rows that go are added to `rejected_resposta`, equal ones as one row with their
     `copies`. Other tables carry over, and a second run changes nothing.
+
+    Each step's rows are counted first, so that a larger model takes more tasks, not larger ones.
     """
     draft = Draft(store, keep_current=True)
     stored = draft.stored()
-    vectors = draft.stage(_judged_vectors(model["vetores"], model["estudante"]), "vectors")
+    vectors, students = model["vetores"], model["estudante"].select("co_vetor", "co_caderno")
     positions = (
         model["composicao"]
         .where("co_item IS NOT NULL AND posicao > 0")
         .groupBy("co_caderno", "co_item")
         .agg(F.expr("min(posicao) AS posicao"))
     )
-    expected = explode_responses(vectors.where("reason IS NULL"), positions)
-    rows = draft.stage(_compared(stored[RESPONSE.name], expected), "compared")
+    with tasks_sized_for(store.spark, vectors.count() + students.count()):
+        vectors = divisible(vectors, draft.stage, "given-vectors")
+        students = divisible(students, draft.stage, "given-students")
+        judged = draft.stage(_judged_vectors(vectors, students), "vectors")
+        usable = judged.where("reason IS NULL")
+        answers = explode_responses(usable, positions).count()
+    with tasks_sized_for(store.spark, stored[RESPONSE.name].count() + answers):
+        given = divisible(stored[RESPONSE.name], draft.stage, "given-responses")
+        # Vectors are dealt out before they multiply, as one file of them yields many tasks' rows.
+        expected = explode_responses(usable.repartition("co_vetor"), positions)
+        rows = draft.stage(_compared(given, expected), "compared")
 
     removed = rows.selectExpr(*RESPONSE.columns, "copies - int(expected) AS copies", _REMOVAL)
     quarantine = draft.append if "rejected_resposta" in stored else draft.write
@@ -96,7 +108,7 @@ def repair_responses(store: TableStore, model: Tables) -> DataFrame:
     draft.write_all(
         {
             RESPONSE.name: RESPONSE.conform(rows.where("expected")),
-            "rejected_vetores": vectors.where("reason IS NOT NULL").drop("co_caderno"),
+            "rejected_vetores": judged.where("reason IS NOT NULL").drop("co_caderno"),
         }
     )
     draft.publish()
@@ -112,5 +124,6 @@ def backfill_responses(
     model in place, give its folder for both.
     """
     model, store = open_all_tables(spark, data_dir), output_store(spark, output_dir, "responses")
-    store.begin_with(lambda _: {RESPONSE.name: RESPONSE.conform(model[RESPONSE.name])})
+    with short_files(spark):
+        store.begin_with(lambda _: {RESPONSE.name: RESPONSE.conform(model[RESPONSE.name])})
     return repair_responses(store, model)

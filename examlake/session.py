@@ -101,6 +101,22 @@ def materialize(rows: DataFrame, label: str, gauge: Gauge | None = None) -> Data
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    """Change the session's SQL settings for the actions in the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block as soon as the action ends.

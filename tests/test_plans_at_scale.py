@@ -9,12 +9,14 @@ from examlake.analytics.equivalent_sql import PROFICIENCY_BY_REGION
 from examlake.ingest import queries as ingest
 from examlake.operators.dedupe import settle_repeats
 from examlake.operators.sizing import input_bytes
+from examlake.plans import responses
 from examlake.plans.catalog import copy_to_catalog
 from examlake.plans.scripts import STANDARD_LISTINGS, run_sql, split_statements
 from examlake.psychometrics import queries as psychometrics
 from examlake.sources.store import open_tables
 from examlake.streaming.figures import score_regions
-from tests.comparison import assert_matches_sql
+from tests.awkward_tables import write_tables
+from tests.comparison import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -145,3 +147,44 @@ def test_an_id_on_a_third_of_the_rows_overloads_no_task(spark, as_if_large, plan
     found = settled.selectExpr("*", "spark_partition_id() AS task").toPandas()
     assert (found.copies.sum(), found.wins.sum()) == (30_000, 20_001)
     assert found.task.value_counts().max() <= 1.5 * 30_000 / 8
+
+
+@pytest.mark.parametrize("students", [400, 2400])
+def test_a_larger_repair_takes_more_tasks_not_larger_ones(
+    spark, configure, monkeypatch, tmp_path, students
+):
+    configure("spark.examlake.taskRows", 500)
+    codes, items = range(students), range(1, 5)
+    answer = {"alternativa_marcada": "A", "acerto": 1, "status": "OK"}
+    vector = {"ds_vt_esc_obj": "AAAA", "ds_vt_ace_obj": "1111"}
+    pairs = [(code, item) for code in codes for item in (1, 2)] + [(0, 1)] * students
+    tables = {
+        "estudante": [{"co_vetor": code, "co_caderno": 1} for code in codes],
+        "vetores": [{"co_vetor": code, **vector} for code in codes],
+        "composicao": [{"co_caderno": 1, "co_item": at, "posicao": at} for at in items],
+        "resposta": [{"co_vetor": code, "co_item": item, **answer} for code, item in pairs],
+    }
+    loads = []
+
+    def watched(step):
+        def run(*inputs):
+            result = step(*inputs)
+            for rows in (*inputs, result):
+                tasks = rows.selectExpr("*", "spark_partition_id() AS task").toPandas().task
+                loads.append(tasks.value_counts().max())
+            return result
+
+        return run
+
+    for step in ("_judged_vectors", "_compared"):
+        monkeypatch.setattr(responses, step, watched(getattr(responses, step)))
+    settings = spark.conf.getAll
+    repaired = responses.backfill_responses(spark, write_tables(tmp_path, tables))
+    assert len(loads) == 6 and max(loads) <= 2 * 500
+    assert spark.conf.getAll == settings
+    outcomes = dict.fromkeys(pairs, "unchanged") | {(0, 1): "updated"}
+    assert rows_of(repaired) == [
+        (code, item, *answer.values(), outcomes.get((code, item), "inserted"))
+        for code in codes
+        for item in items
+    ]
